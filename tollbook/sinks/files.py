@@ -1,0 +1,34 @@
+"""Looking at folders through Hadoop's file-system layer, so that any URI Spark reads will do."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` names a folder, and not a file or a pattern."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def reject_wildcards(location: str) -> None:
+    """Fail on an output path with a wildcard, which a write takes literally and a read does not."""
+    if re.search(r"[*?\[\]{}]", location):
+        raise ValueError(f"an output path must not hold a wildcard: {location}")
