@@ -3,6 +3,7 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -12,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tollbook.schema import DRIFTED_CANDIDATE_SCHEMA, RECORD_SCHEMA, STRING, schema_of
 from tollbook.sources import tables
 
 FEEDS = (tables.HISTORICAL, tables.CANDIDATES, tables.REVISIONS, tables.RESPONSES, tables.DOWNLOADS)
+HISTORICAL_SCHEMA = schema_of(RECORD_SCHEMA, batch=STRING)
+STORED_CANDIDATE_SCHEMA = StructType([field for field in DRIFTED_CANDIDATE_SCHEMA if field.name != "source_original"])
+
+
+def at(hour: int) -> datetime:
+    """A moment of one fixed day."""
+    return datetime(2023, 3, 1, hour)
 
 
 def data_folder(scale: str) -> str:

@@ -1,59 +1,64 @@
-"""Forgiving type conversion: a value that does not fit becomes null, whatever the ANSI setting."""
+"""Forgiving type conversion: a value that does not fit becomes null, whatever the ANSI setting.
+
+These functions take and return Spark SQL text. A wide schema then reaches the JVM in one call,
+where building the same expressions from ``Column`` objects takes about a thousand.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType, StringType
 
 # Digits with an optional sign, point and exponent.
 DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 _NUMBER_WITHOUT_EXPONENT = r"[+-]?+\d++\.?+\d*+"
-_LONG_LIMIT = 2.0**63
+_LONG_LIMIT = f"{2**63}D"
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _is_padded(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A\s*+{pattern}\s*+\z")
+def _is_padded(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A\s*+{pattern}\s*+\z'"
 
 
-def text_to_double(text: Column) -> Column:
+def text_to_double(text: str) -> str:
     """Decimal text as a double. Unlike a cast, this rejects ``NaN``, ``inf`` and ``1d``."""
-    return F.when(_is_padded(text, DECIMAL_NUMBER), text.try_cast("double"))
+    return f"CASE WHEN {_is_padded(text, DECIMAL_NUMBER)} THEN try_cast({text} AS DOUBLE) END"
 
 
-def text_to_long(text: Column) -> Column:
+def text_to_long(text: str) -> str:
     """Decimal text truncated toward zero, exact over the whole 64-bit range."""
     # A tiny value is settled as a double, because rescaling ``1e-999999999`` would take minutes.
-    scaled = F.when(F.abs(text.try_cast("double")) < 1, 0).otherwise(
-        text.try_cast("decimal(38,18)").try_cast("long")
-    )
-    return F.when(
-        _is_padded(text, _NUMBER_WITHOUT_EXPONENT), F.substring_index(text, ".", 1).try_cast("long")
-    ).when(_is_padded(text, DECIMAL_NUMBER), scaled)
+    return f"""CASE
+        WHEN {_is_padded(text, _NUMBER_WITHOUT_EXPONENT)} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+        WHEN abs({text_to_double(text)}) < 1 THEN 0
+        WHEN {_is_padded(text, DECIMAL_NUMBER)} THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT)
+    END"""
 
 
-def text_to_boolean(text: Column) -> Column:
+def text_to_boolean(text: str) -> str:
     """``true`` or ``false`` in any case, or a number, which is true unless it is zero."""
-    return F.when(_is_padded(text, "(?i:true|false)"), text.try_cast("boolean")).otherwise(
-        text_to_double(text) != 0
-    )
+    is_word = _is_padded(text, "(?i:true|false)")
+    return f"if({is_word}, try_cast({text} AS BOOLEAN), {text_to_double(text)} != 0)"
 
 
-def double_to_long(number: Column) -> Column:
+def double_to_long(number: str) -> str:
     """A double truncated toward zero; null for NaN, infinities and values beyond 64 bits."""
-    return F.when((number >= -_LONG_LIMIT) & (number < _LONG_LIMIT), number.try_cast("long"))
+    fits = f"{number} >= -{_LONG_LIMIT} AND {number} < {_LONG_LIMIT}"
+    return f"CASE WHEN {fits} THEN try_cast({number} AS BIGINT) END"
 
 
-def has_fraction(value: Column, source: DataType) -> Column:
+def has_fraction(value: str, source: DataType) -> str:
     """Whether a number, or decimal text, would lose something by becoming an integer."""
     if not isinstance(source, StringType):
-        return value % 1 != 0
+        return f"{value} % 1 != 0"
     # A double cannot hold the fraction of a long number, so plain text is judged by its digits.
-    return F.when(_is_padded(value, _NUMBER_WITHOUT_EXPONENT), value.rlike(r"\.0*+[1-9]")).otherwise(
-        text_to_double(value) % 1 != 0
-    )
+    is_plain = _is_padded(value, _NUMBER_WITHOUT_EXPONENT)
+    return rf"if({is_plain}, {value} RLIKE r'\.0*+[1-9]', {text_to_double(value)} % 1 != 0)"
 
 
-def convert(value: Column, source: DataType, target: DataType) -> Column:
+def convert(value: str, source: DataType, target: DataType) -> str:
     """Convert ``value`` from the ``source`` to the ``target`` type."""
     if source == target:
         return value
@@ -68,5 +73,5 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         if isinstance(target, IntegralType):
             value = double_to_long(value)
         elif isinstance(target, BooleanType):
-            value = F.when(~F.isnan(value), value != 0)
-    return value.try_cast(target)
+            value = f"if(isnan({value}), NULL, {value} != 0)"
+    return f"try_cast({value} AS {target.simpleString()})"

@@ -61,7 +61,7 @@ def length(vector: Sequence[Column]) -> Column:
 
 def chord_to_km(chord: Column) -> Column:
     """The great-circle distance of two points that a straight line joins on the unit sphere."""
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / 2, F.lit(1.0)))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 2, 1.0).otherwise(chord / 2))
 
 
 def km_to_chord(km: float) -> float:

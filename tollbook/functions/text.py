@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def fold_name(name: Column | str) -> Column:
     """A name in lower case, without outer or repeated spaces. Accents are kept."""
-    return F.lower(F.trim(F.regexp_replace(name, "  +", " ")))
+    name = F.trim(name)
+    return F.lower(F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name))
 
 
 def decode(code: Column, labels: Mapping[object, str]) -> Column:

@@ -16,12 +16,13 @@ from functools import partial
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.events import or_zero, start_day
-from tollbook.functions.geo import CELL, EARTH_RADIUS_KM, grid_cell, is_located, wrap_column
+from tollbook.functions.events import start_day
+from tollbook.functions.geo import CELL, EARTH_RADIUS_KM, grid_cell, is_located
 from tollbook.operators.joins import attach
 from tollbook.operators.versions import distinct_events
 from tollbook.sources import tables
@@ -32,7 +33,9 @@ RINGS = (0, 1, 2, 3)
 DAY_BANDS = ((1, 3), (4, 7), (8, 14), (15, 28))
 
 _BANDS = list(product(RINGS, DAY_BANDS))
+_COLUMNS = round(360 / CELL_DEGREES)
 _AREA_CELLS = 8
+_TILE_ROWS, _TILE_DAYS = 32, 512
 _HORIZON = DAY_BANDS[-1][1]
 _RESULT = (
     "ring int, distance_km double, from_day int, to_day int, triggered_events double, "
@@ -60,39 +63,48 @@ def _background(cell_days: DataFrame) -> DataFrame:
     return rows.select(*cell_days.columns, F.expr("in_cell / in_area * in_year / 365.25D").alias("background"))
 
 
-def _exposure(cell_days: DataFrame) -> DataFrame:
-    """Per cell-day, the earlier events in each band, divided by the number of cell-days in the band.
+def _rates_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    """The ``rates`` of a tile's own cell-days. The tile also holds a margin of their possible causes."""
+    days = tile["day"].to_numpy(np.int64)
+    days = days - days.min() + _HORIZON + 1
 
-    A cell-day meets only those of the few areas and periods in its reach, and the grid caps how
-    many there can be.
-    """
-    row, col, day = F.col("cell_row"), F.col("cell_col"), F.col("day")
-    reach = RINGS[-1]
+    def slot(rows: np.ndarray, cols: np.ndarray, on_days: np.ndarray) -> np.ndarray:
+        return (rows * _COLUMNS + cols % _COLUMNS) * (_TILE_DAYS + 3 * _HORIZON) + on_days
 
-    def either(first: Column, second: Column) -> Column:
-        return F.explode(F.array_distinct(F.array(first, second)))
+    rows, cols = (tile[axis].to_numpy(np.int64) for axis in CELL)
+    order = np.argsort(slot(rows, cols, days))
+    slots = slot(rows, cols, days)[order]
+    running = np.concatenate([[0], tile["count"].to_numpy()[order].cumsum()])
+    own = order[tile["is_own"].to_numpy()[order]]
 
-    west, east = (_area(wrap_column(col + step, CELL_DEGREES)) for step in (-reach, reach))
-    later = (
-        cell_days.withColumn("area_row", either(_area(row - reach), _area(row + reach)))
-        .withColumn("area_col", either(west, east))
-        .withColumn("period", either(F.floor(day / _HORIZON) - 1, F.floor((day - 1) / _HORIZON)))
-    )
-    earlier = cell_days.select(_area(row), _area(col), F.floor(day / _HORIZON), row, col, day, "count").toDF(
-        "area_row", "area_col", "period", "from_row", "from_col", "from_day", "causes"
-    )
-    ring = F.greatest(F.abs(row - F.col("from_row")), F.abs(wrap_column(col - F.col("from_col"), CELL_DEGREES)))
+    # A cell's days lie side by side, so its events in a band of days are a difference of running counts.
+    edges = np.array([first for first, _ in DAY_BANDS] + [_HORIZON + 1])
+    causes = np.zeros((len(RINGS), len(DAY_BANDS), len(own)))
+    for north, east in product(range(-RINGS[-1], RINGS[-1] + 1), repeat=2):
+        today = slot(rows[own] + north, cols[own] + east, days[own])
+        through = running[np.searchsorted(slots, today - edges[:, None], side="right")]
+        causes[max(abs(north), abs(east))] += through[:-1] - through[1:]
 
-    def density(at_ring: int, days: tuple[int, int]) -> Column:
-        inside = (F.col("ring") == at_ring) & F.col("lag").between(*days)
-        return F.sum(F.when(inside, F.col("causes"))) / (max(1, 8 * at_ring) * (days[1] - days[0] + 1))
+    sizes = [max(1, 8 * ring) * (last - first + 1) for ring, (first, last) in _BANDS]
+    rates = np.column_stack([tile["background"].to_numpy()[own], causes.reshape(len(_BANDS), -1).T / sizes])
+    return pd.DataFrame({"count": tile["count"].to_numpy()[own], "rates": pd.Series(list(rates), dtype=object)})
 
+
+def _rates(cell_days: DataFrame) -> DataFrame:
+    """Each cell-day's ``count`` and ``rates``: its background, then each band's events per cell-day.
+
+    A tile is a strip of latitude over some months. The grid caps its size, and no pairs are formed.
+    """
+    row, day, reach = F.col("cell_row"), F.col("day"), RINGS[-1]
+    strips = F.sequence(F.floor((row - reach) / _TILE_ROWS), F.floor((row + reach) / _TILE_ROWS))
+    periods = F.sequence(F.floor(day / _TILE_DAYS), F.floor((day + _HORIZON) / _TILE_DAYS))
+    is_own = (F.col("strip") == F.floor(row / _TILE_ROWS)) & (F.col("period") == F.floor(day / _TILE_DAYS))
     return (
-        later.join(earlier, ["area_row", "area_col", "period"])
-        .withColumns({"ring": ring, "lag": day - F.col("from_day")})
-        .where(F.col("lag").between(1, _HORIZON) & (F.col("ring") <= reach))
-        .groupBy(*CELL, "day")
-        .agg(F.array(*[density(*band) for band in _BANDS]).alias("exposure"))
+        cell_days.withColumn("strip", F.explode(strips))
+        .withColumn("period", F.explode(periods))
+        .withColumn("is_own", is_own)
+        .groupBy("strip", "period")
+        .applyInPandas(_rates_in_tile, "count long, rates array<double>")
     )
 
 
@@ -150,9 +162,7 @@ def fit_contagion(historical: DataFrame) -> DataFrame:
         return F.sum(F.col("count") * days_on_record) / (last - first + 1)
 
     totals = cell_days.agg(F.sum("count"), *[observed(*days) for _, days in _BANDS]).first()
-    rates = F.array("background", *[or_zero(F.get("exposure", index)) for index in range(len(_BANDS))])
-    observations = _background(cell_days).join(_exposure(cell_days), [*CELL, "day"], "left")
-    weights, errors = _maximise_likelihood(stage(observations.select("count", rates.alias("rates"))), totals)
+    weights, errors = _maximise_likelihood(stage(_rates(_background(cell_days))), totals)
 
     background, *triggered = weights.tolist()
     branching, ring_km = sum(triggered), math.radians(CELL_DEGREES) * EARTH_RADIUS_KM

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.workspace import stage
+from tollbook.workspace import checkpoint, stage
 
 MAX_VOCABULARY = 10_000
 
@@ -48,7 +48,7 @@ def fit_tag_model(
     )
     merged = encoder.transform(examples.unionByName(priors)).groupBy("features", "label").count()
     solver = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-4)
-    return PipelineModel([encoder, solver.fit(merged)])
+    return PipelineModel([encoder, solver.fit(checkpoint(merged))])
 
 
 def class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import NullType, StructField, StructType
 
-from tollbook.functions.conversion import convert
+from tollbook.functions.conversion import convert, quoted
 
 
 def _positions(names: Sequence[str]) -> dict[str, int]:
@@ -33,17 +33,16 @@ def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     values that cannot be converted become null.
     """
     positions = _positions(frame.columns)
-    # Going by position copes with names that hold dots or differ only in case.
-    numbered = frame.toDF(*[f"_{position}" for position in range(len(frame.columns))])
     columns = []
     for field in schema:
         position = positions.get(field.name.lower())
         if position is None:
-            value = F.lit(None).cast(field.dataType)
+            value = convert("NULL", NullType(), field.dataType)
         else:
-            value = convert(F.col(f"_{position}"), frame.schema[position].dataType, field.dataType)
-        columns.append(value.alias(field.name))
-    return numbered.select(columns)
+            value = convert(f"_{position}", frame.schema[position].dataType, field.dataType)
+        columns.append(f"{value} AS {quoted(field.name)}")
+    # Going by position copes with names that differ only in case.
+    return frame.toDF(*[f"_{position}" for position in range(len(frame.columns))]).selectExpr(*columns)
 
 
 def cast_shared(frame: DataFrame, schema: StructType) -> DataFrame:

@@ -1,203 +1,137 @@
-"""Exact distance searches on the globe, as equi-joins on grid cells.
+"""Exact distance searches on the globe.
 
-A search visits the few cells that its circle touches. A cell with many points is split into
-boxes, and those again, so no search is ever paired with more than a fixed number of rows per
-cell. A box wholly inside the circle is counted by its totals and one wholly outside is skipped;
-only the boxes on the rim are opened. That keeps a dense hot spot from costing all its pairs.
+Spark brings searches and points together in tiles of bounded size. Within a tile the searches
+are halved again and again, and at each step the points that are in range of all of them, or of
+none, are settled at once. Only points on the rim are compared one by one, so a dense hot spot
+costs far less than all its pairs, and no pair ever becomes a row.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.events import sums
-from tollbook.functions.geo import EARTH_RADIUS_KM, POSITION, chord_to_km, km_to_chord, length, unit_vector
-from tollbook.operators.conform import union_all
-from tollbook.operators.joins import attach
+from tollbook.functions.geo import POSITION, chord_to_km, km_to_chord
+from tollbook.operators.tiling import CHUNK_ROWS, Tiling
+from tollbook.schema import DOUBLE, pick, schema_of
 from tollbook.workspace import stage
 
-LEAF_SIZE = 1024
-
-_AXES = ("x", "y", "z")
-_MAX_SPLITS = 8
-# Widens a search's cells by about ten centimetres, so that rounding cannot lose a point on an edge.
-_SLACK_DEGREES = 1e-6
-
-
-class _Grid:
-    """Bands of latitude cut into cells about as wide as high, and into periods of days."""
-
-    def __init__(self, cell_km: float, period_days: int) -> None:
-        self._height = min(math.degrees(cell_km / EARTH_RADIUS_KM), 180.0)
-        self._period_days = period_days
-
-    def place(self, points: DataFrame) -> DataFrame:
-        """Add the ``cell`` in which each point lies."""
-        band = self._band(F.col("latitude"))
-        column = self._column(band, F.col("longitude"))
-        return points.withColumn("cell", self._cell(band, column, self._period(F.col("day"))))
-
-    def cover(self, searches: DataFrame) -> DataFrame:
-        """Repeat each search for every ``cell`` that it can reach."""
-        latitude, longitude, band = F.col("latitude"), F.col("longitude"), F.col("_band")
-        angle = F.degrees(2 * F.asin(F.least(F.col("reach") / 2, F.lit(1.0)))) + _SLACK_DEGREES
-        # A circle around a pole meets every longitude.
-        spread = F.when(F.abs(latitude) + angle >= 90, 180.0).otherwise(
-            F.degrees(F.asin(F.least(F.sin(F.radians(angle)) / F.cos(F.radians(latitude)), F.lit(1.0))))
-        )
-        west, east = (self._column(band, longitude + sign * F.col("_spread")) for sign in (-1, 1))
-        bands = F.sequence(self._band(latitude - angle), self._band(latitude + angle))
-        columns = F.sequence(west, F.least(east, west + self._columns_in(band) - 1))
-        periods = F.sequence(self._period(F.col("first_day")), self._period(F.col("last_day")))
-        return (
-            searches.withColumn("_spread", spread)
-            .withColumn("_band", F.explode(bands))
-            .withColumn("_column", F.explode(columns))
-            .withColumn("_period", F.explode(periods))
-            .select(*searches.columns, self._cell(band, F.col("_column"), F.col("_period")).alias("cell"))
-        )
-
-    def _band(self, latitude: Column) -> Column:
-        return F.floor((F.greatest(F.least(latitude, F.lit(90.0)), F.lit(-90.0)) + 90) / self._height)
-
-    def _columns_in(self, band: Column) -> Column:
-        return F.greatest(F.floor(360 * F.sin(F.radians((band + 0.5) * self._height)) / self._height), F.lit(1))
-
-    def _column(self, band: Column, longitude: Column) -> Column:
-        return F.floor((longitude + 180) / 360 * self._columns_in(band))
-
-    def _period(self, day: Column) -> Column:
-        return F.floor(day / self._period_days)
-
-    def _cell(self, band: Column, column: Column, period: Column) -> Column:
-        # Two far cells that share a hash only add rows that the distance test then rejects.
-        return F.xxhash64(band, F.pmod(column, self._columns_in(band)), period)
-
-
-def _split_crowded(
-    points: DataFrame, summary: Sequence[Column], leaf_size: int
-) -> Iterator[tuple[DataFrame, DataFrame | None]]:
-    """Level by level, the points of the cells that are small enough and the boxes of the others."""
-    splits = F.least(F.ceil(F.sqrt(F.col("_points") / leaf_size)), F.lit(_MAX_SPLITS))
-
-    def bounds(names: Sequence[str]) -> list[Column]:
-        return [F.min(n).alias(f"low_{n}") for n in names] + [F.max(n).alias(f"high_{n}") for n in names]
-
-    def slice_of(axis: str) -> Column:
-        low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
-        return F.least(F.floor(F.try_divide(F.col(axis) - low, high - low) * splits), splits - 1)
-
-    while True:
-        cells = points.groupBy("cell").agg(F.count("*").alias("_points"), *bounds(POSITION))
-        crowded = stage(cells.where(F.col("_points") > leaf_size))
-        if crowded.isEmpty():
-            yield points, None
-            return
-        # Cutting the cell's own extent always separates some points, however tightly they cluster.
-        box = F.xxhash64("cell", "day", *map(slice_of, POSITION))
-        boxed = stage(points.join(crowded, "cell").select(*points.columns, box.alias("box")))
-        boxes = boxed.groupBy("cell", "box").agg(F.min("day").alias("day"), *bounds(_AXES), *summary)
-        yield points.join(crowded, "cell", "left_anti"), boxes
-        points = boxed.withColumn("cell", F.col("box")).drop("box")
-
-
-class _Index:
-    """Points that are distinct in ``latitude``, ``longitude`` and ``day``, ready to be searched.
-
-    ``summary`` holds the aggregates that let a box stand in for its points.
-    """
+_PAIRS_PER_BLOCK = 1 << 16
 
-    def __init__(self, points: DataFrame, grid: _Grid, summary: Sequence[Column], leaf_size: int) -> None:
-        self._grid = grid
-        placed = grid.place(points.select("*", *unit_vector()))
-        self._levels = list(_split_crowded(placed, summary, leaf_size))
-
-    def search(self, searches: DataFrame, *columns: str, nearest_only: bool = False) -> DataFrame:
-        """``columns`` of what lies within a chord of ``reach`` and from ``first_day`` to ``last_day``.
-
-        Whole boxes stand in for their points. With ``nearest_only`` there are only points, with
-        their ``chord``, and boxes that cannot hold a search's nearest point are left out.
-        """
-        origin = [axis.alias(f"from_{name}") for name, axis in zip(_AXES, unit_vector())]
-        unfinished = self._grid.cover(searches.select("*", *origin))
-        carried = unfinished.drop("cell").columns
-
-        reach = F.col("reach")
-        in_time = F.col("day").between(F.col("first_day"), F.col("last_day"))
-        chord = length([F.col(axis) - F.col(f"from_{axis}") for axis in _AXES])
-        gaps = [
-            (F.col(f"low_{axis}") - F.col(f"from_{axis}"), F.col(f"from_{axis}") - F.col(f"high_{axis}"))
-            for axis in _AXES
-        ]
-        near_side = length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
-        far_side = length([F.least(*gap) for gap in gaps])
-
-        found = []
-        for points, boxes in self._levels:
-            hits = unfinished.join(points.drop(*POSITION), "cell").where(in_time & (chord <= reach))
-            found.append(hits.withColumn("chord", chord).select(*columns))
-            if boxes is None:
-                break
-            met = unfinished.join(boxes, "cell").where(in_time & (near_side <= reach))
-            if nearest_only:
-                bound = F.least(reach, F.min(far_side).over(Window.partitionBy(*POSITION)))
-                rim = met.withColumn("reach", bound).where(near_side <= reach)
-            else:
-                found.append(met.where(far_side <= reach).select(*columns))
-                rim = met.where(far_side > reach)
-            unfinished = rim.select(*carried, F.col("box").alias("cell"))
-        return union_all(found)
+# Takes a group of searches, its undecided points and bounds on their distances; tells which remain.
+_Sift = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def sum_recent_nearby(
-    sites: DataFrame, measures: Sequence[str], radius_km: float, days: int, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
-    """For each site, ``measures`` summed over the sites within ``radius_km`` and 1 to ``days`` days before.
+def _unit_vectors(rows: pa.Table) -> np.ndarray:
+    latitude, longitude = (rows[axis].to_numpy() for axis in POSITION)
+    north, east = np.radians(latitude), np.radians(np.where(longitude == 180, -180, longitude))
+    return np.stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("i...,i...->...", vectors, vectors)
+
 
-    Sites are distinct in ``latitude``, ``longitude`` and the integer ``day``. One without any
-    such neighbour gets no row.
+def _undecided(origins: np.ndarray, points: np.ndarray, sift: _Sift) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The indexes of small groups of searches, each with those of the points that ``sift`` leaves it.
+
+    ``origins`` may have further axes after the three of space, along which it is halved as well.
     """
-    index = _Index(sites, _Grid(4 * radius_km, 2 * days), sums(*measures), leaf_size)
-    searches = sites.select(
-        *POSITION,
-        (F.col("day") - days).alias("first_day"),
-        (F.col("day") - 1).alias("last_day"),
-        F.lit(km_to_chord(radius_km)).alias("reach"),
-    )
-    found = index.search(searches, *POSITION, "last_day", *measures)
-    return found.groupBy(*POSITION, (F.col("last_day") + 1).alias("day")).agg(*sums(*measures))
+    groups = [(np.arange(origins.shape[1]), np.arange(points.shape[1]))] if origins.size and points.size else []
+    while groups:
+        group, near = groups.pop()
+        own = origins.take(group, axis=1)
+        low, high = own.min(axis=1), own.max(axis=1)
+        centre = (low + high) / 2
+        radius = np.sqrt(_squared_lengths(own[:3] - centre[:3, None]).max())
+        from_centre = np.sqrt(_squared_lengths(points.take(near, axis=1) - centre[:3, None]))
+        near = near[sift(group, near, from_centre - radius, from_centre + radius)]
+        widest = np.argmax(high - low)
+        upper = own[widest] > centre[widest]
+        if len(group) * len(near) > _PAIRS_PER_BLOCK and upper.any():
+            groups += [(group[upper], near), (group[~upper], near)]
+        elif len(near):
+            yield group, near
+
 
+def sum_recent_nearby(
+    events: DataFrame, measures: Sequence[str], radius_km: float, days: int, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """For each ``id``, ``measures`` summed over the events within ``radius_km`` and 1 to ``days`` before.
 
-def attach_nearest(
+    Events have a unique ``id``, a position, a ``day`` number and whole numbers as ``measures``.
+    """
+    reach = km_to_chord(radius_km)
+
+    def sum_in_tile(searches: pa.Table, sites: pa.Table) -> pa.Table:
+        today, day = searches["day"].to_numpy(), sites["day"].to_numpy()
+        amounts = np.stack([sites[name].to_numpy() for name in measures])
+        totals = np.zeros((len(searches), len(measures)), dtype=np.int64)
+
+        def count_certain(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray):
+            shortest, longest = today[group].min() - day[near], today[group].max() - day[near]
+            for_all = (most <= reach) & (shortest >= 1) & (longest <= days)
+            totals[group] += amounts.take(near[for_all], axis=1).sum(axis=1)
+            return ~for_all & (least <= reach) & (longest >= 1) & (shortest <= days)
+
+        # A day weighs as much as half the radius, so a dense spot is cut into days early on.
+        origins, points = np.vstack([_unit_vectors(searches), today * reach / 2]), _unit_vectors(sites)
+        for group, near in _undecided(origins, points, count_certain):
+            close = origins[:3, group].T @ points.take(near, axis=1) >= 1 - reach**2 / 2
+            lags = np.subtract.outer(today[group], day[near])
+            counted = close & (lags >= 1) & (lags <= days)
+            totals[group] += np.einsum("ij,kj->ik", counted, amounts.take(near, axis=1))
+        return pa.table({"id": searches["id"], **dict(zip(measures, totals.T))})
+
+    events = stage(events)
+    sites = stage(events.groupBy(*POSITION, "day").agg(*sums(*measures)))
+    schema = schema_of(pick(events.schema, "id"), pick(sites.schema, *measures))
+    searches = events.select("id", *POSITION, "day")
+    found = Tiling(sites, radius_km, days).apply(searches, sum_in_tile, schema, chunk_rows)
+    return found.groupBy("id").agg(*sums(*measures))
+
+
+def nearest_label(
     rows: DataFrame,
     places: DataFrame,
     label: str,
     radius_km: float,
-    tie_km: float = 0.0,
-    leaf_size: int = LEAF_SIZE,
+    tie_km: float = 1e-6,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """Add to each row the ``label`` of the nearest place within ``radius_km`` and its ``distance_km``.
+    """For each row's unique ``id``, the ``label`` and ``distance_km`` of the nearest place in range.
 
     Of the places within ``tie_km`` of the least distance, the least label wins. Both columns are
-    null where no place is in range.
+    null where no place lies within ``radius_km``.
     """
-    least_label = F.min(label).alias(label)
-    points = stage(places.groupBy(*POSITION).agg(least_label)).withColumn("day", F.lit(0))
-    index = _Index(points, _Grid(2 * radius_km, 1), [least_label], leaf_size)
-    limit = F.lit(km_to_chord(radius_km))
-
-    def searches(positions: DataFrame, reach: Column) -> DataFrame:
-        return positions.withColumns({"reach": reach, "first_day": F.lit(0), "last_day": F.lit(0)})
-
-    positions = rows.select(*POSITION).distinct()
-    in_range = index.search(searches(positions, limit), *POSITION, "chord", nearest_only=True)
-    least = in_range.groupBy(*POSITION).agg(F.min("chord").alias("least"))
-    tying = searches(least, F.least(F.col("least") + km_to_chord(tie_km), limit))
-    nearest = (
-        index.search(tying, *POSITION, "least", label)
-        .groupBy(*POSITION)
-        .agg(least_label, chord_to_km(F.min("least")).alias("distance_km"))
+    reach, tie = km_to_chord(radius_km), km_to_chord(tie_km)
+
+    def nearest_in_tile(searches: pa.Table, points: pa.Table) -> pa.Table:
+        def may_win(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray):
+            return least <= min(most.min() + tie, reach)
+
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        origins, targets = _unit_vectors(searches), _unit_vectors(points)
+        for group, near in _undecided(origins, targets, may_win):
+            chords = np.sqrt(_squared_lengths(origins[:, group, None] - targets[:, None, near]))
+            tying = np.nonzero(chords <= np.minimum(chords.min(axis=1, keepdims=True) + tie, reach))
+            found.append((group[tying[0]], near[tying[1]], chords[tying]))
+        matched, winners, chords = map(np.concatenate, zip(*found))
+        hits = pa.table({"id": searches["id"].take(matched), label: points[label].take(winners), "chord": chords})
+        unmatched = searches.select(["id"]).take(np.setdiff1d(np.arange(len(searches)), matched))
+        return pa.concat_tables([hits, unmatched], promote_options="default")
+
+    points = stage(places.groupBy(*POSITION).agg(F.min(label).alias(label)))
+    schema = schema_of(pick(rows.schema, "id"), pick(points.schema, label), chord=DOUBLE)
+    searches = stage(rows.select("id", *POSITION))
+    ties = F.when(F.col("chord") <= F.col("least") + tie, F.col(label))
+    return (
+        Tiling(points, radius_km)
+        .apply(searches, nearest_in_tile, schema, chunk_rows)
+        .withColumn("least", F.min("chord").over(Window.partitionBy("id")))
+        .groupBy("id")
+        .agg(F.min(ties).alias(label), chord_to_km(F.min("chord")).alias("distance_km"))
     )
-    return attach(rows, nearest, POSITION, "left")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.functions.events import violence
 from tollbook.operators.conform import align, cast_shared, conform, fill_missing
 from tollbook.schema import EVENT_COLUMNS
-from tollbook.sinks.lake import land_batches, read_batches
+from tollbook.sinks.batches import land_batches, read_batches
 from tollbook.sinks.publish import write_parquet
 from tollbook.sources import tables
 from tollbook.sources.parquet import read_feed
@@ -63,5 +63,5 @@ def land_candidates(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Land the typed candidate feed with one replaceable batch per release, and return the lake's rows."""
     folder = folder or new_folder(spark, "candidates")
     candidates = tables.candidates(spark, data_dir)
-    land_batches(candidates.hint("rebalance", "batch"), folder)
+    land_batches(candidates, folder)
     return read_batches(spark, folder, candidates.schema)

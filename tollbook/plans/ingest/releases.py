@@ -1,25 +1,23 @@
-"""Land downloaded CSV releases as typed provisional events, one batch per release.
+"""Land downloaded CSV releases as typed provisional events, with one Parquet folder per release.
 
-A release spans many source folders, and each folder's file is replaced on its own. Malformed
-records go to ``quarantine`` beside the lake's ``events`` and ``ledger``.
+A release spans many source folders, and each folder's file is replaced on its own.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from tollbook.functions.events import or_zero
 from tollbook.operators.partitioning import spread
 from tollbook.operators.versions import earliest
-from tollbook.schema import DOWNLOAD_ORDER, LONG, RELEASE_RECORD_SCHEMA, STRING, TIMESTAMP, schema_of
+from tollbook.schema import DOWNLOAD_ORDER, DOWNLOAD_SCHEMA, RELEASE_RECORD_SCHEMA, STRING, pick, schema_of
 from tollbook.sinks.lake import Lake
-from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
-from tollbook.sources.csv_text import malformed, parse_records, well_formed
+from tollbook.sources.csv_text import parse_records, well_formed
 from tollbook.sources.csv_types import infer_schema
 from tollbook.sources.releases import FILE_PREFIX, batch_label, release_batches
-from tollbook.workspace import new_folder, stage
+from tollbook.workspace import new_folder
 
 # Two-digit years with the months to load; a year without months stands for its full release.
 Releases = Mapping[int, Sequence[int]]
@@ -27,20 +25,19 @@ Releases = Mapping[int, Sequence[int]]
 # The releases that follow the historical feed: all of 2022, and January and February 2023.
 CURRENT_RELEASES: Releases = {22: (), 23: (1, 2)}
 
-MALFORMED_SCHEMA = schema_of(file_id=LONG, record_number=LONG, record=STRING)
-_DELIVERY_SCHEMA = schema_of(
-    batch=STRING, folder_key=STRING, folder=STRING, file_id=LONG, fetched_at=TIMESTAMP
+_FILE = ("folder", "file_name")
+_DELIVERY_SCHEMA = pick(DOWNLOAD_SCHEMA, *_FILE, *DOWNLOAD_ORDER)
+_ROW_SCHEMA = schema_of(
+    pick(DOWNLOAD_SCHEMA, *_FILE, "file_id"), RELEASE_RECORD_SCHEMA, batch=STRING, record_number=IntegerType()
 )
-_ROW_SCHEMA = schema_of(schema_of(folder=STRING, file_id=LONG), RELEASE_RECORD_SCHEMA)
 
 
 class ReleaseLake(Lake):
     """The lake of provisional events, for release files whose names begin with ``prefix``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = FILE_PREFIX) -> None:
-        super().__init__(spark, root, ["batch", "folder_key"], DOWNLOAD_ORDER, _DELIVERY_SCHEMA, _ROW_SCHEMA)
+        super().__init__(spark, root, _FILE, DOWNLOAD_ORDER, _DELIVERY_SCHEMA, _ROW_SCHEMA)
         self.prefix = prefix
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine", MALFORMED_SCHEMA)
 
     def ingest(self, downloads: DataFrame, year: int, months: Sequence[int] | None = None) -> None:
         """Land the listed monthly releases of a two-digit year, or else its full release."""
@@ -49,30 +46,27 @@ class ReleaseLake(Lake):
     def ingest_releases(self, downloads: DataFrame, releases: Releases) -> None:
         """Land the releases of several years in one run."""
         names = [name for year in releases for name in release_batches(year, releases[year], self.prefix)]
-        self.ingest_all(downloads.where(F.col("file_name").isin(names)))
+        self.land_files(downloads.where(F.col("file_name").isin(names)))
 
-    def ingest_all(self, downloads: DataFrame) -> None:
-        """Land the latest download of every release file, unless it is landed already.
+    def land_files(self, downloads: DataFrame, chosen: DataFrame | None = None) -> None:
+        """Land the latest download of every file, or the latest of the ``chosen`` among ``downloads``.
 
-        A download without records empties its batch. Files with other names are ignored.
+        A file is parsed once, for its events and its malformed records alike. One that names no
+        release gets no ``batch`` label.
         """
-        labels = {
-            "batch": batch_label(F.col("file_name"), self.prefix),
-            # A source folder can be any text, which a path cannot.
-            "folder_key": F.md5("folder"),
-        }
-        downloads = downloads.withColumns(labels).where(F.col("batch").isNotNull())
-        pending = stage(self.pending(downloads.select(_DELIVERY_SCHEMA.names)))
-        if pending.isEmpty():
-            return
-        files = spread(downloads, "file_id").join(pending, self.order, "left_semi")
-        files = files.select(*self.keys, "folder", "file_id", "content")
-        records = parse_records(files, RELEASE_RECORD_SCHEMA)
-        run = self.next_run()
-        self.quarantine.append(malformed(records, "file_id"), run)
-        sizes = well_formed(records).groupBy("file_id").count()
-        deliveries = pending.join(sizes, "file_id", "left").withColumn("records", or_zero("count"))
-        self.land(deliveries, well_formed(records), run)
+
+        def unpack(due: DataFrame) -> DataFrame:
+            files = spread(downloads, "file_id").join(due, self.order, "left_semi")
+            labelled = files.withColumn("batch", batch_label(F.col("file_name"), self.prefix))
+            part = F.coalesce(F.when(F.isnotnull("rejected"), "quarantine"), "batch", F.lit("unlabelled"))
+            return parse_records(labelled, RELEASE_RECORD_SCHEMA).withColumn("part", part)
+
+        self.land(downloads if chosen is None else chosen, unpack)
+
+    def quarantine(self) -> DataFrame:
+        """Every malformed ``record`` met so far, with its ``file_id`` and ``record_number``."""
+        rejected = self._rows.read(self.runs()).where(F.isnotnull("rejected"))
+        return rejected.select("file_id", "record_number", F.col("rejected").alias("record"))
 
 
 def inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +95,10 @@ def candidate_ingest(
 
 def candidate_batch_reload(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every release as first downloaded, then its corrections, and sum up what each batch holds."""
-    downloads = tables.downloads(spark, data_dir)
-    originals = earliest(downloads, ["folder", "file_name"], DOWNLOAD_ORDER)
+    downloads = tables.downloads(spark, data_dir).where(batch_label(F.col("file_name")).isNotNull())
     lake = ReleaseLake(spark, root or new_folder(spark, "candidates"))
-    lake.ingest_all(downloads.join(originals.select("file_id"), "file_id", "left_semi"))
-    lake.ingest_all(downloads)
+    lake.land_files(downloads, chosen=earliest(downloads, _FILE, DOWNLOAD_ORDER))
+    lake.land_files(downloads)
     return (
         lake.events()
         .groupBy("folder", "batch", "file_id")

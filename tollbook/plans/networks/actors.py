@@ -15,14 +15,11 @@ from tollbook.workspace import stage
 
 def pair_actors(events: DataFrame) -> DataFrame:
     """Each pair of actors ``a`` <= ``b`` with its rows as ``weight``; one without an opponent is both."""
-    # Names are folded once per pair of spellings, and not once per event.
     sides = events.groupBy("side_a", "side_b").count()
     actors = sides.withColumns({side: actor_name(side) for side in ("side_a", "side_b")})
-    return (
-        actors.groupBy(F.least("side_a", "side_b").alias("a"), F.greatest("side_a", "side_b").alias("b"))
-        .agg(F.sum("count").alias("weight"))
-        .where(F.col("a").isNotNull())
-    )
+    pairs = actors.groupBy(F.least("side_a", "side_b").alias("a"), F.greatest("side_a", "side_b").alias("b"))
+    # Stored before any filter, which would be pushed down and then fold the names of every event.
+    return stage(pairs.agg(F.sum("count").alias("weight"))).where(F.col("a").isNotNull())
 
 
 def rivalries(historical: DataFrame) -> DataFrame:
@@ -32,7 +29,7 @@ def rivalries(historical: DataFrame) -> DataFrame:
 
 def group_into_networks(events: DataFrame) -> DataFrame:
     """Each actor's ``network`` of everyone linked to it by a chain of opponents, named after its first."""
-    pairs = stage(pair_actors(events))
+    pairs = pair_actors(events)
     opponents = both_directions(pairs).groupBy("a").agg(F.count_if(F.expr("a != b")).alias("opponents"))
     members = connected_components(pairs.hint("rebalance", "a"))
     networks = members.groupBy("component").agg(
@@ -54,7 +51,7 @@ def group_into_communities(historical: DataFrame) -> DataFrame:
 
     ``inside_share`` is the part of the actor's ``events`` that it fought within its community.
     """
-    edges = stage(rivalries(historical))
+    edges = rivalries(historical)
     members = stage(find_communities(edges))
     inside = F.when(F.col("community") == F.col("community_b"), F.col("weight"))
     actors = (

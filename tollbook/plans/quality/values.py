@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType
 
-from tollbook.functions.conversion import convert, has_fraction
+from tollbook.functions.conversion import convert, has_fraction, quoted
 from tollbook.functions.dates import parse_day
 from tollbook.functions.events import VIOLENCE_LABELS, or_zero
 from tollbook.functions.geo import is_located
@@ -34,11 +34,11 @@ def count_conversion_losses(candidates: DataFrame, columns: Sequence[str] = DRIF
     """Per release and column, how many values become null, lose a fraction or survive as integers."""
 
     def outcome(name: str) -> Column:
-        value, source = F.col(name), candidates.select(name).schema[0].dataType
+        value, source = quoted(name), candidates.select(name).schema[0].dataType
         return (
-            F.when(value.isNull(), "was_null")
-            .when(convert(value, source, LONG).isNull(), "lost")
-            .when(has_fraction(value, source), "truncated")
+            F.when(F.isnull(name), "was_null")
+            .when(F.expr(convert(value, source, LONG)).isNull(), "lost")
+            .when(F.expr(has_fraction(value, source)), "truncated")
             .otherwise("kept")
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.events import sums, violence
 from tollbook.operators.conform import union_all
 from tollbook.operators.ranking import number_rows
-from tollbook.sinks.files import reject_wildcards
+from tollbook.files import reject_wildcards
 from tollbook.sinks.publish import Table, write_parquet, write_single_file
 from tollbook.sources import tables
 from tollbook.sources.parquet import read_drifted_feed, read_feed

@@ -7,7 +7,7 @@ from tollbook.plans.ingest.pages import PageLake
 from tollbook.plans.ingest.releases import CURRENT_RELEASES, ReleaseLake, Releases
 from tollbook.plans.reports.fatalities import publish_report, sum_fatalities
 from tollbook.schema import HISTORICAL_VERSION, STRING, schema_of
-from tollbook.sinks.files import exists
+from tollbook.files import exists
 from tollbook.sinks.publish import Table
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
@@ -34,7 +34,7 @@ def ingest_and_report(
 
     folder = f"{root}/report"
     receipts = VersionedTable(spark, f"{root}/published", schema_of(edition=STRING))
-    edition = f"pages {historical.ledger.version()}, releases {candidates.ledger.version()} to {table.name}"
+    edition = f"pages {historical.runs()}, releases {candidates.runs()} to {table.name}"
     in_place = exists(spark, folder) and (not table.in_catalog or spark.catalog.tableExists(table.name))
     if in_place and not receipts.read().where(F.col("edition") == edition).isEmpty():
         return spark.read.parquet(folder)

@@ -3,32 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollbook.functions.events import deaths, or_zero, start_day, sums, toll
+from tollbook.functions.events import deaths, start_day, sums, toll
 from tollbook.functions.geo import CELL, POSITION, grid_cell, is_located, wrap_column
 from tollbook.operators.components import connected_components
-from tollbook.operators.joins import attach
-from tollbook.operators.proximity import attach_nearest, sum_recent_nearby
+from tollbook.operators.proximity import nearest_label, sum_recent_nearby
 from tollbook.operators.versions import distinct_events, latest
 from tollbook.schema import RELEASE_ORDER
 from tollbook.sources import tables
 from tollbook.workspace import stage
 
-_MILLIMETRE_KM = 1e-6
 _DAYS_PER_TASK = 256
 
 
 def count_prior_violence(historical: DataFrame, radius_km: float = 25, days: int = 7) -> DataFrame:
     """For each located, dated event, the events and deaths within ``radius_km`` in the ``days`` before."""
-    site = [*POSITION, "day"]
-    events = distinct_events(
-        historical.where(is_located()), *POSITION, F.unix_date(start_day()).alias("day"), deaths()
-    )
-    events = stage(events.where(F.col("day").isNotNull()))
-    sites = stage(events.groupBy(site).agg(*toll()))
-    prior = sum_recent_nearby(sites, ["events", "deaths"], radius_km, days)
-    return attach(events.drop("deaths"), prior, site, "left").select(
-        "id", or_zero("events").alias("prior_events"), or_zero("deaths").alias("prior_deaths")
-    )
+    day = F.unix_date(start_day()).alias("day")
+    events = distinct_events(historical.where(is_located()), *POSITION, day, deaths()).dropna()
+    prior = sum_recent_nearby(events.withColumn("events", F.lit(1)), ["events", "deaths"], radius_km, days)
+    return prior.toDF("id", "prior_events", "prior_deaths")
 
 
 def name_nearest_place(candidates: DataFrame, historical: DataFrame, radius_km: float = 50) -> DataFrame:
@@ -36,7 +28,7 @@ def name_nearest_place(candidates: DataFrame, historical: DataFrame, radius_km:
     events = latest(candidates, ["id"], RELEASE_ORDER).where(is_located()).select("id", *POSITION)
     places = historical.where(is_located() & F.col("where_coordinates").isNotNull())
     places = places.select(*POSITION, F.col("where_coordinates").alias("place_name"))
-    return attach_nearest(events, places, "place_name", radius_km, tie_km=_MILLIMETRE_KM).drop(*POSITION)
+    return nearest_label(events, places, "place_name", radius_km)
 
 
 def chain_into_waves(historical: DataFrame, max_gap_days: int = 3) -> DataFrame:

@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A row of a raw feed is a whole page or file, so the usual 4,096 rows to a batch would be gigabytes.
+RAW_FEED_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""

@@ -1,62 +1,56 @@
-"""The landing lake: one Parquet folder per batch, replaced whole when the batch is delivered again."""
+"""The landing lake: Parquet batches, each replaced whole when it is delivered again.
 
-from collections.abc import Sequence
+A delivery is one copy of a batch, such as a response for a page or a download of a file. A run
+writes its new deliveries into a folder of its own under ``events`` and then enters them in the
+``ledger``, each with the delivery that it replaces. The ledger's entry is the commit:
+
+- a half-written run is never seen, and the next run writes over it;
+- the files of all other batches are neither read nor rewritten;
+- a delivery without rows empties its batch;
+- readers drop the replaced deliveries, which are few, and need no join with the whole ledger.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tollbook.operators.versions import latest
-from tollbook.schema import BOOLEAN, LONG, pick, schema_of
-from tollbook.sinks.files import exists, reject_wildcards
-from tollbook.sinks.versioned import VersionedTable, empty_frame
+from tollbook.schema import LONG, STRING, schema_of
+from tollbook.files import is_folder
+from tollbook.sinks.versioned import VersionedTable
+from tollbook.workspace import stage
 
-# Spark only replaces partitions for which it has a row, so an emptied batch gets one with this flag.
-PLACEHOLDER = "is_placeholder"
+_ORIGIN = schema_of(delivery_id=LONG, landed_by=IntegerType())
 
 
-def land_batches(
-    rows: DataFrame, folder: str, keys: Sequence[str] = ("batch",), emptied: DataFrame | None = None
-) -> None:
-    """Write each batch of ``rows`` over its earlier copy and leave all other batches alone.
+def _without_replaced(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    replaced = ledger.where(F.col("replaces").isNotNull()).select("replaces.*")
+    return rows.join(replaced, _ORIGIN.names, "left_anti")
+
+
+def is_lake(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is the root of a lake."""
+    return is_folder(spark, f"{location}/ledger")
 
-    ``emptied`` holds the keys of batches that were delivered without rows. Nothing is shuffled:
-    each task writes one file for every batch of which it holds rows.
-    """
-    reject_wildcards(folder)
-    rows = rows.withColumn(PLACEHOLDER, F.lit(False))
-    if not exists(rows.sparkSession, folder):
-        # A first load has nothing to replace, and is spared moving every partition a second time.
-        rows.write.partitionBy(*keys).parquet(folder)
-        return
-    if emptied is not None:
-        placeholders = emptied.select(*keys, F.lit(True).alias(PLACEHOLDER))
-        rows = rows.unionByName(placeholders, allowMissingColumns=True)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*keys).parquet(folder)
-
-
-def without_placeholders(rows: DataFrame) -> DataFrame:
-    """The real rows of a scan that may cover a landing lake."""
-    if PLACEHOLDER not in rows.columns:
-        return rows
-    return rows.where(~F.col(PLACEHOLDER).eqNullSafe(True)).drop(PLACEHOLDER)
-
-
-def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows landed in ``folder``. The schema includes the batch keys, which keeps labels as text."""
-    if not exists(spark, folder):
-        return empty_frame(spark, schema)
-    stored = spark.read.schema(schema_of(schema, **{PLACEHOLDER: BOOLEAN})).parquet(folder)
-    return without_placeholders(stored).select(schema.names)
+
+def read_lake(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of the lake at ``root``, in ``schema`` or else as they are stored."""
+    ledger = VersionedTable(spark, f"{root}/ledger", schema_of(replaces=_ORIGIN))
+    stored = schema and schema_of(schema, _ORIGIN, rejected=STRING)
+    run = ledger.version()
+    rows = VersionedTable(spark, f"{root}/events", stored).read(run).where(F.col("rejected").isNull())
+    if run > 1:
+        rows = _without_replaced(rows, ledger.read(run))
+    return rows.drop("rejected", *_ORIGIN.names)
 
 
 class Lake:
-    """Batches under ``root/events``, and under ``root/ledger`` the delivery that each came from.
+    """A lake under ``root`` whose batches are told apart by ``keys``.
 
-    A delivery is one copy of a batch, such as a response or a download. ``delivery_schema``
-    describes it, and includes the batch ``keys`` and the columns that put deliveries in ``order``.
-    The ledger is written after the events, so a half-written batch is landed again by the next run.
+    ``order`` puts a batch's deliveries in sequence and ends with the column that identifies one.
+    ``delivery_schema`` is what the ledger keeps of each, and ``row_schema`` what a batch holds.
     """
 
     def __init__(
@@ -66,41 +60,50 @@ class Lake:
         keys: Sequence[str],
         order: Sequence[str],
         delivery_schema: StructType,
-        record_schema: StructType,
+        row_schema: StructType,
     ) -> None:
         self.spark = spark
         self.root = root
-        self.events_folder = f"{root}/events"
         self.keys = list(keys)
         self.order = list(order)
-        self.schema = schema_of(pick(delivery_schema, *keys), record_schema)
-        self.ledger = VersionedTable(
-            spark,
-            f"{root}/ledger",
-            schema_of(delivery_schema, records=LONG, landed_by=IntegerType()),
-            combine=lambda entries: latest(entries, keys, ["landed_by"]),
+        self._delivery_columns = delivery_schema.names
+        self._row_schema = row_schema
+        self._rows = VersionedTable(spark, f"{root}/events", schema_of(row_schema, _ORIGIN, rejected=STRING))
+        self._ledger = VersionedTable(
+            spark, f"{root}/ledger", schema_of(delivery_schema, _ORIGIN, replaces=_ORIGIN)
         )
 
+    def runs(self) -> int:
+        """How many runs have landed something."""
+        return self._ledger.version()
+
     def events(self) -> DataFrame:
-        """All landed rows, led by their batch keys."""
-        return read_batches(self.spark, self.events_folder, self.schema)
-
-    def next_run(self) -> int:
-        """The number under which the next landing is recorded, counting from 1."""
-        return self.ledger.version() + 1
-
-    def pending(self, deliveries: DataFrame) -> DataFrame:
-        """The latest delivery of each batch, unless that one or a later one is landed already."""
-        landed = self.ledger.read().select(*self.keys, F.struct(*self.order).alias("_landed"))
-        return (
-            latest(deliveries, self.keys, self.order)
+        """The rows of every batch."""
+        return read_lake(self.spark, self.root, self._row_schema)
+
+    def deliveries(self) -> DataFrame:
+        """The delivery that each batch holds, with the run that it was ``landed_by``, counting from 1."""
+        entries = self._ledger.read()
+        return _without_replaced(entries, entries).drop("replaces")
+
+    def land(self, deliveries: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> None:
+        """Land each batch's latest delivery, unless that one or a later one is landed already.
+
+        ``unpack`` turns the deliveries that are due into rows. Beside the row schema these have the
+        delivery's id, the ``part`` (subfolder) to go to, and as ``rejected`` the raw text of a
+        record that could not be read.
+        """
+        run = self.runs() + 1
+        origin = {"delivery_id": F.col(self.order[-1]), "landed_by": F.lit(run)}
+        landed = self.deliveries().select(
+            *self.keys, F.struct(*self.order).alias("_landed"), F.struct(*_ORIGIN.names).alias("replaces")
+        )
+        due = stage(
+            latest(deliveries.select(self._delivery_columns), self.keys, self.order)
             .join(landed, self.keys, "left")
             .where(F.col("_landed").isNull() | (F.struct(*self.order) > F.col("_landed")))
             .drop("_landed")
         )
-
-    def land(self, deliveries: DataFrame, rows: DataFrame, run: int) -> None:
-        """Replace the batches of ``deliveries``, which count their ``records``, with ``rows``."""
-        emptied = deliveries.where(F.col("records") == 0)
-        land_batches(rows.select(self.schema.names), self.events_folder, self.keys, emptied)
-        self.ledger.append(deliveries.withColumn("landed_by", F.lit(run)), run)
+        if not due.isEmpty():
+            self._rows.append(unpack(due).withColumns(origin), run, subfolder=F.col("part"))
+            self._ledger.append(due.withColumns(origin), run)

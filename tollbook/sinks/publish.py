@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tollbook.sinks.files import reject_wildcards
+from tollbook.files import reject_wildcards
 from tollbook.workspace import new_folder, unique_name
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")

@@ -3,15 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.operators.versions import latest
 from tollbook.schema import LONG, schema_of
-from tollbook.sinks.files import matching, reject_wildcards
+from tollbook.files import matching, reject_wildcards
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_COMMIT_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -27,12 +31,13 @@ class VersionedTable:
     ``combine`` reduces the rows of several commits to the table's rows, for example by keeping
     the latest per key or by adding them up; without it, rows accumulate. Every ``fold_after``
     commits the changes are folded into a snapshot, which bounds the cost of reading. Commits
-    older than the two newest snapshots are never read again and may be expired.
+    older than the two newest snapshots are never read again and may be expired. A table
+    without a ``schema`` can only be read.
     """
 
     spark: SparkSession
     root: str
-    schema: StructType
+    schema: StructType | None
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_after: int = 16
 
@@ -43,34 +48,38 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after commit ``version``."""
         commits = self._live_commits(version)
-        if not commits:
+        if not commits and self.schema:
             return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*[self._folder(*commit) for commit in commits])
+        folders = [self._folder(*commit) for commit in commits]
+        rows = self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
         if self.combine and len(commits) > 1:
-            return self.combine(rows).select(self.schema.names)
+            return self.combine(rows).select(rows.columns)
         return rows
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table. They may be derived from the table itself."""
         self._write(rows, self.version() + 1, _SNAPSHOT)
 
-    def append(self, changes: DataFrame, version: int) -> None:
+    def append(self, changes: DataFrame, version: int, subfolder: Column | None = None) -> None:
         """Commit ``changes``, already combined among themselves, as number ``version``.
 
         Repeating a commit after a stop rewrites it instead of adding its rows again.
+        ``subfolder`` sorts the rows into folders within the commit.
         """
-        self._write(changes, version, _CHANGES)
+        self._write(changes, version, _CHANGES, subfolder)
         if self.combine and len(self._live_commits(version)) > self.fold_after:
             self._write(self.read(version), version, _SNAPSHOT)
 
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.root}/{number:010d}-{kind}"
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str, subfolder: Column | None = None) -> None:
         reject_wildcards(self.root)
-        writer = rows.select(self.schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(number, kind))
+        if subfolder is None:
+            writer = rows.select(self.schema.names).write
+        else:
+            writer = rows.select(*self.schema.names, subfolder.alias("part")).write.partitionBy("part")
+        writer.mode("overwrite").options(**_COMMIT_OPTIONS).parquet(self._folder(number, kind))
 
     def _commits(self) -> list[tuple[int, str]]:
         markers = matching(self.spark, f"{self.root}/*-{{{_SNAPSHOT},{_CHANGES}}}/_SUCCESS")

@@ -52,9 +52,10 @@ def header_names(content: Column) -> Column:
     return F.flatten(F.transform(F.array_compact(F.array(line)), _fields))
 
 
-def present_value(field: Column) -> Column:
-    """A field's text, or null if it stands for a missing value."""
-    return F.when(~field.isin(*MISSING_VALUES), field)
+def field_value(index: str) -> Column:
+    """The item of ``fields`` at an index given as SQL text; null if it is absent or a missing value."""
+    field, missing = f"get(fields, {index})", ", ".join(f"'{value}'" for value in MISSING_VALUES)
+    return F.expr(f"CASE WHEN {field} NOT IN ({missing}) THEN {field} END")
 
 
 def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
@@ -94,10 +95,7 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
         *files.drop("content").columns,
         "record_number",
         F.when(F.col("malformed"), F.col("record")).alias("rejected"),
-        *[
-            present_value(F.get("fields", F.get("_positions", index))).alias(name)
-            for index, name in enumerate(schema.names)
-        ],
+        *[field_value(f"_positions[{index}]").alias(name) for index, name in enumerate(schema.names)],
     )
     return conform(as_text, schema_of(as_text.schema, schema))
 
@@ -105,10 +103,3 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
 def well_formed(records: DataFrame) -> DataFrame:
     """The rows of :func:`parse_records` that can be loaded."""
     return records.where(F.col("rejected").isNull()).drop("record_number", "rejected")
-
-
-def malformed(records: DataFrame, *keep: str) -> DataFrame:
-    """The other rows of :func:`parse_records`: ``keep``, ``record_number`` and the raw ``record``."""
-    rejected = F.col("rejected")
-    number = F.col("record_number").cast("long")
-    return records.where(rejected.isNotNull()).select(*keep, number, rejected.alias("record"))

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tollbook.functions.conversion import DECIMAL_NUMBER
 from tollbook.schema import BOOLEAN, DOUBLE, LONG, STRING
-from tollbook.sources.csv_text import present_value, split_records
+from tollbook.sources.csv_text import field_value, split_records
 
 # One bit for each kind of value, so that the kinds seen in a column can be merged with ``bit_or``.
 _MISSING, _INTEGER, _DECIMAL, _TRUTH, _TEXT = 1, 2, 4, 8, 16
@@ -39,7 +39,7 @@ def _narrowest_type(kinds: Column) -> Column:
 def _value_kinds(files: DataFrame) -> DataFrame:
     records = split_records(files.select("file_id", "content")).where(~F.col("malformed"))
     cells = records.select("file_id", "fields", F.posexplode("header").alias("index", "column_name"))
-    kind = _kind(present_value(F.get("fields", "index")))
+    kind = _kind(field_value("index"))
     return cells.select("file_id", (F.col("index") + 1).alias("position"), "column_name", kind.alias("kind"))
 
 
@@ -62,6 +62,8 @@ def infer_schema(files: DataFrame) -> StructType:
     """One schema that fits all files. Only one row per column name is collected."""
     columns = (
         _value_kinds(files)
+        .groupBy("column_name", "position")
+        .agg(F.bit_or("kind").alias("kind"))
         .groupBy(F.lower("column_name"))
         .agg(
             F.min("position").alias("position"),

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tollbook.operators.conform import conform, union_all
-from tollbook.sinks.files import is_folder
-from tollbook.sinks.lake import without_placeholders
+from tollbook.files import is_folder
+from tollbook.sinks.lake import is_lake, read_lake
 
 
-def read_feed(spark: SparkSession, *patterns: str) -> DataFrame:
-    """All files that match the paths or glob patterns, as one table. They must share a schema."""
-    return without_placeholders(spark.read.parquet(*patterns))
+def read_feed(spark: SparkSession, location: str) -> DataFrame:
+    """The events of a landing lake, or all files at a path or glob pattern, which must share a schema."""
+    return read_lake(spark, location) if is_lake(spark, location) else spark.read.parquet(location)
 
 
 def arrow_path(uri: str) -> tuple[FileSystem, str]:
@@ -55,4 +55,4 @@ def read_drifted_feed(spark: SparkSession, pattern: str, schema: StructType) ->
     scans = [spark.read.options(**options).parquet(*paths) for paths in _files_by_layout(spark, pattern)]
     if not scans:
         raise ValueError(f"no files match {pattern}")
-    return union_all(conform(without_placeholders(scan), schema) for scan in scans)
+    return union_all(conform(scan, schema) for scan in scans)

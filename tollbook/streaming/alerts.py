@@ -14,8 +14,9 @@ from tollbook.operators.versions import earliest
 from tollbook.schema import BOOLEAN, CANDIDATE_SCHEMA, LONG, RELEASE_ORDER, TIMESTAMP, pick, schema_of
 from tollbook.sinks.versioned import UpsertTable, VersionedTable
 from tollbook.sources import tables
+from tollbook.sources.streams import candidate_stream
 from tollbook.streaming.chosen_rows import ChosenRowTotals
-from tollbook.streaming.job import StreamJob, candidate_stream
+from tollbook.streaming.job import StreamJob
 from tollbook.workspace import new_folder
 
 # The deaths in a year from which fighting counts as an armed conflict, and as a war.

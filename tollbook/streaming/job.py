@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading arriving files, and committing each micro-batch exactly once.
+"""What all streaming jobs share: committing each micro-batch exactly once.
 
 Reports of violence arrive months late and must still count, so no job sets a watermark.
 """
@@ -7,32 +7,6 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from tollbook.operators.conform import conform
-from tollbook.schema import CANDIDATE_SCHEMA, DRIFTED_CANDIDATE_SCHEMA, REVISION_SCHEMA
-from tollbook.sinks.files import exists, is_folder
-from tollbook.sources import tables
-
-
-def read_stream(spark: SparkSession, location: str, schema: StructType, max_files: int = 1000) -> DataFrame:
-    """The Parquet files at a path or pattern as they appear, ``max_files`` to a micro-batch."""
-    if exists(spark, location) and not is_folder(spark, location):
-        # The file source refuses a single file, but takes a pattern that matches only that one.
-        folder, _, name = location.rpartition("/")
-        location = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(location)
-
-
-def candidate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's provisional events as a stream, in the declared types."""
-    arriving = read_stream(spark, tables.location(data_dir, tables.CANDIDATES), DRIFTED_CANDIDATE_SCHEMA)
-    return conform(arriving, CANDIDATE_SCHEMA)
-
-
-def revision_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's revisions as a stream."""
-    return read_stream(spark, tables.location(data_dir, tables.REVISIONS), REVISION_SCHEMA)
 
 
 class StreamJob(ABC):

@@ -1,110 +1,55 @@
-"""Land pages and release files continuously.
+"""Land pages and release files continuously, into the same lakes as the batch ingests.
 
-A micro-batch only appends: its events, and a note of the deliveries they came from. Readers see
-the events of each page's or file's latest delivery. So a late copy never replaces a newer one, an
-empty copy hides the old rows, and the cost of a micro-batch does not grow with the lake.
+A lake takes a delivery only if it is later than the one it holds. So an older copy that arrives
+late changes nothing, and neither does a micro-batch that is replayed after a stop.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tollbook.functions.events import sums
-from tollbook.operators.partitioning import spread
-from tollbook.operators.versions import latest
-from tollbook.plans.ingest.pulls import is_good, is_page
-from tollbook.plans.ingest.releases import MALFORMED_SCHEMA
-from tollbook.schema import (
-    DOWNLOAD_ORDER,
-    DOWNLOAD_SCHEMA,
-    HISTORICAL_VERSION,
-    LONG,
-    RECORD_SCHEMA,
-    RELEASE_RECORD_SCHEMA,
-    RESPONSE_ORDER,
-    RESPONSE_SCHEMA,
-    STRING,
-    pick,
-    schema_of,
-)
-from tollbook.sinks.versioned import VersionedTable
+from tollbook.plans.ingest.pages import PageLake
+from tollbook.plans.ingest.releases import ReleaseLake
+from tollbook.schema import DOWNLOAD_SCHEMA, HISTORICAL_VERSION, RESPONSE_SCHEMA
 from tollbook.sources import tables
-from tollbook.sources.csv_text import malformed, parse_records, well_formed
-from tollbook.sources.json_pages import flatten_pages, judge_responses
-from tollbook.streaming.job import StreamJob, read_stream
-from tollbook.workspace import cached, new_folder
-
-
-class _Landing(StreamJob):
-    keys: Sequence[str]
-    # Puts the deliveries of a key in order, and ends with the column that identifies one.
-    order: Sequence[str]
-    input_schema: StructType
-    record_schema: StructType
-    quarantine_schema: StructType
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root)
-        delivery = schema_of(pick(self.input_schema, *self.keys, *self.order), version=LONG)
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine", self.quarantine_schema)
-        self._events = VersionedTable(spark, f"{root}/events", schema_of(delivery, self.record_schema))
-        self._deliveries = VersionedTable(spark, f"{root}/deliveries", delivery, self._latest)
-
-    def read(self) -> DataFrame:
-        """The events of the latest deliveries."""
-        current = self._deliveries.read()
-        return self._events.read().join(current, [self.order[-1], "version"], "left_semi").drop("version")
-
-    def _latest(self, deliveries: DataFrame) -> DataFrame:
-        return latest(deliveries, self.keys, [*self.order, "version"])
+from tollbook.sources.streams import read_stream
+from tollbook.streaming.job import StreamJob
+from tollbook.workspace import new_folder
 
-    def _land(self, deliveries: DataFrame, events: DataFrame, version: int) -> None:
-        stamp = F.lit(version).cast(LONG)
-        self._events.append(events.withColumn("version", stamp), version)
-        self._deliveries.append(self._latest(deliveries.withColumn("version", stamp)), version)
 
-
-class PageLanding(_Landing):
-    """Lands a stream of one dataset version's responses as typed historical events."""
-
-    keys = ("pull_id", "page")
-    order = RESPONSE_ORDER
-    input_schema = RESPONSE_SCHEMA
-    record_schema = RECORD_SCHEMA
-    quarantine_schema = schema_of(RESPONSE_SCHEMA, reason=STRING)
+class PageLanding(StreamJob):
+    """Lands a stream of one dataset version's responses as typed events, and quarantines the bad ones."""
 
     def __init__(self, spark: SparkSession, root: str, api_version: str = HISTORICAL_VERSION) -> None:
         super().__init__(spark, root)
         self.api_version = api_version
+        self.lake = PageLake(spark, root)
 
     def prepare(self, responses: DataFrame) -> DataFrame:
-        return responses.where((F.col("api_version") == self.api_version) & is_page())
+        return responses.where(F.col("api_version") == self.api_version)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        with cached(judge_responses(spread(batch, "response_id"))) as judged:
-            self.quarantine.append(judged.where(~is_good()), version)
-            pages = judged.where(is_good()).select(*self.keys, *self.order, "body")
-            self._land(pages.drop("body"), flatten_pages(pages), version)
+        self.lake.land_responses(batch)
+
+    def read(self) -> DataFrame:
+        return self.lake.events()
 
 
-class ReleaseLanding(_Landing):
-    """Lands a stream of downloaded CSV files, whatever their names, as typed provisional events."""
+class ReleaseLanding(StreamJob):
+    """Lands a stream of CSV files, whatever their names, and quarantines their malformed records."""
 
-    keys = ("folder", "file_name")
-    order = DOWNLOAD_ORDER
-    input_schema = DOWNLOAD_SCHEMA
-    record_schema = RELEASE_RECORD_SCHEMA
-    quarantine_schema = MALFORMED_SCHEMA
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.lake = ReleaseLake(spark, root)
 
     def prepare(self, downloads: DataFrame) -> DataFrame:
         return downloads
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        records = parse_records(spread(batch, "file_id"), self.record_schema)
-        self.quarantine.append(malformed(records, "file_id"), version)
-        self._land(batch.drop("content"), well_formed(records), version)
+        self.lake.land_files(batch)
+
+    def read(self) -> DataFrame:
+        return self.lake.events()
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -19,7 +19,8 @@ from tollbook.schema import (
     schema_of,
 )
 from tollbook.sinks.versioned import UpsertTable
-from tollbook.streaming.job import StreamJob, candidate_stream, revision_stream
+from tollbook.sources.streams import candidate_stream, revision_stream
+from tollbook.streaming.job import StreamJob
 from tollbook.workspace import new_folder
 
 

@@ -13,8 +13,9 @@ from tollbook.plans.reports.incremental import COUNTED_REPORT_SCHEMA, add_report
 from tollbook.schema import RELEASE_ORDER, STRING, schema_of
 from tollbook.sinks.versioned import UpsertTable, VersionedTable
 from tollbook.sources import tables
+from tollbook.sources.streams import candidate_stream
 from tollbook.streaming.chosen_rows import ChosenRowTotals
-from tollbook.streaming.job import StreamJob, candidate_stream
+from tollbook.streaming.job import StreamJob
 from tollbook.workspace import new_folder
 
 
