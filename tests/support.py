@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tollbook.definitions import with_views
 from tollbook.schema import DRIFTED_CANDIDATE_SCHEMA, RECORD_SCHEMA, STRING, schema_of
 from tollbook.sources import tables
 
@@ -78,6 +79,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the library's common views."""
+    return list(zip(*[column.to_pylist() for column in run_sql(with_views(statement), data_dir).columns]))
+
+
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         both_nan = math.isnan(found) and math.isnan(expected)

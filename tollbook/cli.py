@@ -26,7 +26,8 @@ def _ingest_pages(args: Namespace) -> None:
     else:
         responses = spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses)
     lake = PageLake(spark, args.lake)
-    lake.ingest(responses, args.api_version).where("NOT complete").show(truncate=False)
+    lake.ingest(responses, args.api_version)
+    lake.pulls(args.api_version).where("NOT complete").show(truncate=False)
 
 
 def _ingest_releases(args: Namespace) -> None:

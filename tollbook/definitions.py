@@ -14,8 +14,12 @@ def defined_jobs() -> dict[str, Path]:
     return {path.stem: path for path in sorted(_PACKAGE.glob("*/**/*.sql"))}
 
 
-def sql_definition(job: str) -> str:
-    """A job's statement together with the common views, ready to run."""
+def with_views(statement: str) -> str:
+    """A statement together with the common views, ready to run."""
     views = (_PACKAGE / "views.sql").read_text(encoding="utf-8")
-    statement = defined_jobs()[job].read_text(encoding="utf-8")
     return f"{views}\nSELECT * FROM (\n{statement})"
+
+
+def sql_definition(job: str) -> str:
+    """A job's statement, ready to run."""
+    return with_views(defined_jobs()[job].read_text(encoding="utf-8"))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 def parse_day(text: Column | str) -> Column:
     """The ``yyyy-MM-dd`` date with which a timestamp text begins, or null if it is not a real one."""
-    day = F.substring(text, 1, 10)
-    return F.when(day.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d"), day.try_cast("date"))
+    well_formed = F.rlike(text, F.lit(r"\A(?!0000)\d{4}-\d\d-\d\d"))
+    return F.when(well_formed, F.substring(text, 1, 10).try_cast("date"))
 
 
 def month_start(day: Column | str) -> Column:

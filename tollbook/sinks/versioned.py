@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollbook.files import matching, reject_wildcards
 from tollbook.operators.versions import latest
 from tollbook.schema import LONG, schema_of
-from tollbook.files import matching, reject_wildcards
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _COMMIT_OPTIONS = {
@@ -31,13 +31,13 @@ class VersionedTable:
     ``combine`` reduces the rows of several commits to the table's rows, for example by keeping
     the latest per key or by adding them up; without it, rows accumulate. Every ``fold_after``
     commits the changes are folded into a snapshot, which bounds the cost of reading. Commits
-    older than the two newest snapshots are never read again and may be expired. A table
-    without a ``schema`` can only be read.
+    older than the two newest snapshots are never read again and may be expired. Without a
+    ``schema`` the table takes rows as they come, and cannot be read before its first commit.
     """
 
     spark: SparkSession
     root: str
-    schema: StructType | None
+    schema: StructType | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_after: int = 16
 
@@ -56,9 +56,9 @@ class VersionedTable:
             return self.combine(rows).select(rows.columns)
         return rows
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows`` as the whole table. They may be derived from the table itself."""
-        self._write(rows, self.version() + 1, _SNAPSHOT)
+        self._write(rows, version or self.version() + 1, _SNAPSHOT)
 
     def append(self, changes: DataFrame, version: int, subfolder: Column | None = None) -> None:
         """Commit ``changes``, already combined among themselves, as number ``version``.
@@ -75,10 +75,11 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, subfolder: Column | None = None) -> None:
         reject_wildcards(self.root)
+        columns = self.schema.names if self.schema else rows.columns
         if subfolder is None:
-            writer = rows.select(self.schema.names).write
+            writer = rows.select(columns).write
         else:
-            writer = rows.select(*self.schema.names, subfolder.alias("part")).write.partitionBy("part")
+            writer = rows.select(*columns, subfolder.alias("part")).write.partitionBy("part")
         writer.mode("overwrite").options(**_COMMIT_OPTIONS).parquet(self._folder(number, kind))
 
     def _commits(self) -> list[tuple[int, str]]:

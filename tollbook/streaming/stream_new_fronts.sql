@@ -1,6 +1,7 @@
 WITH fronts AS (
     SELECT * FROM (
-        SELECT feed, id, landed_at, lower(trim(regexp_replace(COLUMNS('^(conflict_name|country)$'), ' +', ' ', 'g'), ' '))
+        SELECT feed, id, landed_at,
+               lower(trim(regexp_replace(COLUMNS('^(conflict_name|country)$'), ' +', ' ', 'g'), ' '))
         FROM all_rows)
     WHERE conflict_name <> '' AND country <> ''
 ), known AS (

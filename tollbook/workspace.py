@@ -3,8 +3,6 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,13 +46,3 @@ def stage(frame: DataFrame) -> DataFrame:
     folder = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors while a block uses it several times."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
