@@ -12,7 +12,7 @@ CONVERSIONS = [
     (STRING, LONG, {"3.7": 3, "-3.7": -3, " 2022 ": 2022, "+5.": 5, "-.9": 0, "1.5e3": 1500, "1e-999999999": 0}),
     (STRING, LONG, {"9223372036854775807.9": 2**63 - 1, "9223372036854775808": None, "1e30": None}),
     (STRING, LONG, dict.fromkeys(["", "abc", "1,200", "0x10", "1d", "NaN", ".", "1 2", "٣", None])),
-    (STRING, DOUBLE, {" -1.5 ": -1.5, "2e2": 200.0, "NaN": None, "inf": None, "1f": None, "": None}),
+    (STRING, DOUBLE, {" -1.5 ": -1.5, "2e2": 200.0, "NaN": None, "inf": None, "1e999": None, "1f": None, "": None}),
     (STRING, BOOLEAN, {"TRUE": True, "False": False, "1.0": True, "0.5": True, "-0": False, "yes": None}),
     (DOUBLE, LONG, {3.7: 3, -3.7: -3, NAN: None, INFINITY: None, 1e30: None, 2.0**63: None, -(2.0**63): -(2**63)}),
     (DOUBLE, BOOLEAN, {0.0: False, 0.1: True, NAN: None}),

@@ -75,6 +75,15 @@ def test_a_run_stopped_before_its_ledger_entry_is_unseen_and_redone(pages, monke
     assert land(pages, response(2, 0, [2])) == [("22.1_page-0", 2), ("22.1_page-1", 3)]
 
 
+def test_compacting_drops_replaced_rows_and_later_runs_carry_on(spark, pages, tmp_path):
+    land(pages, response(1, 0, [1]), response(2, 1, [2]))
+    events = land(pages, response(3, 1, [3]))
+    for _ in range(2):
+        pages.compact()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/events/*-snapshot"), "batch", "id") == events
+    assert land(pages, response(2, 1, [2]), response(4, 0, [4])) == [("22.1_page-0", 4), ("22.1_page-1", 3)]
+
+
 def test_an_ingest_reports_missing_pages_and_short_pulls(spark, pages):
     responses = [
         response(1, 0, [1], total=10**15, page_size=1),

@@ -23,8 +23,9 @@ def _is_padded(text: str, pattern: str) -> str:
 
 
 def text_to_double(text: str) -> str:
-    """Decimal text as a double. Unlike a cast, this rejects ``NaN``, ``inf`` and ``1d``."""
-    return f"CASE WHEN {_is_padded(text, DECIMAL_NUMBER)} THEN try_cast({text} AS DOUBLE) END"
+    """Decimal text as a double. Unlike a cast, this rejects ``NaN``, ``inf``, ``1e999`` and ``1d``."""
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {_is_padded(text, DECIMAL_NUMBER)} AND abs({number}) < double('inf') THEN {number} END"
 
 
 def text_to_long(text: str) -> str:
@@ -53,7 +54,7 @@ def has_fraction(value: str, source: DataType) -> str:
     """Whether a number, or decimal text, would lose something by becoming an integer."""
     if not isinstance(source, StringType):
         return f"{value} % 1 != 0"
-    # A double cannot hold the fraction of a long number, so plain text is judged by its digits.
+    # A double cannot hold the fraction of a long number, so plain text is assessed by its digits.
     is_plain = _is_padded(value, _NUMBER_WITHOUT_EXPONENT)
     return rf"if({is_plain}, {value} RLIKE r'\.0*+[1-9]', {text_to_double(value)} % 1 != 0)"
 

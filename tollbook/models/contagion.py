@@ -25,6 +25,7 @@ from tollbook.functions.events import start_day
 from tollbook.functions.geo import CELL, EARTH_RADIUS_KM, grid_cell, is_located
 from tollbook.operators.joins import attach
 from tollbook.operators.versions import distinct_events
+from tollbook.schema import DOUBLE, LONG, schema_of
 from tollbook.sources import tables
 from tollbook.workspace import stage
 
@@ -37,9 +38,16 @@ _COLUMNS = round(360 / CELL_DEGREES)
 _AREA_CELLS = 8
 _TILE_ROWS, _TILE_DAYS = 32, 512
 _HORIZON = DAY_BANDS[-1][1]
-_RESULT = (
-    "ring int, distance_km double, from_day int, to_day int, triggered_events double, "
-    "standard_error double, share_of_triggered double, branching_ratio double, background_share double"
+_RESULT = schema_of(
+    ring=LONG,
+    distance_km=DOUBLE,
+    from_day=LONG,
+    to_day=LONG,
+    triggered_events=DOUBLE,
+    standard_error=DOUBLE,
+    share_of_triggered=DOUBLE,
+    branching_ratio=DOUBLE,
+    background_share=DOUBLE,
 )
 
 
@@ -140,7 +148,7 @@ def _maximise_likelihood(
         weights = np.where(curvature.diagonal() > 0, weights + step, 0.0)
         if np.abs(step).max() < tolerance:
             break
-    return weights, np.sqrt(np.abs(np.linalg.pinv(curvature).diagonal()))
+    return np.where(weights < tolerance, 0.0, weights), np.sqrt(np.abs(np.linalg.pinv(curvature).diagonal()))
 
 
 def fit_contagion(historical: DataFrame) -> DataFrame:
@@ -170,7 +178,7 @@ def fit_contagion(historical: DataFrame) -> DataFrame:
         (ring, ring * ring_km, *days, size, error, size / branching if size else 0.0, branching, background)
         for (ring, days), size, error in zip(_BANDS, triggered, errors[1:].tolist())
     ]
-    return spark.createDataFrame(rows, _RESULT)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=_RESULT.names), _RESULT)
 
 
 def violence_contagion_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,11 @@ def fit_tag_model(
 ) -> PipelineModel:
     """Learn the ``label``, from 0 to ``classes - 1``, of rows from their array of ``tags``.
 
-    Tags on fewer than ``min_share`` of the rows are too rare to learn from. Rows that are equal
+    Tags that occur less than ``min_share`` times per row are too rare to learn from. Rows that are equal
     without them are merged into one weighted row, so the solver's passes read far less than the
     table. One tagless example of every class keeps all probabilities above zero.
     """
-    examples = stage(examples.select(F.array_distinct("tags").alias("tags"), F.col("label").cast("double")))
+    examples = stage(examples.select("tags", F.col("label").cast("double")))
     frequent = (
         examples.select(F.explode("tags").alias("tag"))
         .groupBy("tag")

@@ -8,7 +8,7 @@ with every pass, and the search ends when no merge of two communities would rais
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.joins import attach
@@ -21,35 +21,37 @@ def _rename(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_host", column)).select(frame.columns)
 
 
-def _best_partners(arcs: DataFrame, total: float) -> DataFrame:
-    """For each community ``a`` that gains from some merge, the best partner ``b`` and the ``gain``."""
-    degrees = arcs.groupBy("a").agg(F.sum("weight").cast("double").alias("degree"))
-    gains = (
-        attach(attach(arcs.where("a != b"), degrees, ["a"]), degrees.toDF("b", "degree_b"), ["b"])
-        .withColumn("gain", F.col("weight") - F.col("degree") * F.col("degree_b") / total)
+def _proposals(arcs: DataFrame, total: float, seed: int) -> DataFrame:
+    """Each community ``a`` whose best partner ``b`` outranks it, with the ``gain`` of their merge.
+
+    Hubs rank highest, so all their followers can join at once. A hash ranks the rest anew each pass.
+    """
+    ends = arcs.groupBy("a").agg(F.sum("weight").cast("double").alias("degree"), F.count_if(F.expr("a != b")))
+    rank = {end: F.struct(f"links_{end}", F.xxhash64(end, F.lit(seed)), end) for end in "ab"}
+    gains = arcs.where("a != b")
+    for end in "ab":
+        gains = attach(gains, ends.toDF(end, f"degree_{end}", f"links_{end}"), [end])
+    # Both ends break a tie alike, so the best merge of all is always proposed by one of them.
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    choice = F.struct("b", "gain", F.col("degree_a").alias("degree"), (rank["a"] < rank["b"]).alias("outranked"))
+    return (
+        gains.withColumn("gain", F.col("weight") - F.col("degree_a") * F.col("degree_b") / total)
         .where(F.col("gain") > 0)
+        .groupBy("a")
+        .agg(F.max_by(choice, F.struct("gain", F.xxhash64(low, high), low, high)).alias("best"))
+        .select("a", "best.*")
+        .where("outranked")
     )
-    # Both ends break a tie alike, so choices can only circle between two communities.
-    low, high = F.least("a", "b"), F.greatest("a", "b")
-    best = F.max_by(F.struct("b", "gain", "degree"), F.struct("gain", F.xxhash64(low, high), low, high))
-    return gains.groupBy("a").agg(best.alias("best")).select("a", "best.*")
 
 
-def _safe_merges(choices: DataFrame, total: float, seed: int) -> DataFrame:
-    """The choices that can be carried out together: ``a`` joins a host ``b`` that itself stays put."""
-    suitors = choices.groupBy("b").agg(F.count("*").alias("suitors_b"))
-    ranked = attach(attach(choices, suitors, ["b"]), suitors.toDF("a", "suitors_a"), ["a"], "left")
-    rank_a, rank_b = (
-        F.struct(F.coalesce(f"suitors_{end}", F.lit(0)), F.xxhash64(end, F.lit(seed)), F.col(end).alias("id"))
-        for end in "ab"
-    )
-    willing = ranked.where(rank_a < rank_b)
-    joining = willing.join(willing.select(F.col("a").alias("b")), "b", "left_anti")
+def _safe_merges(proposals: DataFrame, total: float) -> DataFrame:
+    """The proposals that can be carried out together: ``a`` joins a host ``b`` that itself stays put."""
+    joining = proposals.join(proposals.select(F.col("a").alias("b")), "b", "left_anti")
     hosts = joining.groupBy("b").agg(
         F.sum("degree").alias("incoming"), F.max(F.struct("gain", "degree", "a")).alias("keenest")
     )
 
-    def bears_company(prefix: str):
+    def bears_company(prefix: str) -> Column:
         gain, degree = F.col(f"{prefix}gain"), F.col(f"{prefix}degree")
         return gain > degree * (F.col("incoming") - degree) / (2 * total)
 
@@ -64,10 +66,10 @@ def find_communities(edges: DataFrame) -> DataFrame:
     total = float(arcs.agg(F.sum("weight")).first()[0] or 1)
     members = arcs.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
     for seed in count():
-        choices = stage(_best_partners(arcs, total))
-        if choices.isEmpty():
+        proposals = stage(_proposals(arcs, total, seed))
+        if proposals.isEmpty():
             return members
-        merges = stage(_safe_merges(choices, total, seed))
+        merges = stage(_safe_merges(proposals, total))
         members = _rename(members, "community", merges)
         merged = _rename(_rename(arcs, "a", merges), "b", merges)
         arcs = stage(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))

@@ -1,11 +1,11 @@
 WITH probes AS (
     SELECT DISTINCT ON (pull_id) pull_id,
            TRY_CAST(regexp_extract((document -> 'TotalCount')::VARCHAR, '^\d+$') AS BIGINT) AS total_count
-    FROM judged_responses WHERE reason IS NULL AND page_size = 1
+    FROM assessed_responses WHERE reason IS NULL AND page_size = 1
     ORDER BY fetched_at DESC, response_id DESC
 ), good_pages AS (
     SELECT DISTINCT ON (pull_id, page) pull_id, page, records
-    FROM judged_responses WHERE reason IS NULL AND page_size > 1
+    FROM assessed_responses WHERE reason IS NULL AND page_size > 1
     ORDER BY fetched_at DESC, response_id DESC
 ), pulls AS (
     SELECT pull_id, total_count,

@@ -64,7 +64,7 @@ class ReleaseLake(Lake):
         self.land(downloads if chosen is None else chosen, unpack)
 
     def quarantine(self) -> DataFrame:
-        """Every malformed ``record`` met so far, with its ``file_id`` and ``record_number``."""
+        """Every malformed ``record`` that the lake holds, with its ``file_id`` and ``record_number``."""
         rejected = self._rows.read(self.runs()).where(F.isnotnull("rejected"))
         return rejected.select("file_id", "record_number", F.col("rejected").alias("record"))
 

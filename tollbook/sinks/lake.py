@@ -107,3 +107,9 @@ class Lake:
         if not due.isEmpty():
             self._rows.append(unpack(due).withColumns(origin), run, subfolder=F.col("part"))
             self._ledger.append(due.withColumns(origin), run)
+
+    def compact(self) -> None:
+        """Rewrite all runs as one, without the replaced deliveries. Readers see the same rows throughout."""
+        run, entries = self.runs(), self._ledger.read()
+        self._rows.fold(run, lambda rows: _without_replaced(rows, entries))
+        self._ledger.fold(run, lambda _: self.deliveries().withColumn("replaces", F.lit(None).cast(_ORIGIN)))

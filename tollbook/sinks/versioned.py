@@ -68,7 +68,12 @@ class VersionedTable:
         """
         self._write(changes, version, _CHANGES, subfolder)
         if self.combine and len(self._live_commits(version)) > self.fold_after:
-            self._write(self.read(version), version, _SNAPSHOT)
+            self.fold(version)
+
+    def fold(self, version: int, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Store the table as of commit ``version`` in one snapshot, after passing it through ``tidy``."""
+        if len(self._live_commits(version)) > 1:
+            self._write(tidy(self.read(version)), version, _SNAPSHOT)
 
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.root}/{number:010d}-{kind}"

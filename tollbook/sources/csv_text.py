@@ -8,6 +8,9 @@ A file has an optional byte-order mark, a header and records that end in LF or C
 are skipped. A field in double quotes may hold commas, line breaks and doubled quotes.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -82,16 +85,22 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     return records.withColumn("malformed", malformed).drop("_lines", "_last")
 
 
+def _positions_in_header(names: Sequence[str]) -> Column:
+    """Where ``header`` first has each name in any case, counting from 0; -1 if it has not."""
+
+    def position(pattern: Column) -> Column:
+        return F.array_position(F.transform("header", lambda name: F.rlike(name, pattern)), True).cast("int") - 1
+
+    return F.transform(F.lit([rf"(?iu)\A{re.escape(name)}\z" for name in names]), position)
+
+
 def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     """One typed row per record: the files' other columns, ``record_number``, ``rejected``, ``schema``.
 
     Header names match in any case, and of several matches the first counts. ``rejected`` holds
     the raw text of a malformed record and is null for all others.
     """
-    header = F.transform("header", lambda name: F.lower(name))
-    wanted = F.lit([name.lower() for name in schema.names])
-    positions = F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
-    as_text = split_records(files, _positions=positions).select(
+    as_text = split_records(files, _positions=_positions_in_header(schema.names)).select(
         *files.drop("content").columns,
         "record_number",
         F.when(F.col("malformed"), F.col("record")).alias("rejected"),

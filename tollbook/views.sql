@@ -58,7 +58,7 @@ report AS (
 ),
 
 -- Responses with the reason why they are bad, and the records of the good ones.
-judged_responses AS (
+assessed_responses AS (
     SELECT *, CASE WHEN http_status IS NULL THEN 'no_answer'
                    WHEN http_status <> 200 THEN 'http_error'
                    WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
@@ -68,10 +68,10 @@ judged_responses AS (
 ),
 json_records AS (
     SELECT response_id, pull_id, api_version, page, unnest(json_extract(document, '$.Result[*]')) AS record
-    FROM judged_responses WHERE reason IS NULL
+    FROM assessed_responses WHERE reason IS NULL
 ),
 landed_pages AS (
-    SELECT DISTINCT ON (pull_id, page) * FROM judged_responses
+    SELECT DISTINCT ON (pull_id, page) * FROM assessed_responses
     WHERE reason IS NULL AND api_version = '22.1' AND page_size > 1
     ORDER BY fetched_at DESC, response_id DESC
 ),

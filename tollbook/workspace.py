@@ -1,6 +1,5 @@
 """Where jobs keep intermediate results so that they survive the loss of an executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -17,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tollbook-")
     if context.getCheckpointDir() is None:
