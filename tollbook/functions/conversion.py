@@ -7,9 +7,11 @@ where building the same expressions from ``Column`` objects takes about a thousa
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType, StringType
 
 # Digits with an optional sign, point and exponent.
-DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+DECIMAL_NUMBER = _MANTISSA + r"(?:[eE][+-]?+\d++)?+"
 
 _NUMBER_WITHOUT_EXPONENT = r"[+-]?+\d++\.?+\d*+"
+_VANISHING_NUMBER = _MANTISSA + r"[eE]-0*+\d{5,}+"
 _LONG_LIMIT = f"{2**63}D"
 
 
@@ -30,10 +32,10 @@ def text_to_double(text: str) -> str:
 
 def text_to_long(text: str) -> str:
     """Decimal text truncated toward zero, exact over the whole 64-bit range."""
-    # A tiny value is settled as a double, because rescaling ``1e-999999999`` would take minutes.
+    # Rescaling a decimal like ``1e-999999999`` would take minutes.
     return f"""CASE
         WHEN {_is_padded(text, _NUMBER_WITHOUT_EXPONENT)} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
-        WHEN abs({text_to_double(text)}) < 1 THEN 0
+        WHEN {_is_padded(text, _VANISHING_NUMBER)} THEN 0
         WHEN {_is_padded(text, DECIMAL_NUMBER)} THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT)
     END"""
 

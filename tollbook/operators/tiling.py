@@ -12,6 +12,7 @@ from tollbook.functions.geo import EARTH_RADIUS_KM
 from tollbook.workspace import stage
 
 CHUNK_ROWS = 250_000
+_MIN_CHUNK_ROWS = 10_000
 
 # Events cluster, so the occupied tiles are far fuller than this mean over the whole globe.
 _MEAN_ROWS_PER_TILE = 500
@@ -50,15 +51,18 @@ class Tiling:
     ) -> DataFrame:
         """Call ``function`` with searches and points, so that each pair in range is together exactly once.
 
-        Each side of a hot tile is salted into chunks of about ``chunk_rows``. A search then meets
-        its points over several calls, whose results the caller must combine.
+        Each side of a hot tile is salted into chunks of about ``chunk_rows``, and its searches into
+        smaller ones if cores would idle. A search may then meet its points over several calls, whose
+        results the caller must combine.
         """
+        fair_share = searches.count() // searches.sparkSession.sparkContext.defaultParallelism
+        search_rows = min(chunk_rows, max(fair_share // 2, _MIN_CHUNK_ROWS))
         searches, points = self._in_own_tile(searches), self._in_tiles_within_range(self._points)
         sides = searches.select("tile", F.lit(True).alias("is_search")).union(points.select("tile", F.lit(False)))
         hot = stage(
             sides.groupBy("tile")
             .agg(
-                F.ceil(F.count_if("is_search") / chunk_rows).alias("search_chunks"),
+                F.ceil(F.count_if("is_search") / search_rows).alias("search_chunks"),
                 F.ceil(F.count_if(~F.col("is_search")) / chunk_rows).alias("point_chunks"),
             )
             .where("search_chunks > 1 OR point_chunks > 1")

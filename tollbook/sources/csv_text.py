@@ -8,13 +8,13 @@ A file has an optional byte-order mark, a header and records that end in LF or C
 are skipped. A field in double quotes may hold commas, line breaks and doubled quotes.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollbook.functions.conversion import quoted
 from tollbook.operators.conform import conform
 from tollbook.schema import schema_of
 
@@ -55,10 +55,10 @@ def header_names(content: Column) -> Column:
     return F.flatten(F.transform(F.array_compact(F.array(line)), _fields))
 
 
-def field_value(index: str) -> Column:
-    """The item of ``fields`` at an index given as SQL text; null if it is absent or a missing value."""
-    field, missing = f"get(fields, {index})", ", ".join(f"'{value}'" for value in MISSING_VALUES)
-    return F.expr(f"CASE WHEN {field} NOT IN ({missing}) THEN {field} END")
+def field_value(index: Column) -> Column:
+    """The item of ``fields`` at an index from 0; null if it is absent or stands for a missing value."""
+    field = F.get("fields", index)
+    return F.when(~field.isin(*MISSING_VALUES), field)
 
 
 def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
@@ -87,11 +87,15 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
 
 def _positions_in_header(names: Sequence[str]) -> Column:
     """Where ``header`` first has each name in any case, counting from 0; -1 if it has not."""
+    wanted = [name.lower() for name in names]
+    # Folding only the letters that matter spares each executor the seconds that ``lower`` takes to load.
+    letters = "".join(sorted({letter for name in wanted for letter in name if len(letter.upper()) == 1}))
+    folded = F.array(F.transform("header", lambda name: F.translate(name, letters.upper(), letters)))
 
-    def position(pattern: Column) -> Column:
-        return F.array_position(F.transform("header", lambda name: F.rlike(name, pattern)), True).cast("int") - 1
+    def positions(header: Column) -> Column:
+        return F.transform(F.lit(wanted), lambda name: F.array_position(header, name).cast("int") - 1)
 
-    return F.transform(F.lit([rf"(?iu)\A{re.escape(name)}\z" for name in names]), position)
+    return F.get(F.transform(folded, positions), 0)
 
 
 def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
@@ -100,12 +104,15 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
     Header names match in any case, and of several matches the first counts. ``rejected`` holds
     the raw text of a malformed record and is null for all others.
     """
-    as_text = split_records(files, _positions=_positions_in_header(schema.names)).select(
+    # One loop over the columns keeps the generated code small enough for the JVM to compile it.
+    picked = split_records(files, _positions=_positions_in_header(schema.names)).select(
         *files.drop("content").columns,
         "record_number",
         F.when(F.col("malformed"), F.col("record")).alias("rejected"),
-        *[field_value(f"_positions[{index}]").alias(name) for index, name in enumerate(schema.names)],
+        F.transform("_positions", field_value).alias("_values"),
     )
+    named = [f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(schema.names)]
+    as_text = picked.selectExpr("*", *named).drop("_values")
     return conform(as_text, schema_of(as_text.schema, schema))
 
 

@@ -39,7 +39,7 @@ def _narrowest_type(kinds: Column) -> Column:
 def _value_kinds(files: DataFrame) -> DataFrame:
     records = split_records(files.select("file_id", "content")).where(~F.col("malformed"))
     cells = records.select("file_id", "fields", F.posexplode("header").alias("index", "column_name"))
-    kind = _kind(field_value("index"))
+    kind = _kind(field_value(F.col("index")))
     return cells.select("file_id", (F.col("index") + 1).alias("position"), "column_name", kind.alias("kind"))
 
 

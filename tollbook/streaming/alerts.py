@@ -89,7 +89,7 @@ class NewFronts(StreamJob):
         known = self._known.read()
         arrived = self.keep(batch, "arrived")
         new = self.keep(arrived.select(_FRONT).distinct().join(known, _FRONT, "left_anti"), "new")
-        self._sightings.append(self._first_sightings(arrived.join(new, _FRONT, "left_semi")), version)
+        self._sightings.append(self._first_sightings(attach(arrived, new, _FRONT, "left_semi")), version)
 
         fronts = (
             attach(self._sightings.read(), new, _FRONT, "left_semi")
