@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, rows_of
 from tollbook.schema import LONG, STRING, schema_of
+from tollbook.sources.csv_files import read_csv
 from tollbook.sources.csv_text import header_names, parse_records, split_records, well_formed
-from tollbook.sources.releases import batch_label, download_files, read_csv, release_batches
+from tollbook.sources.releases import batch_label, download_files, release_batches
 
 SCHEMA = schema_of(id=LONG, note=STRING)
 
@@ -72,9 +73,16 @@ def test_stored_files_follow_their_own_headers_and_suggest_types(spark, tmp_path
     assert rows_of(table) == [(1, 2.0, True, "2022-01-01"), (3, None, False, None)]
 
 
+def test_a_stored_file_reads_like_the_same_text_in_a_table(spark, tmp_path):
+    content = '\N{BYTE ORDER MARK}ID,note,NOTE\r\n1,"a, ""b""\nc\\",x\r\n\r\n2,NA\r\n"3.0","n/a"\r\n4, NA\r\n5'
+    (tmp_path / "a b.csv").write_bytes(content.encode())
+    in_table = well_formed(parse_records(files(spark, content), SCHEMA))
+    assert rows_of(read_csv(spark, str(tmp_path), schema=SCHEMA)) == rows_of(in_table, "id", "note")
+
+
 def test_a_plain_read_fails_on_a_malformed_record(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,note\n1,a\n2,b,c\n")
-    with pytest.raises(Exception, match="record 2 of a.csv is malformed"):
+    with pytest.raises(Exception, match="a record of a.csv has more fields"):
         read_csv(spark, str(tmp_path), schema=SCHEMA).collect()
 
 

@@ -25,6 +25,12 @@ def top_per_group(
     return frame.withColumn(name, position).where(F.col(name) <= count)
 
 
+def commonest(counts: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the ``values`` with the greatest ``count``, each as ``usual_<name>``. The least win a tie."""
+    best = F.min(F.struct(-F.col("count"), *values))
+    return counts.groupBy(*keys).agg(*[best[name].alias(f"usual_{name}") for name in values])
+
+
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str = "position", partitions: int | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from tollbook.operators.partitioning import spread
 from tollbook.operators.versions import earliest
@@ -27,16 +27,17 @@ CURRENT_RELEASES: Releases = {22: (), 23: (1, 2)}
 
 _FILE = ("folder", "file_name")
 _DELIVERY_SCHEMA = pick(DOWNLOAD_SCHEMA, *_FILE, *DOWNLOAD_ORDER)
-_ROW_SCHEMA = schema_of(
-    pick(DOWNLOAD_SCHEMA, *_FILE, "file_id"), RELEASE_RECORD_SCHEMA, batch=STRING, record_number=IntegerType()
-)
+_PROVENANCE = schema_of(pick(DOWNLOAD_SCHEMA, *_FILE, "file_id"), batch=STRING, record_number=IntegerType())
 
 
 class ReleaseLake(Lake):
-    """The lake of provisional events, for release files whose names begin with ``prefix``."""
+    """The lake of provisional events in ``schema``, for release files whose names begin with ``prefix``."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = FILE_PREFIX) -> None:
-        super().__init__(spark, root, _FILE, DOWNLOAD_ORDER, _DELIVERY_SCHEMA, _ROW_SCHEMA)
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = FILE_PREFIX, schema: StructType = RELEASE_RECORD_SCHEMA
+    ) -> None:
+        super().__init__(spark, root, _FILE, DOWNLOAD_ORDER, _DELIVERY_SCHEMA, schema_of(_PROVENANCE, schema))
+        self.schema = schema
         self.prefix = prefix
 
     def ingest(self, downloads: DataFrame, year: int, months: Sequence[int] | None = None) -> None:
@@ -59,7 +60,7 @@ class ReleaseLake(Lake):
             files = spread(downloads, "file_id").join(due, self.order, "left_semi")
             labelled = files.withColumn("batch", batch_label(F.col("file_name"), self.prefix))
             part = F.coalesce(F.when(F.isnotnull("rejected"), "quarantine"), "batch", F.lit("unlabelled"))
-            return parse_records(labelled, RELEASE_RECORD_SCHEMA).withColumn("part", part)
+            return parse_records(labelled, self.schema).withColumn("part", part)
 
         self.land(downloads if chosen is None else chosen, unpack)
 

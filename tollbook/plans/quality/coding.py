@@ -1,4 +1,4 @@
-"""Signs of inconsistent coding: doubled incidents, stray spellings, wrong coordinates, thin sourcing."""
+"""Signs of inconsistent coding: doubled incidents, stray spellings and thin sourcing."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.events import deaths, start_day, sums, toll
-from tollbook.functions.geo import POSITION, distance_km, is_located
 from tollbook.functions.text import fold_name
 from tollbook.operators.joins import attach
+from tollbook.operators.ranking import commonest
 from tollbook.operators.versions import distinct_events
 from tollbook.schema import DEATH_COLUMNS
 from tollbook.sources import tables
 
 NAME_COLUMNS = ("country", "conflict_name", "side_a", "side_b")
-PLACE = ("country", "where_coordinates")
 
 
 def find_doubled_incidents(historical: DataFrame) -> DataFrame:
@@ -45,34 +44,13 @@ def find_stray_spellings(events: DataFrame, columns: Sequence[str] = NAME_COLUMN
         events.unpivot([], list(columns), "column_name", "spelling")
         .where(F.col("spelling").isNotNull())
         .groupBy("column_name", "spelling")
-        .agg(F.count("*").alias("records"))
+        .count()
         .withColumn("folded", fold_name("spelling"))
     )
-    usual = spellings.groupBy(name).agg(
-        F.min_by("spelling", F.struct(-F.col("records"), "spelling")).alias("usual_spelling")
-    )
     return (
-        attach(spellings, usual, name)
+        attach(spellings, commonest(spellings, name, ["spelling"]), name)
         .where(F.col("spelling") != F.col("usual_spelling"))
-        .select("column_name", "spelling", "usual_spelling", "records")
-    )
-
-
-def find_misplaced(historical: DataFrame, tolerance_km: float = 100) -> DataFrame:
-    """Events that lie far from the position at which their named place is most often coded."""
-    events = distinct_events(historical.where(is_located()).dropna(subset=PLACE), *PLACE, *POSITION)
-    commonest = F.min(F.struct(-F.col("count"), *POSITION))
-    usual_position = [f"usual_{axis}" for axis in POSITION]
-    usual = (
-        events.groupBy(*PLACE, *POSITION)
-        .count()
-        .groupBy(*PLACE)
-        .agg(*[commonest[axis].alias(name) for axis, name in zip(POSITION, usual_position)])
-    )
-    return (
-        attach(events, usual, PLACE)
-        .select("id", *usual_position, distance_km(POSITION, usual_position).alias("distance_km"))
-        .where(F.col("distance_km") > tolerance_km)
+        .select("column_name", "spelling", "usual_spelling", F.col("count").alias("records"))
     )
 
 
@@ -105,11 +83,6 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stray_spellings(tables.events(spark, data_dir))
 
 
-def misplaced_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which historical events lie more than 100 km from where their place usually is?"""
-    return find_misplaced(tables.historical(spark, data_dir))
-
-
 def source_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which original sources does each country's record rest?"""
     return total_by_source(tables.historical(spark, data_dir))

@@ -7,6 +7,7 @@ from tollbook.files import reject_wildcards
 from tollbook.functions.events import sums, violence
 from tollbook.operators.conform import union_all
 from tollbook.operators.ranking import number_rows
+from tollbook.schema import LONG, STRING, schema_of
 from tollbook.sinks.publish import Table, write_parquet, write_single_file
 from tollbook.sources import tables
 from tollbook.sources.parquet import read_drifted_feed, read_feed
@@ -14,6 +15,14 @@ from tollbook.workspace import new_folder, stage
 
 REPORT_KEYS = ("country", "year", "conflict_name", "violence")
 REPORT_MEASURES = ("deaths_unknown", "deaths_civilians", "deaths_a", "deaths_b")
+COUNTED_REPORT_SCHEMA = schema_of(
+    country=STRING,
+    year=LONG,
+    conflict_name=STRING,
+    violence=STRING,
+    events=LONG,
+    **dict.fromkeys(REPORT_MEASURES, LONG),
+)
 
 
 class TotalsMismatch(RuntimeError):
@@ -39,6 +48,11 @@ def sum_fatalities(events: DataFrame) -> DataFrame:
     return count_fatalities(events).drop("events")
 
 
+def add_reports(reports: DataFrame) -> DataFrame:
+    """The report of all events, from the rows of reports on separate sets of them."""
+    return reports.groupBy(*REPORT_KEYS).agg(*sums("events", *REPORT_MEASURES))
+
+
 def report_order() -> list[Column]:
     """Newest year first. The other keys settle ties, and nulls come last."""
     return [F.desc_nulls_last("year"), *[F.asc_nulls_last(key) for key in REPORT_KEYS if key != "year"]]

@@ -5,29 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.events import sums
 from tollbook.operators.joins import attach
-from tollbook.plans.reports.fatalities import REPORT_KEYS, REPORT_MEASURES, count_fatalities
-from tollbook.schema import LONG, STRING, schema_of
+from tollbook.plans.reports.fatalities import COUNTED_REPORT_SCHEMA, add_reports, count_fatalities
+from tollbook.schema import STRING, schema_of
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
 from tollbook.sources.releases import full_year_batch, monthly_batches
 from tollbook.workspace import new_folder
 
-COUNTED_REPORT_SCHEMA = schema_of(
-    country=STRING,
-    year=LONG,
-    conflict_name=STRING,
-    violence=STRING,
-    events=LONG,
-    **dict.fromkeys(REPORT_MEASURES, LONG),
-)
-
-
-def add_reports(reports: DataFrame) -> DataFrame:
-    """The report of all events, from the rows of reports on separate sets of them."""
-    return reports.groupBy(*REPORT_KEYS).agg(*sums("events", *REPORT_MEASURES))
-
 
 class StoredReport:
     """A report under ``root``, kept as the sum of one subtotal for the history and one per release.

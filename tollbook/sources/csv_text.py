@@ -1,8 +1,7 @@
-"""Reading CSV files, each under its own header.
+"""Reading CSV files that are rows of a table, with their text in ``content``.
 
-Spark's CSV scan binds all files of a scan to one column order and cannot tell a short record
-from an overlong one. Releases differ in their headers and need both told apart, so each file is
-one row with its text in ``content``, and is cut up by regular expressions inside the JVM.
+Each file follows its own header, and a short record is told from a malformed one, neither of which
+``from_csv`` can do. So the text is cut up by regular expressions, inside the JVM.
 
 A file has an optional byte-order mark, a header and records that end in LF or CRLF. Blank lines
 are skipped. A field in double quotes may hold commas, line breaks and doubled quotes.

@@ -7,11 +7,8 @@ from urllib.request import urlopen
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tollbook.schema import DOWNLOAD_SCHEMA
-from tollbook.sources.csv_text import parse_records, well_formed
-from tollbook.sources.csv_types import infer_schema
 from tollbook.sources.paged_api import FetchError
 from tollbook.workspace import stage
 
@@ -92,16 +89,3 @@ def download_files(
     indexes = spark.range(len(urls), numPartitions=max(1, min(max_in_flight, len(urls))))
     files = indexes.mapInPandas(download_each, "path string, content string")
     return stage(_as_downloads(files, F.current_timestamp()))
-
-
-def read_csv(spark: SparkSession, *patterns: str, schema: StructType | None = None) -> DataFrame:
-    """The records of CSV files as one table, in ``schema`` or in the types that their values suggest.
-
-    A malformed record fails the job; the release ingest sets such records aside instead.
-    """
-    files = stored_files(spark, *patterns)
-    schema = schema or infer_schema(files)
-    records = parse_records(files.select(F.col("file_name").alias("_file"), "content"), schema)
-    complaint = F.format_string("record %s of %s is malformed", "record_number", "_file")
-    checked = F.when(F.col("rejected").isNotNull(), F.raise_error(complaint).cast("string"))
-    return well_formed(records.withColumn("rejected", checked)).drop("_file")

@@ -69,7 +69,7 @@ class ReviewMatches(StreamJob):
         self._matches = UpsertTable(spark, f"{root}/matches", schema, ["id", "batch"])
 
     def prepare(self, candidates: DataFrame, revisions: DataFrame) -> DataFrame:
-        landed_at = F.col("landed_at")
+        landed_at, hour = F.col("landed_at"), F.expr("INTERVAL 1 HOUR")
 
         def in_time(revision: Column) -> Column:
             deadline = landed_at + F.make_dt_interval(F.lit(self.within_days))
@@ -79,7 +79,7 @@ class ReviewMatches(StreamJob):
             return F.struct(
                 revision["api_version"].alias("api_version"),
                 revision["withdrawn"].alias("withdrawn"),
-                F.timestamp_diff("HOUR", landed_at, revision["revised_at"]).alias("wait_hours"),
+                F.call_function("div", revision["revised_at"] - landed_at, hour).alias("wait_hours"),
             )
 
         released = candidates.select("id", F.struct("batch", "landed_at").alias("release"))

@@ -8,8 +8,7 @@ from tollbook.functions.dates import week_start
 from tollbook.functions.events import deaths, start_day
 from tollbook.operators.joins import attach
 from tollbook.operators.versions import latest
-from tollbook.plans.reports.fatalities import REPORT_KEYS, count_fatalities
-from tollbook.plans.reports.incremental import COUNTED_REPORT_SCHEMA, add_reports
+from tollbook.plans.reports.fatalities import COUNTED_REPORT_SCHEMA, REPORT_KEYS, add_reports, count_fatalities
 from tollbook.schema import RELEASE_ORDER, STRING, schema_of
 from tollbook.sinks.versioned import UpsertTable, VersionedTable
 from tollbook.sources import tables
