@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import data_folder, in_order, rows_of, select_rows
+from tollbook.operators import communities
 from tollbook.operators.communities import find_communities
 from tollbook.operators.components import connected_components
 from tollbook.plans.networks.actors import actor_centrality, actor_communities
@@ -87,6 +88,16 @@ def test_cliques_on_a_ring_are_found_as_communities(spark):
     assert groups_of(found.collect()) == set(map(frozenset, cliques))
 
 
+def test_a_hub_admits_many_lukewarm_followers_in_one_pass(spark, monkeypatch):
+    passes = []
+    safe_merges = communities._safe_merges
+    monkeypatch.setattr(communities, "_safe_merges", lambda *given: passes.append(1) or safe_merges(*given))
+    followers = range(400)
+    edges = [(-1, a, 3) for a in followers] + [(a, (a + step) % 400, 1) for a in followers for step in (1, 7)]
+    assert find_communities(spark.createDataFrame(edges, "a long, b long, weight long")).count() == 401
+    assert len(passes) < 20
+
+
 def test_no_merge_of_two_actor_communities_would_raise_the_modularity(spark):
     weights = weights_in(data_folder("sf0.01"))
     found = {row.actor: row for row in actor_communities(spark, data_folder("sf0.01")).collect()}

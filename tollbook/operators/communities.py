@@ -8,11 +8,12 @@ with every pass, and the search ends when no merge of two communities would rais
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.joins import attach
 from tollbook.operators.pagerank import both_directions
+from tollbook.operators.ranking import running_total
 from tollbook.workspace import stage
 
 
@@ -45,19 +46,15 @@ def _proposals(arcs: DataFrame, total: float, seed: int) -> DataFrame:
 
 
 def _safe_merges(proposals: DataFrame, total: float) -> DataFrame:
-    """The proposals that can be carried out together: ``a`` joins a host ``b`` that itself stays put."""
-    joining = proposals.join(proposals.select(F.col("a").alias("b")), "b", "left_anti")
-    hosts = joining.groupBy("b").agg(
-        F.sum("degree").alias("incoming"), F.max(F.struct("gain", "degree", "a")).alias("keenest")
-    )
-
-    def bears_company(prefix: str) -> Column:
-        gain, degree = F.col(f"{prefix}gain"), F.col(f"{prefix}degree")
-        return gain > degree * (F.col("incoming") - degree) / (2 * total)
+    """The proposals that can be carried out together: ``a`` joins a host ``b`` that itself stays put.
 
-    # Those who join one host also join each other, at a cost that each one's gain must cover.
-    accepted = F.when(bears_company("keenest."), bears_company("")).otherwise(F.col("a") == F.col("keenest.a"))
-    return attach(joining, hosts, ["b"]).where(accepted).select("a", "b")
+    Those who join one host also join each other. So they queue up by gain per degree, and each
+    is admitted if its gain also covers the cost of merging with all who are ahead of it.
+    """
+    gain, degree = F.col("gain"), F.col("degree")
+    joining = proposals.join(proposals.select(F.col("a").alias("b")), "b", "left_anti")
+    queue = running_total(joining.withColumn("turn", F.struct(-gain / degree, "a")), ["b"], "turn", "degree", "so_far")
+    return queue.where(gain > degree * (F.col("so_far") - degree) / total).select("a", "b")
 
 
 def find_communities(edges: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def number_rows(
     )
     sizes = dict(numbered.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    return numbered.withColumn(name, F.col(name) + F.lit(list(starts))[F.col("_range")]).drop("_range")
+    start = F.expr(f"array({', '.join(map(str, starts))})[_range]")
+    return numbered.withColumn(name, F.col(name) + start).drop("_range")
 
 
 def running_total(frame: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
