@@ -18,12 +18,11 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.events import start_day
 from tollbook.functions.geo import CELL, EARTH_RADIUS_KM, grid_cell, is_located
-from tollbook.operators.joins import attach
 from tollbook.operators.versions import distinct_events
 from tollbook.schema import DOUBLE, LONG, schema_of
 from tollbook.sources import tables
@@ -51,24 +50,21 @@ _RESULT = schema_of(
 )
 
 
-def _area(index: Column) -> Column:
-    return F.floor(index / _AREA_CELLS)
-
-
 def _background(cell_days: DataFrame) -> DataFrame:
-    """Add ``background``: the area's events per day in that year, times the cell's share of the area."""
-    area = ["area_row", "area_col"]
+    """Add ``background``: the area's events per day in that year, times the cell's share of the area.
+
+    An area is a fixed number of cells, so it has a bounded number of rows per day.
+    """
     placed = cell_days.withColumns(
         {
-            "area_row": _area(F.col("cell_row")),
-            "area_col": _area(F.col("cell_col")),
+            "area_row": F.floor(F.col("cell_row") / _AREA_CELLS),
+            "area_col": F.floor(F.col("cell_col") / _AREA_CELLS),
             "year": F.year(F.date_from_unix_date("day")),
         }
     )
-    rows = placed
-    for name, keys in {"in_cell": CELL, "in_area": area, "in_year": [*area, "year"]}.items():
-        rows = attach(rows, placed.groupBy(*keys).agg(F.sum("count").alias(name)), keys)
-    return rows.select(*cell_days.columns, F.expr("in_cell / in_area * in_year / 365.25D").alias("background"))
+    for name, keys in {"in_area": (), "in_cell": CELL, "in_year": ("year",)}.items():
+        placed = placed.withColumn(name, F.sum("count").over(Window.partitionBy("area_row", "area_col", *keys)))
+    return placed.select(*cell_days.columns, F.expr("in_cell / in_area * in_year / 365.25D").alias("background"))
 
 
 def _rates_in_tile(tile: pd.DataFrame) -> pd.DataFrame:

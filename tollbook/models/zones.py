@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.geo import POSITION, is_located, unit_vector
@@ -16,25 +16,42 @@ from tollbook.workspace import stage
 Vector = Sequence[float]
 
 _AXES = ("x", "y", "z")
+_NORTH_POLE = (0.0, 0.0, 1.0)
 # A squared distance that rounding alone can explain.
 _NEGLIGIBLE = 1e-28
 
 
 def _assign(points: DataFrame, centres: Sequence[Vector]) -> DataFrame:
     """Add the ``zone_id`` of each point's nearest centre, and the squared distance ``cost`` to it."""
-
-    def squared_distance(centre: Vector) -> Column:
-        return sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre))
-
-    measured = points.withColumn("_costs", F.array(*map(squared_distance, centres)))
+    costs = (" + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre)) for centre in centres)
+    measured = points.withColumn("_costs", F.expr(f"array({', '.join(costs)})"))
     cost = F.array_min("_costs")
     zone = (F.array_position("_costs", cost) - 1).cast("int")
     return measured.withColumns({"zone_id": zone, "cost": cost}).drop("_costs")
 
 
-def _direction(vector: Vector) -> list[float]:
+def _direction(vector: Vector) -> Vector:
     size = math.hypot(*vector)
-    return [float(value / size) for value in vector] if size else [0.0, 0.0, 1.0]
+    return [float(value / size) for value in vector] if size else _NORTH_POLE
+
+
+def _first_centres(points: DataFrame, zones: int, seed: int) -> list[Vector]:
+    some = points.select(*_AXES).take(zones + 1)
+    if len(some) <= zones or zones == 1:
+        return sorted(map(list, some))[:zones]
+    vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
+    model = KMeans(k=zones, weightCol="count", maxIter=10, tol=1e-3, seed=seed).fit(vectors)
+    return [_direction(centre) for centre in model.clusterCenters()]
+
+
+def _worst_served(assigned: DataFrame, count: int) -> list[Vector]:
+    off_centre = assigned.where(F.col("cost") > _NEGLIGIBLE).orderBy(F.desc("cost"), *_AXES)
+    return [list(point) for point in off_centre.select(*_AXES).take(count)]
+
+
+def _saving(centre: Vector, total: Vector) -> float:
+    """What a zone's cost would fall by if its centre moved to the direction of its points' ``total``."""
+    return math.hypot(*total) * max(math.dist(_direction(total), centre) ** 2 - _NEGLIGIBLE, 0)
 
 
 def learn_centres(
@@ -46,38 +63,28 @@ def learn_centres(
     unused zone one of the worst-served points, and end when moving the centres would lower the
     cost by less than ``tolerance``. Only one row per zone is ever collected.
     """
-    some = points.select(*_AXES).take(zones + 1)
-    if not some:
-        return []
-    if len(some) <= zones or zones == 1:
-        centres = sorted(map(list, some))[:zones]
-    else:
-        vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-        start = KMeans(k=zones, weightCol="count", maxIter=10, tol=1e-3, seed=seed).fit(vectors)
-        centres = [_direction(centre) for centre in start.clusterCenters()]
-
+    centres = _first_centres(points, zones, seed)
+    if not centres:
+        return [_NORTH_POLE]
+    weighted = [F.sum(F.col("count") * F.col(name)).alias(name) for name in (*_AXES, "cost")]
     for _ in range(max_iterations):
         assigned = _assign(points, centres)
-        weighted = [F.sum(F.col("count") * F.col(name)).alias(name) for name in (*_AXES, "cost")]
         used = sorted(assigned.groupBy("zone_id").agg(*weighted).collect())
         centres = [centres[zone.zone_id] for zone in used]
-        if len(used) < zones:
-            unserved = assigned.where(F.col("cost") > _NEGLIGIBLE).orderBy(F.desc("cost"), *_AXES)
-            if added := unserved.select(*_AXES).take(zones - len(used)):
-                centres += map(list, added)
-                continue
-        pulls = [(zone.x, zone.y, zone.z) for zone in used]
-        gain = sum(math.hypot(*pull) * math.dist(_direction(pull), old) ** 2 for pull, old in zip(pulls, centres))
-        if gain <= tolerance * sum(zone.cost for zone in used) + _NEGLIGIBLE * sum(math.hypot(*p) for p in pulls):
+        totals = [(zone.x, zone.y, zone.z) for zone in used]
+        if len(used) < zones and (added := _worst_served(assigned, zones - len(used))):
+            centres += added
+        elif sum(map(_saving, centres, totals)) > tolerance * sum(zone.cost for zone in used):
+            centres = [_direction(total) for total in totals]
+        else:
             break
-        centres = [_direction(pull) for pull in pulls]
     return centres
 
 
 def assign_zones(historical: DataFrame, zones: int = 20) -> DataFrame:
     """Each located event's ``zone_id`` and the position of that zone's centre."""
     events = distinct_events(historical.where(is_located()), *POSITION).select("id", *unit_vector())
-    centres = learn_centres(stage(events.groupBy(*_AXES).count()), zones) or [(0.0, 0.0, 1.0)]
+    centres = learn_centres(stage(events.groupBy(*_AXES).count()), zones)
     latitudes = [math.degrees(math.atan2(z, math.hypot(x, y))) for x, y, z in centres]
     longitudes = [math.degrees(math.atan2(y, x)) for x, y, _ in centres]
     return _assign(events, centres).select(

@@ -71,7 +71,7 @@ def sum_recent_nearby(
         amounts = np.stack([sites[name].to_numpy() for name in measures])
         totals = np.zeros((len(searches), len(measures)), dtype=np.int64)
 
-        def count_certain(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray):
+        def count_certain(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
             shortest, longest = today[group].min() - day[near], today[group].max() - day[near]
             for_all = (most <= reach) & (shortest >= 1) & (longest <= days)
             totals[group] += amounts.take(near[for_all], axis=1).sum(axis=1)
@@ -110,7 +110,7 @@ def nearest_label(
     reach, tie = km_to_chord(radius_km), km_to_chord(tie_km)
 
     def nearest_in_tile(searches: pa.Table, points: pa.Table) -> pa.Table:
-        def may_win(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray):
+        def may_win(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
             return least <= min(most.min() + tie, reach)
 
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,7 +68,7 @@ class Tiling:
             .where("search_chunks > 1 OR point_chunks > 1")
         )
 
-        def salted(rows: DataFrame, own: str, other: str):
+        def salted(rows: DataFrame, own: str, other: str) -> GroupedData:
             own_count, other_count = (F.greatest(f"{side}_chunks", F.lit(1)) for side in (own, other))
             return (
                 rows.join(hot, "tile", "left")

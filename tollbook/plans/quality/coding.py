@@ -12,6 +12,7 @@ from tollbook.operators.ranking import commonest
 from tollbook.operators.versions import distinct_events
 from tollbook.schema import DEATH_COLUMNS
 from tollbook.sources import tables
+from tollbook.workspace import stage
 
 NAME_COLUMNS = ("country", "conflict_name", "side_a", "side_b")
 
@@ -19,16 +20,20 @@ NAME_COLUMNS = ("country", "conflict_name", "side_a", "side_b")
 def find_doubled_incidents(historical: DataFrame) -> DataFrame:
     """Events that share day, conflict, place and all four tolls with another, and their group.
 
-    Each event points to its group's least id, so a large group never turns into pairs.
+    A first pass shuffles only a hash of these, and leaves the few rows worth comparing in full.
+    Each event then points to its group's least id, so a large group never turns into pairs.
     """
     incident = ["day", "conflict", "place", *DEATH_COLUMNS]
-    events = distinct_events(
-        historical,
+    rows = historical.select(
+        "id",
         start_day(),
         fold_name("conflict_name").alias("conflict"),
         fold_name("where_coordinates").alias("place"),
         *DEATH_COLUMNS,
-    ).where(F.col("day").isNotNull() & (F.col("conflict") != "") & (F.col("place") != ""))
+    ).withColumn("hash", F.xxhash64(*incident))
+    rows = rows.where(F.col("day").isNotNull() & (F.col("conflict") != "") & (F.col("place") != ""))
+    shared = rows.groupBy("hash").agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
+    events = stage(rows.join(stage(shared), "hash", "left_semi").drop("hash").distinct())
     groups = (
         events.groupBy(incident)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("group_size"))

@@ -41,15 +41,13 @@ def build_year_panel(events: DataFrame, first_year: int = FIRST_YEAR, last_year:
 
 def prorate_by_month(historical: DataFrame) -> DataFrame:
     """Monthly deaths per country, with each lethal event's deaths spread evenly over its days."""
-    periods = (
-        distinct_events(historical, "country", start_day(), end_day(), deaths())
-        .where(F.col("day").isNotNull() & (F.col("deaths") > 0))
-    )
+    events = distinct_events(historical, "country", start_day(), end_day(), deaths())
     months = F.sequence(F.lit(0), month_number("last_day") - month_number("day"))
     days_inside = F.datediff(F.least("last_day", F.last_day("month")), F.greatest("day", "month")) + 1
     share = days_inside / (F.datediff("last_day", "day") + 1)
     return (
-        periods.withColumn("offset", F.explode(months))
+        events.where(F.col("day").isNotNull() & (F.col("deaths") > 0))
+        .withColumn("offset", F.explode(months))
         .withColumn("month", F.add_months(month_start("day"), "offset"))
         .withColumn("deaths", F.col("deaths") * share)
         .groupBy("country", "month")

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot join key is split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These feeds compress well, so a file must be that much smaller before it is broadcast.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # The JVM never compiles a longer method, so Spark does better to split such code up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep state for every event id, which outgrows the executors' heaps.
