@@ -72,6 +72,12 @@ def test_the_report_is_one_sorted_file_and_a_table_also_after_a_rerun(spark, fee
     assert spark.table("hand_sized_report").count() == len(REPORT)
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_overwritten(spark, feeds, tmp_path):
+    spark.range(9).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/forgotten")
+    run_report(spark, *feeds, str(tmp_path / "report"), "forgotten")
+    assert set(spark.table("forgotten").collect()) == set(REPORT)
+
+
 def test_a_historical_feed_without_all_event_columns_is_refused(spark, feeds):
     with pytest.raises(ValueError, match="lacks the columns active_year, side_a"):
         read_events(spark, *reversed(feeds))

@@ -21,7 +21,7 @@ def _ingest_pages(args: Namespace) -> None:
     """Land a dataset version of the paged source in a lake."""
     spark = build_session(args.master, RAW_FEED_SETTINGS)
     if args.url:
-        source = PagedSource(UrlCall(args.url), args.page_size, args.max_in_flight)
+        source = PagedSource(UrlCall(args.url), args.page_size, args.max_in_flight, pause_seconds=5)
         responses = source.fetch_pull(spark, args.api_version)
     else:
         responses = spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses)
@@ -70,8 +70,7 @@ def _run(args: Namespace) -> None:
 
 def _jobs(args: Namespace) -> None:
     """List the jobs that 'run' accepts."""
-    for name, job in all_jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _table(args: Namespace) -> Table:

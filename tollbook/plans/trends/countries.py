@@ -14,15 +14,18 @@ from tollbook.sources import tables
 FIRST_YEAR, LAST_YEAR = 1989, 2023
 
 
+def total_by_country_year(events: DataFrame, *measures: str) -> DataFrame:
+    """Per country and year, nulls included, the number of ``events`` and the sum of each measure."""
+    return events.groupBy("country", "year").agg(F.count("*").alias("events"), *sums(*measures))
+
+
 def build_year_panel(events: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """One row for every country and every year of the span, quiet years included."""
+    in_span = events.where(F.col("country").isNotNull() & F.col("year").between(first_year, last_year))
     totals = (
-        events.where(F.col("country").isNotNull() & F.col("year").between(first_year, last_year))
-        .select("country", "year", deaths())
-        .groupBy("country", "year")
-        .agg(F.struct(*toll()).alias("toll"))
+        total_by_country_year(in_span.select("*", deaths()), "deaths")
         .groupBy("country")
-        .agg(F.map_from_entries(F.collect_list(F.struct("year", "toll"))).alias("tolls"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", F.struct("events", "deaths")))).alias("tolls"))
     )
     years = F.sequence(F.lit(first_year).cast("long"), F.lit(last_year).cast("long"))
     of_year = F.try_element_at("tolls", "year")

@@ -4,11 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These take effect only when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression dominates the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller sets them.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A hot join key is split even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These feeds compress well, so a file must be that much smaller before it is broadcast.
@@ -20,8 +25,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression dominates the time to build a wide plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # A row of a raw feed is a whole page or file, so the usual 4,096 rows to a batch would be gigabytes.
@@ -30,7 +33,11 @@ RAW_FEED_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tollbook").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tollbook").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in settings and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -60,7 +60,7 @@ class Table:
         """Store ``frame`` in the table under one of Spark's save modes."""
         writer = frame.write.format(self.format).mode(mode).options(**self.options)
         if self.in_catalog:
-            writer.saveAsTable(self.name)
+            writer.saveAsTable(self.name, **self._default_path(frame.sparkSession))
         else:
             writer.save(table=self.name)
 
@@ -69,3 +69,10 @@ class Table:
         if self.in_catalog:
             return spark.table(self.name)
         return spark.read.format(self.format).options(**self.options).load(table=self.name)
+
+    def _default_path(self, spark: SparkSession) -> dict[str, str]:
+        """An in-memory catalog forgets its tables, and then overwrites their files only if given the path."""
+        is_lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        if is_lasting or "." in self.name or "path" in self.options:
+            return {}
+        return {"path": f"{spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri}/{self.name}"}
