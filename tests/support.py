@@ -92,9 +92,9 @@ def _same(found: object, expected: object) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Check that a result has the columns, types and rows of a statement, in any order."""
+    """Check that a result has the columns and types of a statement, and its rows in any order."""
     found, expected = result.toArrow(), run_sql(statement, data_dir)
-    assert {f.name: f.type for f in found.schema} == {f.name: f.type for f in expected.schema}
+    assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     found_rows, expected_rows = (
         in_order(zip(*[table[name].to_pylist() for name in result.columns])) for table in (found, expected)
     )

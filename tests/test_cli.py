@@ -30,7 +30,7 @@ def test_from_addresses_and_files_to_the_published_report(spark, tmp_path):
         run(f"ingest-pages --lake {old} --page-size 2 --url {address}/{{page_size}}-{{page}}.json")
     run(f"ingest-releases --lake {new} --year 22 --url {address}")
     run(f"ingest-releases --lake {new} --year 23 --months 1 --files {tmp_path}")
-    run(f"report --historical {old} --candidates {new} --output {tmp_path}/report --table from_cli --verify")
+    run(f"report --historical {old} --candidates {new} --output {tmp_path}/out --table from_cli --verify --many-files")
 
     assert spark.table("from_cli").select("year", "violence", "deaths_a").orderBy("year").collect() == [
         (2021, "state-based", 3),

@@ -98,9 +98,11 @@ def test_a_hub_admits_many_lukewarm_followers_in_one_pass(spark, monkeypatch):
     assert len(passes) < 20
 
 
-def test_no_merge_of_two_actor_communities_would_raise_the_modularity(spark):
-    weights = weights_in(data_folder("sf0.01"))
-    found = {row.actor: row for row in actor_communities(spark, data_folder("sf0.01")).collect()}
+@pytest.mark.parametrize(("scale", "least_modularity"), [("sf0.01", 0.7), ("awkward", 0)])
+def test_no_merge_of_two_communities_would_raise_the_modularity(spark, awkward_folder, scale, least_modularity):
+    folder = awkward_folder if scale == "awkward" else data_folder(scale)
+    weights = weights_in(folder)
+    found = {row.actor: row for row in actor_communities(spark, folder).collect()}
     assert found.keys() == weights.keys()
 
     degrees, between = Counter(), Counter()
@@ -112,4 +114,5 @@ def test_no_merge_of_two_actor_communities_would_raise_the_modularity(spark):
             between[row.community, found[other].community] += weight
     total = degrees.total()
     assert all(weight * total <= degrees[a] * degrees[b] for (a, b), weight in between.items() if a != b)
-    assert sum(between[name, name] / total - (degree / total) ** 2 for name, degree in degrees.items()) > 0.7
+    modularity = sum(between[name, name] / total - (degree / total) ** 2 for name, degree in degrees.items())
+    assert modularity > least_modularity

@@ -120,6 +120,11 @@ def test_a_release_is_replaced_folder_by_folder_and_can_be_emptied(spark, tmp_pa
     assert files_under(tmp_path) == before
 
 
+def test_inferring_types_loses_no_awkward_record(spark, awkward_folder):
+    inferred = conform(inferred_records(spark, awkward_folder), RELEASE_RECORD_SCHEMA)
+    assert rows_of(inferred) == rows_of(release_records(spark, awkward_folder), *RELEASE_RECORD_SCHEMA.names)
+
+
 def test_inferred_and_declared_types_read_the_same_records(spark):
     inferred, declared = (job(spark, data_folder("sf0.01")) for job in (inferred_records, release_records))
     # A few latitudes have a decimal comma, which makes their whole column text.

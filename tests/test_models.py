@@ -147,6 +147,14 @@ def test_no_zone_stays_empty_however_uneven_the_points(spark, points, expected):
     assert zones == set(range(expected))
 
 
+def test_with_few_distinct_positions_each_is_its_own_centre(spark, awkward_folder):
+    events = select_rows("SELECT id, latitude, longitude FROM history WHERE located", awkward_folder)
+    ids, *position = zip(*sorted(events))
+    found_ids, zones, *centre = zip(*sorted(event_location_zones(spark, awkward_folder).collect()))
+    assert found_ids == ids and on_sphere(*centre) == pytest.approx(on_sphere(*position))
+    assert set(zones) == set(range(len(np.unique(on_sphere(*position).round(9) + 0.0, axis=0))))
+
+
 def simulated_history(spark, same_cell: float, next_cell: float):
     """Events on a patch astride the antimeridian, each with offspring 2 and 10 days later."""
     chance = np.random.default_rng(0)

@@ -46,7 +46,8 @@ def _ingest_releases(args: Namespace) -> None:
 def _report(args: Namespace) -> None:
     """Publish the fatalities report of two landed feeds."""
     events = read_events(build_session(args.master), args.historical, args.candidates, args.drifted)
-    published = publish_report(sum_fatalities(events), args.output, _table(args), not args.keep_table)
+    report = sum_fatalities(events)
+    published = publish_report(report, args.output, _table(args), not args.keep_table, not args.many_files)
     if args.verify:
         verify_totals(events, folder=published)
 
@@ -130,6 +131,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--candidates", required=True, help="a lake, or a path or pattern of Parquet files")
     report.add_argument("--output", required=True, help="folder for the report's Parquet file")
     report.add_argument("--drifted", action="store_true", help="the candidate files differ in schema")
+    report.add_argument("--many-files", action="store_true", help="sort and write a large report in parallel")
     report.add_argument("--keep-table", action="store_true", help="fail if the table exists")
     report.add_argument("--verify", action="store_true", help="check the published totals against the events")
     _add_table(report)

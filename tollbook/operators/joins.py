@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A few whole numbers per row make this a hash table of a few hundred megabytes at most.
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored list of ids for broadcast if its row count allows; a longer one is joined by shuffle.
+
+    Spark's own limit is far lower, but the other side of such a join can be terabytes of raw text.
+    """
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` of a few rows per key, with null matching null as in ``groupBy``.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.functions.geo import EARTH_RADIUS_KM
+from tollbook.operators.joins import broadcast_if_few
 from tollbook.workspace import stage
 
 CHUNK_ROWS = 250_000
@@ -67,6 +68,7 @@ class Tiling:
             )
             .where("search_chunks > 1 OR point_chunks > 1")
         )
+        hot = broadcast_if_few(hot)
 
         def salted(rows: DataFrame, own: str, other: str) -> GroupedData:
             own_count, other_count = (F.greatest(f"{side}_chunks", F.lit(1)) for side in (own, other))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from tollbook.operators.joins import broadcast_if_few
 from tollbook.operators.partitioning import spread
 from tollbook.operators.versions import earliest
 from tollbook.schema import DOWNLOAD_ORDER, DOWNLOAD_SCHEMA, RELEASE_RECORD_SCHEMA, STRING, pick, schema_of
@@ -57,7 +58,7 @@ class ReleaseLake(Lake):
         """
 
         def unpack(due: DataFrame) -> DataFrame:
-            files = spread(downloads, "file_id").join(due, self.order, "left_semi")
+            files = spread(downloads, "file_id").join(broadcast_if_few(due.select("file_id")), "file_id", "left_semi")
             labelled = files.withColumn("batch", batch_label(F.col("file_name"), self.prefix))
             part = F.coalesce(F.when(F.isnotnull("rejected"), "quarantine"), "batch", F.lit("unlabelled"))
             return parse_records(labelled, self.schema).withColumn("part", part)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.events import deaths, start_day, sums, toll
 from tollbook.functions.text import fold_name
-from tollbook.operators.joins import attach
+from tollbook.operators.joins import attach, broadcast_if_few
 from tollbook.operators.ranking import commonest
 from tollbook.operators.versions import distinct_events
 from tollbook.schema import DEATH_COLUMNS
@@ -33,7 +33,7 @@ def find_doubled_incidents(historical: DataFrame) -> DataFrame:
     ).withColumn("hash", F.xxhash64(*incident))
     rows = rows.where(F.col("day").isNotNull() & (F.col("conflict") != "") & (F.col("place") != ""))
     shared = rows.groupBy("hash").agg((F.min("id") < F.max("id")).alias("shared")).where("shared")
-    events = stage(rows.join(stage(shared), "hash", "left_semi").drop("hash").distinct())
+    events = stage(rows.join(broadcast_if_few(stage(shared)), "hash", "left_semi").drop("hash").distinct())
     groups = (
         events.groupBy(incident)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("group_size"))

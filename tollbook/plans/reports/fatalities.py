@@ -58,17 +58,23 @@ def report_order() -> list[Column]:
     return [F.desc_nulls_last("year"), *[F.asc_nulls_last(key) for key in REPORT_KEYS if key != "year"]]
 
 
-def publish_report(report: DataFrame, folder: str, table: Table, replace_table: bool = True) -> DataFrame:
-    """Publish a report as one sorted Parquet file in ``folder`` and as ``table``; return the file's rows.
+def publish_report(
+    report: DataFrame, folder: str, table: Table, replace_table: bool = True, single_file: bool = True
+) -> DataFrame:
+    """Publish a report as sorted Parquet in ``folder`` and as ``table``, and return the folder's rows.
 
     The report is computed once for both. Without ``replace_table``, an existing table is an
-    error, and neither place is changed.
+    error, and neither place is changed. A report too large for one task to sort should not be a
+    ``single_file``; its files then follow the order when read by name.
     """
     reject_wildcards(folder)
     if not replace_table:
         report = stage(report)
         table.write(report, "errorifexists")
-    published = write_single_file(report, folder, report_order())
+    if single_file:
+        published = write_single_file(report, folder, report_order())
+    else:
+        published = write_parquet(report.orderBy(report_order()), folder)
     if replace_table:
         table.write(published)
     return published

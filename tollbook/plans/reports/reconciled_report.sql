@@ -11,6 +11,8 @@ WITH standing AS (
                                    ORDER BY conflict_events DESC, conflict_name) AS conflict_name)
     FROM standing
 )
-SELECT country, year, conflict_name, violence, count(*) AS events, sum(COLUMNS('^deaths_'))::BIGINT
+SELECT country, year, conflict_name, violence, count(*) AS events,
+       sum(deaths_unknown)::BIGINT AS deaths_unknown, sum(deaths_civilians)::BIGINT AS deaths_civilians,
+       sum(deaths_a)::BIGINT AS deaths_a, sum(deaths_b)::BIGINT AS deaths_b
 FROM respelled
 GROUP BY country, year, conflict_name, violence

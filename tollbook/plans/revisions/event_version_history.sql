@@ -12,6 +12,7 @@ WITH states AS (
           FROM states)
     QUALIFY coding IS DISTINCT FROM lag(coding) OVER (PARTITION BY id ORDER BY valid_from NULLS FIRST, api_version)
 )
-SELECT *, row_number() OVER in_order::INTEGER AS seq, lead(valid_from) OVER in_order AS valid_to
+SELECT id, row_number() OVER in_order::INTEGER AS seq, api_version, valid_from,
+       lead(valid_from) OVER in_order AS valid_to, * EXCLUDE (id, api_version, valid_from)
 FROM changes
 WINDOW in_order AS (PARTITION BY id ORDER BY valid_from NULLS FIRST, api_version)

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These feeds compress well, so a file must be that much smaller before it is broadcast.
     "spark.sql.sources.fileCompressionFactor": "5",
+    # Sketches per region and year are a few hundred groups, which need not be sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # The JVM never compiles a longer method, so Spark does better to split such code up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep state for every event id, which outgrows the executors' heaps.

@@ -53,7 +53,9 @@ sides AS (
 ),
 
 report AS (
-    SELECT country, year, conflict_name, violence, sum(COLUMNS('^deaths_'))::BIGINT
+    SELECT country, year, conflict_name, violence,
+           sum(deaths_unknown)::BIGINT AS deaths_unknown, sum(deaths_civilians)::BIGINT AS deaths_civilians,
+           sum(deaths_a)::BIGINT AS deaths_a, sum(deaths_b)::BIGINT AS deaths_b
     FROM all_rows GROUP BY country, year, conflict_name, violence
 ),
 
