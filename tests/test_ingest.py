@@ -26,7 +26,7 @@ def download(number: int, month: int, content: str, folder: str = "desk") -> dic
 
 @pytest.fixture
 def pages(spark, tmp_path):
-    return PageLake(spark, str(tmp_path), min_folder_records=2)
+    return PageLake(spark, str(tmp_path), max_short_pages=3)
 
 
 def land(lake: PageLake, *responses: dict) -> list[tuple]:
@@ -38,7 +38,7 @@ def test_a_rerun_replaces_only_refetched_pages_and_a_third_run_nothing(spark, pa
     first = [response(1, 0, [1, 2]), response(2, 1, [3, 4]), response(3, 2, [5])]
     land(pages, *first)
     folders = {path.name for path in tmp_path.glob("events/*/part=*")}
-    assert folders == {"part=pull-1_22.1_page-0", "part=pull-1_22.1_page-1", "part=short_pages"}
+    assert folders == {"part=pull-1_22.1_page-0", "part=pull-1_22.1_page-1", "part=pull-1_22.1_page-2"}
     before = files_under(tmp_path)
 
     second = [*first, response(4, 1, [9]), response(5, 2, [])]
@@ -52,6 +52,12 @@ def test_a_rerun_replaces_only_refetched_pages_and_a_third_run_nothing(spark, pa
     assert files_under(tmp_path) == after
 
 
+def test_many_short_pages_share_files_and_are_still_replaced_singly(pages, tmp_path):
+    land(pages, *[response(page, page, [page]) for page in range(4)], response(4, 4, [9] * 100))
+    assert {path.name for path in tmp_path.glob("events/*/part=*")} == {"part=short_pages", "part=pull-1_22.1_page-4"}
+    assert [event for _, event in land(pages, response(5, 1, [7]))] == [0, 7, 2, 3] + [9] * 100
+
+
 def test_neither_an_older_nor_a_bad_response_replaces_a_page(pages):
     land(pages, response(5, 0, [1]))
     assert land(pages, response(2, 0, [2]), response(9, 0, [3], body="{")) == [("22.1_page-0", 1)]

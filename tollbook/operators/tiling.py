@@ -31,7 +31,8 @@ class Tiling:
     """
 
     def __init__(self, points: DataFrame, radius_km: float, days: int | None = None) -> None:
-        periods = (F.max("day") - F.min("day")) / days if days else F.lit(1)
+        # The time span is estimated from the spread of the days, which a stray date hardly moves.
+        periods = math.sqrt(12) * F.stddev_pop("day") / days if days else F.lit(1)
         count, periods = points.agg(F.count("*"), F.greatest(periods, F.lit(1))).first()
         ranges = 4 * math.pi * (EARTH_RADIUS_KM / radius_km) ** 2 * periods
         across = (ranges * _MEAN_ROWS_PER_TILE / max(count, 1)) ** (1 / 3 if days else 1 / 2)

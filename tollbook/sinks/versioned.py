@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.files import matching, reject_wildcards
+from tollbook.operators.joins import attach
 from tollbook.operators.versions import latest
 from tollbook.schema import LONG, schema_of
 
@@ -45,13 +46,18 @@ class VersionedTable:
         """The number of the newest complete commit, or 0 if there is none."""
         return max((number for number, _ in self._commits()), default=0)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after commit ``version``."""
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as they were after commit ``version``.
+
+        ``only`` holds the keys to look up. The other rows are dropped before commits are combined.
+        """
         commits = self._live_commits(version)
         if not commits and self.schema:
             return empty_frame(self.spark, self.schema)
         folders = [self._folder(*commit) for commit in commits]
         rows = self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
+        if only is not None:
+            rows = attach(rows, only, only.columns, "left_semi")
         if self.combine and len(commits) > 1:
             return self.combine(rows).select(rows.columns)
         return rows

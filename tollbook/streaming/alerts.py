@@ -46,8 +46,8 @@ class ThresholdAlerts(StreamJob):
         return candidates.select("id", *RELEASE_ORDER, *_CONFLICT_YEAR, deaths())
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        touched = self._steps.update(batch, version).dropna()
-        steps = attach(self._steps.read(), touched, _CONFLICT_YEAR, "left_semi")
+        touched = self._steps.update(batch, version).select(_CONFLICT_YEAR).dropna().distinct()
+        steps = self._steps.read(only=touched)
         totals = running_total(steps, _CONFLICT_YEAR, "landed_at", "deaths", "total")
         reached_at = F.when(F.col("total") >= F.col("threshold"), F.col("landed_at"))
         # Every touched conflict-year gets a row per threshold, so that a lapsed alert is cleared.
@@ -92,7 +92,7 @@ class NewFronts(StreamJob):
         self._sightings.append(self._first_sightings(attach(arrived, new, _FRONT, "left_semi")), version)
 
         fronts = (
-            attach(self._sightings.read(), new, _FRONT, "left_semi")
+            self._sightings.read(only=new)
             .groupBy(_FRONT)
             .agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("events"))
         )

@@ -34,7 +34,7 @@ class ChosenRowTotals:
 
     def update(self, rows: DataFrame, version: int) -> DataFrame:
         """Take in rows with ``id``, release, group and ``deaths``; return the groups they may change."""
-        before = self._chosen.read(version - 1).join(rows.select("id").distinct(), "id", "left_semi")
+        before = self._chosen.read(version - 1, only=rows.select("id").distinct())
         after = self._choose(before.unionByName(rows))
         signed = before.withColumn("events", F.lit(-1)).unionByName(after.withColumn("events", F.lit(1)))
         signed = self._job.keep(signed, "signed")
@@ -42,9 +42,9 @@ class ChosenRowTotals:
         self._totals.append(self._add_up(signed.withColumn("deaths", F.expr("events * deaths"))), version)
         return signed.select(self._group).distinct()
 
-    def read(self) -> DataFrame:
-        """The totals of every group that has an event."""
-        return self._totals.read()
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The totals of every group that has an event, or ``only`` of the listed ones."""
+        return self._totals.read(only=only)
 
     def _add_up(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(self._group).agg(*sums("events", "deaths")).where("events != 0 OR deaths != 0")

@@ -6,7 +6,6 @@ from pyspark.sql.types import DateType
 
 from tollbook.functions.dates import week_start
 from tollbook.functions.events import deaths, start_day
-from tollbook.operators.joins import attach
 from tollbook.operators.versions import latest
 from tollbook.plans.reports.fatalities import COUNTED_REPORT_SCHEMA, REPORT_KEYS, add_reports, count_fatalities
 from tollbook.schema import RELEASE_ORDER, STRING, schema_of
@@ -40,7 +39,7 @@ class LiveReport(StreamJob):
 
     def commit(self, batch: DataFrame, version: int) -> None:
         changed = self.keep(batch, "changed")
-        history = attach(self._history.read(), changed.select(*REPORT_KEYS), REPORT_KEYS, "left_semi")
+        history = self._history.read(only=changed.select(*REPORT_KEYS))
         self._report.upsert(add_reports(history.unionByName(changed)), version)
 
     def read(self) -> DataFrame:
