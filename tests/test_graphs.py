@@ -40,6 +40,19 @@ def weights_in(folder: str) -> dict[str, Counter]:
     return weights
 
 
+def modularity(weights: dict[str, Counter], groups: set[frozenset]) -> float:
+    degrees = [sum(weights[actor].total() for actor in group) for group in groups]
+    inside = sum(weights[a][b] for group in groups for a in group for b in group)
+    return inside / sum(degrees) - sum(degree**2 for degree in degrees) / sum(degrees) ** 2
+
+
+def merged_one_by_one(weights: dict[str, Counter], groups: set[frozenset]) -> float:
+    """The modularity reached by making the best single merge for as long as one helps."""
+    options = [groups - {a, b} | {a | b} for a, b in combinations(sorted(groups, key=min), 2)]
+    best = max([groups, *options], key=lambda option: modularity(weights, option))
+    return modularity(weights, groups) if best is groups else merged_one_by_one(weights, best)
+
+
 def test_components_survive_being_scattered_over_many_small_chunks(spark):
     chance = random.Random(0)
     edges = [(n, n + 1) for n in range(600)] + [(-1, -n) for n in range(1, 300)]
@@ -80,12 +93,12 @@ def test_centrality_equals_twenty_plain_iterations(spark, awkward_folder):
         assert {row.actor: row.events for row in found} == {actor: w.total() for actor, w in weights.items()}
 
 
-def test_cliques_on_a_ring_are_found_as_communities(spark):
+def test_cliques_on_a_ring_are_found_however_heavy_another_component_is(spark):
     cliques = [range(start, start + 6) for start in range(0, 36, 6)]
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
     edges += [(clique[-1], (clique[-1] + 1) % 36, 1) for clique in cliques]
-    found = find_communities(spark.createDataFrame(edges, "a long, b long, weight long"))
-    assert groups_of(found.collect()) == set(map(frozenset, cliques))
+    found = find_communities(spark.createDataFrame([*edges, (-1, -2, 10**6)], "a long, b long, weight long"))
+    assert groups_of(rows_of(found, "node", "community")) == set(map(frozenset, [*cliques, (-1, -2)]))
 
 
 def test_a_hub_admits_many_lukewarm_followers_in_one_pass(spark, monkeypatch):
@@ -98,21 +111,19 @@ def test_a_hub_admits_many_lukewarm_followers_in_one_pass(spark, monkeypatch):
     assert len(passes) < 20
 
 
-@pytest.mark.parametrize(("scale", "least_modularity"), [("sf0.01", 0.7), ("awkward", 0)])
-def test_no_merge_of_two_communities_would_raise_the_modularity(spark, awkward_folder, scale, least_modularity):
+@pytest.mark.parametrize("scale", ["sf0.01", "awkward"])
+def test_large_systems_are_split_until_no_merge_would_raise_their_modularity(spark, awkward_folder, scale):
     folder = awkward_folder if scale == "awkward" else data_folder(scale)
     weights = weights_in(folder)
     found = {row.actor: row for row in actor_communities(spark, folder).collect()}
-    assert found.keys() == weights.keys()
+    systems = groups_of([(actor, row.system) for actor, row in found.items()])
+    assert systems == components_of([(a, b) for a in weights for b in weights[a]])
 
-    degrees, between = Counter(), Counter()
     for actor, row in found.items():
-        degrees[row.community] += row.events
         inside = sum(weight for other, weight in weights[actor].items() if found[other].community == row.community)
         assert row.inside_share == pytest.approx(inside / weights[actor].total())
-        for other, weight in weights[actor].items():
-            between[row.community, found[other].community] += weight
-    total = degrees.total()
-    assert all(weight * total <= degrees[a] * degrees[b] for (a, b), weight in between.items() if a != b)
-    modularity = sum(between[name, name] / total - (degree / total) ** 2 for name, degree in degrees.items())
-    assert modularity > least_modularity
+    for system in systems:
+        groups = groups_of([(actor, found[actor].community) for actor in system])
+        reached = modularity(weights, groups)
+        assert merged_one_by_one(weights, groups) == pytest.approx(reached)
+        assert reached >= merged_one_by_one(weights, {frozenset([actor]) for actor in system}) - 0.05

@@ -4,6 +4,9 @@ Every node starts as its own community. In each pass every community picks the n
 which it would raise the modularity most (Clauset, Newman and Moore, 2004), and many of these
 merges are made at once. The graph is then contracted, so passes get cheaper. Modularity rises
 with every pass, and the search ends when no merge of two communities would raise it further.
+
+Modularity is measured within each connected component. Measured over a graph of many components,
+it would be highest with each of them left whole, the more surely the larger the graph.
 """
 
 from itertools import count
@@ -11,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.operators.components import connected_components
 from tollbook.operators.joins import attach
 from tollbook.operators.pagerank import both_directions
 from tollbook.operators.ranking import running_total
@@ -22,7 +26,7 @@ def _rename(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_host", column)).select(frame.columns)
 
 
-def _proposals(arcs: DataFrame, total: float, seed: int) -> DataFrame:
+def _proposals(arcs: DataFrame, seed: int) -> DataFrame:
     """Each community ``a`` whose best partner ``b`` outranks it, with the ``gain`` of their merge.
 
     Hubs rank highest, so all their followers can join at once. A hash ranks the rest anew each pass.
@@ -34,9 +38,10 @@ def _proposals(arcs: DataFrame, total: float, seed: int) -> DataFrame:
         gains = attach(gains, ends.toDF(end, f"degree_{end}", f"links_{end}"), [end])
     # Both ends break a tie alike, so the best merge of all is always proposed by one of them.
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    choice = F.struct("b", "gain", F.col("degree_a").alias("degree"), (rank["a"] < rank["b"]).alias("outranked"))
+    outranked = (rank["a"] < rank["b"]).alias("outranked")
+    choice = F.struct("b", "gain", "total", F.col("degree_a").alias("degree"), outranked)
     return (
-        gains.withColumn("gain", F.col("weight") - F.col("degree_a") * F.col("degree_b") / total)
+        gains.withColumn("gain", F.col("weight") - F.col("degree_a") * F.col("degree_b") / F.col("total"))
         .where(F.col("gain") > 0)
         .groupBy("a")
         .agg(F.max_by(choice, F.struct("gain", F.xxhash64(low, high), low, high)).alias("best"))
@@ -45,7 +50,7 @@ def _proposals(arcs: DataFrame, total: float, seed: int) -> DataFrame:
     )
 
 
-def _safe_merges(proposals: DataFrame, total: float) -> DataFrame:
+def _safe_merges(proposals: DataFrame) -> DataFrame:
     """The proposals that can be carried out together: ``a`` joins a host ``b`` that itself stays put.
 
     Those who join one host also join each other. So they queue up by gain per degree, and each
@@ -54,19 +59,24 @@ def _safe_merges(proposals: DataFrame, total: float) -> DataFrame:
     gain, degree = F.col("gain"), F.col("degree")
     joining = proposals.join(proposals.select(F.col("a").alias("b")), "b", "left_anti")
     queue = running_total(joining.withColumn("turn", F.struct(-gain / degree, "a")), ["b"], "turn", "degree", "so_far")
-    return queue.where(gain > degree * (F.col("so_far") - degree) / total).select("a", "b")
+    return queue.where(gain > degree * (F.col("so_far") - degree) / F.col("total")).select("a", "b")
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``a``, ``b``, ``weight`` with its ``community``, named after a member."""
-    arcs = stage(both_directions(edges))
-    total = float(arcs.agg(F.sum("weight")).first()[0] or 1)
-    members = arcs.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
+    """Each ``node`` of the edges ``a``, ``b``, ``weight`` with its ``component`` and its ``community``.
+
+    Both are named after one of their members.
+    """
+    components = stage(connected_components(edges.hint("rebalance", "a")))
+    arcs = both_directions(edges).join(components.withColumnRenamed("node", "a"), "a")
+    totals = arcs.groupBy("component").agg(F.sum("weight").alias("total"))
+    arcs = stage(attach(arcs, totals, ["component"]).drop("component"))
+    members = components.withColumn("community", F.col("node"))
     for seed in count():
-        proposals = stage(_proposals(arcs, total, seed))
+        proposals = stage(_proposals(arcs, seed))
         if proposals.isEmpty():
             return members
-        merges = stage(_safe_merges(proposals, total))
+        merges = stage(_safe_merges(proposals))
         members = _rename(members, "community", merges)
         merged = _rename(_rename(arcs, "a", merges), "b", merges)
-        arcs = stage(merged.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        arcs = stage(merged.groupBy("a", "b", "total").agg(F.sum("weight").alias("weight")))

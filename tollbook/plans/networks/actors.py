@@ -46,27 +46,31 @@ def score_centrality(historical: DataFrame) -> DataFrame:
     return pagerank(rivalries(historical)).toDF("actor", "events", "score")
 
 
+def _name_after_busiest(actors: DataFrame, group: str) -> DataFrame:
+    """Relabel each ``group`` with its member that has the most events, and add the group's size."""
+    groups = actors.groupBy(group).agg(
+        F.min_by("actor", F.struct(-F.col("events"), "actor")).alias("busiest"), F.count("*").alias(f"{group}_size")
+    )
+    return attach(actors, groups, [group]).withColumn(group, F.col("busiest")).drop("busiest")
+
+
 def group_into_communities(historical: DataFrame) -> DataFrame:
-    """Each fighting actor's ``community``, named after its busiest member.
+    """Each fighting actor's conflict ``system`` and its ``community`` within that system.
 
     ``inside_share`` is the part of the actor's ``events`` that it fought within its community.
     """
     edges = rivalries(historical)
     members = stage(find_communities(edges))
     inside = F.when(F.col("community") == F.col("community_b"), F.col("weight"))
-    actors = (
+    actors = stage(
         both_directions(edges)
-        .join(members.toDF("b", "community_b"), "b")
-        .join(members.toDF("a", "community"), "a")
-        .groupBy(F.col("a").alias("actor"), "community")
+        .join(members.select("node", "community").toDF("b", "community_b"), "b")
+        .join(members.toDF("a", "system", "community"), "a")
+        .groupBy(F.col("a").alias("actor"), "system", "community")
         .agg(F.sum("weight").alias("events"), (or_zero(F.sum(inside)) / F.sum("weight")).alias("inside_share"))
     )
-    communities = actors.groupBy("community").agg(
-        F.min_by("actor", F.struct(-F.col("events"), "actor")).alias("name"),
-        F.count("*").alias("community_size"),
-    )
-    return attach(actors, communities, ["community"]).select(
-        "actor", F.col("name").alias("community"), "community_size", "events", "inside_share"
+    return _name_after_busiest(_name_after_busiest(actors, "community"), "system").select(
+        "actor", "system", "system_size", "community", "community_size", "events", "inside_share"
     )
 
 

@@ -20,30 +20,27 @@ from tollbook.workspace import new_folder
 class LiveReport(StreamJob):
     """The fatalities report of a fixed history and a stream of typed provisional rows.
 
-    The history is summed once, when the report is first started. Spark's state holds the stream's
-    sums, and each micro-batch stores the report rows that it changed.
+    The report is stored as two subtotals. The history's is summed once, when the report is first
+    started. Spark's state holds the stream's, and each micro-batch stores the rows that it changed.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._history = VersionedTable(spark, f"{root}/history", COUNTED_REPORT_SCHEMA)
-        self._report = UpsertTable(spark, f"{root}/report", COUNTED_REPORT_SCHEMA, REPORT_KEYS)
+        self._history = VersionedTable(spark, f"{root}/report/history", COUNTED_REPORT_SCHEMA)
+        self._streamed = UpsertTable(spark, f"{root}/report/streamed", COUNTED_REPORT_SCHEMA, REPORT_KEYS)
 
     def prepare(self, candidates: DataFrame, historical: DataFrame) -> DataFrame:
         if not self._history.version():
-            self._report.upsert(count_fatalities(historical), 0)
-            self._history.replace(self._report.read())
+            self._history.replace(count_fatalities(historical))
         return count_fatalities(candidates)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        changed = self.keep(batch, "changed")
-        history = self._history.read(only=changed.select(*REPORT_KEYS))
-        self._report.upsert(add_reports(history.unionByName(changed)), version)
+        self._streamed.upsert(batch, version)
 
     def read(self) -> DataFrame:
-        return self._report.read().drop("events")
+        return add_reports(self._history.read().unionByName(self._streamed.read())).drop("events")
 
 
 class WeeklyTotals(StreamJob):
