@@ -28,7 +28,9 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 class VersionedTable:
     """The newest snapshot under ``root`` together with the changes committed after it.
 
-    Every commit is a folder of its own and counts only once Spark has marked it complete.
+    Every commit is a folder of its own and counts only once Spark has marked it complete. There
+    may be many readers, but only one writer at a time.
+
     ``combine`` reduces the rows of several commits to the table's rows, for example by keeping
     the latest per key or by adding them up; without it, rows accumulate. Every ``fold_after``
     commits the changes are folded into a snapshot, which bounds the cost of reading. Commits
@@ -52,7 +54,9 @@ class VersionedTable:
         ``only`` holds the keys to look up. The other rows are dropped before commits are combined.
         """
         commits = self._live_commits(version)
-        if not commits and self.schema:
+        if not commits:
+            if self.schema is None:
+                raise FileNotFoundError(f"nothing has been committed under {self.root}")
             return empty_frame(self.spark, self.schema)
         folders = [self._folder(*commit) for commit in commits]
         rows = self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
