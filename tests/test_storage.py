@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tollbook.plans.revisions.corrections import EventTable
 from tollbook.plans.revisions.rereleases import CandidateTable
 from tollbook.schema import CANDIDATE_SCHEMA, DOUBLE, LONG, REVISION_SCHEMA, STRING, schema_of
 from tollbook.sinks.batches import land_batch, land_batches, read_batches
-from tollbook.sinks.publish import write_parquet
+from tollbook.sinks.publish import write_parquet, write_single_file
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources.parquet import read_drifted_feed
 from tollbook.workspace import checkpoint, new_folder, shared_folder
@@ -45,6 +46,13 @@ def test_a_partitioned_rewrite_leaves_no_stale_partition(spark, tmp_path, config
     assert rows_of(stored) == [("b", None)]
 
 
+def test_a_single_file_keeps_the_order_of_many_sorted_ranges(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    write_single_file(spark.range(5000).repartition(5), str(tmp_path), [F.desc("id")])
+    (file,) = tmp_path.glob("*.parquet")
+    assert pq.read_table(file)["id"].to_pylist() == list(reversed(range(5000)))
+
+
 def test_changes_fold_into_snapshots_and_may_be_repeated(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("count").alias("count"))

@@ -68,16 +68,14 @@ def publish_report(
     ``single_file``; its files then follow the order when read by name.
     """
     reject_wildcards(folder)
-    if not replace_table:
-        report = stage(report)
-        table.write(report, "errorifexists")
+    # A Parquet table gives its rows back exactly and cheaply; for any other they are stored first.
+    is_parquet = table.format == "parquet"
+    report = report if is_parquet else stage(report)
+    table.write(report, "overwrite" if replace_table else "errorifexists")
+    stored = table.read(report.sparkSession) if is_parquet else report
     if single_file:
-        published = write_single_file(report, folder, report_order())
-    else:
-        published = write_parquet(report.orderBy(report_order()), folder)
-    if replace_table:
-        table.write(published)
-    return published
+        return write_single_file(stored, folder, report_order())
+    return write_parquet(stored.orderBy(report_order()), folder)
 
 
 def verify_totals(events: DataFrame, **publications: DataFrame) -> None:

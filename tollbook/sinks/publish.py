@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollbook.files import reject_wildcards
 from tollbook.workspace import new_folder, unique_name
@@ -26,9 +27,11 @@ def write_single_file(
 ) -> DataFrame:
     """Write an aggregate as one sorted Parquet file and return the stored rows.
 
-    Unlike ``coalesce(1)``, the shuffle leaves the aggregation before it fully parallel.
+    The rows are sorted in parallel and numbered, which leaves the one writing task only whole
+    numbers to put in order. With ``coalesce(1)`` that task would do all the sorting.
     """
-    return write_parquet(frame.repartition(1).sortWithinPartitions(*order), folder, mode)
+    numbered = frame.orderBy(*order).withColumn("_place", F.monotonically_increasing_id())
+    return write_parquet(numbered.repartition(1).sortWithinPartitions("_place").drop("_place"), folder, mode)
 
 
 @dataclass(frozen=True)
