@@ -99,6 +99,15 @@ def test_an_output_path_with_a_wildcard_is_refused_before_any_write(spark, feeds
     assert not spark.catalog.tableExists("never_written")
 
 
+def test_a_folder_with_other_content_is_not_overwritten(spark, feeds, tmp_path):
+    before = files_under(tmp_path)
+    with pytest.raises(ValueError, match="refusing to replace"):
+        run_report(spark, *feeds, str(tmp_path), "never_written")
+    with pytest.raises(ValueError, match="refusing to replace"):
+        run_report(spark, *feeds, str(tmp_path / "report"), Table("never_written", options={"path": str(tmp_path)}))
+    assert files_under(tmp_path) == before
+
+
 def test_a_connector_format_bypasses_the_catalog(spark, feeds, tmp_path):
     run_report(spark, *feeds, str(tmp_path / "report"), Table("warehouse_report", format="noop"))
     assert not spark.catalog.tableExists("warehouse_report")

@@ -32,3 +32,14 @@ def reject_wildcards(location: str) -> None:
     """Fail on an output path with a wildcard, which a write takes literally and a read does not."""
     if re.search(r"[*?\[\]{}]", location):
         raise ValueError(f"an output path must not hold a wildcard: {location}")
+
+
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless ``folder`` is new, empty or an earlier output, so that a mistyped path wipes nothing."""
+    reject_wildcards(folder)
+    if not exists(spark, folder):
+        return
+    entries = matching(spark, f"{folder}/*") if is_folder(spark, folder) else [folder]
+    for entry in entries:
+        if not re.match(r"part-|[_.]|\w+=", entry.rpartition("/")[2]):
+            raise ValueError(f"refusing to replace {folder}, as Spark did not write {entry}")

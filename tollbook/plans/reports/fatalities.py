@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.files import reject_wildcards
+from tollbook.files import check_replaceable
 from tollbook.functions.events import sums, violence
 from tollbook.operators.conform import union_all
 from tollbook.operators.ranking import number_rows
@@ -67,7 +67,7 @@ def publish_report(
     error, and neither place is changed. A report too large for one task to sort should not be a
     ``single_file``; its files then follow the order when read by name.
     """
-    reject_wildcards(folder)
+    check_replaceable(report.sparkSession, folder)
     # A Parquet table gives its rows back exactly and cheaply; for any other they are stored first.
     is_parquet = table.format == "parquet"
     report = report if is_parquet else stage(report)

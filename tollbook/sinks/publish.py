@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.files import reject_wildcards
+from tollbook.files import check_replaceable, reject_wildcards
 from tollbook.workspace import new_folder, unique_name
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
@@ -16,7 +16,7 @@ def write_parquet(
     frame: DataFrame, folder: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``frame`` as the whole content of ``folder`` and return the stored rows."""
-    reject_wildcards(folder)
+    check_replaceable(frame.sparkSession, folder)
     writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(frame.columns)
@@ -61,11 +61,14 @@ class Table:
 
     def write(self, frame: DataFrame, mode: str = "overwrite") -> None:
         """Store ``frame`` in the table under one of Spark's save modes."""
-        writer = frame.write.format(self.format).mode(mode).options(**self.options)
-        if self.in_catalog:
-            writer.saveAsTable(self.name, **self._default_path(frame.sparkSession))
-        else:
-            writer.save(table=self.name)
+        writer = frame.write.format(self.format).mode(mode)
+        if not self.in_catalog:
+            writer.options(**self.options).save(table=self.name)
+            return
+        options = {**self._default_path(frame.sparkSession), **self.options}
+        if "path" in options:
+            check_replaceable(frame.sparkSession, options["path"])
+        writer.options(**options).saveAsTable(self.name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows that the table holds."""
