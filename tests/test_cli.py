@@ -1,12 +1,15 @@
 """The command line, run on a small source that is made up for the test."""
 
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import data_folder
 from tollbook import cli
+from tollbook.catalog import all_jobs
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +42,11 @@ def test_from_addresses_and_files_to_the_published_report(spark, tmp_path):
     ]
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"\*\*`(\w+)`\*\*", text)) == set(all_jobs())
+
+
 def test_a_listed_job_can_be_run_by_name(tmp_path, capsys):
     run("jobs")
     assert "events_per_year" in capsys.readouterr().out

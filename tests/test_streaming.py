@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward import write_awkward_feeds
 from tests.support import assert_matches_sql, at, rows_of, write_rows
 from tollbook.definitions import sql_definition
-from tollbook.schema import CANDIDATE_SCHEMA
+from tollbook.operators.conform import conform
+from tollbook.schema import CANDIDATE_SCHEMA, DRIFTED_CANDIDATE_SCHEMA
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
 from tollbook.sources.streams import read_stream
@@ -72,6 +74,15 @@ def test_a_micro_batch_stopped_between_its_tables_is_completed(spark, awkward_fo
     assert_matches_sql(job(spark, str(inbox), root), sql_definition(job.__name__), awkward_folder)
 
 
+def test_totals_stay_right_after_enough_micro_batches_to_be_folded(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", tmp_path / "job"
+    write_awkward_feeds(inbox, seed=11, files=19)
+    arriving = read_stream(spark, tables.location(str(inbox), tables.CANDIDATES), DRIFTED_CANDIDATE_SCHEMA, max_files=1)
+    weeks = totals.WeeklyTotals(spark, str(root)).catch_up(conform(arriving, CANDIDATE_SCHEMA))
+    assert any(root.glob("totals/*-snapshot"))
+    assert_matches_sql(weeks, sql_definition("stream_weekly_country_deaths"), str(inbox))
+
+
 def test_a_late_first_report_takes_an_alert_back(spark, tmp_path):
     event = {"id": 1, "conflict_name": "Feud", "year": 2022}
     job = alerts.ThresholdAlerts(spark, str(tmp_path / "job"))
