@@ -78,6 +78,12 @@ def test_a_table_that_the_catalog_has_forgotten_is_overwritten(spark, feeds, tmp
     assert set(spark.table("forgotten").collect()) == set(REPORT)
 
 
+def test_files_typed_one_by_one_give_the_same_report(spark, feeds, tmp_path):
+    retyped = schema_of(RECORD_SCHEMA, type_of_violence=DOUBLE, deaths_b=DOUBLE)
+    write_rows(tmp_path / "old" / "3" / "page.parquet", [dict(zip(REPORTED_COLUMNS, HISTORICAL[3]))], retyped)
+    assert set(sum_fatalities(read_events(spark, *feeds, drifted=True)).collect()) == set(REPORT)
+
+
 def test_a_historical_feed_without_all_event_columns_is_refused(spark, feeds):
     with pytest.raises(ValueError, match="lacks the columns active_year, side_a"):
         read_events(spark, *reversed(feeds))

@@ -130,7 +130,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--historical", required=True, help="a lake, or a path or pattern of Parquet files")
     report.add_argument("--candidates", required=True, help="a lake, or a path or pattern of Parquet files")
     report.add_argument("--output", required=True, help="folder for the report's Parquet file")
-    report.add_argument("--drifted", action="store_true", help="the candidate files differ in schema")
+    report.add_argument("--drifted", action="store_true", help="the files within a feed differ in schema")
     report.add_argument("--many-files", action="store_true", help="sort and write a large report in parallel")
     report.add_argument("--keep-table", action="store_true", help="fail if the table exists")
     report.add_argument("--verify", action="store_true", help="check the published totals against the events")

@@ -45,7 +45,7 @@ def _stars_of(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "centre": nodes.take(_least_reachable(left, right, len(nodes)))})
 
 
-def _contract(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
+def _shrink_to_stars(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, chunk_edges):
@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     # Stored, because a retried task may cut its chunks differently.
     stars = stage(
         ranked.mapInArrow(
-            partial(_contract, chunk_edges=chunk_edges), schema_of(node=node_type, centre=node_type)
+            partial(_shrink_to_stars, chunk_edges=chunk_edges), schema_of(node=node_type, centre=node_type)
         )
     )
     nodes = stars.groupBy("node").agg(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tollbook.files import check_replaceable
 from tollbook.functions.events import sums, violence
-from tollbook.operators.conform import union_all
+from tollbook.operators.conform import require_columns, union_all
 from tollbook.operators.ranking import number_rows
-from tollbook.schema import LONG, STRING, schema_of
+from tollbook.schema import EVENT_COLUMNS, LONG, RECORD_SCHEMA, STRING, schema_of
+from tollbook.sinks.lake import is_lake
 from tollbook.sinks.publish import Table, write_parquet, write_single_file
 from tollbook.sources import tables
 from tollbook.sources.parquet import read_drifted_feed, read_feed
@@ -64,7 +65,7 @@ def publish_report(
     """Publish a report as sorted Parquet in ``folder`` and as ``table``, and return the folder's rows.
 
     The report is computed once for both. Without ``replace_table``, an existing table is an
-    error, and neither place is changed. A report too large for one task to sort should not be a
+    error, and neither place is changed. A report too large for one task to write should not be a
     ``single_file``; its files then follow the order when read by name.
     """
     check_replaceable(report.sparkSession, folder)
@@ -94,11 +95,16 @@ def verify_totals(events: DataFrame, **publications: DataFrame) -> None:
 def read_events(
     spark: SparkSession, historical_location: str, candidate_location: str, drifted: bool = False
 ) -> DataFrame:
-    """Both feeds as one table. Set ``drifted`` if the candidate files disagree among themselves."""
-    historical = read_feed(spark, historical_location)
+    """Both feeds as one table. Set ``drifted`` if the files within a feed disagree about its schema."""
+
+    def read(location: str) -> DataFrame:
+        if drifted and not is_lake(spark, location):
+            return read_drifted_feed(spark, location, RECORD_SCHEMA)
+        return read_feed(spark, location)
+
     if drifted:
-        return tables.unite(historical, read_drifted_feed(spark, candidate_location, historical.schema))
-    return tables.unite(historical, read_feed(spark, candidate_location))
+        require_columns(read_feed(spark, historical_location), EVENT_COLUMNS, "the historical feed")
+    return tables.unite(read(historical_location), read(candidate_location))
 
 
 def run_report(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tollbook.files import check_replaceable, reject_wildcards
 from tollbook.workspace import new_folder, unique_name
 
-FILE_FORMATS = ("parquet", "orc", "csv", "json")
+CATALOG_FORMATS = ("parquet", "orc", "csv", "json", "delta", "iceberg")
 
 
 def write_parquet(
@@ -38,7 +38,7 @@ def write_single_file(
 class Table:
     """A table to publish to.
 
-    With a file format it lives in the session's catalog, at ``options["path"]`` if that is given.
+    With a catalog format it lives in the session's catalog, at ``options["path"]`` if that is given.
     Any other format names a warehouse connector, which gets the name as its ``table`` option.
     """
 
@@ -57,7 +57,7 @@ class Table:
     @property
     def in_catalog(self) -> bool:
         """Whether the session's catalog, and not a connector, keeps the table."""
-        return self.format in FILE_FORMATS
+        return self.format in CATALOG_FORMATS
 
     def write(self, frame: DataFrame, mode: str = "overwrite") -> None:
         """Store ``frame`` in the table under one of Spark's save modes."""
