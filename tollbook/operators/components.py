@@ -21,7 +21,7 @@ from tollbook.workspace import checkpoint, stage
 CHUNK_EDGES = 2_000_000
 
 
-def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to ``size - 1``, the least node that the edges connect each to."""
     least = np.arange(size)
     while len(left):
@@ -42,7 +42,7 @@ def _stars_of(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     left, right = np.split(np.argsort(by_rank)[indices], 2)
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "centre": nodes.take(_least_reachable(left, right, len(nodes)))})
+    return pa.record_batch({"node": nodes, "centre": nodes.take(least_reachable(left, right, len(nodes)))})
 
 
 def _shrink_to_stars(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:
