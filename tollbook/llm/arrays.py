@@ -76,3 +76,16 @@ def by_bytes(
     for batch in batches:
         for first, end in portions(raw_bytes(batch[column])[1], size):
             yield batch.slice(first, end - first)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int]]]]:
+    """Recut batches that are sorted into groups of bounded size so that none is split, and give the groups' bounds."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        joined = pa.concat_batches([*held, batch])
+        *bounds, _ = run_offsets(joined[key].to_numpy()).tolist()
+        held = [joined.slice(bounds[-1])]
+        if bounds[-1]:
+            yield joined.slice(0, bounds[-1]), list(pairwise(bounds))
+    for last in held:
+        yield last, [(0, len(last))]

@@ -1,7 +1,5 @@
 """The tables of a corpus folder, and the joins that bring decisions back to their documents."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +44,7 @@ def with_notes(corpus: DataFrame, notes: DataFrame) -> DataFrame:
     return corpus.join(broadcast_if_few(notes.select("doc_id")), "doc_id", "left_semi").join(notes, "doc_id")
 
 
-def rewrite(docs: DataFrame, edits: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Call ``apply`` on the left join of ``docs`` to stored ``edits``; documents without edits skip the shuffle."""
-    untouched = docs.join(broadcast_if_few(edits.select("doc_id")), "doc_id", "left_anti")
-    return apply(with_notes(docs, edits).unionByName(untouched, allowMissingColumns=True))
+def with_optional_notes(corpus: DataFrame, notes: DataFrame) -> DataFrame:
+    """Like :func:`with_notes` as a left join, in which the texts without a note go round the shuffle."""
+    unnoted = corpus.join(broadcast_if_few(notes.select("doc_id")), "doc_id", "left_anti")
+    return with_notes(corpus, notes).unionByName(unnoted, allowMissingColumns=True)

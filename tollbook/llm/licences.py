@@ -11,8 +11,8 @@ from tollbook.llm.licence_rules import CATEGORIES, CUE, RULES, SENTENCES
 
 UNKNOWN = "_"
 
-# A single line break ends no sentence, as notices are wrapped; nor does the point of "v. 2" or the colon of a tag.
-_SENTENCE_END = r"[.!?:](?<!\b[vV]\.)(?<!-Identifier:)\s|\n[ \t\r#*/;-]*+\n"
+# A single line break ends no sentence, as notices are wrapped; nor does the point of "v. 2" or a colon in a grant.
+_SENTENCE_END = r"[.!?:](?<!\b[vV]\.)(?<!-Identifier:| software:)\s|\n[ \t\r#*/;-]*+\n"
 # Tags and copyright lines are sentences of their own even without a full stop.
 _OWN_LINE = r"(?im)^([ \t#*/;-]*+(?:spdx-license-identifier:|copyright (?:\(c\) |© )?\d{4}|all rights reserved).*+)$"
 

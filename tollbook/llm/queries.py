@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm import corpus
+from tollbook.llm.decontamination import find_leaks
+from tollbook.llm.jaccard import jaccard_groups
 from tollbook.llm.language import fit_dictionaries, identify_languages
 from tollbook.llm.licences import scan_licences
+from tollbook.llm.lines import dedup_lines
 from tollbook.llm.packing import cut_pieces, pack_pieces
 from tollbook.llm.personal_data import BASE_RECOGNISERS, find_personal_data
+from tollbook.llm.repeats import cut_repeats
 from tollbook.llm.token_files import read_token_files, write_token_files
+from tollbook.llm.vectors import near_duplicate_vectors
 from tollbook.operators.partitioning import spread
 from tollbook.workspace import new_folder
 
@@ -61,3 +66,46 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(_documents(spark, data_dir))
     return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals or resembles."""
+    cleaned = dedup_lines(_documents(spark, data_dir))
+    return cleaned.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "emptied", "text")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and its group."""
+    return near_duplicate_vectors(corpus.embeddings(spark, data_dir))
+
+
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document whether it holds benchmark items, which ones, and the fewest word edits among them."""
+    leaks = find_leaks(_documents(spark, data_dir), corpus.benchmark(spark, data_dir))
+    by_document = leaks.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")
+    )
+    ids = corpus.texts(corpus.documents(spark, data_dir)).select("doc_id")
+    return ids.join(by_document, "doc_id", "left").select(
+        "doc_id",
+        F.col("edits").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "edits",
+    )
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on shingles of four words."""
+    return jaccard_groups(_documents(spark, data_dir), shingle_words=4, threshold=0.85)

@@ -20,7 +20,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from tollbook.llm.arrays import binary_array, by_bytes, list_array, offsets_of,
 from tollbook.llm.corpus import texts
 from tollbook.llm.tokenizing import END_ID, TEXT_BYTES, TextEncoder, share_tokenizer
 from tollbook.operators.ranking import running_total
+from tollbook.sources.parquet import arrow_path
 from tollbook.workspace import stage
 
 SHARD_BYTES = 16 << 20
@@ -79,7 +79,7 @@ def _encode(batches: Iterator[pa.RecordBatch], ranked_ids: np.ndarray) -> Iterat
 
 
 def _write_shards(batches: Iterator[pa.RecordBatch], folder: str, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = arrow_path(folder)
     store.create_dir(path)
     for batch in by_bytes(batches, "data", shard_bytes):
         name = f"{uuid.uuid4().hex}.tok"
@@ -164,7 +164,7 @@ def _decode_shard(content: bytes, start: int, ranked_ids: np.ndarray) -> Iterato
 
 
 def _read_shards(batches: Iterator[pa.RecordBatch], folder: str, ranked_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = arrow_path(folder)
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         with store.open_input_file(f"{path}/{entry['shard']}") as shard:
             yield from _decode_shard(shard.read(), entry["start"], ranked_ids)
