@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, prose, table_of
+from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, table_of
 from tests.support import rows_of
 from tollbook.llm.edit_distance import distance
 from tollbook.llm.lines import BITS, BLOCKS, block_keys, dedup_lines, drop_duplicate_lines, duplicate_lines, simhash

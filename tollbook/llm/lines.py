@@ -7,7 +7,6 @@ edit similarity over their words.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np

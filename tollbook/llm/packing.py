@@ -69,10 +69,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Repeats of length patterns are fitted to the histogram of lengths by non-negative least squares, and
     what rounding leaves is packed by best fit. The pieces are numbered by ``length``, ``doc_id`` and
     ``piece``, which settles ties, and take the plan's places in that order. The numbering runs in ranges,
-    so a very common length spreads over many tasks. Other columns are carried along.
+    so a very common length spreads over many tasks. Other columns, such as the ids, are shuffled only once.
     """
     carried = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    stored = stage(pieces.select(F.struct(*carried).alias("row")))
+    keyed = pieces.select(F.struct(*carried).alias("row"), F.monotonically_increasing_id().alias("key"))
+    stored = stage(keyed, compression="zstd")
     histogram = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in stored.groupBy("row.length").count().collect():
         if length is None or not 0 < length <= capacity:
@@ -89,8 +90,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sequence = first_sequence[slot] + number - before[slot]
         return pa.StructArray.from_arrays([sequence, offset[slot]], names=["sequence_id", "offset"])
 
-    numbered = number_rows(stored, ["row.length", "row.doc_id", "row.piece"])
-    return numbered.select("row", place("position").alias("place")).select("row.*", "place.*")
+    order = stored.select("row.length", "row.doc_id", "row.piece", "key")
+    places = number_rows(order, order.columns).select("key", place("position").alias("place"))
+    return stored.join(places.hint("shuffle_hash"), "key").select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
