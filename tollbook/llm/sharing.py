@@ -54,12 +54,15 @@ def _count_in_range(packed: pa.Table) -> pa.Table:
 def count_shared(rows: DataFrame, tokenise: Tokenise, n_tokens: int) -> DataFrame:
     """Each ``item`` that has tokens which occur more than once, with the number ``shared`` of them.
 
-    ``tokenise`` turns batches of ``rows`` into arrays of items (signed) and of their tokens (well-mixed,
-    unsigned), both of 64 bits. Their total ``n_tokens`` sets the number of ranges, and so bounds each.
+    ``tokenise`` turns batches of ``rows``, whose first column is their id, into arrays of items (signed)
+    and of their tokens (well-mixed, unsigned), both of 64 bits.
+    Their total ``n_tokens`` sets the number of ranges, and so bounds each.
     """
     n_ranges = max(-(-n_tokens // TOKENS_PER_RANGE), 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    # Salting depends on the batches, so a task that is run again must get its rows in the same order.
     return (
-        rows.mapInArrow(partial(_pack, tokenise=tokenise, n_ranges=n_ranges), "part long, tokens binary, items binary")
+        rows.sortWithinPartitions(rows.columns[0])
+        .mapInArrow(partial(_pack, tokenise=tokenise, n_ranges=n_ranges), "part long, tokens binary, items binary")
         .groupBy("part")
         .applyInArrow(_count_in_range, "item long, shared long")
         .groupBy("item")

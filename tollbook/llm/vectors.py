@@ -96,7 +96,8 @@ def _tiles(nodes: DataFrame, bands: int, band_bytes: int, tile_rows: int) -> Dat
         F.pmod(F.xxhash64("node"), chunks).alias("chunk"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
     )
     placed = visits.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-    return placed.join(nodes, "node").repartition(*_TILE).sortWithinPartitions(*_TILE).select(
+    # Sorting by node too makes a task that is run again give the very same rows.
+    return placed.join(nodes, "node").repartition(*_TILE).sortWithinPartitions(*_TILE, "node").select(
         "node", "copies", "embedding", "code", "factor", "band", F.xxhash64(*_TILE).alias("tile"),
         (F.col("chunk") == F.col("low")).alias("is_left"), (F.col("chunk") == F.col("high")).alias("is_right"),
     )
@@ -150,7 +151,7 @@ def near_duplicate_vectors(
     band_bytes: int = BAND_BYTES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Per ``vec_id``: ``n_links`` to other vectors, ``component_id`` (the least id reachable), and whether it is ``kept``.
+    """Per ``vec_id``: ``n_links`` to others, ``component_id`` (the least id reachable), and whether it is ``kept``.
 
     Vectors link if their ``label`` and length are equal and their cosine in double precision is at least
     ``threshold``. No link is false. With the defaults one in 5,000 pairs exactly at the threshold shares
