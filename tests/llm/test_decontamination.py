@@ -40,7 +40,9 @@ def test_copies_with_all_allowed_edits_are_found_at_the_target_rate(length):
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_leaks_equal_those_of_the_whole_table(spark, block_bytes):
     items = [made_up_words(seed, 14 + 9 * seed) for seed in range(5)]
-    bodies = [made_up_words(100 + i, i % 7) + edited(items[i % 5], i % 11, i) + made_up_words(200, i % 3) for i in range(44)]
+    bodies = [
+        made_up_words(100 + i, i % 7) + edited(items[i % 5], i % 11, i) + made_up_words(200, i % 3) for i in range(44)
+    ]
     bodies += [items[0] + items[1] + items[0], items[2][:16], items[2][16:]]
     expected = [
         (i, k, edits)

@@ -39,7 +39,8 @@ def test_clear_texts_are_accepted_and_narrow_margins_rejected(spark, dictionarie
     texts = [speech("xx", 99).upper(), long, "qqq", None, "", "12 + 3 ½"]
     docs = corpus_of(spark, texts)
     found = sorted(identify_languages(docs, dictionaries).collect())
-    assert [(row.lang_pred, row.accepted) for row in found] == [("xx", True)] * 2 + [("yy", False)] + [("und", False)] * 3
+    assert [row.lang_pred for row in found] == ["xx", "xx", "yy", "und", "und", "und"]
+    assert [row.accepted for row in found] == [True] * 2 + [False] * 4
     assert [row.margin for row in found[2:]] == [0] * 4 and all(0.2 < row.margin < 1 for row in found[:2])
     kept = keep_identified(docs, dictionaries)
     assert kept.columns == docs.columns and rows_of(kept, "doc_id") == [(0,), (1,)]

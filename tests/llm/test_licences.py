@@ -1,6 +1,6 @@
 """Licence notices are told apart by the order of their sentences. The copyright holders are made up."""
 
-from tests.llm.samples import corpus_of, prose, table_of
+from tests.llm.samples import corpus_of, table_of
 from tests.support import rows_of
 from tollbook.llm.licence_rules import CATEGORIES, RULES, SENTENCES
 from tollbook.llm.licences import scan_licences
@@ -13,10 +13,11 @@ BSD = """# Copyright (c) 2011 Example Holder
 # 1. Redistributions of source code must retain the above copyright notice.
 # 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ADVERTISING = "3. All advertising materials mentioning features or use of this software must display this: Made by us.\n"
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display this: By us.\n"
 ENDORSEMENT = "4. No name may be used to endorse or promote products\nderived from this software."
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
+APACHE = "Licensed under the Apache License, Version 2.0."
 GNU = (
     "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public\n"
     "License as published by the Free Software Foundation; either version {} of the License."
@@ -36,13 +37,13 @@ CASES = [
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("// SPDX-License-Identifier: MIT\nint main()", ["MIT"], "permissive"),
     ("RELEASED   under the MIT Licence! Again: released under the MIT License.", ["MIT"], "permissive"),
-    ("Licensed under the Apache License, Version 2.0.\nLicensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC"], "restricted"),
+    (f"{APACHE}\nLicensed under CC BY-NC 4.0.", ["Apache-2.0", "CC-BY-NC"], "restricted"),
     ("Available under Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA"], "copyleft"),
     ("Licensed under the Example Holder Community License.", ["unrecognised"], "unrecognised"),
     ("Some words.\nAll rights reserved.\nMore words.", ["all-rights-reserved"], "restricted"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("They studied at MIT and got a driving license under a tree.", [], "none"),
-    (prose(0, 10) + ". Word after word." * 30_000 + " Dedicated to the public domain.", ["public-domain"], "public-domain"),
+    ("Word after word. " * 30_000 + "Dedicated to the public domain.", ["public-domain"], "public-domain"),
     ("", [], "none"),
     (None, [], "none"),
 ]

@@ -45,7 +45,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     ]
     expected = [(*divmod(i, 4), divmod(k, 4)) for i, k in least_linked(range(len(lines)), links).items() if i != k]
     texts = ["\n".join(map(" ".join, lines[first : first + 4])) for first in range(0, len(lines), 4)]
-    found = sorted((row.doc_id, row.line, tuple(row.kept)) for row in duplicate_lines(corpus_of(spark, texts)).collect())
+    found = sorted(row[:3] for row in duplicate_lines(corpus_of(spark, texts)).collect())
     assert found == expected and len(found) > 80 and found[-1][:2] < divmod(150, 4)
 
 

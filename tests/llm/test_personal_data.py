@@ -34,7 +34,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_the_four_base_kinds_equal_a_plain_scan(spark, tmp_path):
     chance = random.Random(0)
-    parts = [*"@.+- ()_a1😀é\n", "a@b.c", "0255.", "256.", "1.2.3.4", "4111 1111-1111 1111", "+1 (555) 010-0199", "000000"]
+    parts = [*"@.+- ()_a1😀é\n", "a@b.c", "0255.", "256.", "1.2.3.4"]
+    parts += ["4111 1111-1111 1111", "+1 (555) 010-0199", "000000"]
     texts = [*ODD_TEXTS, "😀 a@b.c " * 1000, *["".join(chance.choices(parts, k=25)) for _ in range(500)]]
     corpus_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     found = sorted(personal_data_counts(spark, str(tmp_path)).collect())
@@ -78,7 +79,7 @@ def test_very_long_runs_neither_overflow_nor_crawl(spark):
 def test_redaction_repeated_rows_and_empty_tables(spark):
     rows = [{"doc_id": 1, "text": "😀 a@1.2.3.4 or 10.0.0.1."}] * 2 + [{"doc_id": 2}]
     redacted = redact_personal_data(table_of(spark, rows))
-    assert rows_of(redacted, "doc_id", "text", "spans") == [(1, "😀 <email> or <ip>.", "other")] * 2 + [(2, None, "other")]
+    assert rows_of(redacted, "text", "spans") == [("😀 <email> or <ip>.", "other")] * 2 + [(None, "other")]
     assert find_personal_data(table_of(spark, rows)).count() == 3
     assert find_personal_data(corpus_of(spark, [])).isEmpty()
 

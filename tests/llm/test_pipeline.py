@@ -29,8 +29,8 @@ def test_every_stage_takes_effect(spark, folder):
     footer, langs = speech("xx", 50, 8), ["xx", "yy"] * 10
     clean = [speech(lang, seed, 20_000 if seed == 5 else 60) for seed, lang in enumerate(langs)]
     texts = [f"{clean[0]}\n{footer}", clean[1], f"{footer.upper()}\n{clean[2]}", *clean[3:]]
-    texts += [None, "", "1234", clean[3], clean[4].replace(" ", "\n", 1).replace(" ", "\n", 1), f"{speech('yy', 60)} {ITEM}"]
-    texts[24] = "\n".join(" ".join(clean[4].split()[start : start + 20]) for start in (0, 20, 40))
+    rewrapped = "\n".join(" ".join(clean[4].split()[start : start + 20]) for start in (0, 20, 40))
+    texts += [None, "", "1234", clean[3], rewrapped, f"{speech('yy', 60)} {ITEM}"]
     docs = corpus_of(spark, texts, langs + [None] * 6)
     docs.write.parquet(f"{folder}/documents.parquet")
 

@@ -97,5 +97,6 @@ def test_an_empty_corpus_reads_back_empty(spark, tmp_path):
 def test_digests_of_the_shared_corpus(spark):
     docs = sorted(corpus.documents(spark, data_folder("sf0.001")).collect())
     ids = [plain_ids(doc.text) for doc in docs]
-    expected = zip([doc.doc_id for doc in docs], accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip([doc.doc_id for doc in docs], starts, map(len, ids), map(checksum, ids))
     assert sorted(map(tuple, token_file_digests(spark, data_folder("sf0.001")).collect())) == list(expected)

@@ -21,7 +21,8 @@ def test_estimates_are_unbiased_and_keep_to_their_bounds(cosine):
     aside = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
     second, turn = cosine * first + np.sqrt(1 - cosine**2) * aside, rotation(320, 320)
     codes, factors = quantise(first @ turn)
-    errors = (estimate_cosines(codes, factors, second @ turn).diagonal() - cosine) / standard_errors(factors, cosine, 320)
+    estimates = estimate_cosines(codes, factors, second @ turn).diagonal()
+    errors = (estimates - cosine) / standard_errors(factors, cosine, 320)
     assert abs(errors.mean()) < 0.1 and 0.9 < errors.std() < 1.1 and abs(errors).max() < 5
 
 

@@ -31,7 +31,8 @@ class WalkHashes:
         """Random walks for windows of ``width`` symbols. A sample takes one place from each part of its walk."""
         random, shape = np.random.default_rng([width, walks]), (SAMPLED_PLACES, SAMPLES_PER_WALK, walks)
         parts = (np.arange(SAMPLED_PLACES)[:, None, None] + random.random(shape)) / SAMPLED_PLACES
-        coins, weights = (random.integers(1 << 64, size=size, dtype=np.uint64) | 1 for size in ((2 * width, walks), shape))
+        coins = random.integers(1 << 64, size=(2 * width, walks), dtype=np.uint64) | 1
+        weights = random.integers(1 << 64, size=shape, dtype=np.uint64) | 1
         return cls(coins.astype(np.uint32), (parts * 2 * width).astype(np.intp), weights)
 
     def keys(self, windows: np.ndarray, padding: int) -> np.ndarray:

@@ -117,7 +117,7 @@ class BenchmarkIndex:
         return min((edits, low + end) for (edits, end), low in matches)
 
     def search(self, batch: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """For each item found in a text: the numbers of both, the fewest edits, and the word at which that match ends."""
+        """For each item found in a text: the numbers of both, the fewest edits, and the word where that match ends."""
         words, starts = folded_words(batch), defaultdict(set)
         grams = ngram_hashes(words.hashes, _GRAM)
         for length_class in self._classes:
@@ -160,8 +160,8 @@ def find_leaks(
         raise ValueError(f"the share of edits must be from 0 to 0.3, not {max_edit_share}")
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
     sized = items.select("*", F.xxhash64("item_id", "text").alias("order"), F.octet_length("text").alias("size"))
-    blocked = running_total(sized, [], "order", "size", "end").withColumn("block", F.expr(f"(end - size) div {block_bytes}"))
-    blocked = stage(blocked)
+    block_number = F.expr(f"(end - size) div {block_bytes}")
+    blocked = stage(running_total(sized, [], "order", "size", "end").withColumn("block", block_number))
     schema = schema_of(doc_id=LONG, item_id=items.schema["item_id"].dataType, edits=LONG, end_word=LONG)
     found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
     for (number,) in blocked.select("block").distinct().collect():

@@ -27,6 +27,7 @@ MIN_LENGTH = 400
 MAX_SEGMENTS = 10_000
 
 _SEGMENT = ["core", "segment"]
+_HALF = ["half.core", "half.segment"]
 _MATCH = pa.schema({"core": "int64", "segment": "int64", "repeat": "int32", "offset": "int32", "length": "int32"})
 
 # Turns a group's repeats into rows of a member, a number within the group, bytes before the anchor, and length.
@@ -160,8 +161,8 @@ def _matches(docs: DataFrame, min_length: int, max_segments: int, report: _Repor
         if hot.isEmpty():
             return located
         halves = stage(_halves(segments.join(hot, "core", "left_semi"), min_length, choices))
-        moved = places.join(halves, _SEGMENT).selectExpr("half.core", "half.segment", "doc_id", "start + half.shift start")
-        merged = halves.groupBy("half.core", "half.segment", "half.anchor", "half.content").agg(F.sum("copies").alias("copies"))
+        moved = places.join(halves, _SEGMENT).selectExpr(*_HALF, "doc_id", "start + half.shift AS start")
+        merged = halves.groupBy(*_HALF, "half.anchor", "half.content").agg(F.sum("copies").alias("copies"))
         return located.unionByName(search(stage(moved), merged, choices // 2))
 
     corpus, choices = texts(docs), 1 << (2 * min_length // 3).bit_length() - 1
@@ -197,8 +198,9 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, max_segments: i
         .agg(F.sum(F.xxhash64("doc_id", F.col("start") - F.col("first.start")).cast("decimal(20)")).alias("layout"))
     )
     runs = _number_runs(layouts.select(*piece, "layout", "first.*"), ["doc_id", "layout"], min_length - 1)
+    named = runs.select(*piece, F.xxhash64("layout", "run").alias("group_id"), F.col("start").alias("at"))
     return (
-        attach(pieces, runs.select(*piece, F.xxhash64("layout", "run").alias("group_id"), F.col("start").alias("at")), piece)
+        attach(pieces, named, piece)
         .groupBy("group_id", "doc_id", (F.col("start") - F.col("at")).alias("shift"))
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("shift")
@@ -223,7 +225,8 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_segments: int
     """
     runs = _number_runs(_matches(docs, min_length, max_segments, _covered_stretch), ["doc_id"], 0)
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
-    spans = runs.groupBy("doc_id", "run").agg(span).groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    in_order = F.sort_array(F.collect_list("span")).alias("spans")
+    spans = runs.groupBy("doc_id", "run").agg(span).groupBy("doc_id").agg(in_order)
     marked = with_optional_notes(texts(docs), stage(spans)).withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_remaining, "binary")("text", "spans")
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))

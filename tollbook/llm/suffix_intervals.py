@@ -38,7 +38,7 @@ def maximal_repeats(segments: Sequence[bytes], anchors: Sequence[int], min_lengt
     sorted. An interval of their array cannot be extended to the right. It is maximal if the bytes before
     its suffixes are not all equal, where the start of a segment differs from everything.
     """
-    contexts, by_context = zip(*sorted((own[:anchor][::-1], i) for i, (own, anchor) in enumerate(zip(segments, anchors))))
+    contexts, by_context = zip(*sorted((segments[i][:anchor][::-1], i) for i, anchor in enumerate(anchors)))
     for back, low, high in prefix_intervals(contexts):
         suffixes, members = zip(*sorted((segments[i][anchors[i] - back :], i) for i in by_context[low:high]))
         before = [segments[i][anchors[i] - back - 1] if anchors[i] > back else ~i for i in members]

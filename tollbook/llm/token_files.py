@@ -138,7 +138,7 @@ def write_token_files(
     )
     placed = shards.withColumn("place", F.struct("first_doc_id", "last_doc_id", "shard"))
     manifest = running_total(placed, [], "place", "tokens", "end")
-    manifest.select(*shards.columns, (F.col("end") - F.col("tokens")).alias("start")).write.parquet(f"{folder}/manifest")
+    manifest.selectExpr(*shards.columns, "end - tokens AS start").write.parquet(f"{folder}/manifest")
 
 
 def _decode_shard(content: bytes, start: int, ranked_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
