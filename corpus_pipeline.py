@@ -37,7 +37,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group with a Jaccard similarity of 0.8 on five-word shingles; wordless texts stay."""
+    """Keep the least ``doc_id`` of each group that is 0.8 alike in five-word shingles; null and empty texts stay."""
     return drop_near_duplicates(docs)
 
 
