@@ -80,8 +80,10 @@ def test_a_stored_file_reads_like_the_same_text_in_a_table(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path), schema=SCHEMA)) == rows_of(in_table, "id", "note")
 
 
-def test_a_plain_read_fails_on_a_malformed_record(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,note\n1,a\n2,b,c\n")
+@pytest.mark.parametrize("record", ["2,b,c", "3,4,,9", "3,4,", "3,4,true", '3,"open'])
+def test_a_plain_read_fails_on_a_malformed_record(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f"id,note\n1,a\n{record}\n")
+    assert rows_of(read_csv(spark, str(tmp_path), schema=SCHEMA, skip_malformed=True)) == [(1, "a")]
     with pytest.raises(Exception, match="a record of a.csv has more fields"):
         read_csv(spark, str(tmp_path), schema=SCHEMA).collect()
 
@@ -100,3 +102,9 @@ def test_downloading_logs_the_files_and_names_one_that_fails(spark, tmp_path):
     assert rows_of(log, "folder", "file_name", "content") == [(tmp_path.as_uri(), "a.csv", "id\n1\n")]
     with pytest.raises(Exception, match="b.csv failed 2 times"):
         download_files(spark, [(tmp_path / "b.csv").as_uri()])
+
+
+def test_a_failed_download_is_tried_once_more(spark):
+    answers = [None, b"id\n1\n"]
+    log = download_files(spark, ["https://example.org/a.csv"], fetch=lambda address: answers.pop(0))
+    assert rows_of(log, "file_name", "content") == [("a.csv", "id\n1\n")]

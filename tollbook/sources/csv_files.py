@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbook.operators.conform import conform, union_all
+from tollbook.operators.conform import union_all
 from tollbook.schema import STRING, schema_of
-from tollbook.sources.csv_text import MISSING_VALUES, header_names
-from tollbook.sources.csv_types import infer_schema
-from tollbook.sources.releases import stored_files
+from tollbook.sources.csv_text import header_names, is_malformed, split_fields, type_fields
+from tollbook.sources.csv_types import schema_for_records
+from tollbook.workspace import stage
 
 
 def _files_by_header(spark: SparkSession, patterns: list[str]) -> list[tuple[list[str], list[str]]]:
@@ -26,23 +26,34 @@ def _files_by_header(spark: SparkSession, patterns: list[str]) -> list[tuple[lis
 
 
 def _scan(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
-    *columns, beyond = (f"_{position}" for position in range(len(header) + 1))
-    as_text = schema_of(**dict.fromkeys([*columns, beyond], STRING))
-    rows = spark.read.csv(paths, as_text, header=True, multiLine=True, escape='"')
-    complaint = F.format_string("a record of %s has more fields than its header", "_metadata.file_name")
-    fitting = rows.where(F.assert_true(F.isnull(beyond), complaint).isNull())
-    return fitting.select(columns).replace(list(MISSING_VALUES), None).toDF(*header)
+    """The text of each ``record`` in files that share a ``header``; null if it has exactly one field too many.
 
-
-def read_csv(spark: SparkSession, *patterns: str, schema: StructType | None = None) -> DataFrame:
+    Spark's scan finds the records, but cannot tell a short one from one with surplus empty fields. So it is
+    given a layout that no sound record fits, which makes it reveal their text.
+    """
+    layout = schema_of(**{f"_{position}": STRING for position in range(len(header) + 1)}, _record=STRING)
+    # Splitting at LF keeps a CRLF inside quotes. What is then left of a blank line counts as a comment.
+    dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
+    rows = spark.read.options(**dialect).csv(paths, layout, columnNameOfCorruptRecord="_record")
+    record = F.btrim("_record", F.lit("\r\n")).alias("record")
+    # Spark refuses a scan that asks for no field at all.
+    return rows.select("_0", "_metadata.file_name", F.lit(header).alias("header"), record)
+
+
+def read_csv(
+    spark: SparkSession, *patterns: str, schema: StructType | None = None, skip_malformed: bool = False
+) -> DataFrame:
     """The records of CSV files as one table, in ``schema`` or in the types that their values suggest.
 
-    There is one scan for each distinct header, however many files there are. Inferring types
-    loads each file whole, so declare the schema for very large ones. An overlong record fails the
-    job; the release ingest sets such records aside instead.
+    There is one scan for each distinct header, however many files there are, and no file is held in
+    memory whole. A malformed record fails the job unless ``skip_malformed`` is set.
     """
-    schema = schema or infer_schema(stored_files(spark, *patterns))
-    scans = [_scan(spark, header, paths) for header, paths in _files_by_header(spark, list(patterns))]
-    if not scans:
+    groups = _files_by_header(spark, list(patterns))
+    if not groups:
         raise ValueError(f"no file with a header matches {', '.join(patterns)}")
-    return union_all(conform(scan, schema) for scan in scans)
+    scanned = stage(union_all(_scan(spark, header, paths) for header, paths in groups))
+    is_sound = ~F.coalesce(is_malformed(F.col("record"), F.col("header")), F.lit(True))
+    complaint = F.format_string("a record of %s has more fields than its header, or an open quote", "file_name")
+    sound = scanned.where(is_sound if skip_malformed else F.assert_true(is_sound, complaint).isNull())
+    records = sound.select("header", split_fields(F.col("record")).alias("fields"))
+    return type_fields(records, schema or schema_for_records(records))

@@ -43,7 +43,7 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)
 
 
-def _fields(record: Column) -> Column:
+def split_fields(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, ","))
 
@@ -51,7 +51,12 @@ def _fields(record: Column) -> Column:
 def header_names(content: Column) -> Column:
     """The names in a file's header, as spelled there; none for an empty file."""
     line = F.regexp_substr(_without_mark(content), F.lit(_RECORD))
-    return F.flatten(F.transform(F.array_compact(F.array(line)), _fields))
+    return F.flatten(F.transform(F.array_compact(F.array(line)), split_fields))
+
+
+def is_malformed(record: Column, header: Column) -> Column:
+    """Whether the text of one record outgrows a header or leaves a quote open."""
+    return (F.size(split_fields(record)) > F.size(header)) | record.rlike(_UNCLOSED)
 
 
 def field_value(index: Column) -> Column:
@@ -72,11 +77,11 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     # Generators keep the optimiser from copying the regular expressions into later filters.
     records = (
         files.select(*carried, F.explode(F.array(lines)).alias("_lines"))
-        .withColumns({"header": _fields(F.get("_lines", 0)), "_last": F.size("_lines") - 1})
+        .withColumns({"header": split_fields(F.get("_lines", 0)), "_last": F.size("_lines") - 1})
         .withColumns(per_file)
         .select("*", F.posexplode("_lines").alias("record_number", "record"))
         .where(F.col("record_number") > 0)
-        .select("*", F.explode(F.array(_fields(F.col("record")))).alias("fields"))
+        .select("*", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
     )
     # An open quote swallows the rest of the file, so only the last record can have one.
     unclosed = (F.col("record_number") == F.col("_last")) & F.col("record").rlike(_UNCLOSED)
@@ -110,6 +115,16 @@ def parse_records(files: DataFrame, schema: StructType) -> DataFrame:
         F.when(F.col("malformed"), F.col("record")).alias("rejected"),
         F.transform("_positions", field_value).alias("_values"),
     )
+    return _typed(picked, schema)
+
+
+def type_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    """Rows of a ``header`` and its unquoted ``fields`` in ``schema``, as :func:`parse_records` types them."""
+    split = records.select("header", F.explode(F.array("fields")).alias("fields"))
+    return _typed(split.select(F.transform(_positions_in_header(schema.names), field_value).alias("_values")), schema)
+
+
+def _typed(picked: DataFrame, schema: StructType) -> DataFrame:
     named = [f"_values[{index}] AS {quoted(name)}" for index, name in enumerate(schema.names)]
     as_text = picked.selectExpr("*", *named).drop("_values")
     return conform(as_text, schema_of(as_text.schema, schema))

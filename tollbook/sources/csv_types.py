@@ -36,11 +36,13 @@ def _narrowest_type(kinds: Column) -> Column:
     )
 
 
-def _value_kinds(files: DataFrame) -> DataFrame:
-    records = split_records(files.select("file_id", "content")).where(~F.col("malformed"))
-    cells = records.select("file_id", "fields", F.posexplode("header").alias("index", "column_name"))
-    kind = _kind(field_value(F.col("index")))
-    return cells.select("file_id", (F.col("index") + 1).alias("position"), "column_name", kind.alias("kind"))
+def _sound_records(files: DataFrame) -> DataFrame:
+    return split_records(files.select("file_id", "content")).where(~F.col("malformed"))
+
+
+def _value_kinds(records: DataFrame) -> DataFrame:
+    cells = records.select("*", F.posexplode("header").alias("index", "column_name"))
+    return cells.withColumns({"position": F.col("index") + 1, "kind": _kind(field_value(F.col("index")))})
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     As in dataframe libraries without nullable integers, whole numbers with a gap are doubles.
     """
     return (
-        _value_kinds(files)
+        _value_kinds(_sound_records(files))
         .groupBy("file_id", "position", "column_name")
         .agg(
             F.count_if(F.col("kind") == _MISSING).alias("missing"),
@@ -59,9 +61,14 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def infer_schema(files: DataFrame) -> StructType:
-    """One schema that fits all files. Only one row per column name is collected."""
+    """One schema that fits all files."""
+    return schema_for_records(_sound_records(files))
+
+
+def schema_for_records(records: DataFrame) -> StructType:
+    """One schema that fits all rows of a ``header`` and ``fields``. Only one row per column name is collected."""
     columns = (
-        _value_kinds(files)
+        _value_kinds(records)
         .groupBy("column_name", "position")
         .agg(F.bit_or("kind").alias("kind"))
         .groupBy(F.lower("column_name"))

@@ -1,15 +1,16 @@
 """Naming, finding and downloading the CSV releases of provisional events."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.request import urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.schema import DOWNLOAD_SCHEMA
 from tollbook.sources.paged_api import FetchError
+from tollbook.sources.parquet import arrow_path
 from tollbook.workspace import stage
 
 FILE_PREFIX = "events"
@@ -63,29 +64,40 @@ def stored_files(spark: SparkSession, *patterns: str) -> DataFrame:
     return _as_downloads(as_text, F.col("modificationTime"))
 
 
+def fetch_file(address: str, timeout_seconds: float = 120) -> bytes:
+    """The content at a web address, or at a path or URI in storage."""
+    if re.match("(?:https?|ftp|file):", address):
+        with urlopen(address, timeout=timeout_seconds) as response:
+            return response.read()
+    file_system, path = arrow_path(address)
+    with file_system.open_input_file(path) as file:
+        return file.read()
+
+
 def download_files(
     spark: SparkSession,
-    urls: Sequence[str],
+    addresses: DataFrame | Sequence[str],
     max_in_flight: int = 4,
     retries: int = 1,
-    timeout_seconds: float = 120,
+    fetch: Callable[[str], bytes] = fetch_file,
 ) -> DataFrame:
-    """Download CSV files on the executors and return them as a download log."""
+    """Download CSV files on the executors, from a list or a column ``address``, and return them as a download log."""
 
-    def download(url: str) -> str:
+    def download(address: str) -> str:
         for _ in range(retries + 1):
             try:
-                with urlopen(url, timeout=timeout_seconds) as response:
-                    return response.read().decode("utf-8")
+                return fetch(address).decode("utf-8")
             except Exception as error:
                 failure = error
-        raise FetchError(f"{url} failed {retries + 1} times: {failure!r}") from failure
+        raise FetchError(f"{address} failed {retries + 1} times: {failure!r}") from failure
 
-    def download_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def download_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index in batch["id"]:
-                yield pd.DataFrame({"path": [urls[index]], "content": [download(urls[index])]})
-
-    indexes = spark.range(len(urls), numPartitions=max(1, min(max_in_flight, len(urls))))
-    files = indexes.mapInPandas(download_each, "path string, content string")
-    return stage(_as_downloads(files, F.current_timestamp()))
+            for address in batch["address"].to_pylist():
+                yield pa.record_batch({"path": [address], "content": [download(address)]})
+
+    if not isinstance(addresses, DataFrame):
+        addresses = spark.createDataFrame(pa.table({"address": pa.array(addresses, pa.string())}))
+    # A task makes one call at a time, so the number of tasks limits the load on the source.
+    tasks = addresses.select("address").repartition(max_in_flight, "address").distinct()
+    return stage(_as_downloads(tasks.mapInArrow(download_each, "path string, content string"), F.current_timestamp()))
