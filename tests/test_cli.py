@@ -1,5 +1,6 @@
 """The command line, run on a small source that is made up for the test."""
 
+import inspect
 import json
 import re
 from pathlib import Path
@@ -9,7 +10,8 @@ import pytest
 
 from tests.support import data_folder
 from tollbook import cli
-from tollbook.catalog import all_jobs
+from tollbook.catalog import all_jobs, reads_raw_feeds
+from tollbook.session import RAW_FEED_SETTINGS
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +44,29 @@ def test_from_addresses_and_files_to_the_published_report(spark, tmp_path):
     ]
 
 
+def test_a_new_pull_with_larger_pages_replaces_all_of_the_last(spark, tmp_path):
+    for size in (1, 10, 50):
+        for page in range(100 // size):
+            records = [{"id": number} for number in range(page * size, (page + 1) * size)]
+            (tmp_path / f"{size}-{page}.json").write_text(json.dumps({"TotalCount": 100, "Result": records}))
+    address = tmp_path.as_uri() + "/{page_size}-{page}.json"
+    for size in (10, 50):
+        run(f"ingest-pages --lake {tmp_path}/lake --page-size {size} --url {address}")
+        assert sorted(pq.read_table(tmp_path / "lake")["id"].to_pylist()) == list(range(100))
+    run(f"compact --lake {tmp_path}/lake")
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("lake/*=*/*/*.parquet")] == [100]
+
+
+def test_jobs_on_raw_feeds_are_run_with_small_batches(spark, monkeypatch):
+    settings = []
+    monkeypatch.setattr(cli, "build_session", lambda master, given=None: settings.append(given) or spark)
+    for job in ("pull_completeness", "events_per_year"):
+        run(f"run {job} {data_folder('sf0.001')}")
+    assert settings == [RAW_FEED_SETTINGS, None]
+    for job in all_jobs().values():
+        assert reads_raw_feeds(job) or not re.search(r"(?i)tables\.(responses|downloads)", inspect.getsource(job))
+
+
 def test_the_documentation_lists_exactly_the_jobs():
     text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert set(re.findall(r"\*\*`(\w+)`\*\*", text)) == set(all_jobs())

@@ -2,14 +2,21 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, data_folder, files_under, frame, rows_of
+from tests.support import at, data_folder, files_under, frame, in_order, rows_of, select_rows
 from tollbook.operators.conform import conform
 from tollbook.plans.ingest.pages import PageLake
 from tollbook.plans.ingest.releases import ReleaseLake, inferred_records, release_records
+from tollbook.plans.ingest.repair import check_lake, repair_lake
+from tollbook.plans.ingest.upkeep import lake_compaction
+from tollbook.plans.reports.dashboard import events_per_year, worst_hit_regions
+from tollbook.plans.revisions.rereleases import deduplicated_report
 from tollbook.schema import DOWNLOAD_SCHEMA, RELEASE_RECORD_SCHEMA, RESPONSE_SCHEMA
-from tollbook.sinks.versioned import VersionedTable
+from tollbook.sinks import lake as lake_module
+from tollbook.sinks.lake import Lake
 from tollbook.sources.parquet import read_feed
 
 
@@ -26,20 +33,31 @@ def download(number: int, month: int, content: str, folder: str = "desk") -> dic
 
 @pytest.fixture
 def pages(spark, tmp_path):
-    return PageLake(spark, str(tmp_path), max_short_pages=3)
+    return PageLake(spark, str(tmp_path))
 
 
 def land(lake: PageLake, *responses: dict) -> list[tuple]:
     lake.land_responses(frame(lake.spark, responses, RESPONSE_SCHEMA))
-    return rows_of(lake.events(), "batch", "id")
+    return stored_rows(lake)
+
+
+def stored_rows(lake: PageLake) -> list[tuple]:
+    """The lake's rows, after checking that a reader without the library finds the same."""
+    rows = rows_of(lake.events(), "batch", "id")
+    assert in_order(zip(*pq.read_table(lake.root, columns=["batch", "id"]).to_pydict().values())) == rows
+    return rows
+
+
+def stop(*arguments, **options):
+    raise OSError("stopped")
 
 
 def test_a_rerun_replaces_only_refetched_pages_and_a_third_run_nothing(spark, pages, tmp_path):
     first = [response(1, 0, [1, 2]), response(2, 1, [3, 4]), response(3, 2, [5])]
     land(pages, *first)
-    folders = {path.name for path in tmp_path.glob("events/*/part=*")}
-    assert folders == {"part=pull-1_22.1_page-0", "part=pull-1_22.1_page-1", "part=pull-1_22.1_page-2"}
-    before = files_under(tmp_path)
+    folders = {path.name for path in tmp_path.glob("api_version=22.1/*")}
+    assert folders == {f"batch_name=pull-1_page-{page}" for page in range(3)}
+    before = files_under(tmp_path / "api_version=22.1/batch_name=pull-1_page-0")
 
     second = [*first, response(4, 1, [9]), response(5, 2, [])]
     assert land(pages, *second) == [("22.1_page-0", 1), ("22.1_page-0", 2), ("22.1_page-1", 9)]
@@ -52,10 +70,13 @@ def test_a_rerun_replaces_only_refetched_pages_and_a_third_run_nothing(spark, pa
     assert files_under(tmp_path) == after
 
 
-def test_many_short_pages_share_files_and_are_still_replaced_singly(pages, tmp_path):
-    land(pages, *[response(page, page, [page]) for page in range(4)], response(4, 4, [9] * 100))
-    assert {path.name for path in tmp_path.glob("events/*/part=*")} == {"part=short_pages", "part=pull-1_22.1_page-4"}
-    assert [event for _, event in land(pages, response(5, 1, [7]))] == [0, 7, 2, 3] + [9] * 100
+def test_each_of_many_short_pages_has_a_folder_that_a_filter_prunes_to(pages, tmp_path, capsys):
+    land(pages, *[response(1, page, [page], response_id=page) for page in range(210)])
+    assert len(list(tmp_path.glob("api_version=22.1/batch_name=*/*.parquet"))) == 210
+    one = pages.events().where("batch_name = 'pull-1_page-7'")
+    one.explain("formatted")
+    assert "page-7" in capsys.readouterr().out.partition("PartitionFilters")[2].splitlines()[0]
+    assert rows_of(one, "id") == [(7,)]
 
 
 def test_neither_an_older_nor_a_bad_response_replaces_a_page(pages):
@@ -64,30 +85,83 @@ def test_neither_an_older_nor_a_bad_response_replaces_a_page(pages):
     assert rows_of(pages.quarantine(), "response_id", "body", "reason") == [(9, "{", "not_json")]
 
 
-def test_a_run_stopped_before_its_ledger_entry_is_unseen_and_redone(pages, monkeypatch):
-    append = VersionedTable.append
+def test_pages_of_a_stopped_run_do_not_count_as_landed_and_are_redone(pages, monkeypatch):
+    land(pages, response(1, 0, [1]), response(2, 2, [7]))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Lake, "_commit", stop)
+        land(pages, response(3, 0, [2]), response(4, 1, [3]))
+    assert rows_of(pages.deliveries(), "page") == [(2,)]
+    assert land(pages, response(3, 0, [2]), response(5, 1, [])) == [("22.1_page-0", 2), ("22.1_page-2", 7)]
+    assert rows_of(pages.deliveries(), "page", "records") == [(0, 1), (1, 0), (2, 1)]
+
+
+def test_merged_pages_stay_replaceable_and_stops_lose_no_row(pages, tmp_path, monkeypatch):
+    write = lake_module.write_parquet
+
+    def stop_after_clearing(rows, folder, **options):
+        return stop(write(rows.limit(0), folder, **options)) if "api_version=" in folder else write(rows, folder)
 
-    def stop_at_ledger(table, *arguments, **options):
-        if table.root.endswith("ledger"):
-            raise OSError("stopped")
-        append(table, *arguments, **options)
+    events = land(pages, *[response(page + 1, page, [page]) for page in range(3)], response(4, 3, [9] * 6))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(lake_module, "write_parquet", stop_after_clearing)
+        pages.compact(10)
+    pages.compact(10)
+    compacted = files_under(tmp_path / "api_version=22.1")
+    assert stored_rows(pages) == events and sum(path.suffix == ".parquet" for path in compacted) == 2
+    pages.compact(10)
+    assert files_under(tmp_path / "api_version=22.1") == compacted
 
-    land(pages, response(1, 0, [1]))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(VersionedTable, "append", stop_at_ledger)
-        land(pages, response(2, 0, [2]), response(3, 1, [3]))
-    assert rows_of(pages.events(), "id") == [(1,)]
-    assert land(pages, response(3, 1, [3])) == [("22.1_page-0", 1), ("22.1_page-1", 3)]
-    assert land(pages, response(2, 0, [2])) == [("22.1_page-0", 2), ("22.1_page-1", 3)]
+        patch.setattr(Lake, "_overwrite_folders", lambda lake, rows: stop(lake._empty("22.1", "merged-0")))
+        land(pages, response(5, 1, [5]))
+    assert [event for _, event in land(pages, response(5, 1, [5]), response(6, 2, []))] == [0, 5] + [9] * 6
 
 
-def test_compacting_drops_replaced_rows_and_later_runs_carry_on(spark, pages, tmp_path):
-    land(pages, response(1, 0, [1]), response(2, 1, [2]))
-    events = land(pages, response(3, 1, [3]))
-    for _ in range(2):
-        pages.compact()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/events/*-snapshot"), "batch", "id") == events
-    assert land(pages, response(2, 1, [2]), response(4, 0, [4])) == [("22.1_page-0", 4), ("22.1_page-1", 3)]
+def test_a_retired_version_is_gone_and_readers_take_the_newest(spark, pages, tmp_path):
+    log = [response(1, 0, [1]), response(2, 0, [2], api_version="9.1")]
+    land(pages, *log)
+    assert rows_of(read_feed(spark, str(tmp_path)), "id") == [(1,)]
+    pages.retire_shelves(F.col("api_version") == "9.1")
+    assert land(pages, *log) == [("22.1_page-0", 1)]
+
+
+def test_compaction_keeps_every_page_whole_in_few_files(spark):
+    statement = "SELECT pull_id, page, count(*), sum(deaths)::BIGINT FROM historical_lake GROUP BY ALL"
+    result = lake_compaction(spark, data_folder("sf0.01"), rows_per_file=200)
+    assert rows_of(result.drop("lake_file")) == in_order(select_rows(statement, data_folder("sf0.01")))
+    files = result.groupBy("lake_file").agg(F.count("*"), F.sum("records")).collect()
+    assert all(pages == 1 or rows <= 200 for _, pages, rows in files)
+    assert len(files) <= 1 + sum(rows for *_, rows in files) / 100
+
+
+def test_a_repair_relands_only_the_faulty_batches(spark, tmp_path):
+    lake = ReleaseLake(spark, str(tmp_path))
+    log = frame(spark, [download(month, month, f"id,deaths_b\n{month},2") for month in (1, 2, 3, 4)], DOWNLOAD_SCHEMA)
+    lake.land_files(log.where("file_id < 4"))
+    cut, doubled, _ = sorted(tmp_path.glob("batch=*/*/*.parquet"))
+    cut.write_bytes(cut.read_bytes()[:100])
+    doubled.with_name("part-copy.parquet").write_bytes(doubled.read_bytes())
+    sound = files_under(tmp_path / "batch=23_3")
+    found = [row[2:] for row in sorted(repair_lake(str(tmp_path), log).collect())]
+    assert found == [(finding, 1, 2) for finding in ("unreadable", "wrong_count", "sound", "missing")]
+    assert files_under(tmp_path / "batch=23_3") == sound
+    assert rows_of(check_lake(lake, log), "finding") == [("sound",)] * 4
+
+
+def test_the_analyses_read_what_the_ingests_land(spark, tmp_path):
+    settled = [{"id": 1, "year": 2021, "region": "North", "deaths_a": 5}]
+    page = response(1, 0, [], body=json.dumps({"TotalCount": 1, "Result": settled}))
+    PageLake(spark, f"{tmp_path}/historical_events.parquet").ingest(frame(spark, [page], RESPONSE_SCHEMA), "22.1")
+    header = "id,year,region,deaths_a\n"
+    log = [
+        download(3, 1, header + "1,2021,North,9\n2,2023,South,40\n2,2023,South,30\n,2023,South,1\n,2023,South,1"),
+        download(2, 2, header + "2,2023,South,100"),
+    ]
+    ReleaseLake(spark, f"{tmp_path}/candidate_events.parquet").ingest(frame(spark, log, DOWNLOAD_SCHEMA), 23, [1, 2])
+    assert rows_of(events_per_year(spark, str(tmp_path))) == [(2021, 2), (2023, 5)]
+    assert rows_of(worst_hit_regions(spark, str(tmp_path))) == [("North", 2, 14, 2), ("South", 5, 172, 1)]
+    once = deduplicated_report(spark, str(tmp_path))
+    assert rows_of(once, "year", "events", "deaths_a") == [(2021, 1, 5), (2023, 3, 32)]
 
 
 def test_an_ingest_reports_missing_pages_and_short_pulls(spark, pages):
@@ -114,12 +188,15 @@ def test_a_release_is_replaced_folder_by_folder_and_can_be_emptied(spark, tmp_pa
     log = [download(1, 1, "id\n1\n2,x"), download(2, 1, "id\n3", "other"), download(3, 2, "id\n4")]
     lake.ingest(frame(spark, [*log, download(4, 3, "id\n5")], DOWNLOAD_SCHEMA), 23, [1, 2])
     assert rows_of(lake.events(), "batch", "id") == [("23_1", 1), ("23_1", 3), ("23_2", 4)]
-    assert {path.name for path in tmp_path.glob("events/*/part=*")} == {"part=23_1", "part=23_2", "part=quarantine"}
+    assert sorted(path.parent.name for path in tmp_path.glob("*/batch_name=*")) == ["batch=23_1"] * 2 + ["batch=23_2"]
 
     corrected = frame(spark, [*log, download(5, 1, "ID\n6"), download(6, 2, "id\n")], DOWNLOAD_SCHEMA)
     lake.ingest(corrected, 23, [1, 2])
     assert rows_of(lake.events(), "batch", "id") == [("23_1", 3), ("23_1", 6)]
-    assert rows_of(lake.quarantine()) == [(1, 2, "2,x")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/*/*/*.parquet"), "id") == [(3,), (6,)]
+    for _ in range(2):
+        assert rows_of(lake.quarantine()) == [(1, 2, "2,x")]
+        lake.compact(100)
 
     before = files_under(tmp_path)
     lake.ingest(corrected, 23, [1, 2])

@@ -12,6 +12,7 @@ from tollbook.plans.reports import from_raw
 from tollbook.plans.reports.fatalities import (
     TotalsMismatch,
     count_fatalities,
+    ordered_report,
     ordered_report_export,
     publish_report,
     read_events,
@@ -150,7 +151,7 @@ def test_adding_or_withdrawing_a_release_twice_equals_doing_it_once(spark, awkwa
 
 
 def test_the_whole_route_resumes_without_redoing_finished_stages(spark, awkward_folder, tmp_path, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise OSError("stopped")
 
     table = Table.fresh(spark, "resumed")
@@ -166,3 +167,16 @@ def test_the_whole_route_resumes_without_redoing_finished_stages(spark, awkward_
     report = from_raw.raw_feeds_to_report(spark, awkward_folder, str(tmp_path), table)
     assert files_under(tmp_path) == published
     assert_matches_sql(report, sql_definition("raw_feeds_to_report"), awkward_folder)
+
+
+def test_other_versions_and_releases_in_the_lakes_stay_out_of_the_report(spark, awkward_folder, tmp_path):
+    raw = tables.responses(spark, awkward_folder), tables.downloads(spark, awkward_folder)
+    table = Table.fresh(spark, "one_version")
+    assert not from_raw.ingest_and_report(*raw, str(tmp_path), table, "21.1", {22: range(1, 13)}).isEmpty()
+    report = from_raw.ingest_and_report(*raw, str(tmp_path), table)
+    assert_matches_sql(report, sql_definition("raw_feeds_to_report"), awkward_folder)
+
+
+def test_the_report_is_ordered_by_falling_year_with_nulls_last(spark, awkward_folder):
+    years = [row.year for row in ordered_report(spark, awkward_folder).collect()]
+    assert None in years and years == sorted(years, key=lambda year: (year is None, -(year or 0)))

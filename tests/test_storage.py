@@ -66,6 +66,13 @@ def test_changes_fold_into_snapshots_and_may_be_repeated(spark, tmp_path):
     assert rows_of(table.read(2)) == [("a", 3)]
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COUNTS, bucket_by=["key"], buckets=8)
+    table.append(spark.range(100).selectExpr("string(id) AS key", "id AS count"), 1)
+    found = table.read(only=spark.createDataFrame([("7",)], "key string"))
+    assert rows_of(found) == [("7", 7)] and (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+
 def test_candidate_merges_may_come_in_any_order_and_twice(spark, tmp_path):
     older = {"id": 1, "batch": "22_2", "landed_at": at(1), "country": "Northia"}
     newer = {"id": 1, "batch": "22_10", "landed_at": at(2), "country": None}

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from tollbook import models, plans, streaming
 
+# The modules whose jobs scan whole pages or files.
+_RAW_FEED_MODULES = ("pages", "pulls", "releases", "upkeep", "raw_feeds", "from_raw", "answers", "landing")
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name, grouped by module."""
@@ -20,3 +23,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
+
+
+def reads_raw_feeds(job: Callable[..., DataFrame]) -> bool:
+    """Whether a job reads rows that can be megabytes each."""
+    return job.__module__.rpartition(".")[2] in _RAW_FEED_MODULES

@@ -5,9 +5,11 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from tollbook.catalog import all_jobs
+from tollbook.catalog import all_jobs, reads_raw_feeds
 from tollbook.plans.ingest.pages import PageLake
 from tollbook.plans.ingest.releases import ReleaseLake
+from tollbook.plans.ingest.repair import repair_lake
+from tollbook.plans.reports.answers import answer_questions
 from tollbook.plans.reports.fatalities import publish_report, read_events, sum_fatalities, verify_totals
 from tollbook.plans.reports.from_raw import ingest_and_report
 from tollbook.schema import DOWNLOAD_SCHEMA, HISTORICAL_VERSION, RESPONSE_SCHEMA
@@ -20,13 +22,12 @@ from tollbook.sources.releases import FILE_PREFIX, download_files, release_batch
 def _ingest_pages(args: Namespace) -> None:
     """Land a dataset version of the paged source in a lake."""
     spark = build_session(args.master, RAW_FEED_SETTINGS)
+    lake = PageLake(spark, args.lake)
     if args.url:
         source = PagedSource(UrlCall(args.url), args.page_size, args.max_in_flight, pause_seconds=5)
-        responses = source.fetch_pull(spark, args.api_version)
+        lake.ingest_whole_pull(source.fetch_pull(spark, args.api_version), args.api_version)
     else:
-        responses = spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses)
-    lake = PageLake(spark, args.lake)
-    lake.ingest(responses, args.api_version)
+        lake.ingest(spark.read.schema(RESPONSE_SCHEMA).parquet(args.responses), args.api_version)
     lake.pulls(args.api_version).where("NOT complete").show(truncate=False)
 
 
@@ -43,6 +44,23 @@ def _ingest_releases(args: Namespace) -> None:
     ReleaseLake(spark, args.lake, args.prefix).ingest(downloads, args.year, args.months)
 
 
+def _compact(args: Namespace) -> None:
+    """Merge the small files of a lake of pages."""
+    PageLake(build_session(args.master), args.lake).compact(args.rows_per_file)
+
+
+def _repair(args: Namespace) -> None:
+    """Check a lake of releases against its downloads, and land the faulty batches again."""
+    spark = build_session(args.master, RAW_FEED_SETTINGS)
+    findings = repair_lake(args.lake, spark.read.schema(DOWNLOAD_SCHEMA).parquet(args.downloads))
+    findings.where("finding != 'sound'").show(truncate=False)
+
+
+def _answers(args: Namespace) -> None:
+    """Total two lakes by year, region and conflict, with and without double counting."""
+    write_parquet(answer_questions(build_session(args.master), args.historical, args.candidates), args.output)
+
+
 def _report(args: Namespace) -> None:
     """Publish the fatalities report of two landed feeds."""
     events = read_events(build_session(args.master), args.historical, args.candidates, args.drifted)
@@ -62,7 +80,9 @@ def _end_to_end(args: Namespace) -> None:
 
 def _run(args: Namespace) -> None:
     """Run a job on a data folder."""
-    result = all_jobs()[args.job](build_session(args.master), args.data_dir, **dict(args.location))
+    job = all_jobs()[args.job]
+    spark = build_session(args.master, RAW_FEED_SETTINGS if reads_raw_feeds(job) else None)
+    result = job(spark, args.data_dir, **dict(args.location))
     if args.output:
         write_parquet(result, args.output)
     else:
@@ -126,6 +146,19 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--files", help="folder, or pattern of folders, that holds the files")
     origin.add_argument("--downloads", help="Parquet log of files downloaded earlier")
 
+    compact = add("compact", _compact)
+    compact.add_argument("--lake", required=True)
+    compact.add_argument("--rows-per-file", type=int, default=1_000_000)
+
+    repair = add("repair", _repair)
+    repair.add_argument("--lake", required=True)
+    repair.add_argument("--downloads", required=True, help="Parquet log of downloaded files")
+
+    answers = add("answers", _answers)
+    answers.add_argument("--historical", required=True, help="the lake of pages")
+    answers.add_argument("--candidates", required=True, help="the lake of releases")
+    answers.add_argument("--output", required=True, help="Parquet folder for the result")
+
     report = add("report", _report)
     report.add_argument("--historical", required=True, help="a lake, or a path or pattern of Parquet files")
     report.add_argument("--candidates", required=True, help="a lake, or a path or pattern of Parquet files")

@@ -34,6 +34,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def partition_folder(spark: SparkSession, column: str, value: str | None) -> str:
+    """The name of the folder in which Spark keeps the rows with one value of a partition column."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def reject_wildcards(location: str) -> None:
     """Fail on an output path with a wildcard, which a write takes literally and a read does not."""
     if re.search(r"[*?\[\]{}]", location):

@@ -8,13 +8,12 @@ from tollbook.schema import EVENT_COLUMNS
 from tollbook.sinks.batches import land_batches, read_batches
 from tollbook.sinks.publish import write_parquet
 from tollbook.sources import tables
-from tollbook.sources.parquet import read_feed
 from tollbook.workspace import new_folder
 
 
 def scan_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every Parquet file of the historical feed."""
-    return read_feed(spark, tables.location(data_dir, tables.HISTORICAL))
+    return tables.historical(spark, data_dir)
 
 
 def cast_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,30 @@ A release spans many source folders, and each folder's file is replaced on its o
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from tollbook.functions.events import deaths
 from tollbook.operators.joins import broadcast_if_few
 from tollbook.operators.partitioning import spread
 from tollbook.operators.versions import earliest
-from tollbook.schema import DOWNLOAD_ORDER, DOWNLOAD_SCHEMA, RELEASE_RECORD_SCHEMA, STRING, pick, schema_of
+from tollbook.schema import (
+    DOWNLOAD_ORDER,
+    DOWNLOAD_SCHEMA,
+    LONG,
+    RELEASE_RECORD_SCHEMA,
+    STRING,
+    TIMESTAMP,
+    pick,
+    schema_of,
+)
 from tollbook.sinks.lake import Lake
+from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
 from tollbook.sources.csv_text import parse_records, well_formed
 from tollbook.sources.csv_types import infer_schema
-from tollbook.sources.releases import FILE_PREFIX, batch_label, release_batches
+from tollbook.sources.releases import FILE_PREFIX, batch_label, download_files, release_batches
 from tollbook.workspace import new_folder
 
 # Two-digit years with the months to load; a year without months stands for its full release.
@@ -26,20 +37,33 @@ Releases = Mapping[int, Sequence[int]]
 # The releases that follow the historical feed: all of 2022, and January and February 2023.
 CURRENT_RELEASES: Releases = {22: (), 23: (1, 2)}
 
-_FILE = ("folder", "file_name")
-_DELIVERY_SCHEMA = pick(DOWNLOAD_SCHEMA, *_FILE, *DOWNLOAD_ORDER)
-_PROVENANCE = schema_of(pick(DOWNLOAD_SCHEMA, *_FILE, "file_id"), batch=STRING, record_number=IntegerType())
+FILE = ["folder", "file_name"]
+
+_DELIVERY_SCHEMA = schema_of(pick(DOWNLOAD_SCHEMA, *FILE, *DOWNLOAD_ORDER), batch=STRING, malformed=LONG)
+_PROVENANCE = schema_of(
+    pick(DOWNLOAD_SCHEMA, *FILE, "file_id"), batch=STRING, landed_at=TIMESTAMP, record_number=IntegerType()
+)
 
 
 class ReleaseLake(Lake):
-    """The lake of provisional events in ``schema``, for release files whose names begin with ``prefix``."""
+    """The lake of provisional events in ``schema``, for release files whose names begin with ``prefix``.
+
+    Each file lies in a folder like ``batch=23_1/batch_name=desk-<digest>``. One that names no release has a null
+    ``batch``.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, prefix: str = FILE_PREFIX, schema: StructType = RELEASE_RECORD_SCHEMA
     ) -> None:
-        super().__init__(spark, root, _FILE, DOWNLOAD_ORDER, _DELIVERY_SCHEMA, schema_of(_PROVENANCE, schema))
+        # Any text can name a source folder, so only a harmless part of it is shown and a digest tells files apart.
+        shown = F.right(F.regexp_replace("folder", "[^A-Za-z0-9]+", "-"), F.lit(40))
+        name = F.concat(shown, F.lit("-"), F.md5(F.to_json(F.array(*FILE))))
+        rows = schema_of(schema, _PROVENANCE)
+        super().__init__(spark, root, "batch", name, FILE, DOWNLOAD_ORDER, _DELIVERY_SCHEMA, rows)
         self.schema = schema
         self.prefix = prefix
+        malformed = schema_of(pick(_PROVENANCE, "file_id", "record_number"), record=STRING)
+        self._quarantine = VersionedTable(spark, f"{self.books}/quarantine", malformed, lambda rows: rows.distinct())
 
     def ingest(self, downloads: DataFrame, year: int, months: Sequence[int] | None = None) -> None:
         """Land the listed monthly releases of a two-digit year, or else its full release."""
@@ -53,22 +77,52 @@ class ReleaseLake(Lake):
     def land_files(self, downloads: DataFrame, chosen: DataFrame | None = None) -> None:
         """Land the latest download of every file, or the latest of the ``chosen`` among ``downloads``.
 
-        A file is parsed once, for its events and its malformed records alike. One that names no
-        release gets no ``batch`` label.
+        A file is parsed once, for its events and its malformed records alike.
         """
+        due = self.due((downloads if chosen is None else chosen).select(*FILE, *DOWNLOAD_ORDER))
+        if not due.isEmpty():
+            self.reland(downloads, due)
+
+    def parse(self, downloads: DataFrame, chosen: DataFrame) -> DataFrame:
+        """The rows that the ``chosen`` downloads give, and as ``rejected`` the text of the malformed ones."""
+        files = spread(downloads, "file_id").join(broadcast_if_few(chosen.select("file_id")), "file_id", "left_semi")
+        labelled = files.select(*FILE, "file_id", self._label(), F.col("fetched_at").alias("landed_at"), "content")
+        return parse_records(labelled, self.schema)
+
+    def reland(self, downloads: DataFrame, chosen: DataFrame) -> None:
+        """Land the ``chosen`` downloads, one per file, whatever the ledger says of their batches."""
+        parsed, is_sound = self.keep(self.parse(downloads, chosen), "parsed"), F.isnull("rejected")
+        malformed = parsed.where(~is_sound).withColumnRenamed("rejected", "record")
+        self._quarantine.append(malformed, self._quarantine.version() + 1)
+        counts = parsed.groupBy("file_id").agg(
+            F.count_if(is_sound).alias("records"), F.count_if(~is_sound).alias("malformed")
+        )
+        deliveries = chosen.select(*FILE, *DOWNLOAD_ORDER, self._label()).join(counts, "file_id", "left")
+        self.replace(deliveries.fillna(0), parsed.where(is_sound))
+
+    def quarantine(self) -> DataFrame:
+        """Every malformed ``record`` of every download ever landed, with its ``file_id`` and ``record_number``."""
+        return self._quarantine.read()
 
-        def unpack(due: DataFrame) -> DataFrame:
-            files = spread(downloads, "file_id").join(broadcast_if_few(due.select("file_id")), "file_id", "left_semi")
-            labelled = files.withColumn("batch", batch_label(F.col("file_name"), self.prefix))
-            part = F.coalesce(F.when(F.isnotnull("rejected"), "quarantine"), "batch", F.lit("unlabelled"))
-            return parse_records(labelled, self.schema).withColumn("part", part)
+    def summary(self) -> DataFrame:
+        """Per file its ``malformed`` records, and the stored ``records``, ``deaths`` and ``headline_chars``."""
+        stored = self.events().groupBy(FILE).agg(
+            F.count("*").alias("records"),
+            F.sum(deaths()).alias("deaths"),
+            F.sum(F.length("source_headline")).alias("headline_chars"),
+        )
+        files = self.deliveries().select(*FILE, "malformed").join(stored, FILE, "left")
+        return files.select(*FILE, "records", "malformed", "deaths", "headline_chars").fillna(0)
 
-        self.land(downloads if chosen is None else chosen, unpack)
+    def _label(self) -> Column:
+        return batch_label(F.col("file_name"), self.prefix).alias("batch")
 
-    def quarantine(self) -> DataFrame:
-        """Every malformed ``record`` that the lake holds, with its ``file_id`` and ``record_number``."""
-        rejected = self._rows.read(self.runs()).where(F.isnotnull("rejected"))
-        return rejected.select("file_id", "record_number", F.col("rejected").alias("record"))
+
+def download_releases(addresses: DataFrame, root: str) -> DataFrame:
+    """Fetch the CSV file at every ``address``, land each as a batch of the lake at ``root``, and sum the lake up."""
+    lake = ReleaseLake(addresses.sparkSession, root)
+    lake.land_files(download_files(addresses.sparkSession, addresses))
+    return lake.summary()
 
 
 def inferred_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +153,7 @@ def candidate_batch_reload(spark: SparkSession, data_dir: str, root: str | None
     """Land every release as first downloaded, then its corrections, and sum up what each batch holds."""
     downloads = tables.downloads(spark, data_dir).where(batch_label(F.col("file_name")).isNotNull())
     lake = ReleaseLake(spark, root or new_folder(spark, "candidates"))
-    lake.land_files(downloads, chosen=earliest(downloads, _FILE, DOWNLOAD_ORDER))
+    lake.land_files(downloads, chosen=earliest(downloads, FILE, DOWNLOAD_ORDER))
     lake.land_files(downloads)
     return (
         lake.events()

@@ -163,8 +163,9 @@ def report_republish(
     folder = folder or new_folder(spark, "report")
     table = table or Table.fresh(spark, "fatalities")
     events = tables.events(spark, data_dir)
-    publish_report(sum_fatalities(tables.historical(spark, data_dir)), folder, table)
-    sinks = {"folder": publish_report(sum_fatalities(events), folder, table), "table": table.read(spark)}
+    publish_report(sum_fatalities(tables.historical(spark, data_dir)), folder, table, single_file=False)
+    published = publish_report(sum_fatalities(events), folder, table, single_file=False)
+    sinks = {"folder": published, "table": table.read(spark)}
     verify_totals(events, **sinks)
     return (
         union_all(rows.withColumn("sink", F.lit(name)) for name, rows in sinks.items())

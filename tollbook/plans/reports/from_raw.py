@@ -11,6 +11,7 @@ from tollbook.schema import HISTORICAL_VERSION, STRING, schema_of
 from tollbook.sinks.publish import Table
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
+from tollbook.sources.releases import release_batches
 from tollbook.workspace import new_folder
 
 
@@ -24,6 +25,7 @@ def ingest_and_report(
 ) -> DataFrame:
     """Land both feeds under ``root``, publish their report to ``root/report`` and ``table``, return it.
 
+    The report covers the given version and releases, whatever else the lakes hold.
     Run it again after a stop or when more has been downloaded. The ingests skip what their
     ledgers show as landed, and the report is skipped if it was published from the same ledgers.
     """
@@ -34,13 +36,17 @@ def ingest_and_report(
 
     folder = f"{root}/report"
     receipts = VersionedTable(spark, f"{root}/published", schema_of(edition=STRING))
-    edition = f"pages {historical.runs()}, releases {candidates.runs()} to {table.name}"
+    batches = sorted(label for year in releases for label in release_batches(year, releases[year]).values())
+    edition = f"version {api_version} at {historical.edition()}, {batches} at {candidates.edition()}, to {table.name}"
     in_place = exists(spark, folder) and (not table.in_catalog or spark.catalog.tableExists(table.name))
     if in_place and not receipts.read().where(F.col("edition") == edition).isEmpty():
         return spark.read.parquet(folder)
 
-    events = tables.unite(historical.events(), candidates.events())
-    report = publish_report(sum_fatalities(events), folder, table)
+    events = tables.unite(
+        historical.events().where(F.col("api_version") == api_version),
+        candidates.events().where(F.col("batch").isin(batches)),
+    )
+    report = publish_report(sum_fatalities(events), folder, table, single_file=False)
     receipts.replace(spark.range(1, numPartitions=1).select(F.lit(edition).alias("edition")))
     return report
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tollbook.functions.events import deaths, or_zero
+from tollbook.operators.conform import cast_shared, fill_missing
 from tollbook.operators.versions import latest
 from tollbook.plans.reports.fatalities import count_fatalities
 from tollbook.schema import (
@@ -18,15 +19,30 @@ from tollbook.schema import (
 )
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
+from tollbook.sources.parquet import read_feed
 from tollbook.sources.releases import full_year_batch, monthly_batches
 from tollbook.workspace import new_folder
 
+_DOWNLOAD_PLACE = ("response_id", "file_id", "record_number")
+
 
 def one_row_per_event(historical: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Every event once: its historical row if it has one, and else its latest candidate row."""
+    """Every event once: its latest historical row if it has one, and else its latest candidate row.
+
+    Rows of a lake that landed together are put in order by their download and their place in it.
+    A row without an id is an event of its own.
+    """
     settled = historical.withColumn("settled", F.lit(True))
     rows = settled.unionByName(candidates, allowMissingColumns=True)
-    return latest(rows, ["id"], ["settled", *RELEASE_ORDER]).select(historical.columns)
+    order = [name for name in ("settled", "landed_at", *_DOWNLOAD_PLACE, "batch") if name in rows.columns]
+    winners = latest(rows.where(F.isnotnull("id")), ["id"], order)
+    return winners.unionByName(rows.where(F.isnull("id"))).select(historical.columns)
+
+
+def read_typed_feeds(spark: SparkSession, historical: str, candidates: str) -> tuple[DataFrame, DataFrame]:
+    """Both feeds from lakes or Parquet paths, with the candidates in the declared types and no column dropped."""
+    provisional = fill_missing(cast_shared(read_feed(spark, candidates), CANDIDATE_SCHEMA), CANDIDATE_SCHEMA)
+    return read_feed(spark, historical), provisional
 
 
 class CandidateTable:
@@ -135,8 +151,8 @@ def candidate_upsert(spark: SparkSession, data_dir: str, root: str | None = None
 
 def deduplicated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fatalities report with every event counted once, however many releases or feeds carry it."""
-    historical, candidates = tables.historical(spark, data_dir), tables.candidates(spark, data_dir)
-    return count_fatalities(one_row_per_event(historical, candidates))
+    locations = (tables.location(data_dir, feed) for feed in (tables.HISTORICAL, tables.CANDIDATES))
+    return count_fatalities(one_row_per_event(*read_typed_feeds(spark, *locations)))
 
 
 def release_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

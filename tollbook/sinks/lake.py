@@ -1,62 +1,60 @@
-"""The landing lake: Parquet batches, each replaced whole when it is delivered again.
+"""The landing lake: a plain Parquet table in which every batch has a folder of its own.
 
-A delivery is one copy of a batch, such as a response for a page or a download of a file. A run
-writes its new deliveries into a folder of its own under ``events`` and then enters them in the
-``ledger``, each with the delivery that it replaces. The ledger's entry is the commit:
+A delivery is one copy of a batch, such as a response for a page or a download of a file. Landing it
+overwrites ``<root>/<shelf>=<value>/batch_name=<name>``, so any Parquet reader sees exactly the current rows,
+and a filter on either column opens no other folder. What the lake remembers lies in ``_books``, which
+readers skip:
 
-- a half-written run is never seen, and the next run writes over it;
-- the files of all other batches are neither read nor rewritten;
-- a delivery without rows empties its batch;
-- readers drop the replaced deliveries, which are few, and need no join with the whole ledger.
+- the ``ledger`` has an entry per batch, marked unfinished before its folder is touched and finished
+  afterwards, so a half-written batch never counts as landed and is landed again;
+- the ``journal`` holds a copy of rows that are being moved between files, from which a stopped move is completed.
+
+One job may write at a time. A reader that runs meanwhile can miss the batches that are being replaced.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tollbook.files import is_folder
+from tollbook.files import check_replaceable, exists, partition_folder
+from tollbook.operators.joins import attach
+from tollbook.operators.ranking import running_total
 from tollbook.operators.versions import latest
-from tollbook.schema import LONG, STRING, schema_of
-from tollbook.sinks.versioned import VersionedTable
-from tollbook.workspace import stage
-
-_ORIGIN = schema_of(delivery_id=LONG, landed_by=IntegerType())
+from tollbook.schema import BOOLEAN, LONG, STRING, schema_of
+from tollbook.sinks.publish import write_parquet
+from tollbook.sinks.versioned import UpsertTable, VersionedTable, empty_frame
 
-
-def _without_replaced(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    replaced = ledger.where(F.col("replaces").isNotNull()).select("replaces.*")
-    return rows.join(replaced, _ORIGIN.names, "left_anti")
+BOOKS = "_books"
+BATCH_NAME = "batch_name"
 
 
 def is_lake(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is the root of a lake."""
-    return is_folder(spark, f"{location}/ledger")
+    return exists(spark, f"{location}/{BOOKS}/layout")
 
 
-def read_lake(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """The current rows of the lake at ``root``, in ``schema`` or else as they are stored."""
-    ledger = VersionedTable(spark, f"{root}/ledger", schema_of(replaces=_ORIGIN))
-    stored = schema and schema_of(schema, _ORIGIN, rejected=STRING)
-    run = ledger.version()
-    rows = VersionedTable(spark, f"{root}/events", stored).read(run).where(F.col("rejected").isNull())
-    if run > 1:
-        rows = _without_replaced(rows, ledger.read(run))
-    return rows.drop("rejected", *_ORIGIN.names)
+def read_lake(spark: SparkSession, root: str) -> DataFrame:
+    """A plain read of the lake at ``root``, with its partition columns as text, and also if it has no rows yet."""
+    schema = VersionedTable(spark, f"{root}/{BOOKS}/layout").read().schema
+    return spark.read.schema(schema).parquet(root).select(schema.names)
 
 
 class Lake:
     """A lake under ``root`` whose batches are told apart by ``keys``.
 
-    ``order`` puts a batch's deliveries in sequence and ends with the column that identifies one.
-    ``delivery_schema`` is what the ledger keeps of each, and ``row_schema`` what a batch holds.
+    ``order`` puts a batch's deliveries in sequence. ``delivery_schema`` is what the ledger keeps of
+    each, and ``row_schema`` what a batch holds. Both have the keys and the column ``shelf``, which groups
+    the batches, and from the keys ``name`` makes a folder name.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
+        shelf: str,
+        name: Column,
         keys: Sequence[str],
         order: Sequence[str],
         delivery_schema: StructType,
@@ -64,52 +62,154 @@ class Lake:
     ) -> None:
         self.spark = spark
         self.root = root
+        self.books = f"{root}/{BOOKS}"
         self.keys = list(keys)
         self.order = list(order)
-        self._delivery_columns = delivery_schema.names
-        self._row_schema = row_schema
-        self._rows = VersionedTable(spark, f"{root}/events", schema_of(row_schema, _ORIGIN, rejected=STRING))
-        self._ledger = VersionedTable(
-            spark, f"{root}/ledger", schema_of(delivery_schema, _ORIGIN, replaces=_ORIGIN)
-        )
-
-    def runs(self) -> int:
-        """How many runs have landed something."""
+        self.name = name
+        self._shelf = shelf
+        self._folder = [shelf, BATCH_NAME]
+        self.stored_schema = schema_of(row_schema, batch_name=STRING)
+        entry = schema_of(delivery_schema, records=LONG, batch_name=STRING, landed_by=IntegerType(), finished=BOOLEAN)
+        # A run commits twice, so an odd version means that one is under way or was stopped.
+        self._ledger = UpsertTable(spark, f"{self.books}/ledger", entry, keys)
+
+    def edition(self) -> int:
+        """A number that grows whenever the lake changes."""
         return self._ledger.version()
 
-    def events(self) -> DataFrame:
-        """The rows of every batch."""
-        return read_lake(self.spark, self.root, self._row_schema)
+    def events(self, **options: str) -> DataFrame:
+        """The rows of every batch, read with Spark's Parquet ``options``."""
+        if not exists(self.spark, self.root):
+            return empty_frame(self.spark, self.stored_schema)
+        rows = self.spark.read.schema(self.stored_schema).options(**options).parquet(self.root)
+        return rows.select(self.stored_schema.names)
 
     def deliveries(self) -> DataFrame:
-        """The delivery that each batch holds, with the run that it was ``landed_by``, counting from 1."""
-        entries = self._ledger.read()
-        return _without_replaced(entries, entries).drop("replaces")
-
-    def land(self, deliveries: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> None:
-        """Land each batch's latest delivery, unless that one or a later one is landed already.
-
-        ``unpack`` turns the deliveries that are due into rows. Beside the row schema these have the
-        delivery's id, the ``part`` (subfolder) to go to, and as ``rejected`` the raw text of a
-        record that could not be read.
+        """The delivery that each finished batch holds, its ``records``, and the run that it was ``landed_by``."""
+        return self._ledger.read().where("finished").drop("finished")
+
+    def keep(self, frame: DataFrame, name: str) -> DataFrame:
+        """Compute ``frame`` once for this run, into a folder that the next run reuses."""
+        return write_parquet(frame, f"{self.books}/scratch/{name}")
+
+    def due(self, deliveries: DataFrame) -> DataFrame:
+        """Each batch's latest delivery, unless that one is landed already or a later one was begun."""
+        self._open()
+        newest, place = latest(deliveries, self.keys, self.order), F.struct(*self.order)
+        held = self._ledger.read(only=newest.select(self.keys)).select(*self.keys, place.alias("_held"), "finished")
+        is_due = F.isnull("_held") | (place > F.col("_held")) | ((place == F.col("_held")) & ~F.col("finished"))
+        due = newest.join(held, self.keys, "left").where(is_due).select(deliveries.columns)
+        return due.limit(0) if self.edition() and due.isEmpty() else self.keep(due, "due")
+
+    def replace(self, deliveries: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the batches of ``deliveries``, which state their ``records``."""
+        self._open()
+        version, entries = self.edition(), deliveries.withColumn(BATCH_NAME, self.name)
+        earlier = self._begin(entries)
+        rows, filled = self._named(rows), entries.where("records > 0").select(self._folder)
+        if version:
+            shared = earlier.where(F.col(BATCH_NAME) != self.name).select(self._folder)
+            if not shared.isEmpty():
+                neighbours = self.events().join(shared, self._folder, "left_semi").join(entries, self.keys, "left_anti")
+                self._journal().replace(neighbours)
+                rows = rows.unionByName(self._journal().read().repartition(*self._folder))
+                filled = filled.unionByName(self._journal().read().select(self._folder).distinct())
+            in_use = earlier.where("records > 0 OR NOT finished").select(self._folder).distinct()
+            for folder in attach(in_use, filled, self._folder, "left_anti").toLocalIterator():
+                self._empty(*folder)
+        self._overwrite_folders(rows)
+        self._commit(entries.withColumns({"landed_by": F.lit(version // 2 + 1), "finished": F.lit(True)}), version + 2)
+
+    def retire(self, which: Column) -> None:
+        """Empty the batches whose ledger entries meet ``which``. Only a later delivery fills them again."""
+        self._open()
+        entries = self._ledger.read().where(which).where("records > 0 OR NOT finished")
+        if not entries.isEmpty():
+            emptied = entries.withColumn("records", F.lit(0).cast(LONG))
+            self.replace(emptied, empty_frame(self.spark, self.stored_schema))
+
+    def retire_shelves(self, which: Column) -> None:
+        """Like :meth:`retire` for a condition on the shelf alone, with one write per shelf and not per batch."""
+        self._open()
+        version, entries = self.edition(), self._ledger.read().where("records > 0 OR NOT finished")
+        if shelves := entries.groupBy(self._shelf).count().where(which).collect():
+            self._begin(entries.where(which))
+            for shelf, _ in shelves:
+                write_parquet(self.events().limit(0).drop(self._shelf), self._path(shelf), partition_by=[BATCH_NAME])
+            emptied = {"records": F.lit(0).cast(LONG), BATCH_NAME: self.name, "finished": F.lit(True)}
+            self._commit(entries.where(which).withColumns(emptied), version + 2)
+
+    def compact(self, rows_per_file: int) -> None:
+        """Merge small batches, each whole, into files of up to ``rows_per_file`` rows that are half full or more.
+
+        A shelf is rewritten from its landed files, unless it is compact already. A merged batch can
+        still be replaced alone, which rewrites its file without it.
         """
-        run = self.runs() + 1
-        origin = {"delivery_id": F.col(self.order[-1]), "landed_by": F.lit(run)}
-        landed = self.deliveries().select(
-            *self.keys, F.struct(*self.order).alias("_landed"), F.struct(*_ORIGIN.names).alias("replaces")
-        )
-        due = stage(
-            latest(deliveries.select(self._delivery_columns), self.keys, self.order)
-            .join(landed, self.keys, "left")
-            .where(F.col("_landed").isNull() | (F.struct(*self.order) > F.col("_landed")))
-            .drop("_landed")
+        self._open()
+        plan = self.keep(self._plan_files(rows_per_file), "plan")
+        untidy = plan.where(F.col(BATCH_NAME) != F.col("_file")).select(self._shelf).distinct()
+        if not untidy.isEmpty():
+            files = attach(plan, untidy, [self._shelf]).select(*self.keys, F.col("_file").alias(BATCH_NAME))
+            self._journal().replace(self.events().drop(BATCH_NAME).join(files, self.keys))
+            self._finish_compaction()
+
+    def _plan_files(self, rows_per_file: int) -> DataFrame:
+        """Each stored batch with the ``_file`` that it belongs in. Small batches begin a file every ``step`` rows."""
+        sizes = self.keep(self.events().groupBy(*dict.fromkeys([*self._folder, *self.keys])).count(), "sizes")
+        is_small = 2 * F.col("count") <= rows_per_file
+        step = rows_per_file + 1 - (sizes.where(is_small).agg(F.max("count")).first()[0] or 1)
+        small = sizes.where(is_small).withColumn("_key", F.struct(*self.keys))
+        merged = running_total(small, [self._shelf], "_key", "count", "_end").select(
+            *sizes.columns, F.expr(f"concat('merged-', (_end - count) div {step})").alias("_file")
         )
-        if not due.isEmpty():
-            self._rows.append(unpack(due).withColumns(origin), run, subfolder=F.col("part"))
-            self._ledger.append(due.withColumns(origin), run)
-
-    def compact(self) -> None:
-        """Rewrite all runs as one, without the replaced deliveries. Readers see the same rows throughout."""
-        run, entries = self.runs(), self._ledger.read()
-        self._rows.fold(run, lambda rows: _without_replaced(rows, entries))
-        self._ledger.fold(run, lambda _: self.deliveries().withColumn("replaces", F.lit(None).cast(_ORIGIN)))
+        return merged.unionByName(sizes.where(~is_small).withColumn("_file", self.name))
+
+    def _finish_compaction(self) -> None:
+        rows = self._journal().read()
+        for (shelf,) in rows.select(self._shelf).distinct().collect():
+            own = rows.where(F.col(self._shelf).eqNullSafe(shelf)).drop(self._shelf)
+            write_parquet(own.repartition(BATCH_NAME), self._path(shelf), partition_by=[BATCH_NAME])
+        moved = self._ledger.read().drop(BATCH_NAME).join(rows.select(*self.keys, BATCH_NAME).distinct(), self.keys)
+        self._commit(moved, self.edition() + 2)
+
+    def _open(self) -> None:
+        """Set up a new lake, or complete the moves of rows that a stopped run left open."""
+        layout, version = VersionedTable(self.spark, f"{self.books}/layout"), self.edition()
+        if not layout.version():
+            check_replaceable(self.spark, self.root)
+            layout.replace(empty_frame(self.spark, self.stored_schema))
+        if version % 2:
+            self._overwrite_folders(self._journal().read().repartition(*self._folder))
+            self._commit(self._ledger.read().limit(0), version + 1)
+        elif self._journal().version():
+            self._finish_compaction()
+
+    def _begin(self, entries: DataFrame) -> DataFrame:
+        """Mark batches as unfinished, where they now lie, and return their earlier entries."""
+        version, earlier = self.edition(), self._ledger.read(only=entries.select(self.keys))
+        places = earlier.select(*self.keys, F.col(BATCH_NAME).alias("_place"))
+        begun = {BATCH_NAME: F.coalesce("_place", BATCH_NAME), "landed_by": F.lit(0), "finished": F.lit(False)}
+        self._ledger.upsert(entries.join(places, self.keys, "left").withColumns(begun), version + 1)
+        return earlier
+
+    def _commit(self, entries: DataFrame, version: int) -> None:
+        journal = self._journal()
+        self._ledger.upsert(entries, version)
+        if journal.version():
+            journal.replace(empty_frame(self.spark, self.stored_schema), journal.version())
+
+    def _journal(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.books}/journal/{self.edition()}", self.stored_schema)
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BATCH_NAME, self.name).select(self.stored_schema.names)
+
+    def _path(self, *values: str | None) -> str:
+        return "/".join([self.root, *(partition_folder(self.spark, *pair) for pair in zip(self._folder, values))])
+
+    def _empty(self, shelf: str | None, name: str) -> None:
+        write_parquet(empty_frame(self.spark, self.stored_schema).drop(*self._folder), self._path(shelf, name))
+
+    def _overwrite_folders(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self._folder).parquet(self.root)

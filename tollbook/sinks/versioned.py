@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbook.files import matching, reject_wildcards
+from tollbook.files import exists, matching, reject_wildcards
 from tollbook.operators.joins import attach
 from tollbook.operators.versions import latest
 from tollbook.schema import LONG, schema_of
@@ -36,6 +36,9 @@ class VersionedTable:
     commits the changes are folded into a snapshot, which bounds the cost of reading. Commits
     older than the two newest snapshots are never read again and may be expired. Without a
     ``schema`` the table takes rows as they come, and cannot be read before its first commit.
+
+    With ``bucket_by``, commits are divided by a hash of those columns, and a lookup opens only the
+    buckets of its keys.
     """
 
     spark: SparkSession
@@ -43,6 +46,8 @@ class VersionedTable:
     schema: StructType | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_after: int = 16
+    bucket_by: Sequence[str] = ()
+    buckets: int = 32
 
     def version(self) -> int:
         """The number of the newest complete commit, or 0 if there is none."""
@@ -54,11 +59,15 @@ class VersionedTable:
         ``only`` holds the keys to look up. The other rows are dropped before commits are combined.
         """
         commits = self._live_commits(version)
-        if not commits:
+        folders = [self._folder(*commit) for commit in commits]
+        if only is not None and self.bucket_by:
+            wanted = [number for (number,) in only.select(self._bucket()).distinct().collect()]
+            parts = (f"{folder}/part={number}" for folder in folders for number in wanted)
+            folders = [part for part in parts if exists(self.spark, part)]
+        if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been committed under {self.root}")
             return empty_frame(self.spark, self.schema)
-        folders = [self._folder(*commit) for commit in commits]
         rows = self.spark.read.load(folders, "parquet", self.schema, recursiveFileLookup=True)
         if only is not None:
             rows = attach(rows, only, only.columns, "left_semi")
@@ -70,13 +79,12 @@ class VersionedTable:
         """Commit ``rows`` as the whole table. They may be derived from the table itself."""
         self._write(rows, version or self.version() + 1, _SNAPSHOT)
 
-    def append(self, changes: DataFrame, version: int, subfolder: Column | None = None) -> None:
+    def append(self, changes: DataFrame, version: int) -> None:
         """Commit ``changes``, already combined among themselves, as number ``version``.
 
         Repeating a commit after a stop rewrites it instead of adding its rows again.
-        ``subfolder`` sorts the rows into folders within the commit.
         """
-        self._write(changes, version, _CHANGES, subfolder)
+        self._write(changes, version, _CHANGES)
         if self.combine and len(self._live_commits(version)) > self.fold_after:
             self.fold(version)
 
@@ -85,16 +93,19 @@ class VersionedTable:
         if len(self._live_commits(version)) > 1:
             self._write(tidy(self.read(version)), version, _SNAPSHOT)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.root}/{number:010d}-{kind}"
 
-    def _write(self, rows: DataFrame, number: int, kind: str, subfolder: Column | None = None) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         reject_wildcards(self.root)
         columns = self.schema.names if self.schema else rows.columns
-        if subfolder is None:
-            writer = rows.select(columns).write
-        else:
-            writer = rows.select(*columns, subfolder.alias("part")).write.partitionBy("part")
+        writer = rows.select(columns).write
+        if self.bucket_by:
+            bucketed = rows.select(*columns, self._bucket().alias("part")).hint("rebalance", "part")
+            writer = bucketed.write.partitionBy("part")
         writer.mode("overwrite").options(**_COMMIT_OPTIONS).parquet(self._folder(number, kind))
 
     def _commits(self) -> list[tuple[int, str]]:
@@ -122,10 +133,14 @@ class UpsertTable:
             spark, root, schema_of(schema, version=LONG), lambda rows: latest(rows, keys, ["version"])
         )
 
+    def version(self) -> int:
+        """The number of the newest complete commit, or 0 if there is none."""
+        return self._table.version()
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Commit new and changed rows as number ``version``, without rewriting the others."""
         self._table.append(rows.withColumn("version", F.lit(version).cast(LONG)), version)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._table.read().drop("version")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or ``only`` of the listed ones."""
+        return self._table.read(only=only).drop("version")

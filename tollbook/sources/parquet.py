@@ -8,16 +8,27 @@ import pandas as pd
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbook.files import is_folder
+from tollbook.files import is_folder, matching
 from tollbook.operators.conform import conform, union_all
 from tollbook.sinks.lake import is_lake, read_lake
 
 
 def read_feed(spark: SparkSession, location: str) -> DataFrame:
-    """The events of a landing lake, or all files at a path or glob pattern, which must share a schema."""
-    return read_lake(spark, location) if is_lake(spark, location) else spark.read.parquet(location)
+    """The events of a landing lake, or all files at a path or glob pattern, which must share a schema.
+
+    Each dataset version repeats the history, so of a lake with several only the greatest is read.
+    """
+    if not is_lake(spark, location):
+        return spark.read.parquet(location)
+    events = read_lake(spark, location)
+    if len(matching(spark, f"{location}/api_version=*")) < 2:
+        return events
+    versions = [version for (version,) in events.select("api_version").dropna().distinct().collect()]
+    newest = max(versions, key=lambda version: list(map(int, re.findall("[0-9]+", version))), default=None)
+    return events.where(F.col("api_version") == newest)
 
 
 def arrow_path(uri: str) -> tuple[FileSystem, str]:

@@ -1,9 +1,13 @@
-"""The five feeds of a data folder, each stored there as a Parquet file or folder ``<name>.parquet``."""
+"""The five feeds of a data folder, each stored there as a Parquet file or folder ``<name>.parquet``.
+
+The historical and the candidate feed may also be lakes that the ingests have landed under those names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators.conform import conform, require_columns, union_feeds
 from tollbook.schema import CANDIDATE_SCHEMA, DOWNLOAD_SCHEMA, EVENT_COLUMNS, RESPONSE_SCHEMA, REVISION_SCHEMA
+from tollbook.sources.parquet import read_feed
 
 HISTORICAL = "historical_events"
 CANDIDATES = "candidate_events"
@@ -11,6 +15,11 @@ REVISIONS = "revised_events"
 RESPONSES = "api_responses"
 DOWNLOADS = "release_files"
 
+# The columns with which a lake traces its rows to their downloads.
+_TRACES = (
+    "api_version", "pull_id", "page", "response_id", "folder", "file_name", "file_id", "record_number", "batch_name"
+)
+
 
 def location(data_dir: str, table: str) -> str:
     """Where a feed lies in a data folder."""
@@ -19,12 +28,12 @@ def location(data_dir: str, table: str) -> str:
 
 def historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled events. Their stored schema is the authority for every other feed."""
-    return spark.read.parquet(location(data_dir, HISTORICAL))
+    return read_feed(spark, location(data_dir, HISTORICAL)).drop(*_TRACES, "landed_at")
 
 
 def raw_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provisional events, with whatever types they were stored in."""
-    return spark.read.parquet(location(data_dir, CANDIDATES))
+    return read_feed(spark, location(data_dir, CANDIDATES)).drop(*_TRACES)
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:

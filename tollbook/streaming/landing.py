@@ -1,4 +1,4 @@
-"""Land pages and release files continuously, into the same lakes as the batch ingests.
+"""Land pages and release files continuously, into a lake like those of the batch ingests at ``<root>/lake``.
 
 A lake takes a delivery only if it is later than the one it holds. So an older copy that arrives
 late changes nothing, and neither does a micro-batch that is replayed after a stop.
@@ -23,7 +23,7 @@ class PageLanding(StreamJob):
     def __init__(self, spark: SparkSession, root: str, api_version: str = HISTORICAL_VERSION) -> None:
         super().__init__(spark, root)
         self.api_version = api_version
-        self.lake = PageLake(spark, root)
+        self.lake = PageLake(spark, f"{root}/lake")
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         return responses.where(F.col("api_version") == self.api_version)
@@ -40,7 +40,7 @@ class ReleaseLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.lake = ReleaseLake(spark, root)
+        self.lake = ReleaseLake(spark, f"{root}/lake")
 
     def prepare(self, downloads: DataFrame) -> DataFrame:
         return downloads

@@ -69,7 +69,8 @@ assessed_responses AS (
     FROM (SELECT *, TRY_CAST(body AS JSON) AS document FROM api_responses)
 ),
 json_records AS (
-    SELECT response_id, pull_id, api_version, page, unnest(json_extract(document, '$.Result[*]')) AS record
+    SELECT response_id, pull_id, api_version, page, unnest(json_extract(document, '$.Result[*]')) AS record,
+           unnest(range(records)) AS place
     FROM assessed_responses WHERE reason IS NULL
 ),
 landed_pages AS (
@@ -95,7 +96,7 @@ csv_fields AS (
     FROM (SELECT *, regexp_extract_all(',' || line, ',(("([^"]|"")*"?)?[^,]*)', 1) AS raw FROM csv_lines)
 ),
 csv_records AS (
-    SELECT file_id, head.fields AS header, line.fields,
+    SELECT file_id, line.line_number, head.fields AS header, line.fields,
            line.unclosed OR len(line.fields) > len(head.fields) AS malformed,
            [if(field IN ('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'NaN',
                          '-NaN', 'nan', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'), NULL, field)
@@ -125,11 +126,12 @@ raw_records AS (
         "deaths_civilians": "TEXT", "deaths_unknown": "TEXT", "code_status": "TEXT"}'))
     FROM (SELECT * FROM json_records
           UNION ALL BY NAME
-          SELECT file_id, to_json(map(list_distinct(names),
-                                      [cells[list_position(names, name)] FOR name IN list_distinct(names)])) AS record
+          SELECT file_id, line_number AS place,
+                 to_json(map(list_distinct(names),
+                             [cells[list_position(names, name)] FOR name IN list_distinct(names)])) AS record
           FROM (SELECT *, [lower(name) FOR name IN header] AS names FROM csv_records WHERE NOT malformed))
 ),
-typed_records AS (
+converted_records AS (
     SELECT * EXCLUDE (id, year, type_of_violence, number_of_sources, deaths_a, deaths_b, deaths_civilians,
                       deaths_unknown, latitude, longitude, active_year),
            TRY_CAST(trunc(TRY_CAST(regexp_extract(
@@ -141,6 +143,11 @@ typed_records AS (
                 ELSE TRY_CAST(active_year AS DECIMAL(38, 18)) <> 0 END AS active_year
     FROM raw_records
 ),
+typed_records AS (
+    SELECT *, coalesce(deaths_a, 0) + coalesce(deaths_b, 0)
+              + coalesce(deaths_civilians, 0) + coalesce(deaths_unknown, 0) AS deaths
+    FROM converted_records
+),
 page_events AS (SELECT * EXCLUDE (file_id, code_status) FROM typed_records WHERE response_id IS NOT NULL),
 file_events AS (
     SELECT * EXCLUDE (response_id, pull_id, api_version, page, fetched_at, release_year)
