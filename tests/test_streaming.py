@@ -61,8 +61,9 @@ def test_a_micro_batch_replayed_after_its_commit_counts_once(spark, awkward_fold
     assert_matches_sql(job(spark, str(inbox), root), sql_definition(job.__name__), awkward_folder)
 
 
-def test_a_micro_batch_stopped_between_its_tables_is_completed(spark, awkward_folder, tmp_path, monkeypatch):
-    job, inbox, root = totals.stream_weekly_country_deaths, tmp_path / "inbox", str(tmp_path / "job")
+@pytest.mark.parametrize("job", [totals.stream_weekly_country_deaths, alerts.stream_threshold_alerts])
+def test_a_micro_batch_stopped_between_its_tables_is_completed(spark, awkward_folder, tmp_path, monkeypatch, job):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "job")
     deliver(awkward_folder, inbox, 0)
     job(spark, str(inbox), root)
 
@@ -83,6 +84,14 @@ def test_totals_stay_right_after_enough_micro_batches_to_be_folded(spark, tmp_pa
     assert_matches_sql(weeks, sql_definition("stream_weekly_country_deaths"), str(inbox))
 
 
+def test_landing_streams_leave_nothing_in_the_shared_folder(spark, awkward_folder, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage_*"))
+    for job in (landing.stream_page_landing, landing.stream_release_landing):
+        job(spark, awkward_folder, str(tmp_path / job.__name__))
+    assert set(shared.glob("stage_*")) == before
+
+
 def test_a_late_first_report_takes_an_alert_back(spark, tmp_path):
     event = {"id": 1, "conflict_name": "Feud", "year": 2022}
     job = alerts.ThresholdAlerts(spark, str(tmp_path / "job"))

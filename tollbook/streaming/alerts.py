@@ -10,12 +10,11 @@ from tollbook.functions.events import deaths
 from tollbook.functions.text import fold_name
 from tollbook.operators.joins import attach
 from tollbook.operators.ranking import running_total
-from tollbook.operators.versions import earliest
 from tollbook.schema import BOOLEAN, CANDIDATE_SCHEMA, LONG, RELEASE_ORDER, TIMESTAMP, pick, schema_of
 from tollbook.sinks.versioned import UpsertTable, VersionedTable
 from tollbook.sources import tables
 from tollbook.sources.streams import candidate_stream
-from tollbook.streaming.chosen_rows import ChosenRowTotals
+from tollbook.streaming.chosen_rows import signed_changes, totals_table
 from tollbook.streaming.job import StreamJob
 from tollbook.workspace import new_folder
 
@@ -23,6 +22,7 @@ from tollbook.workspace import new_folder
 THRESHOLDS = (25, 1000)
 
 _CONFLICT_YEAR = ["conflict_name", "year"]
+_STEP = pick(CANDIDATE_SCHEMA, *_CONFLICT_YEAR, "landed_at")
 _FRONT = ["conflict_name", "country"]
 
 
@@ -33,20 +33,25 @@ class ThresholdAlerts(StreamJob):
     alerts of the conflict-years that it touches, from their stored deaths per landing time.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, thresholds: Sequence[int] = THRESHOLDS) -> None:
         super().__init__(spark, root)
         self.thresholds = list(thresholds)
-        self._steps = ChosenRowTotals(self, pick(CANDIDATE_SCHEMA, *_CONFLICT_YEAR, "landed_at"), earliest)
+        self._steps = totals_table(spark, f"{root}/totals", _STEP, looked_up_by=_CONFLICT_YEAR)
         key = schema_of(pick(CANDIDATE_SCHEMA, *_CONFLICT_YEAR), threshold=IntegerType())
         self._alerts = UpsertTable(
             spark, f"{root}/alerts", schema_of(key, reached_at=TIMESTAMP, deaths=LONG), key.names
         )
 
     def prepare(self, candidates: DataFrame) -> DataFrame:
-        return candidates.select("id", *RELEASE_ORDER, *_CONFLICT_YEAR, deaths())
+        rows = candidates.select("id", *RELEASE_ORDER, *_CONFLICT_YEAR, deaths())
+        return signed_changes(rows, _STEP.names, F.array_min).dropna()
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        touched = self._steps.update(batch, version).select(_CONFLICT_YEAR).dropna().distinct()
+        changes = self.keep(self._steps.combine(batch), "changes")
+        self._steps.append(changes, version)
+        touched = changes.select(_CONFLICT_YEAR).distinct()
         steps = self._steps.read(only=touched)
         totals = running_total(steps, _CONFLICT_YEAR, "landed_at", "deaths", "total")
         reached_at = F.when(F.col("total") >= F.col("threshold"), F.col("landed_at"))
@@ -69,43 +74,37 @@ def _with_folded_front(events: DataFrame) -> DataFrame:
 
 
 class NewFronts(StreamJob):
-    """The pairs of conflict and country that the stream has and a fixed history has not."""
+    """The pairs of conflict and country that the stream has and a fixed history has not.
+
+    Spark's state remembers which ids a new front has had, and each micro-batch stores the fronts that it changed.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         front = pick(CANDIDATE_SCHEMA, *_FRONT)
-        sighting = schema_of(front, id=LONG, landed_at=TIMESTAMP)
         listed = schema_of(front, first_landed_at=TIMESTAMP, events=LONG, new_conflict=BOOLEAN)
         self._known = VersionedTable(spark, f"{root}/known", front)
-        self._sightings = VersionedTable(spark, f"{root}/sightings", sighting, self._first_sightings)
         self._fronts = UpsertTable(spark, f"{root}/fronts", listed, _FRONT)
 
     def prepare(self, candidates: DataFrame, historical: DataFrame) -> DataFrame:
         if not self._known.version():
             self._known.replace(_with_folded_front(historical.select(_FRONT).distinct()).distinct())
-        return _with_folded_front(candidates.select(*_FRONT, "id", "landed_at"))
+        sightings = _with_folded_front(candidates.select(*_FRONT, "id", "landed_at"))
+        new = sightings.join(self._known.read(), _FRONT, "left_anti")
+        # Every row may bring an earlier landing time, but only an id's first row counts as an event.
+        counted = new.select(*_FRONT, "id").dropDuplicates().unionByName(new.drop("id"), allowMissingColumns=True)
+        return counted.groupBy(_FRONT).agg(F.min("landed_at").alias("first_landed_at"), F.count("id").alias("events"))
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        known = self._known.read()
-        arrived = self.keep(batch, "arrived")
-        new = self.keep(arrived.select(_FRONT).distinct().join(known, _FRONT, "left_anti"), "new")
-        self._sightings.append(self._first_sightings(attach(arrived, new, _FRONT, "left_semi")), version)
-
-        fronts = (
-            self._sightings.read(only=new)
-            .groupBy(_FRONT)
-            .agg(F.min("landed_at").alias("first_landed_at"), F.count("*").alias("events"))
-        )
-        seen = attach(fronts, known.groupBy("conflict_name").count(), ["conflict_name"], "left")
+        conflicts = self._known.read().groupBy("conflict_name").count()
+        seen = attach(self.keep(batch, "changed"), conflicts, ["conflict_name"], "left")
         self._fronts.upsert(seen.withColumn("new_conflict", F.isnull("count")), version)
 
     def read(self) -> DataFrame:
         return self._fronts.read()
 
-    @staticmethod
-    def _first_sightings(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_FRONT, "id").agg(F.min("landed_at").alias("landed_at"))
-
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """When did each conflict's reported deaths in a year first reach 25, and 1,000?"""

@@ -2,49 +2,37 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tollbook.functions.events import sums
-from tollbook.schema import CANDIDATE_SCHEMA, LONG, RELEASE_ORDER, pick, schema_of
+from tollbook.schema import LONG, RELEASE_ORDER, schema_of
 from tollbook.sinks.versioned import VersionedTable
-from tollbook.streaming.job import StreamJob
 
-# Picks one row per key by an order, like ``latest`` and ``earliest``.
-Choice = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
+def signed_changes(rows: DataFrame, group: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
+    """What each micro-batch adds to and takes from the ``events`` and ``deaths`` of the groups, in update mode.
 
-class ChosenRowTotals:
-    """Stored ``events`` and ``deaths`` per group, over the one row that counts for each event.
-
-    The chosen rows are stored too. When another row takes over, the earlier one's contribution
-    is committed with a minus sign, so a micro-batch writes only what it changes.
+    Spark's state holds the few releases of every ``id``, each stamped with the micro-batch that brought it.
+    For an id that comes again, the row that ``choose`` picked so far is taken back and the new pick added.
     """
+    # Within a stream this is the time of the micro-batch, which stays the same when that is replayed.
+    now = F.current_timestamp()
+    release = F.struct(F.struct(*dict.fromkeys([*RELEASE_ORDER, *group]), "deaths").alias("row"), "arrived")
+    seen = rows.withColumn("arrived", now).groupBy("id").agg(F.collect_set(release).alias("seen"))
+    before, after = F.filter("seen", lambda one: one["arrived"] != now)["row"], F.col("seen.row")
+    return (
+        seen.select(F.stack(F.lit(2), F.lit(-1), choose(before), F.lit(1), choose(after)).alias("events", "row"))
+        .where(F.isnotnull("row"))
+        .select(*[f"row.{name}" for name in group], "events", F.expr("events * row.deaths AS deaths"))
+    )
+
+
+def totals_table(spark: SparkSession, root: str, group: StructType, looked_up_by: Sequence[str] = ()) -> VersionedTable:
+    """A stored table of ``events`` and ``deaths`` per group, to which :func:`signed_changes` are appended."""
+
+    def add_up(changes: DataFrame) -> DataFrame:
+        return changes.groupBy(group.names).agg(*sums("events", "deaths")).where("events != 0 OR deaths != 0")
 
-    def __init__(self, job: StreamJob, group: StructType, choose: Choice) -> None:
-        self._job = job
-        self._group = group.names
-        self._choose = lambda rows: choose(rows, ["id"], RELEASE_ORDER)
-        row = schema_of(pick(CANDIDATE_SCHEMA, "id", *RELEASE_ORDER), group, deaths=LONG)
-        self._chosen = VersionedTable(job.spark, f"{job.root}/chosen", row, self._choose)
-        self._totals = VersionedTable(
-            job.spark, f"{job.root}/totals", schema_of(group, events=LONG, deaths=LONG), self._add_up
-        )
-
-    def update(self, rows: DataFrame, version: int) -> DataFrame:
-        """Take in rows with ``id``, release, group and ``deaths``; return the groups they may change."""
-        before = self._chosen.read(version - 1, only=rows.select("id").distinct())
-        after = self._choose(before.unionByName(rows))
-        signed = before.withColumn("events", F.lit(-1)).unionByName(after.withColumn("events", F.lit(1)))
-        signed = self._job.keep(signed, "signed")
-        self._chosen.append(signed.where(F.col("events") > 0), version)
-        self._totals.append(self._add_up(signed.withColumn("deaths", F.expr("events * deaths"))), version)
-        return signed.select(self._group).distinct()
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The totals of every group that has an event, or ``only`` of the listed ones."""
-        return self._totals.read(only=only)
-
-    def _add_up(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(self._group).agg(*sums("events", "deaths")).where("events != 0 OR deaths != 0")
+    return VersionedTable(spark, root, schema_of(group, events=LONG, deaths=LONG), add_up, bucket_by=looked_up_by)

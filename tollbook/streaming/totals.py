@@ -6,13 +6,12 @@ from pyspark.sql.types import DateType
 
 from tollbook.functions.dates import week_start
 from tollbook.functions.events import deaths, start_day
-from tollbook.operators.versions import latest
 from tollbook.plans.reports.fatalities import COUNTED_REPORT_SCHEMA, REPORT_KEYS, add_reports, count_fatalities
 from tollbook.schema import RELEASE_ORDER, STRING, schema_of
 from tollbook.sinks.versioned import UpsertTable, VersionedTable
 from tollbook.sources import tables
 from tollbook.sources.streams import candidate_stream
-from tollbook.streaming.chosen_rows import ChosenRowTotals
+from tollbook.streaming.chosen_rows import signed_changes, totals_table
 from tollbook.streaming.job import StreamJob
 from tollbook.workspace import new_folder
 
@@ -46,16 +45,19 @@ class LiveReport(StreamJob):
 class WeeklyTotals(StreamJob):
     """Events and deaths per country and week, with each event as its latest release describes it."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self._totals = ChosenRowTotals(self, schema_of(country=STRING, week_start=DateType()), latest)
+        self._totals = totals_table(spark, f"{root}/totals", schema_of(country=STRING, week_start=DateType()))
 
     def prepare(self, candidates: DataFrame) -> DataFrame:
         week = week_start(start_day()).alias("week_start")
-        return candidates.select("id", *RELEASE_ORDER, "country", week, deaths())
+        rows = candidates.select("id", *RELEASE_ORDER, "country", week, deaths())
+        return signed_changes(rows, ["country", "week_start"], F.array_max)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self._totals.update(batch, version)
+        self._totals.append(self._totals.combine(batch), version)
 
     def read(self) -> DataFrame:
         # Undated rows are dropped only here, since one may have to displace an earlier, dated row.
