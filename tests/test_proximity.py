@@ -2,10 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tollbook.operators import tiling
-from tollbook.operators.proximity import nearest_label, sum_recent_nearby
+from tollbook.operators.proximity import count_in_bands, nearest_label, sum_recent_nearby
+from tollbook.schema import LONG, schema_of
 
 
 @pytest.fixture(params=[500, 0], ids=["large tiles", "smallest tiles"], autouse=True)
@@ -39,6 +41,29 @@ def test_sums_equal_those_over_all_pairs(spark):
     assert sorted(found.collect()) == list(enumerate(expected))
 
 
+def test_counts_by_band_equal_those_over_all_pairs(spark):
+    sites = scatter(4).groupby(["latitude", "longitude", "day"]).size().reset_index(name="count")
+    distances, lags = haversine_km(sites, sites), np.subtract.outer(sites["day"].to_numpy(), sites["day"].to_numpy())
+    rings = [distances <= 5, (distances > 5) & (distances <= 30)]
+    bands = [ring & (lags > after) & (lags <= until) for ring in rings for after, until in ((0, 2), (2, 9))]
+    found = sorted(count_in_bands(spark.createDataFrame(sites), [5, 30], [2, 9], chunk_rows=700).collect())
+    assert [row.counts for row in found] == (np.array(bands) @ sites["count"].to_numpy()).T.tolist()
+
+
+@pytest.mark.parametrize("purpose", [{"summed": ["count"]}, {"nearest_within_km": 0}], ids=["sums", "nearest"])
+def test_a_hot_spot_is_cut_into_bounded_patches_of_which_few_meet(spark, purpose):
+    chance = np.random.default_rng(5)
+    spot = pd.DataFrame({"latitude": chance.uniform(10, 10.1, 6000), "longitude": chance.uniform(20, 20.1, 6000)})
+    points = spark.createDataFrame(spot.assign(count=1))
+
+    def sizes(searches: pa.Table, met: pa.Table) -> pa.Table:
+        return pa.table({"searches": [len(searches)], "points": [len(met)]})
+
+    calls = tiling.Tiling(points, 25).apply(points, sizes, schema_of(searches=LONG, points=LONG), 50, **purpose)
+    calls = np.array(calls.collect())
+    assert calls.max() <= 50 and calls.prod(axis=1).sum() < 0.5 * 6000**2
+
+
 def test_the_nearest_place_equals_that_among_all_pairs(spark):
     rows, places = scatter(2), scatter(3)
     places["name"] = [f"place {number * 37 % 1000:03}" for number in places["id"]]

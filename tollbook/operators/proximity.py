@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.events import sums
 from tollbook.functions.geo import POSITION, chord_to_km, km_to_chord
 from tollbook.operators.tiling import CHUNK_ROWS, Tiling
-from tollbook.schema import DOUBLE, pick, schema_of
+from tollbook.schema import DOUBLE, LONG, pick, schema_of
 from tollbook.workspace import stage
 
 _PAIRS_PER_BLOCK = 1 << 16
@@ -90,10 +90,55 @@ def sum_recent_nearby(
     sites = stage(events.groupBy(*POSITION, "day").agg(*sums(*measures)))
     schema = schema_of(pick(events.schema, "id"), pick(sites.schema, *measures))
     searches = events.select("id", *POSITION, "day")
-    found = Tiling(sites, radius_km, days).apply(searches, sum_in_tile, schema, chunk_rows)
+    found = Tiling(sites, radius_km, days).apply(searches, sum_in_tile, schema, chunk_rows, summed=measures)
     return found.groupBy("id").agg(*sums(*measures))
 
 
+def count_in_bands(
+    sites: DataFrame, band_km: Sequence[float], band_days: Sequence[int] = (), chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
+    """For each stored site, the ``counts`` of events by band of distance and, within that, of days before.
+
+    Sites are distinct positions with a ``count``, and with a ``day`` if there are ``band_days``. Bands are
+    given by their upper ends. Those of days begin at 1; without them a site counts itself too.
+    """
+    chords, lags = np.array([km_to_chord(km) for km in band_km]), np.array([0, *band_days] if band_days else [-1, 0])
+    keys = [*POSITION, "day"] if band_days else list(POSITION)
+    names = [f"band_{number}" for number in range(len(chords) * (len(lags) - 1))]
+    # What is too far, too early or too late falls into cells around the wanted ones.
+    shape = (len(chords) + 1, len(lags) + 1)
+    cells = shape[0] * shape[1]
+
+    def cell(chord: np.ndarray, lag: np.ndarray) -> np.ndarray:
+        return np.searchsorted(chords, chord) * shape[1] + np.searchsorted(lags, lag)
+
+    def count_in_tile(searches: pa.Table, points: pa.Table) -> pa.Table:
+        today, day = (rows["day"].to_numpy() if band_days else np.zeros(len(rows), int) for rows in (searches, points))
+        amounts, totals = points["count"].to_numpy(), np.zeros((len(searches), cells))
+
+        def count_certain(group: np.ndarray, near: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+            shortest, longest = today[group].min() - day[near], today[group].max() - day[near]
+            lowest = cell(least, shortest)
+            certain = lowest == cell(most, longest)
+            totals[group] += np.bincount(lowest[certain], amounts[near[certain]], cells)
+            return ~certain & (least <= chords[-1]) & (longest > lags[0]) & (shortest <= lags[-1])
+
+        origins = np.vstack([_unit_vectors(searches), today * chords[-1] / max(lags[-1], 1)])
+        targets = _unit_vectors(points)
+        for group, near in _undecided(origins, targets, count_certain):
+            apart = np.sqrt(np.maximum(2 - 2 * origins[:3, group].T @ targets[:, near], 0))
+            slots = cell(apart, np.subtract.outer(today[group], day[near])) + cells * np.arange(len(group))[:, None]
+            weights = np.tile(amounts[near], len(group))
+            totals[group] += np.bincount(slots.ravel(), weights, cells * len(group)).reshape(-1, cells)
+        wanted = totals.reshape(-1, *shape)[:, :-1, 1:-1].reshape(-1, len(names)).astype(np.int64)
+        return pa.table([*searches.select(keys).columns, *wanted.T], names=[*keys, *names])
+
+    schema = schema_of(pick(sites.schema, *keys), **dict.fromkeys(names, LONG))
+    tiling = Tiling(sites, band_km[-1], band_days[-1] if band_days else None)
+    found = tiling.apply(sites.select(keys), count_in_tile, schema, chunk_rows)
+    return found.groupBy(keys).agg(F.array(*map(F.sum, names)).alias("counts"))
+
+
 def nearest_label(
     rows: DataFrame,
     places: DataFrame,
@@ -130,7 +175,7 @@ def nearest_label(
     ties = F.when(F.col("chord") <= F.col("least") + tie, F.col(label))
     return (
         Tiling(points, radius_km)
-        .apply(searches, nearest_in_tile, schema, chunk_rows)
+        .apply(searches, nearest_in_tile, schema, chunk_rows, nearest_within_km=tie_km)
         .withColumn("least", F.min("chord").over(Window.partitionBy("id")))
         .groupBy("id")
         .agg(F.min(ties).alias(label), chord_to_km(F.min("chord")).alias("distance_km"))

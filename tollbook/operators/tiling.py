@@ -1,19 +1,22 @@
 """Cutting a distance search on the globe into tasks of bounded size."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbook.functions.geo import EARTH_RADIUS_KM
+from tollbook.functions.events import sums
+from tollbook.functions.geo import EARTH_RADIUS_KM, km_to_chord
 from tollbook.operators.joins import broadcast_if_few
+from tollbook.operators.patches import cut_patches, outlines, separation
 from tollbook.workspace import stage
 
 CHUNK_ROWS = 250_000
 _MIN_CHUNK_ROWS = 10_000
+_CALL = ("tile", "search_chunk", "point_chunk")
 
 # Events cluster, so the occupied tiles are far fuller than this mean over the whole globe.
 _MEAN_ROWS_PER_TILE = 500
@@ -40,6 +43,7 @@ class Tiling:
 
         self._points = points
         self._days = days
+        self._chord = km_to_chord(radius_km)
         self._period_days = days and across * days
         self._angle = math.degrees(radius_km / EARTH_RADIUS_KM) + _SLACK_DEGREES
         self._height = min(across * self._angle, 180.0)
@@ -50,39 +54,78 @@ class Tiling:
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType,
         chunk_rows: int = CHUNK_ROWS,
+        summed: Sequence[str] = (),
+        nearest_within_km: float | None = None,
     ) -> DataFrame:
         """Call ``function`` with searches and points, so that each pair in range is together exactly once.
 
-        Each side of a hot tile is salted into chunks of about ``chunk_rows``, and its searches into
-        smaller ones if cores would idle. A search may then meet its points over several calls, whose
-        results the caller must combine.
+        The searches of a busy tile are salted into chunks, each with all the tile's points. If those exceed
+        ``chunk_rows``, both sides are cut into patches by day and place instead, and only patches in range
+        meet. A search may then be in several calls, whose results the caller must combine.
+
+        If ``function`` only adds up the columns ``summed``, a patch that is wholly in range comes as one row.
+        If it wants only points ``nearest_within_km`` of the nearest, patches that cannot hold one stay away.
         """
         fair_share = searches.count() // searches.sparkSession.sparkContext.defaultParallelism
         search_rows = min(chunk_rows, max(fair_share // 2, _MIN_CHUNK_ROWS))
-        searches, points = self._in_own_tile(searches), self._in_tiles_within_range(self._points)
+        # Fresh column identities let the searches come from the same table as the points.
+        searches = self._in_own_tile(searches.toDF(*searches.columns))
+        points = self._in_tiles_within_range(self._points)
         sides = searches.select("tile", F.lit(True).alias("is_search")).union(points.select("tile", F.lit(False)))
         hot = stage(
             sides.groupBy("tile")
             .agg(
-                F.ceil(F.count_if("is_search") / search_rows).alias("search_chunks"),
-                F.ceil(F.count_if(~F.col("is_search")) / chunk_rows).alias("point_chunks"),
+                F.ceil(F.count_if("is_search") / search_rows).alias("chunks"),
+                (F.count_if(~F.col("is_search")) > chunk_rows).alias("crowded"),
             )
-            .where("search_chunks > 1 OR point_chunks > 1")
+            .where("chunks > 1 OR crowded")
+        )
+        marked, chunks = broadcast_if_few(hot), F.greatest("chunks", F.lit(1))
+
+        def salted(rows: DataFrame, chunk: Column) -> DataFrame:
+            plain = rows.join(marked, "tile", "left").where("crowded IS NOT TRUE")
+            return plain.select(*rows.columns, chunk.alias("search_chunk"), F.lit(0).cast("long").alias("point_chunk"))
+
+        left = salted(searches, F.pmod(F.xxhash64(*searches.columns), chunks))
+        right = salted(points, F.explode(F.sequence(F.lit(0), chunks - 1)))
+        if not hot.where("crowded").isEmpty():
+            crowded = (rows.join(marked.where("crowded"), "tile", "left_semi") for rows in (searches, points))
+            patches = self._meeting_patches(*crowded, chunk_rows, summed, nearest_within_km)
+            left, right = map(DataFrame.unionByName, (left, right), patches)
+        return left.groupBy(*_CALL).cogroup(right.groupBy(*_CALL)).applyInArrow(function, schema)
+
+    def _meeting_patches(
+        self, searches: DataFrame, points: DataFrame, size: int, summed: Sequence[str], nearest_within_km: float | None
+    ) -> tuple[DataFrame, DataFrame]:
+        day, slack = F.col("day") if self._days else F.lit(0), math.radians(_SLACK_DEGREES)
+        searches, points = cut_patches(searches, day, size), cut_patches(points, day, size)
+        first_day, last_day = (1, self._days) if self._days else (0, 0)
+        least, most = F.col("least_chord") - slack, F.col("most_chord") + slack
+        meetings = (
+            outlines(searches, day, "search")
+            .join(outlines(points, day, "point"), "tile")
+            .withColumns(separation(F.col("search"), F.col("point")))
+            .where((least <= self._chord) & (F.col("most_days") >= first_day) & (F.col("least_days") <= last_day))
+        )
+        if nearest_within_km is not None:
+            surely_met = F.min(most).over(Window.partitionBy("tile", "search")) + km_to_chord(nearest_within_km)
+            meetings = meetings.withColumn("bound", surely_met).where(least <= F.col("bound"))
+        is_whole = (most <= self._chord) & (F.col("least_days") >= first_day) & (F.col("most_days") <= last_day)
+        meetings = stage(
+            meetings.select("tile", "search.patch", "point.patch", is_whole & F.lit(bool(summed))).toDF(*_CALL, "whole")
         )
-        hot = broadcast_if_few(hot)
-
-        def salted(rows: DataFrame, own: str, other: str) -> GroupedData:
-            own_count, other_count = (F.greatest(f"{side}_chunks", F.lit(1)) for side in (own, other))
-            return (
-                rows.join(hot, "tile", "left")
-                .withColumn(f"{own}_chunk", F.pmod(F.xxhash64(*rows.columns), own_count))
-                .withColumn(f"{other}_chunk", F.explode(F.sequence(F.lit(0), other_count - 1)))
-                .drop("search_chunks", "point_chunks")
-                .groupBy("tile", "search_chunk", "point_chunk")
-            )
 
-        together = salted(searches, "search", "point").cogroup(salted(points, "point", "search"))
-        return together.applyInArrow(function, schema)
+        # One further call per patch of searches brings the sums, and tells of the searches that meet no point.
+        apart, further = meetings.where("NOT whole").drop("whole"), F.lit(-1).cast("long")
+        searches, points = searches.withColumnRenamed("patch", _CALL[1]), points.withColumnRenamed("patch", _CALL[2])
+        left = searches.join(apart, ["tile", "search_chunk"]).unionByName(searches.withColumn("point_chunk", further))
+        right = points.join(apart, ["tile", "point_chunk"])
+        if summed:
+            anyone = F.min(F.struct(*points.drop("tile", "point_chunk", *summed).columns)).alias("anyone")
+            totals = points.groupBy("tile", "point_chunk").agg(anyone, *sums(*summed))
+            totals = totals.join(meetings.where("whole"), ["tile", "point_chunk"]).withColumn("point_chunk", further)
+            right = right.unionByName(totals.select(*_CALL, "anyone.*", *summed))
+        return left, right
 
     def _in_own_tile(self, rows: DataFrame) -> DataFrame:
         band = self._band(F.col("latitude"))

@@ -62,10 +62,9 @@ def group_into_communities(historical: DataFrame) -> DataFrame:
     edges = rivalries(historical)
     members = stage(find_communities(edges))
     inside = F.when(F.col("community") == F.col("community_b"), F.col("weight"))
+    opposed = attach(both_directions(edges), members.select("node", "community").toDF("b", "community_b"), ["b"])
     actors = stage(
-        both_directions(edges)
-        .join(members.select("node", "community").toDF("b", "community_b"), "b")
-        .join(members.toDF("a", "system", "community"), "a")
+        attach(opposed, members.toDF("a", "system", "community"), ["a"])
         .groupBy(F.col("a").alias("actor"), "system", "community")
         .agg(F.sum("weight").alias("events"), (or_zero(F.sum(inside)) / F.sum("weight")).alias("inside_share"))
     )
