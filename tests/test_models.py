@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import HISTORICAL_SCHEMA, data_folder, frame, in_order, rows_of, select_rows
+from tollbook.functions.geo import is_located, unit_vector
 from tollbook.models.confirmation import candidate_confirmation_model, predict_confirmation
 from tollbook.models.contagion import fit_contagion, violence_contagion_model
 from tollbook.models.forecasts import (
@@ -16,8 +17,9 @@ from tollbook.models.forecasts import (
     forecast_cell_risk,
     forecast_country_months,
 )
+from tollbook.models.logistic import class_probabilities, fit_tag_model
 from tollbook.models.violence_type import classify_violence, violence_type_model
-from tollbook.models.zones import assign_zones, event_location_zones
+from tollbook.models.zones import assign_zones, event_location_zones, learn_centres
 from tollbook.sources import tables
 
 
@@ -43,6 +45,9 @@ def test_a_saved_classifier_scores_alike_whatever_the_code_and_sides(spark, awkw
         {"type_of_violence": F.lit(3), "side_b": F.lit("Civilians"), "conflict_name": F.lit("Other")}
     )
     assert rows_of(classify_violence(recoded, str(tmp_path / "model"))) == found
+    assert violence_type_model(spark, awkward_folder, str(tmp_path / "model")).count() == len(found)
+    with pytest.raises(ValueError, match="other than a model"):
+        violence_type_model(spark, awkward_folder, str(tmp_path))
 
 
 def test_confirmation_probabilities_beat_the_training_share(spark):
@@ -155,35 +160,52 @@ def test_with_few_distinct_positions_each_is_its_own_centre(spark, awkward_folde
     assert set(zones) == set(range(len(np.unique(on_sphere(*position).round(9) + 0.0, axis=0))))
 
 
-def simulated_history(spark, same_cell: float, next_cell: float):
-    """Events on a patch astride the antimeridian, each with offspring 2 and 10 days later."""
+def simulated_history(spark, effects: dict[tuple[int, int], float]):
+    """Events on a patch astride the antimeridian, with a mean number of offspring for some kilometres and days."""
     chance = np.random.default_rng(0)
-    generation = np.column_stack([chance.integers(0, top, 12_000) for top in (16, 16, 3652)])
+    places, days = chance.uniform(0, 400, (12_000, 2)) @ [1, 1j], chance.integers(0, 3652, 12_000)
     generations = []
-    while len(generation):
-        generations.append(generation)
-        steps = {(0, 0, 2): same_cell, (0, 1, 10): next_cell}
-        generation = np.concatenate(
-            [generation.repeat(chance.poisson(mean, len(generation)), axis=0) + step for step, mean in steps.items()]
-        )
-    row, col, day = np.concatenate(generations).T
+    while len(days):
+        generations.append((places, days))
+        children = []
+        for (km, delay), mean in effects.items():
+            parents = np.arange(len(days)).repeat(chance.poisson(mean, len(days)))
+            steps = km * np.exp(2j * np.pi * chance.random(len(parents)))
+            children.append((places[parents] + steps, days[parents] + delay))
+        places, days = map(np.concatenate, zip(*children))
+    places, days = map(np.concatenate, zip(*generations))
     columns = {
-        "id": np.arange(len(day)),
-        "latitude": 10.1 + row / 4,
-        "longitude": (358.1 + col / 4) % 360 - 180,
-        "date_start": [str(date(2000, 1, 1) + timedelta(days)) for days in day.tolist()],
+        "id": np.arange(len(days)),
+        "latitude": places.imag / 111.2,
+        "longitude": (358.1 + places.real / 111.2) % 360 - 180,
+        "date_start": [str(date(2000, 1, 1) + timedelta(day)) for day in days.tolist()],
     }
-    return spark.createDataFrame(pd.DataFrame(columns)[day < 3652])
+    return spark.createDataFrame(pd.DataFrame(columns)[days < 3652])
 
 
-@pytest.mark.parametrize(("same_cell", "next_cell"), [(0.3, 0.15), (0.0, 0.0)])
-def test_contagion_is_recovered_where_it_was_planted_and_nowhere_else(spark, same_cell, next_cell):
-    rows = fit_contagion(simulated_history(spark, same_cell, next_cell)).collect()
-    found = {(row.ring, row.from_day): row.triggered_events for row in rows}
-    assert found == pytest.approx(dict.fromkeys(found, 0) | {(0, 1): same_cell, (1, 8): next_cell}, abs=0.04)
+@pytest.mark.parametrize(("near", "far", "late"), [(0.2, 0.15, 0.1), (0.0, 0.0, 0.0)])
+def test_contagion_is_recovered_where_it_was_planted_and_nowhere_else(spark, near, far, late):
+    rows = fit_contagion(simulated_history(spark, {(5, 2): near, (20, 10): far, (0, 45): late})).collect()
+    found = {(row.to_km, row.to_day): row.triggered_events for row in rows}
+    assert found == pytest.approx(dict.fromkeys(found, 0) | {(10, 3): near, (25, 14): far, (2, 60): late}, abs=0.04)
     assert rows[0].branching_ratio + rows[0].background_share == pytest.approx(1, abs=0.01)
 
 
 def test_contagion_stays_finite_on_awkward_rows(spark, awkward_folder):
     values = np.array(violence_contagion_model(spark, awkward_folder).collect())
-    assert values.shape[0] == 16 and np.isfinite(values).all() and (values >= 0).all()
+    assert values.shape[0] == 35 and np.isfinite(values).all() and (values >= 0).all()
+
+
+def test_reaching_an_iteration_limit_is_reported(spark):
+    events = tables.historical(spark, data_folder("sf0.001"))
+    with pytest.warns(RuntimeWarning, match="contagion model did not converge"):
+        assert fit_contagion(events, [5], [30], max_iterations=1).count() == 1
+    with pytest.warns(RuntimeWarning, match="zones did not converge"):
+        learn_centres(events.where(is_located()).groupBy(unit_vector()).count(), 1, max_iterations=1)
+
+
+def test_a_rare_tag_still_counts(spark):
+    examples = spark.range(3000).selectExpr("array(if(id < 3, 'rare', 'usual')) AS tags", "int(id < 3) AS label")
+    tagged = spark.createDataFrame([(0, ["rare"]), (1, ["unseen"])], "id long, tags array<string>")
+    rare, unseen = sorted(class_probabilities(fit_tag_model(examples, 2), tagged).collect())
+    assert rare.probabilities[1] > 1.5 * unseen.probabilities[1]

@@ -1,45 +1,41 @@
 """How strongly, how far and for how long an event raises the chance of further events.
 
-The model is a self-exciting (Hawkes) process on a grid of cells and days. The expected number of
-events in a cell on a day is a background rate plus a contribution from every recent event nearby.
-That contribution has no assumed shape: as in Marsan and Lengliné (2008), it is fitted separately
-for each ring of cells around the event and each band of days after it.
-
-The background follows where events lie in the long run and how violent each area was in each
-year, so a place that is merely busy, or a war that merely starts, does not pass for contagion.
-Only cell-days with an event are ever built; the quiet ones enter the likelihood in closed form.
+The model is a self-exciting (Hawkes) process. An event either belongs to the background, or follows an
+earlier one at some distance after some days. That influence has no assumed shape: as in Marsan and
+Lengliné (2008), it is fitted separately for each band of kilometres and each band of days.
+
+Only the timing of events is explained, given where they happen, and the background follows how violent
+each area was in each year. So a place that is merely busy, or a war that merely starts, does not pass for
+contagion.
 """
 
-import math
+import warnings
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollbook.functions.events import start_day
-from tollbook.functions.geo import CELL, EARTH_RADIUS_KM, grid_cell, is_located
+from tollbook.functions.events import start_day, sums
+from tollbook.functions.geo import CELL, POSITION, grid_cell, is_located
+from tollbook.operators.joins import attach
+from tollbook.operators.proximity import count_in_bands
 from tollbook.operators.versions import distinct_events
 from tollbook.schema import DOUBLE, LONG, schema_of
 from tollbook.sources import tables
 from tollbook.workspace import stage
 
-CELL_DEGREES = 0.25
-RINGS = (0, 1, 2, 3)
-DAY_BANDS = ((1, 3), (4, 7), (8, 14), (15, 28))
+# The upper ends of the bands of distance and of delay.
+BAND_KM = (2, 10, 25, 50, 100)
+BAND_DAYS = (3, 7, 14, 28, 60, 120, 365)
 
-_BANDS = list(product(RINGS, DAY_BANDS))
-_COLUMNS = round(360 / CELL_DEGREES)
-_AREA_CELLS = 8
-_TILE_ROWS, _TILE_DAYS = 32, 512
-_HORIZON = DAY_BANDS[-1][1]
+_AREA_DEGREES = 2.0
 _RESULT = schema_of(
-    ring=LONG,
-    distance_km=DOUBLE,
+    from_km=DOUBLE,
+    to_km=DOUBLE,
     from_day=LONG,
     to_day=LONG,
     triggered_events=DOUBLE,
@@ -50,66 +46,28 @@ _RESULT = schema_of(
 )
 
 
-def _background(cell_days: DataFrame) -> DataFrame:
-    """Add ``background``: the area's events per day in that year, times the cell's share of the area.
+def _background(sites: DataFrame) -> DataFrame:
+    """Add ``background``: the share of the area's events that fall on one day of that year."""
+    placed = sites.select("*", *grid_cell(_AREA_DEGREES), F.year(F.date_from_unix_date("day")).alias("year"))
+    years = placed.groupBy(*CELL, "year").agg(F.sum("count").alias("in_year"))
+    shares = attach(years, years.groupBy(*CELL).agg(F.sum("in_year").alias("in_area")), CELL)
+    joined = attach(placed, shares, [*CELL, "year"])
+    return joined.selectExpr(*sites.columns, "in_year / in_area / 365.25D AS background")
 
-    An area is a fixed number of cells, so it has a bounded number of rows per day.
-    """
-    placed = cell_days.withColumns(
-        {
-            "area_row": F.floor(F.col("cell_row") / _AREA_CELLS),
-            "area_col": F.floor(F.col("cell_col") / _AREA_CELLS),
-            "year": F.year(F.date_from_unix_date("day")),
-        }
-    )
-    for name, keys in {"in_area": (), "in_cell": CELL, "in_year": ("year",)}.items():
-        placed = placed.withColumn(name, F.sum("count").over(Window.partitionBy("area_row", "area_col", *keys)))
-    return placed.select(*cell_days.columns, F.expr("in_cell / in_area * in_year / 365.25D").alias("background"))
-
-
-def _rates_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-    """The ``rates`` of a tile's own cell-days. The tile also holds a margin of their possible causes."""
-    days = tile["day"].to_numpy(np.int64)
-    days = days - days.min() + _HORIZON + 1
-
-    def slot(rows: np.ndarray, cols: np.ndarray, on_days: np.ndarray) -> np.ndarray:
-        return (rows * _COLUMNS + cols % _COLUMNS) * (_TILE_DAYS + 3 * _HORIZON) + on_days
-
-    rows, cols = (tile[axis].to_numpy(np.int64) for axis in CELL)
-    order = np.argsort(slot(rows, cols, days))
-    slots = slot(rows, cols, days)[order]
-    running = np.concatenate([[0], tile["count"].to_numpy()[order].cumsum()])
-    own = order[tile["is_own"].to_numpy()[order]]
-
-    # A cell's days lie side by side, so its events in a band of days are a difference of running counts.
-    edges = np.array([first for first, _ in DAY_BANDS] + [_HORIZON + 1])
-    causes = np.zeros((len(RINGS), len(DAY_BANDS), len(own)))
-    for north, east in product(range(-RINGS[-1], RINGS[-1] + 1), repeat=2):
-        today = slot(rows[own] + north, cols[own] + east, days[own])
-        through = running[np.searchsorted(slots, today - edges[:, None], side="right")]
-        causes[max(abs(north), abs(east))] += through[:-1] - through[1:]
-
-    sizes = [max(1, 8 * ring) * (last - first + 1) for ring, (first, last) in _BANDS]
-    rates = np.column_stack([tile["background"].to_numpy()[own], causes.reshape(len(_BANDS), -1).T / sizes])
-    return pd.DataFrame({"count": tile["count"].to_numpy()[own], "rates": pd.Series(list(rates), dtype=object)})
-
-
-def _rates(cell_days: DataFrame) -> DataFrame:
-    """Each cell-day's ``count`` and ``rates``: its background, then each band's events per cell-day.
-
-    A tile is a strip of latitude over some months. The grid caps its size, and no pairs are formed.
+
+def _rates(sites: DataFrame, band_km: Sequence[float], band_days: Sequence[int]) -> DataFrame:
+    """For each position and day, its ``count`` and the chance of that day under each explanation as ``rates``.
+
+    The background comes first. For a band it is the share of all other events at that distance that lie
+    that many days before, per day.
     """
-    row, day, reach = F.col("cell_row"), F.col("day"), RINGS[-1]
-    strips = F.sequence(F.floor((row - reach) / _TILE_ROWS), F.floor((row + reach) / _TILE_ROWS))
-    periods = F.sequence(F.floor(day / _TILE_DAYS), F.floor((day + _HORIZON) / _TILE_DAYS))
-    is_own = (F.col("strip") == F.floor(row / _TILE_ROWS)) & (F.col("period") == F.floor(day / _TILE_DAYS))
-    return (
-        cell_days.withColumn("strip", F.explode(strips))
-        .withColumn("period", F.explode(periods))
-        .withColumn("is_own", is_own)
-        .groupBy("strip", "period")
-        .applyInPandas(_rates_in_tile, "count long, rates array<double>")
-    )
+    places = stage(sites.groupBy(*POSITION).agg(*sums("count")))
+    ever = count_in_bands(places, band_km).withColumnRenamed("counts", "ever")
+    recent = count_in_bands(sites, band_km, band_days)
+    bands = enumerate(product(range(len(band_km)), np.diff([0, *band_days])))
+    rates = [f"counts[{band}] / greatest(ever[{ring}] - {int(ring == 0)}, 1) / {days}" for band, (ring, days) in bands]
+    joined = attach(_background(sites).join(recent, [*POSITION, "day"]), ever, POSITION)
+    return joined.selectExpr("count", f"array(background, {', '.join(rates)}) AS rates")
 
 
 def _derivatives(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -123,19 +81,15 @@ def _derivatives(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iter
 
 
 def _maximise_likelihood(
-    observations: DataFrame, totals: Sequence[float], tolerance: float = 1e-4, max_iterations: int = 50
+    observations: DataFrame, size: int, events: int, max_iterations: int, tolerance: float = 1e-4
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Non-negative weights for the ``rates``, and their standard errors, by Newton's method.
-
-    ``totals`` holds each rate's sum over all cell-days, quiet ones included.
-    """
-    size = len(totals)
+    """Non-negative weights for the ``size`` ``rates``, and their standard errors, by Newton's method."""
     weights = np.array([0.5] + [0.1 / size] * (size - 1))
     for _ in range(max_iterations):
         parts = observations.mapInArrow(partial(_derivatives, weights=weights), "entry long, value double")
         entries = sorted(parts.groupBy("entry").sum("value").collect())
         curvature = np.array([value for _, value in entries]).reshape(size, size)
-        slope = curvature @ weights - totals
+        slope = curvature @ weights - events
         # A weight may lose at most nine tenths in a step, which keeps every rate positive.
         step = np.zeros(size)
         for index in list(range(size)) * 100:
@@ -144,39 +98,45 @@ def _maximise_likelihood(
         weights = np.where(curvature.diagonal() > 0, weights + step, 0.0)
         if np.abs(step).max() < tolerance:
             break
+    else:
+        warnings.warn(f"the contagion model did not converge in {max_iterations} iterations", RuntimeWarning)
     return np.where(weights < tolerance, 0.0, weights), np.sqrt(np.abs(np.linalg.pinv(curvature).diagonal()))
 
 
-def fit_contagion(historical: DataFrame) -> DataFrame:
-    """One row per ring and band of days, with the ``triggered_events`` there that one event brings on.
+def fit_contagion(
+    historical: DataFrame,
+    band_km: Sequence[float] = BAND_KM,
+    band_days: Sequence[int] = BAND_DAYS,
+    max_iterations: int = 50,
+) -> DataFrame:
+    """One row per band of distance and of days, with the ``triggered_events`` there that one event brings on.
 
-    ``distance_km`` is the ring's distance to the north and south. ``branching_ratio`` adds up all
-    rows, and ``background_share`` is the part of all events that the model ascribes to no other.
+    ``branching_ratio`` adds up all rows, and ``background_share`` is the part of all events that the model
+    ascribes to no other. If the last bands are not near zero, the effect reaches further: add bands.
+    Positions are rounded to a hundredth of a degree, about a kilometre.
     """
     spark = historical.sparkSession
-    day = F.unix_date(start_day()).alias("day")
-    events = distinct_events(historical.where(is_located()), *grid_cell(CELL_DEGREES), day).dropna()
-    cell_days = stage(events.groupBy(*CELL, "day").count())
-    last_day = cell_days.agg(F.max("day")).first()[0]
-    if last_day is None:
+    position, day = [F.round(axis, 2).alias(axis) for axis in POSITION], F.unix_date(start_day()).alias("day")
+    events = distinct_events(historical.where(is_located()), *position, day).dropna()
+    sites = stage(events.groupBy(*POSITION, "day").count())
+    total = sites.agg(F.sum("count")).first()[0]
+    if total is None:
         return spark.createDataFrame([], _RESULT)
 
-    def observed(first: int, last: int) -> Column:
-        days_on_record = F.greatest(F.least(last_day - F.col("day"), F.lit(last)) - first + 1, F.lit(0))
-        return F.sum(F.col("count") * days_on_record) / (last - first + 1)
-
-    totals = cell_days.agg(F.sum("count"), *[observed(*days) for _, days in _BANDS]).first()
-    weights, errors = _maximise_likelihood(stage(_rates(_background(cell_days))), totals)
-
+    bands = list(product(pairwise(map(float, [0, *band_km])), pairwise([0, *band_days])))
+    observations = stage(_rates(sites, band_km, band_days))
+    weights, errors = _maximise_likelihood(observations, len(bands) + 1, total, max_iterations)
     background, *triggered = weights.tolist()
-    branching, ring_km = sum(triggered), math.radians(CELL_DEGREES) * EARTH_RADIUS_KM
+    branching = sum(triggered)
     rows = [
-        (ring, ring * ring_km, *days, size, error, size / branching if size else 0.0, branching, background)
-        for (ring, days), size, error in zip(_BANDS, triggered, errors[1:].tolist())
+        (*kilometres, before + 1, last, size, error, size / branching if size else 0.0, branching, background)
+        for (kilometres, (before, last)), size, error in zip(bands, triggered, errors[1:].tolist())
     ]
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=_RESULT.names), _RESULT)
 
 
-def violence_contagion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def violence_contagion_model(
+    spark: SparkSession, data_dir: str, band_km: Sequence[float] = BAND_KM, band_days: Sequence[int] = BAND_DAYS
+) -> DataFrame:
     """How much further violence does a historical event bring on, at what distance and how soon?"""
-    return fit_contagion(tables.historical(spark, data_dir))
+    return fit_contagion(tables.historical(spark, data_dir), band_km, band_days)

@@ -103,8 +103,9 @@ def _cell_timelines(historical: DataFrame, year: int, years_back: int) -> DataFr
 def forecast_cell_risk(historical: DataFrame, year: int, training_years: int = 8) -> DataFrame:
     """For each half-degree cell with a violent past, the ``risk`` of an event in ``year``, and the ``hit``.
 
-    A logistic regression learns from each of the preceding years how the record of a cell and its
-    surroundings up to then foretold that year.
+    A logistic regression learns from each of the preceding ``training_years`` how the record of a cell
+    and its surroundings up to then foretold that year. That bounds the labelled rows to so many per
+    cell; their features still take in the whole history.
     """
     target = F.col("target")
 
@@ -142,6 +143,6 @@ def country_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_country_months(tables.historical(spark, data_dir), date(2020, 1, 1), months=24)
 
 
-def cell_risk_forecast(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
-    """The chance of violence in ``year`` for every grid cell that saw any before."""
-    return forecast_cell_risk(tables.historical(spark, data_dir), year)
+def cell_risk_forecast(spark: SparkSession, data_dir: str, year: int = 2021, training_years: int = 8) -> DataFrame:
+    """The chance of violence in ``year`` for every grid cell that saw any, learned from ``training_years`` before."""
+    return forecast_cell_risk(tables.historical(spark, data_dir), year, training_years)

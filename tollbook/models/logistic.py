@@ -1,15 +1,18 @@
 """Logistic regression on descriptive tags, shared by the classifiers."""
 
+import warnings
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.workspace import checkpoint, stage
+from tollbook.workspace import checkpoint
 
-MAX_VOCABULARY = 10_000
+HASH_SLOTS = 1 << 16
+MAX_ITERATIONS = 300
 
 
 def tag(name: str, value: Column) -> Column:
@@ -22,33 +25,26 @@ def magnitude(count: Column) -> Column:
     return F.when(count > 0, F.floor(F.log2(count)) + 1).otherwise(F.signum(count).cast("long"))
 
 
-def fit_tag_model(
-    examples: DataFrame, classes: int, min_share: float = 0.002, penalty: float = 0.002
-) -> PipelineModel:
+def fit_tag_model(examples: DataFrame, classes: int, penalty: float = 0.0005, slots: int = HASH_SLOTS) -> PipelineModel:
     """Learn the ``label``, from 0 to ``classes - 1``, of rows from their array of ``tags``.
 
-    Tags that occur less than ``min_share`` times per row are too rare to learn from. Rows that are equal
-    without them are merged into one weighted row, so the solver's passes read far less than the
-    table. One tagless example of every class keeps all probabilities above zero.
+    Every tag is hashed to one of ``slots`` features, and the penalty keeps rare ones from weighing much.
+    Equal rows are merged into one weighted row. One tagless example of every class keeps all
+    probabilities above zero.
     """
-    examples = stage(examples.select("tags", F.col("label").cast("double")))
-    frequent = (
-        examples.select(F.explode("tags").alias("tag"))
-        .groupBy("tag")
-        .count()
-        .where(F.col("count") >= min_share * examples.count())
-        .orderBy(F.desc("count"), "tag")
-        .take(MAX_VOCABULARY)
-    )
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.tag for row in frequent] or [""], inputCol="tags", outputCol="features", binary=True
-    )
+    examples = examples.select("tags", F.col("label").cast("double"))
+    encoder = HashingTF(numFeatures=slots, binary=True, inputCol="tags", outputCol="features")
     priors = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("tags"), F.col("id").cast("double").alias("label")
     )
     merged = encoder.transform(examples.unionByName(priors)).groupBy("features", "label").count()
-    solver = LogisticRegression(weightCol="count", regParam=penalty, maxIter=50, tol=1e-4)
-    return PipelineModel([encoder, solver.fit(checkpoint(merged))])
+    solver = LogisticRegression(
+        weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    )
+    model = solver.fit(checkpoint(merged))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the classifier did not converge in {MAX_ITERATIONS} iterations", RuntimeWarning)
+    return PipelineModel([encoder, model])
 
 
 def class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.files import exists, is_folder, matching, reject_wildcards
 from tollbook.functions.events import VIOLENCE_LABELS
 from tollbook.models.logistic import class_probabilities, fit_tag_model, magnitude, tag
 from tollbook.operators.versions import distinct_events
@@ -46,6 +47,11 @@ def classify_violence(candidates: DataFrame, model: PipelineModel | str) -> Data
 
 def violence_type_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Train on the history, save the model in ``folder`` for later releases, and score the candidates."""
+    folder = folder or new_folder(spark, "model")
+    reject_wildcards(folder)
+    held = {entry.rpartition("/")[2] for entry in matching(spark, f"{folder}/*")}
+    if held not in (set(), {"metadata", "stages"}) or (exists(spark, folder) and not is_folder(spark, folder)):
+        raise ValueError(f"refusing to replace {folder}, which holds something other than a model")
     model = train_violence_classifier(tables.historical(spark, data_dir))
-    model.save(folder or new_folder(spark, "model"))
+    model.write().overwrite().save(folder)
     return classify_violence(tables.candidates(spark, data_dir), model)

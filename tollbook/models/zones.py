@@ -1,6 +1,7 @@
 """Geographic zones of violence, learned by k-means on the sphere from coordinates alone."""
 
 import math
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -78,6 +79,8 @@ def learn_centres(
             centres = [_direction(total) for total in totals]
         else:
             break
+    else:
+        warnings.warn(f"the zones did not converge in {max_iterations} iterations", RuntimeWarning)
     return centres
 
 
