@@ -4,13 +4,19 @@ WITH usual AS (
     FROM (SELECT country, where_coordinates, latitude, longitude, count(*) AS events
           FROM history WHERE located GROUP BY ALL)
     ORDER BY events DESC, latitude, longitude
-), trials AS (
-    SELECT id, usual_north, usual_east, unnest(range(7)) AS turn,
-           unnest(['none', 'latitude_sign', 'longitude_sign', 'swapped', 'latitude_point', 'longitude_point',
-                   'usual_position']) AS repair,
-           unnest([latitude, -latitude, latitude, longitude, latitude / 1000, latitude, usual_north]) AS north,
-           unnest([longitude, longitude, -longitude, latitude, longitude, longitude / 1000, usual_east]) AS east
+), shifted AS (
+    SELECT *, [latitude / 10, latitude * 10, latitude / 100, latitude * 100, latitude / 1000, latitude * 1000] AS norths,
+           [longitude / 10, longitude * 10, longitude / 100, longitude * 100, longitude / 1000, longitude * 1000] AS easts
     FROM history JOIN usual USING (country, where_coordinates)
+), trials AS (
+    SELECT id, usual_north, usual_east, unnest(range(24)) AS turn,
+           unnest(['none', 'latitude_sign', 'longitude_sign', 'both_signs', 'swapped'] || repeat(['latitude_point'], 6)
+                  || repeat(['longitude_point'], 6) || repeat(['both_points'], 6) || ['usual_position']) AS repair,
+           unnest([latitude, -latitude, latitude, -latitude, longitude]
+                  || norths || repeat([latitude], 6) || norths || [usual_north]) AS north,
+           unnest([longitude, longitude, -longitude, -longitude, latitude]
+                  || repeat([longitude], 6) || easts || easts || [usual_east]) AS east
+    FROM shifted
 )
 SELECT * FROM (
     SELECT DISTINCT ON (id) id, repair, north AS latitude, east AS longitude
@@ -21,3 +27,5 @@ SELECT * FROM (
           <= pow(sin(100 / 6371 / 2), 2)
     ORDER BY turn)
 WHERE repair <> 'none'
+UNION ALL
+SELECT id, 'unrepairable', NULL, NULL FROM history ANTI JOIN usual USING (country, where_coordinates) WHERE NOT located

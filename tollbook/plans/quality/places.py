@@ -1,5 +1,7 @@
 """Events whose position or region disagrees with how their place is usually coded."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ USUAL_POSITION = ("usual_latitude", "usual_longitude")
 
 
 def _with_usual_position(historical: DataFrame) -> DataFrame:
-    """The events of every place that has a located event, with the position of most of those."""
-    events = stage(distinct_events(historical.dropna(subset=PLACE), *PLACE, *POSITION))
-    positions = events.where(is_located()).groupBy(*PLACE, *POSITION).count()
-    return attach(events, commonest(positions, PLACE, POSITION), PLACE)
+    """Every event with the position of most located events of its place; null if there is no such place."""
+    events = stage(distinct_events(historical, *PLACE, *POSITION))
+    positions = events.dropna(subset=PLACE).where(is_located()).groupBy(*PLACE, *POSITION).count()
+    return attach(events, commonest(positions, PLACE, POSITION), PLACE, "left")
 
 
 def _is_in_place(tolerance_km: float) -> Column:
@@ -34,39 +36,48 @@ def find_misplaced(historical: DataFrame, tolerance_km: float = 100) -> DataFram
     )
 
 
+def _shift_point(value: Column, places: int) -> Column:
+    return value * 10**places if places > 0 else value / 10**-places
+
+
 def propose_positions(historical: DataFrame, tolerance_km: float = 100) -> DataFrame:
     """A better position for each event that has none, or one far from its place's, and the ``repair`` made.
 
     The common slips of data entry are undone in turn until one brings the event near its place,
     which keeps the event's own precision. Failing that, the place's usual position is proposed.
+    An event without a position whose place has none either is ``unrepairable``.
     """
     north, east = map(F.col, POSITION)
-    repairs = {
-        "latitude_sign": (-north, east),
-        "longitude_sign": (north, -east),
-        "swapped": (east, north),
-        "latitude_point": (north / 1000, east),
-        "longitude_point": (north, east / 1000),
-        "usual_position": tuple(map(F.col, USUAL_POSITION)),
-    }
+    shifts = [partial(_shift_point, places=places) for places in (-1, 1, -2, 2, -3, 3)]
+    repairs = [
+        ("latitude_sign", -north, east),
+        ("longitude_sign", north, -east),
+        ("both_signs", -north, -east),
+        ("swapped", east, north),
+        *[("latitude_point", shift(north), east) for shift in shifts],
+        *[("longitude_point", north, shift(east)) for shift in shifts],
+        *[("both_points", shift(north), shift(east)) for shift in shifts],
+        ("usual_position", *map(F.col, USUAL_POSITION)),
+        ("unrepairable", F.lit(None), F.lit(None)),
+    ]
     trials = F.stack(
         F.lit(len(repairs)),
-        *[part for turn, name in enumerate(repairs) for part in (F.lit(turn), F.lit(name), *repairs[name])],
+        *[part for turn, repair in enumerate(repairs) for part in map(F.lit, (turn, *repair))],
     )
     fitting = (
         _with_usual_position(historical)
         .where(~_is_in_place(tolerance_km))
         .select("id", *USUAL_POSITION, trials.alias("turn", "repair", *POSITION))
-        .where(_is_in_place(tolerance_km))
+        .where(_is_in_place(tolerance_km) | (F.col("repair") == "unrepairable"))
     )
     return earliest(fitting, ["id"], ["turn"]).select("id", "repair", *POSITION)
 
 
 def find_wrong_regions(historical: DataFrame) -> DataFrame:
     """Events whose region is missing, or is not the one that most events of their country have."""
-    events = distinct_events(historical.dropna(subset=["country"]), "country", "region")
+    events = distinct_events(historical, "country", "region")
     usual = commonest(events.dropna().groupBy("country", "region").count(), ["country"], ["region"])
-    return attach(events, usual, ["country"]).where(~F.col("region").eqNullSafe(F.col("usual_region")))
+    return attach(events, usual, ["country"], "left").where("region IS NULL OR region != usual_region")
 
 
 def misplaced_events(spark: SparkSession, data_dir: str) -> DataFrame:

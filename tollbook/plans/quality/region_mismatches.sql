@@ -4,5 +4,5 @@ WITH usual AS (
     ORDER BY events DESC, region
 )
 SELECT id, country, region, usual_region
-FROM history JOIN usual USING (country)
-WHERE region IS DISTINCT FROM usual_region
+FROM history LEFT JOIN usual USING (country)
+WHERE region IS NULL OR region <> usual_region

@@ -1,10 +1,9 @@
 """The dashboard's headline figures, over all rows of both feeds."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.events import NON_STATE, ONE_SIDED, STATE_BASED, deaths, or_zero, sums, toll, violence
-from tollbook.operators.ranking import number_rows
 from tollbook.sinks.publish import Table
 from tollbook.sources import tables
 
@@ -22,7 +21,9 @@ def rank_regions(events: DataFrame) -> DataFrame:
     regions = events.groupBy("region").agg(
         F.count("*").alias("events"), F.sum(deaths()).alias("deaths_total")
     )
-    return number_rows(regions, [F.desc("deaths_total"), F.asc_nulls_last("region")])
+    # The world has a handful of regions, so one task can number their totals.
+    position = F.row_number().over(Window.orderBy(F.desc("deaths_total"), F.asc_nulls_last("region")))
+    return regions.withColumn("position", position.cast("long"))
 
 
 def totals_for_all_filters(events: DataFrame) -> DataFrame:
