@@ -41,7 +41,9 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def with_notes(corpus: DataFrame, notes: DataFrame) -> DataFrame:
     """Join texts to a stored table of ``notes`` by ``doc_id``, dropping texts without a note before the shuffle."""
-    return corpus.join(broadcast_if_few(notes.select("doc_id")), "doc_id", "left_semi").join(notes, "doc_id")
+    noted = corpus.join(broadcast_if_few(notes.select("doc_id")), "doc_id", "left_semi")
+    # A hash join spares sorting the texts, and is the same plan at every size.
+    return noted.join(notes.hint("shuffle_hash"), "doc_id")
 
 
 def with_optional_notes(corpus: DataFrame, notes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tollbook.llm.arrays import binary_array, by_bytes, list_array, mix, owners,
 from tollbook.llm.corpus import identified, texts, with_notes, with_optional_notes
 from tollbook.llm.edit_distance import is_within
 from tollbook.llm.expressions import let
-from tollbook.llm.linking import linked_groups, with_both
+from tollbook.llm.linking import involved, linked_groups, with_both
 from tollbook.llm.sharing import count_shared
 from tollbook.llm.words import Words, folded_words
 from tollbook.operators.joins import attach
@@ -134,10 +134,10 @@ def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float
         return pa.array([is_within(a, b, int(max(len(a), len(b)) * edit_share)) for a, b in pairs], pa.bool_())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        involved = stage(distinct.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
-        close = with_both(pairs, involved.select("node", "n_words", "simhash"))
+        lines = stage(involved(pairs, distinct))
+        close = with_both(pairs, lines.select("node", "n_words", "simhash"))
         close = close.where(plausible(F.col("left"), F.col("right"))).select("a", "b")
-        return with_both(close, stage(_words_of(corpus, involved))).where(is_similar("left.words", "right.words"))
+        return with_both(close, stage(_words_of(corpus, lines))).where(is_similar("left.words", "right.words"))
 
     can_differ = (F.col("n_words") + 1) * edit_share >= 1
     return linked_groups(_postings(distinct.where(can_differ), blocks), plausible, verify)

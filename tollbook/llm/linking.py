@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.components import CHUNK_EDGES, connected_components
-from tollbook.operators.joins import attach
+from tollbook.operators.joins import attach, broadcast_if_few
 from tollbook.workspace import stage
 
 FEW_OUTSIDERS = 4
@@ -27,6 +27,11 @@ def components_of(edges: DataFrame) -> DataFrame:
     return stage(connected_components(edges.repartition(2 * edges.count() // CHUNK_EDGES + 1)))
 
 
+def involved(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` that stored pairs ``a``, ``b`` mention, so that no others are shuffled for them."""
+    return nodes.join(broadcast_if_few(pairs.select(F.explode(F.array("a", "b")).alias("node"))), "node", "left_semi")
+
+
 def with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add to pairs ``a``, ``b`` the rows of ``nodes`` for either side, as the structs ``left`` and ``right``."""
     for key, side in (("a", "left"), ("b", "right")):
@@ -97,7 +102,7 @@ def linked_groups(
         buckets = stage(_survey(members, seed))
         crowded = buckets.where(F.col("outsiders") > FEW_OUTSIDERS)
         open_pairs = crowded.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0]
-        if not open_pairs or open_pairs > open_before / 2:
+        if not open_pairs or open_pairs > open_before / 2 or (links and open_pairs <= postings.count()):
             return add_links(_remaining_pairs(members, buckets, plausible))
         groups, open_before = add_links(_probing_pairs(members, crowded)), open_pairs
         members = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
