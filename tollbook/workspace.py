@@ -1,5 +1,6 @@
 """Where jobs keep intermediate results so that they survive the loss of an executor."""
 
+import gc
 import tempfile
 import uuid
 
@@ -45,3 +46,9 @@ def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     folder = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of stored steps, which it does only once their plans are garbage-collected."""
+    gc.collect()
+    spark._jvm.System.gc()
