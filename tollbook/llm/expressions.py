@@ -1,16 +1,11 @@
-"""Building blocks for scans that work on arrays within a row."""
-
-from collections.abc import Callable
+"""Running sums over an array within a row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLOCK = 128
-
+from tollbook.functions.binding import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda Spark would compute it again at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+_BLOCK = 128
 
 
 def _sums_from(first: Column, numbers: Column) -> Column:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.functions.binding import let
 from tollbook.llm.checksums import digits_of, passes_luhn, passes_mod_11, passes_mod_97, passes_routing_check
 from tollbook.llm.corpus import identified, texts
-from tollbook.llm.expressions import let, running_sums
+from tollbook.llm.expressions import running_sums
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40

@@ -21,7 +21,7 @@ from tollbook.llm.arrays import by_bytes, raw_bytes, run_offsets, unaligned, who
 from tollbook.llm.corpus import texts, with_notes, with_optional_notes
 from tollbook.llm.suffix_intervals import Repeat, maximal_repeats
 from tollbook.operators.joins import attach
-from tollbook.workspace import stage
+from tollbook.workspace import release_shuffles, stage
 
 MIN_LENGTH = 400
 MAX_SEGMENTS = 10_000
@@ -226,7 +226,8 @@ def cut_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, max_segments: int
     runs = _number_runs(_matches(docs, min_length, max_segments, _covered_stretch), ["doc_id"], 0)
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span")
     in_order = F.sort_array(F.collect_list("span")).alias("spans")
-    spans = runs.groupBy("doc_id", "run").agg(span).groupBy("doc_id").agg(in_order)
-    marked = with_optional_notes(texts(docs), stage(spans)).withColumn("spans", F.coalesce("spans", F.array()))
+    spans = stage(runs.groupBy("doc_id", "run").agg(span).groupBy("doc_id").agg(in_order))
+    release_shuffles(docs.sparkSession)
+    marked = with_optional_notes(texts(docs), spans).withColumn("spans", F.coalesce("spans", F.array()))
     kept = F.arrow_udf(_remaining, "binary")("text", "spans")
     return marked.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
