@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.corpus import identified, texts
 from tollbook.operators.ranking import top_per_group
-from tollbook.workspace import stage
 
 SAMPLE_DOCS = 400
 EXCERPT_CHARS = 500
@@ -61,8 +60,8 @@ class CompressionClassifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._letter, self._packers = regex.compile(_LETTER), {}
         settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_BTOPT, window_log=19, hash_log=17, chain_log=18, search_log=1, min_match=4,
-            target_length=8, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False,
+            strategy=zstandard.STRATEGY_LAZY, window_log=19, hash_log=17, chain_log=18, search_log=1, min_match=4,
+            format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False,
         )
         for lang, content in dictionaries.items():
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
