@@ -1,4 +1,4 @@
-"""Running sums over an array within a row."""
+"""Sums over the arrays within a row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from tollbook.functions.binding import let
 _BLOCK = 128
 
 
+def differing_bits(first: Column, second: Column, size: int) -> Column:
+    """The Hamming distance of two arrays of ``size`` integers."""
+    return sum(F.bit_count(first[part].bitwiseXOR(second[part])) for part in range(size))
+
+
 def _sums_from(first: Column, numbers: Column) -> Column:
     return F.aggregate(numbers, F.array(first), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
 

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import by_bytes, list_array, offsets_of
+from tollbook.llm.arrays import by_bytes, list_array, offsets_of, owners
 from tollbook.llm.corpus import texts, without
+from tollbook.llm.expressions import differing_bits
 from tollbook.llm.linking import linked_groups, with_both
 from tollbook.llm.sharing import count_shared
 from tollbook.llm.words import ngram_hashes, plain_words
@@ -31,6 +32,8 @@ ORDERS = 3
 
 # A token's place in an order is one number: a class of frequency above this many bits of a hash.
 _HASH_BITS = 56
+# Every token flips one bit of a set's parity, so two sets differ in at least as many tokens as bits.
+_PARITY_LONGS = 8
 
 
 def _shingle_sets(
@@ -61,8 +64,11 @@ def _flat_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterato
 
 def _listed_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for ids, sets in _shingle_sets(batches, shingle_words):
-        tokens = list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
-        yield pa.record_batch({"node": ids, "tokens": tokens})
+        tokens, offsets = np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets)))
+        bits = 64 * _PARITY_LONGS
+        odd = np.bincount(owners(offsets) * bits + tokens % bits, minlength=len(ids) * bits) & 1
+        parity = list_array(np.packbits(odd).view(np.int64), np.arange(len(offsets)) * _PARITY_LONGS)
+        yield pa.record_batch({"node": ids, "tokens": list_array(tokens, offsets), "parity": parity})
 
 
 def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
@@ -98,11 +104,17 @@ def _prefixes(sets: DataFrame, threshold: Fraction, orders: int) -> DataFrame:
 
 
 def _postings(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The index of the first order. If a token is the first that two sets share, they share at most its ``rest``."""
+    """The index of the first order. If a token is the first that two sets share, they share at most its ``rest``.
+
+    A set whose rarest tokens are still common ranks first, as it is likely the original of its near copies.
+    """
+    first = F.col("prefixes")[0]
+    rarity = F.aggregate(first, F.lit(0.0), lambda total, place: total - F.shiftright(place, _HASH_BITS))
     postings = (
-        prefixes.select("node", "n", F.posexplode(F.col("prefixes")[0]).alias("before", "bucket"))
+        prefixes.withColumn("rank", rarity / F.size(first))
+        .select("node", "n", "rank", F.posexplode(first).alias("before", "bucket"))
         .where(F.shiftright("bucket", _HASH_BITS) > 0)
-        .selectExpr("bucket", "node", "n", "n - before AS rest", "before / n AS rank")
+        .selectExpr("bucket", "node", "n", "n - before AS rest", "rank")
     )
     smallest = postings.groupBy("bucket").agg(F.min("n").alias("least"), F.count("*").alias("count")).where("count > 1")
     hopeful = _suffices(F.col("rest"), F.col("n") + F.col("least"), threshold)
@@ -113,15 +125,17 @@ def _similar_sets(sets: DataFrame, threshold: Fraction, orders: int) -> DataFram
     prefixes = stage(_prefixes(sets, threshold, orders))
 
     def plausible(left: Column, right: Column) -> Column:
-        return _suffices(F.least(left["rest"], right["rest"]), left["n"] + right["n"], threshold)
+        sizes, apart = left["n"] + right["n"], differing_bits(left["parity"], right["parity"], _PARITY_LONGS)
+        return _suffices(F.least(left["rest"], right["rest"], F.shiftright(sizes - apart, 1)), sizes, threshold)
 
     def verify(pairs: DataFrame) -> DataFrame:
         meet = [F.arrays_overlap(F.col("left.prefixes")[k], F.col("right.prefixes")[k]) for k in range(orders)]
-        candidates = with_both(pairs, prefixes).where(reduce(and_, meet)).selectExpr("a", "b", "left.n + right.n AS n")
+        passed = with_both(pairs, prefixes).where(reduce(and_, meet))
+        candidates = passed.selectExpr("a", "b", "left.n + right.n AS n")
         overlap = F.size(F.array_intersect("left.tokens", "right.tokens"))
         return with_both(candidates, sets).where(_suffices(overlap, F.col("n"), threshold))
 
-    return linked_groups(_postings(prefixes, threshold), plausible, verify)
+    return linked_groups(_postings(prefixes, threshold).join(sets.drop("tokens"), "node"), plausible, verify)
 
 
 def jaccard_groups(
@@ -143,7 +157,8 @@ def jaccard_groups(
     described = stage(
         corpus.mapInArrow(partial(_digests, shingle_words=shingle_words), "doc_id long, n_shingles long, digest binary")
     )
-    classes = stage(described.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node")))
+    worded = described.where("n_shingles > 0")
+    classes = stage(worded.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("node")))
 
     n_tokens = described.agg(F.sum("n_shingles")).first()[0] or 0
     shared = count_shared(corpus, partial(_flat_sets, shingle_words=shingle_words), n_tokens)
@@ -154,7 +169,7 @@ def jaccard_groups(
     )
     sets = stage(
         corpus.join(broadcast_if_few(hopeful), "doc_id", "left_semi").mapInArrow(
-            partial(_listed_sets, shingle_words=shingle_words), "node long, tokens array<long>"
+            partial(_listed_sets, shingle_words=shingle_words), "node long, tokens array<long>, parity array<long>"
         )
     )
 
@@ -166,6 +181,8 @@ def jaccard_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """Of each group of :func:`jaccard_groups` the document with the least id, with its columns unchanged."""
     return without(docs, jaccard_groups(docs, shingle_words, threshold).where("doc_id != component_id"))

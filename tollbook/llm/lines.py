@@ -20,6 +20,7 @@ from tollbook.functions.binding import let
 from tollbook.llm.arrays import binary_array, by_bytes, list_array, mix, owners, run_offsets
 from tollbook.llm.corpus import identified, texts, with_notes, with_optional_notes
 from tollbook.llm.edit_distance import is_within
+from tollbook.llm.expressions import differing_bits
 from tollbook.llm.linking import involved, linked_groups, with_both
 from tollbook.llm.sharing import count_shared
 from tollbook.llm.words import Words, folded_words
@@ -124,7 +125,7 @@ def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float
     edit_share = 1 - min_similarity + 1e-12
 
     def plausible(left: Column, right: Column) -> Column:
-        apart = sum(F.bit_count(left["simhash"][part].bitwiseXOR(right["simhash"][part])) for part in range(_LONGS))
+        apart = differing_bits(left["simhash"], right["simhash"], _LONGS)
         longer = F.greatest(left["n_words"], right["n_words"])
         return (apart <= BITS // 4) & (F.abs(left["n_words"] - right["n_words"]) <= longer * edit_share)
 

@@ -1,7 +1,7 @@
 """Connected groups of similar items from buckets of candidates, without trying all pairs of a bucket.
 
 Two items that are already connected need no comparison. So the members of crowded buckets are first
-compared with just two others each, round after round while that pays, which joins a large group of near
+compared with just two others each, again and again while that pays, which joins a large group of near
 copies in linear time. Only then are the remaining pairs tried: those with a member outside its bucket's
 largest group. The groups are exactly those that trying all pairs would give.
 """
@@ -21,6 +21,8 @@ from tollbook.workspace import stage
 FEW_OUTSIDERS = 4
 SLICE_MEMBERS = 256
 
+Plausible = Callable[[Column, Column], Column]
+
 
 def components_of(edges: DataFrame) -> DataFrame:
     """Each ``node`` of stored edges ``a``, ``b`` with its ``component``, from tasks that get half a chunk each."""
@@ -55,16 +57,16 @@ def _survey(members: DataFrame, seed: int) -> DataFrame:
     return buckets.where(F.col("outsiders") > 0)
 
 
-def _probing_pairs(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Each outsider with the leader and the rival of its largest bucket."""
+def _probing_pairs(members: DataFrame, buckets: DataFrame, seed: int) -> DataFrame:
+    """Each outsider with the leader and the rival of one of its buckets: at first the largest, later any."""
     outsiders = members.select("bucket", "node", "component").join(buckets, "bucket").where("component != main")
-    largest = F.max(F.struct("size", "leader", "rival"))
-    chosen = outsiders.groupBy("node").agg(F.array(largest["leader"], largest["rival"]).alias("partners"))
+    picked = F.max(F.struct(F.xxhash64("bucket", "node", F.lit(seed)) if seed else "size", "leader", "rival"))
+    chosen = outsiders.groupBy("node").agg(F.array(picked["leader"], picked["rival"]).alias("partners"))
     return chosen.select(F.col("node").alias("a"), F.explode(F.array_distinct("partners")).alias("b")).where("a != b")
 
 
-def _remaining_pairs(members: DataFrame, buckets: DataFrame, plausible: Callable[[Column, Column], Column]) -> DataFrame:
-    """Every plausible pair of a bucket across groups. A large bucket is cut into slices that its outsiders all visit."""
+def _remaining_pairs(members: DataFrame, buckets: DataFrame, plausible: Plausible) -> DataFrame:
+    """Every plausible pair of a bucket across groups. A large one is cut into slices that its outsiders all visit."""
     slices = F.ceil(F.col("size") / SLICE_MEMBERS)
     member = F.struct(*members.drop("bucket", "rank").columns, (F.col("component") == F.col("main")).alias("is_main"))
     undecided = members.join(buckets, "bucket")
@@ -82,9 +84,7 @@ def _remaining_pairs(members: DataFrame, buckets: DataFrame, plausible: Callable
     )
 
 
-def linked_groups(
-    postings: DataFrame, plausible: Callable[[Column, Column], Column], verify: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def linked_groups(postings: DataFrame, plausible: Plausible, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each linked ``node`` with its ``component``, where nodes link if they share a bucket and pass ``verify``.
 
     ``postings`` has ``bucket``, ``node``, a ``rank`` that is low for typical members of the bucket, and any
@@ -104,5 +104,5 @@ def linked_groups(
         open_pairs = crowded.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0]
         if not open_pairs or open_pairs > open_before / 2 or (links and open_pairs <= postings.count()):
             return add_links(_remaining_pairs(members, buckets, plausible))
-        groups, open_before = add_links(_probing_pairs(members, crowded)), open_pairs
+        groups, open_before = add_links(_probing_pairs(members, crowded, seed)), open_pairs
         members = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
