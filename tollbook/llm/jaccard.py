@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tollbook.llm.arrays import by_bytes, list_array, offsets_of, owners
 from tollbook.llm.corpus import texts, without
 from tollbook.llm.expressions import differing_bits
-from tollbook.llm.linking import linked_groups, with_both
+from tollbook.llm.linking import involved, linked_groups, with_both
 from tollbook.llm.sharing import count_shared
 from tollbook.llm.words import ngram_hashes, plain_words
 from tollbook.operators.joins import attach, broadcast_if_few
@@ -130,10 +130,10 @@ def _similar_sets(sets: DataFrame, threshold: Fraction, orders: int) -> DataFram
 
     def verify(pairs: DataFrame) -> DataFrame:
         meet = [F.arrays_overlap(F.col("left.prefixes")[k], F.col("right.prefixes")[k]) for k in range(orders)]
-        passed = with_both(pairs, prefixes).where(reduce(and_, meet))
+        passed = with_both(pairs, involved(pairs, prefixes)).where(reduce(and_, meet))
         candidates = passed.selectExpr("a", "b", "left.n + right.n AS n")
         overlap = F.size(F.array_intersect("left.tokens", "right.tokens"))
-        return with_both(candidates, sets).where(_suffices(overlap, F.col("n"), threshold))
+        return with_both(candidates, involved(pairs, sets)).where(_suffices(overlap, F.col("n"), threshold))
 
     return linked_groups(_postings(prefixes, threshold).join(sets.drop("tokens"), "node"), plausible, verify)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tollbook.operators.components import CHUNK_EDGES, connected_components
 from tollbook.operators.joins import attach, broadcast_if_few
-from tollbook.workspace import stage
+from tollbook.workspace import release_shuffles, stage
 
 FEW_OUTSIDERS = 4
 SLICE_MEMBERS = 256
@@ -96,6 +96,7 @@ def linked_groups(postings: DataFrame, plausible: Plausible, verify: Callable[[D
 
     def add_links(pairs: DataFrame) -> DataFrame:
         links.append(stage(verify(stage(pairs)).select("a", "b")))
+        release_shuffles(pairs.sparkSession)
         return components_of(reduce(DataFrame.unionByName, links))
 
     for seed in count():
