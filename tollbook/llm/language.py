@@ -39,14 +39,15 @@ def fit_dictionaries(
     It strings together the middle ``excerpt_chars`` characters of at most ``sample_docs`` texts of the
     language, drawn by a hash. These two bounds and ``MAX_LANGUAGES`` bound all that is collected.
     """
-    labelled = identified(docs).where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    labelled = docs.select("doc_id", "lang", "text").dropna().where(F.col("text").rlike(_LETTER))
     languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"there are more labels than the {MAX_LANGUAGES} languages that a model can hold")
+    # The least hashes of a language all but surely lie in this share of their range, so no other text is shuffled.
+    shares = [F.when(F.col("lang") == lang, (1.25 * sample_docs + 20) / count) for lang, count in languages]
+    drawn = labelled.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.coalesce(*shares, F.lit(0)))
     middle = F.greatest(F.lit(0), F.length("text") - excerpt_chars) / 2 + 1
-    excerpts = labelled.where(F.col("text").rlike(_LETTER)).withColumn(
-        "text", F.substring("text", middle.cast("int"), F.lit(excerpt_chars))
-    )
+    excerpts = drawn.withColumn("text", F.substring("text", middle.cast("int"), F.lit(excerpt_chars)))
     sample = top_per_group(excerpts, ["lang"], [F.xxhash64("doc_id"), "text"], sample_docs)
     contents: dict[str, list[bytes]] = {row.lang: [] for row in languages}
     for _, lang, text in sorted(sample.select("position", "lang", "text").collect()):
