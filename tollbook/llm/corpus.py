@@ -47,6 +47,6 @@ def with_notes(corpus: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def with_optional_notes(corpus: DataFrame, notes: DataFrame) -> DataFrame:
-    """Like :func:`with_notes` as a left join, in which the texts without a note go round the shuffle."""
+    """Like :func:`with_notes` as a left join, in which the texts without a note bypass the shuffle."""
     unnoted = corpus.join(broadcast_if_few(notes.select("doc_id")), "doc_id", "left_anti")
     return with_notes(corpus, notes).unionByName(unnoted, allowMissingColumns=True)

@@ -41,7 +41,7 @@ def with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs
 
 
-def _survey(members: DataFrame, seed: int) -> DataFrame:
+def _open_buckets(members: DataFrame, seed: int) -> DataFrame:
     """The buckets that hold several groups: the ``main`` one, its ``leader``, and the ``rival`` that leads another."""
     groups = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"), F.min("rank").alias("rank"), F.min_by("node", "rank").alias("node")
@@ -100,7 +100,7 @@ def linked_groups(postings: DataFrame, plausible: Plausible, verify: Callable[[D
         return components_of(reduce(DataFrame.unionByName, links))
 
     for seed in count():
-        buckets = stage(_survey(members, seed))
+        buckets = stage(_open_buckets(members, seed))
         crowded = buckets.where(F.col("outsiders") > FEW_OUTSIDERS)
         open_pairs = crowded.agg(F.sum(F.col("outsiders").cast("double") * F.col("size"))).first()[0]
         if not open_pairs or open_pairs > open_before / 2 or (links and open_pairs <= postings.count()):

@@ -172,9 +172,9 @@ def near_duplicate_vectors(
     named = attach(groups, groups.groupBy("component").agg(F.min("node").alias("least")), ["component"])
     degrees = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
 
-    judged = attach(members, classes.join(named, "node", "left").join(degrees, "node", "left"), copy)
+    linked = attach(members, classes.join(named, "node", "left").join(degrees, "node", "left"), copy)
     component = F.coalesce("least", "node", "vec_id")
-    return rows.select("vec_id").distinct().join(judged, "vec_id", "left").select(
+    return rows.select("vec_id").distinct().join(linked, "vec_id", "left").select(
         "vec_id",
         (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
         component.alias("component_id"),
