@@ -83,3 +83,13 @@ def test_places_within_a_millimetre_tie_and_equal_coordinates_give_zero(spark):
     places = [("c", 5.0, -180.0), ("b", 5.0 + 5e-9, 180.0), ("a", 5.0 + 5e-8, 180.0)]
     found = nearest_label(rows, spark.createDataFrame(places, f"name string, {columns}"), "name", 50, chunk_rows=1)
     assert found.collect() == [(1, "b", 0.0)]
+
+
+def test_sums_stay_exact_where_whole_patches_are_in_range(spark):
+    chance = np.random.default_rng(6)
+    events = pd.DataFrame(chance.uniform(10, 10.2, (1500, 2)), columns=["latitude", "longitude"])
+    events = events.assign(id=events.index, day=chance.integers(3, size=1500), deaths=events.index % 5)
+    lags = np.subtract.outer(events["day"].to_numpy(), events["day"].to_numpy())
+    expected = ((haversine_km(events, events) <= 25) & (lags >= 1)) @ events["deaths"].to_numpy()
+    found = sum_recent_nearby(spark.createDataFrame(events), ["deaths"], 25, 7, chunk_rows=60)
+    assert sorted(found.collect()) == list(enumerate(expected))

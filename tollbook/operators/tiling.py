@@ -63,7 +63,7 @@ class Tiling:
         ``chunk_rows``, both sides are cut into patches by day and place instead, and only patches in range
         meet. A search may then be in several calls, whose results the caller must combine.
 
-        If ``function`` only adds up the columns ``summed``, a patch that is wholly in range comes as one row.
+        If ``function`` only adds up the columns ``summed``, all patches wholly in range come as one row.
         If it wants only points ``nearest_within_km`` of the nearest, patches that cannot hold one stay away.
         """
         fair_share = searches.count() // searches.sparkSession.sparkContext.defaultParallelism
@@ -123,8 +123,9 @@ class Tiling:
         if summed:
             anyone = F.min(F.struct(*points.drop("tile", "point_chunk", *summed).columns)).alias("anyone")
             totals = points.groupBy("tile", "point_chunk").agg(anyone, *sums(*summed))
-            totals = totals.join(meetings.where("whole"), ["tile", "point_chunk"]).withColumn("point_chunk", further)
-            right = right.unionByName(totals.select(*_CALL, "anyone.*", *summed))
+            in_range = totals.join(meetings.where("whole"), ["tile", "point_chunk"]).withColumn("point_chunk", further)
+            as_one = in_range.groupBy(*_CALL).agg(F.min("anyone").alias("anyone"), *sums(*summed))
+            right = right.unionByName(as_one.select(*_CALL, "anyone.*", *summed))
         return left, right
 
     def _in_own_tile(self, rows: DataFrame) -> DataFrame:
