@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators.conform import conform, require_columns, union_feeds
 from tollbook.schema import CANDIDATE_SCHEMA, DOWNLOAD_SCHEMA, EVENT_COLUMNS, RESPONSE_SCHEMA, REVISION_SCHEMA
+from tollbook.sinks.lake import is_lake
 from tollbook.sources.parquet import read_feed
 
 HISTORICAL = "historical_events"
@@ -26,14 +27,19 @@ def location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _events(spark: SparkSession, place: str, *unwanted: str) -> DataFrame:
+    events = read_feed(spark, place)
+    return events.drop(*_TRACES, *unwanted) if is_lake(spark, place) else events
+
+
 def historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled events. Their stored schema is the authority for every other feed."""
-    return read_feed(spark, location(data_dir, HISTORICAL)).drop(*_TRACES, "landed_at")
+    return _events(spark, location(data_dir, HISTORICAL), "landed_at")
 
 
 def raw_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provisional events, with whatever types they were stored in."""
-    return read_feed(spark, location(data_dir, CANDIDATES)).drop(*_TRACES)
+    return _events(spark, location(data_dir, CANDIDATES))
 
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
