@@ -19,6 +19,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # The tests run many short jobs, which never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # Nothing reads the record of past jobs, which is costly to describe and to keep.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(folder / "shared"),
