@@ -72,15 +72,13 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield wanted.drop_columns(["start", "size"]).append_column("content", pa.array(content, pa.binary()))
 
 
-def _distinct_segments(corpus: DataFrame, places: DataFrame) -> DataFrame:
-    """Each distinct segment with its number of ``copies``, and its ``content`` from the first of them."""
+def _distinct_segments(places: DataFrame) -> DataFrame:
+    """Per document the segments ``wanted`` from it: those that it has first, each with its number of ``copies``."""
     distinct = places.groupBy(*_SEGMENT, "anchor", "size").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
     )
     wanted = F.collect_list(F.struct(*_SEGMENT, "anchor", "copies", "first.start", "size")).alias("wanted")
-    return with_notes(corpus, stage(distinct.groupBy("first.doc_id").agg(wanted))).mapInArrow(
-        _cut_segments, "core long, segment long, anchor int, copies long, content binary"
-    )
+    return stage(distinct.groupBy("first.doc_id").agg(wanted))
 
 
 def _every_occurrence(repeats: Iterator[Repeat]) -> Iterator[tuple[int, int, int, int]]:
@@ -143,9 +141,10 @@ def _matches(docs: DataFrame, min_length: int, max_segments: int, report: _Repor
     if min_length < 24 or max_segments < 1:
         raise ValueError("repeats must be at least 24 bytes long, and a group must hold a segment")
 
-    def search(places: DataFrame, segments: DataFrame, choices: int) -> DataFrame:
-        sizes = places.groupBy("core").agg(F.count_distinct("segment").alias("segments"))
-        hot = stage(sizes.where((F.col("segments") > max_segments) & F.lit(choices > 1)).select("core"))
+    def search(places: DataFrame, segments: DataFrame, cores: DataFrame, choices: int) -> DataFrame:
+        is_hot = (F.col("count") > max_segments) & F.lit(choices > 1)
+        hot = stage(cores.groupBy("core").count().where(is_hot).select("core"))
+        release_shuffles(docs.sparkSession)
         found = (
             segments.join(hot, "core", "left_anti")
             .repartition("core")
@@ -163,7 +162,7 @@ def _matches(docs: DataFrame, min_length: int, max_segments: int, report: _Repor
         halves = stage(_halves(segments.join(hot, "core", "left_semi"), min_length, choices))
         moved = places.join(halves, _SEGMENT).selectExpr(*_HALF, "doc_id", "start + half.shift AS start")
         merged = halves.groupBy(*_HALF, "half.anchor", "half.content").agg(F.sum("copies").alias("copies"))
-        return located.unionByName(search(stage(moved), merged, choices // 2))
+        return located.unionByName(search(stage(moved), merged, merged.select("core"), choices // 2))
 
     corpus, choices = texts(docs), 1 << (2 * min_length // 3).bit_length() - 1
     everywhere = stage(
@@ -173,7 +172,11 @@ def _matches(docs: DataFrame, min_length: int, max_segments: int, report: _Repor
         )
     )
     places = stage(attach(everywhere, everywhere.groupBy("core").count().where("count > 1").drop("count"), ["core"]))
-    return search(places, _distinct_segments(corpus, places), choices)
+    listed = _distinct_segments(places)
+    segments = with_notes(corpus, listed).mapInArrow(
+        _cut_segments, "core long, segment long, anchor int, copies long, content binary"
+    )
+    return search(places, segments, listed.select(F.explode("wanted.core").alias("core")), choices)
 
 
 def _number_runs(stretches: DataFrame, keys: list[str], overlap: int) -> DataFrame:
