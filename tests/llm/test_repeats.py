@@ -84,6 +84,13 @@ def test_repeated_rows_and_empty_tables(spark):
     assert cut_repeats(corpus_of(spark, [])).isEmpty()
 
 
+def test_different_texts_under_one_id_share_their_cuts(spark):
+    passage, other = prose(0, 100), prose(1, 200)
+    rows = [{"doc_id": 1, "text": text} for text in (passage, other, "")] + [{"doc_id": 2, "text": passage}]
+    kept = sorted(row.kept for row in cut_repeats(table_of(spark, rows)).collect())
+    assert kept == [b""] * 3 + [other[len(passage) :].encode()]
+
+
 def test_digests_of_the_shared_corpus(spark):
     docs = sorted(corpus.documents(spark, data_folder("sf0.001")).collect())
     expected = [

@@ -3,7 +3,7 @@
 Operators take a DataFrame with ``doc_id`` and ``text``. Unless one says otherwise:
 
 * a row without ``doc_id`` is left out, as no result could refer to it, and a null text counts as empty;
-* rows that share a ``doc_id`` are taken to be copies of one row;
+* rows that share a ``doc_id`` are taken to be copies, so what is decided for one can apply to all;
 * further columns are never read, so their names cannot clash with anything;
 * a text is processed whole, so a task needs memory for some tens of times the longest one;
 * an empty table gives an empty result.

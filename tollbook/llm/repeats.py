@@ -69,7 +69,10 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         (data, offsets), wanted = raw_bytes(batch["text"]), pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         starts = np.repeat(offsets[:-1], batch["wanted"].value_lengths()) + wanted["start"].to_numpy()
         content = [data[a : a + size].tobytes() for a, size in zip(starts.tolist(), wanted["size"].to_pylist())]
-        yield wanted.drop_columns(["start", "size"]).append_column("content", pa.array(content, pa.binary()))
+        # If different texts share an id, only one of them holds the segment.
+        digests = np.array(list(map(xxhash.xxh3_64_intdigest, content)), dtype=np.uint64).view(np.int64)
+        cut = wanted.drop_columns(["start", "size"]).append_column("content", pa.array(content, pa.binary()))
+        yield cut.filter(digests == wanted["segment"].to_numpy())
 
 
 def _distinct_segments(places: DataFrame) -> DataFrame:
