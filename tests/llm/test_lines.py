@@ -4,18 +4,22 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, table_of
 from tests.support import rows_of
 from tollbook.llm.edit_distance import distance
-from tollbook.llm.lines import BITS, BLOCKS, block_keys, dedup_lines, drop_duplicate_lines, duplicate_lines, simhash
+from tollbook.llm.lines import BLOCKS, MAX_BITS_APART, dedup_lines, drop_duplicate_lines, duplicate_lines
+from tollbook.llm.simhash import BITS, ballot_table, block_keys, simhash
 from tollbook.llm.words import folded_words
 
+BALLOTS = ballot_table()
+
 
 def fingerprints(lines: list[list[str]]) -> np.ndarray:
-    return simhash(folded_words(pa.array(map(" ".join, lines))))
+    return simhash(folded_words(pa.array(map(" ".join, lines))), BALLOTS)
 
 
 @given(st.sets(st.integers(0, BITS - 1), max_size=BLOCKS - 1))
@@ -25,11 +29,26 @@ def test_fingerprints_that_differ_in_fewer_bits_than_blocks_share_one(flipped):
     assert (block_keys(original, BLOCKS) == block_keys(other, BLOCKS)).any()
 
 
-def test_most_long_lines_with_an_edit_share_a_block_and_unrelated_ones_none():
-    originals = [made_up_words(seed, 60) for seed in range(300)]
-    copies = [edited(words, 1, seed) for seed, words in enumerate(originals)]
+@given(st.lists(st.lists(st.sampled_from(made_up_words(0, 5)), max_size=40), min_size=1, max_size=6))
+def test_a_fingerprint_does_not_depend_on_the_lines_around_it(lines):
+    assert np.array_equal(fingerprints(lines), np.concatenate([fingerprints([line]) for line in lines]))
+
+
+@pytest.mark.parametrize(
+    ("length", "edits", "recall"), [(10, 1, 0.8), (20, 1, 0.95), (20, 2, 0.8), (60, 1, 0.99), (60, 6, 0.75)]
+)
+def test_most_edited_lines_share_a_block_and_unrelated_ones_none(length, edits, recall):
+    originals = [made_up_words(seed, length) for seed in range(300)]
+    copies = [edited(words, edits, seed) for seed, words in enumerate(originals)]
     keys, copy_keys = (block_keys(fingerprints(lines), BLOCKS) for lines in (originals, copies))
-    assert (keys == copy_keys).any(axis=1).mean() > 0.8 and len(np.unique(keys)) == keys.size
+    assert (keys == copy_keys).any(axis=1).mean() > recall and len(np.unique(keys)) == keys.size
+
+
+def test_most_short_footers_that_differ_in_a_name_go(spark):
+    footer = "This page was last edited by {} and may be out of date"
+    found = dedup_lines(corpus_of(spark, [footer.format(name) for name in made_up_words(0, 200)]))
+    assert rows_of(found.where("NOT emptied AND doc_id = 0"), "doc_id") == [(0,)]
+    assert found.where("emptied").count() >= 180
 
 
 def test_groups_equal_those_of_all_pairs(spark):
@@ -40,7 +59,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     links = [
         (i, j)
         for i, j in combinations(range(len(lines)), 2)
-        if (keys[i] == keys[j]).any() and np.unpackbits((prints[i] ^ prints[j]).view(np.uint8)).sum() <= BITS // 4
+        if (keys[i] == keys[j]).any() and np.unpackbits((prints[i] ^ prints[j]).view(np.uint8)).sum() <= MAX_BITS_APART
         and 5 * distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
     ]
     expected = [(*divmod(i, 4), divmod(k, 4)) for i, k in least_linked(range(len(lines)), links).items() if i != k]

@@ -1,8 +1,8 @@
 """Removing lines that repeat across a corpus, exactly or nearly, such as menus, footers and notices.
 
-A line is normalised to its words: lower case, no punctuation, every digit 0. Its SimHash (Charikar,
-2002) is cut into blocks, so two fingerprints that differ in fewer bits than there are blocks agree in one.
-Lines link if they agree in a block, differ in at most a quarter of all bits, and pass an exact test of
+A line is normalised to its words: lower case, no punctuation, every digit 0. Its fingerprint from
+:mod:`tollbook.llm.simhash` is cut into blocks, so two that differ in fewer bits than there are blocks agree
+in one. Lines link if they agree in a block, differ in at most a third of all bits, and pass an exact test of
 edit similarity over their words.
 """
 
@@ -17,54 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.binding import let
-from tollbook.llm.arrays import binary_array, by_bytes, list_array, mix, owners, run_offsets
+from tollbook.llm.arrays import binary_array, by_bytes, list_array, owners
 from tollbook.llm.corpus import identified, texts, with_notes, with_optional_notes
 from tollbook.llm.edit_distance import is_within
 from tollbook.llm.expressions import differing_bits
 from tollbook.llm.linking import involved, linked_groups, with_both
 from tollbook.llm.sharing import count_shared
-from tollbook.llm.words import Words, folded_words
+from tollbook.llm.simhash import BITS, LONGS, ballot_table, block_keys, simhash
+from tollbook.llm.words import folded_words
 from tollbook.operators.joins import attach
 from tollbook.workspace import stage
 
 MIN_SIMILARITY = 0.8
-BITS = 256
-BLOCKS = 9
+BLOCKS = 8
+MAX_BITS_APART = BITS // 3
 
-_LONGS = BITS // 64
 _LINE_SCHEMA = "doc_id long, line int, n_lines int, digest binary, n_words int, simhash array<long>"
 
 
-def simhash(words: Words) -> np.ndarray:
-    """A row of 64-bit integers for each text with words. A bit is set if most of its distinct words set it."""
-    tagged = np.sort(owners(words.offsets).view(np.uint64) << np.uint64(32) | words.hashes >> np.uint64(32))
-    tagged = tagged[run_offsets(tagged)[:-1]]
-    bounds, features = run_offsets(tagged >> np.uint64(32)), tagged << np.uint64(32)
-    # Votes are counted in single bytes, eight to an addition, over runs too short to overflow them.
-    runs = np.union1d(bounds[:-1], np.arange(0, len(tagged), 255))
-    fingerprints = np.empty((len(bounds) - 1, _LONGS), dtype=np.int64)
-    for part in range(_LONGS):
-        bits = np.unpackbits(mix(features + np.uint64(part + 1)).view(np.uint8)).view(np.uint64).reshape(-1, 8)
-        in_runs = np.add.reduceat(bits, runs).view(np.uint8)
-        votes = np.add.reduceat(in_runs, np.searchsorted(runs, bounds[:-1]), dtype=np.int32)
-        fingerprints[:, part] = np.packbits(votes > np.diff(bounds)[:, None] // 2).view("<i8")
-    return fingerprints
-
-
-def block_keys(fingerprints: np.ndarray, blocks: int) -> np.ndarray:
-    """For each fingerprint a row of hashes, one for the number and the bits of each block."""
-    longs, width = fingerprints.view(np.uint64), BITS // blocks
-    keys = np.empty((len(longs), blocks), dtype=np.uint64)
-    for block in range(blocks):
-        part, shift = divmod(block * width, 64)
-        bits = longs[:, part] >> np.uint64(shift)
-        if shift + width > 64:
-            bits |= longs[:, part + 1] << np.uint64(64 - shift)
-        keys[:, block] = mix(mix(bits << np.uint64(64 - width)) + np.uint64(block))
-    return keys
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ballots = ballot_table()
     for batch in by_bytes(batches, size=1 << 18):
         lines = pc.split_pattern(batch["text"], "\n")
         words, first_line = folded_words(lines.flatten(), fold_digits=True), lines.offsets.to_numpy()
@@ -77,7 +49,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_lines": np.bincount(row)[row].astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
             "n_words": np.diff(words.offsets)[worded].astype(np.int32),
-            "simhash": list_array(simhash(words).ravel(), np.arange(len(worded) + 1) * _LONGS),
+            "simhash": list_array(simhash(words, ballots).ravel(), np.arange(len(worded) + 1) * LONGS),
         })
 
 
@@ -85,7 +57,7 @@ def _postings(distinct: DataFrame, blocks: int) -> DataFrame:
     """The blocks that a line shares with another one. Lines with many copies rank first, as the likely originals."""
 
     def keys_of(fingerprints: pa.Array) -> np.ndarray:
-        return block_keys(fingerprints.flatten().to_numpy().reshape(-1, _LONGS), blocks)
+        return block_keys(fingerprints.flatten().to_numpy().reshape(-1, LONGS), blocks)
 
     def numbered_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -125,9 +97,9 @@ def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float
     edit_share = 1 - min_similarity + 1e-12
 
     def plausible(left: Column, right: Column) -> Column:
-        apart = differing_bits(left["simhash"], right["simhash"], _LONGS)
+        apart = differing_bits(left["simhash"], right["simhash"], LONGS)
         longer = F.greatest(left["n_words"], right["n_words"])
-        return (apart <= BITS // 4) & (F.abs(left["n_words"] - right["n_words"]) <= longer * edit_share)
+        return (apart <= MAX_BITS_APART) & (F.abs(left["n_words"] - right["n_words"]) <= longer * edit_share)
 
     @F.arrow_udf("boolean")
     def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -149,8 +121,9 @@ def duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blo
 
     Of each connected group the first occurrence by ``doc_id`` and ``line`` stays, also within one text.
     Lines without a word are neither counted nor removed. Edit similarity is one minus the word edits over
-    the words of the longer line. Equal lines are always found, similar ones the more surely the longer they
-    are; more ``blocks`` (4 to 64) find more of them, at the price of more chance collisions.
+    the words of the longer line. Equal lines are always found. Of pairs with a similarity of 0.95, 0.9 and
+    0.8, about 98%, 80% and 30% link directly; more ``blocks`` (4 to 64) find more of them, at the price of
+    more chance collisions.
     """
     if not 4 <= blocks <= 64:
         raise ValueError(f"a fingerprint can be cut into 4 to 64 blocks, not {blocks}")
