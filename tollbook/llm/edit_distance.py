@@ -38,6 +38,9 @@ def distance(first: Symbols, second: Symbols) -> int:
 
 def is_within(first: Symbols, second: Symbols, edits: int) -> bool:
     """Whether the distance is at most ``edits``. Long sequences are tried in parts first, which takes linear time."""
+    # Every symbol that the other sequence lacks takes an edit of its own.
+    if len(set(first).difference(second)) > edits:
+        return False
     parts = len(first) // _BLOCK
 
     def part(symbols: Symbols, number: int) -> Symbols:

@@ -21,9 +21,7 @@ _RUN = 8
 def ballot_table() -> np.ndarray:
     """Weighted votes on eight bits for every 16-bit code: its low byte has the signs, its high byte the weight."""
     signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-    ballots = (signs / np.arange(256.0, 0, -1)[:, None, None] ** _TAIL_POWER).reshape(-1, 8).astype(np.float32)
-    ballots[0] = 0
-    return ballots
+    return (signs / np.arange(256.0, 0, -1)[:, None, None] ** _TAIL_POWER).reshape(-1, 8).astype(np.float32)
 
 
 def _pairs_in_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -40,16 +38,16 @@ def _pairs_in_runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def simhash(words: Words, ballots: np.ndarray) -> np.ndarray:
-    """A row of ``LONGS`` 64-bit integers for each text with words, by the votes of :func:`ballot_table`."""
+    """A row of ``LONGS`` 64-bit integers for each text with words, by the votes of :func:`ballot_table`.
+
+    Of each run of eight pairs only the heaviest is counted, as the others would hardly ever outvote it.
+    """
     pairs, firsts = _pairs_in_runs(words)
-    fingerprints = np.empty((len(firsts), BITS // 32), dtype="<u4")
-    for part in range(BITS // 32):
-        # The filling stays 0, the code that abstains. Adding whole rows first leaves little to the slow sum by text.
-        codes = mix(pairs * np.uint64(2 * part + 1)).view(np.uint16)
-        votes = ballots.take(codes[0], axis=0)
-        for row in codes[1:]:
-            votes += ballots.take(row, axis=0)
-        fingerprints[:, part] = np.packbits(np.add.reduceat(votes.reshape(-1, 32), firsts) > 0).view("<u4")
+    multipliers = mix(np.arange(1, BITS // 32 + 1, dtype=np.uint64)) | np.uint64(1)
+    fingerprints = np.empty((len(firsts), len(multipliers)), dtype="<u4")
+    for part, multiplier in enumerate(multipliers):
+        votes = ballots.take((pairs * multiplier).view(np.uint16).max(axis=0), axis=0).reshape(-1, 32)
+        fingerprints[:, part] = np.packbits(np.add.reduceat(votes, firsts) > 0).view("<u4")
     return fingerprints.view("<i8")
 
 
