@@ -13,6 +13,11 @@ def differing_bits(first: Column, second: Column, size: int) -> Column:
     return sum(F.bit_count(first[part].bitwiseXOR(second[part])) for part in range(size))
 
 
+def missing_bits(first: Column, second: Column, size: int) -> Column:
+    """How many bits are set in the first of two arrays of ``size`` integers, but not in the second."""
+    return sum(F.bit_count(first[part].bitwiseAND(F.bitwise_not(second[part]))) for part in range(size))
+
+
 def _sums_from(first: Column, numbers: Column) -> Column:
     return F.aggregate(numbers, F.array(first), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
 

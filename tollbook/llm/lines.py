@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.binding import let
-from tollbook.llm.arrays import binary_array, by_bytes, list_array, owners
+from tollbook.llm.arrays import binary_array, by_bytes, list_array, owners, raw_bytes
 from tollbook.llm.corpus import identified, texts, with_notes, with_optional_notes
 from tollbook.llm.edit_distance import is_within
-from tollbook.llm.expressions import differing_bits
+from tollbook.llm.expressions import differing_bits, missing_bits
 from tollbook.llm.linking import involved, linked_groups, with_both
 from tollbook.llm.sharing import count_shared
 from tollbook.llm.simhash import BITS, LONGS, ballot_table, block_keys, simhash
@@ -32,6 +32,8 @@ MIN_SIMILARITY = 0.8
 BLOCKS = 8
 MAX_BITS_APART = BITS // 3
 
+# Every word sets one bit of its line's word set, so a bit that another line lacks proves a word that it lacks.
+_WORD_SET_LONGS = 16
 _LINE_SCHEMA = "doc_id long, line int, n_lines int, digest binary, n_words int, simhash array<long>"
 
 
@@ -72,34 +74,51 @@ def _postings(distinct: DataFrame, blocks: int) -> DataFrame:
     return (
         shared.selectExpr(f"item div {blocks} AS node", f"item % {blocks} AS block")
         .join(distinct, "node")
-        .select(key("simhash", "block").alias("bucket"), "node", (-F.col("copies")).alias("rank"), "n_words", "simhash")
+        .withColumns({"bucket": key("simhash", "block"), "rank": -F.col("copies")})
+        .select("bucket", "node", "rank", "n_words", "simhash", "first")
     )
 
 
 def _words_of(corpus: DataFrame, lines: DataFrame) -> DataFrame:
-    """Fetch the ``words`` of each ``node`` from its ``first`` occurrence."""
+    """Each ``node`` once, with the ``words`` and the ``word_set`` of its ``first`` occurrence."""
 
     @F.arrow_udf("binary")
     def hashed_words(text: pa.Array) -> pa.Array:
         parts = (folded_words(part["text"], fold_digits=True) for part in by_bytes([pa.record_batch({"text": text})]))
         return pa.concat_arrays([binary_array(*words) for words in parts])
 
+    @F.arrow_udf("array<long>")
+    def word_set(words: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(words)
+        bits = np.zeros((len(words), 64 * _WORD_SET_LONGS), dtype=bool)
+        bits[owners(offsets // 8), data.view(np.int64) % bits.shape[1]] = True
+        return list_array(np.packbits(bits).view(np.int64), np.arange(len(offsets)) * _WORD_SET_LONGS)
+
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", F.get(all_lines, one["line"])))
 
-    wanted = stage(lines.groupBy("first.doc_id").agg(F.collect_set(F.struct("node", "first.line")).alias("wanted")))
+    known = ["node", "n_words", "simhash"]
+    wanted = stage(lines.groupBy("first.doc_id").agg(F.collect_set(F.struct(*known, "first.line")).alias("wanted")))
     fetched = with_notes(corpus, wanted).select(F.inline(let(F.split("text", "\n"), pick)))
-    return fetched.dropna().select("node", hashed_words("text").alias("words"))
+    once = fetched.dropna().groupBy(*known).agg(F.min("text").alias("text"))
+    return once.select(*known, hashed_words("text").alias("words")).withColumn("word_set", word_set("words"))
 
 
 def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     # The small excess keeps a similarity that is exactly at the threshold from being rounded under it.
     edit_share = 1 - min_similarity + 1e-12
+    can_differ = (F.col("n_words") + 1) * edit_share >= 1
+    postings = stage(_postings(distinct.where(can_differ), blocks))
+    lines = stage(_words_of(corpus, postings))
+
+    def matchable(line: Column, other: Column) -> Column:
+        return line["n_words"] - missing_bits(line["word_set"], other["word_set"], _WORD_SET_LONGS)
 
     def plausible(left: Column, right: Column) -> Column:
         apart = differing_bits(left["simhash"], right["simhash"], LONGS)
         longer = F.greatest(left["n_words"], right["n_words"])
-        return (apart <= MAX_BITS_APART) & (F.abs(left["n_words"] - right["n_words"]) <= longer * edit_share)
+        least_edits = longer - F.least(matchable(left, right), matchable(right, left))
+        return (apart <= MAX_BITS_APART) & (least_edits <= longer * edit_share)
 
     @F.arrow_udf("boolean")
     def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -107,13 +126,10 @@ def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float
         return pa.array([is_within(a, b, int(max(len(a), len(b)) * edit_share)) for a, b in pairs], pa.bool_())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        lines = stage(involved(pairs, distinct))
-        close = with_both(pairs, lines.select("node", "n_words", "simhash"))
-        close = close.where(plausible(F.col("left"), F.col("right"))).select("a", "b")
-        return with_both(close, stage(_words_of(corpus, lines))).where(is_similar("left.words", "right.words"))
+        close = with_both(pairs, involved(pairs, lines)).where(plausible(F.col("left"), F.col("right")))
+        return close.where(is_similar("left.words", "right.words"))
 
-    can_differ = (F.col("n_words") + 1) * edit_share >= 1
-    return linked_groups(_postings(distinct.where(can_differ), blocks), plausible, verify)
+    return linked_groups(postings.drop("first").join(lines.select("node", "word_set"), "node"), plausible, verify)
 
 
 def duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
