@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 
@@ -34,6 +34,7 @@ FRAGMENTS = [*" \n\t\r.,!?'<aZ09é日😀  　 \x85\x1c\x00", "  ", "'s", "
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@example(["", "ends in blank lines\n\n", "0", "in spaces  ", "", "next"])
 def test_word_by_word_encoding_equals_encoding_whole_texts(encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(text) for text in texts]

@@ -71,6 +71,8 @@ class TextEncoder:
         marks = np.flatnonzero(data[1:-1] <= ord("?")) + 1
         before_word = self._gaps[data[marks]] & self._openers[data[marks + 1]]
         is_cut[marks] = before_word | (self._stops[data[marks]] & self._letters[data[marks - 1]])
+        # What follows the last byte of a text belongs to the next text, and proves no split.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
