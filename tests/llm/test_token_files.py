@@ -11,13 +11,14 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
+from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, checksum, corpus_of, plain_ids, prose, table_of, unpack
 from tests.support import data_folder, rows_of
 from tollbook.llm import corpus, tokenizing, varbyte
 from tollbook.llm.queries import token_file_digests
 from tollbook.llm.token_files import read_token_files, write_token_files
-from tollbook.llm.tokenizing import TextEncoder
+from tollbook.llm.tokenizing import TextEncoder, worker_encoder
 
 
 def definition(name: str) -> str:
@@ -46,6 +47,25 @@ def test_a_full_memory_of_words_is_started_afresh(encoder, monkeypatch):
         assert encoder.encode(pa.array([prose(seed, 600)]))[0].tolist() == plain_ids(prose(seed, 600))
 
 
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 2)
+    crowded = TextEncoder(definition("byte_bpe_50k.json"))
+    for seed in (1, 2, 1):
+        assert crowded.encode(pa.array([prose(seed, 600)]))[0].tolist() == plain_ids(prose(seed, 600))
+
+
+def test_an_added_token_is_found_inside_a_run_of_letters():
+    tokenizer, text = Tokenizer.from_str(definition("byte_bpe_50k.json")), "an unqzxly qzx word"
+    tokenizer.add_tokens(["qzx"])
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_a_worker_keeps_its_encoder_only_for_the_same_settings():
+    first, again, other = (worker_encoder(definition("byte_bpe_50k.json"), end_id) for end_id in (0, 0, 7))
+    assert first is again and other.encode(pa.array([""]))[0].tolist() == [7]
+
+
 def test_a_tokenizer_that_cannot_be_cut_safely_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         TextEncoder(definition("word_bpe_49k.json"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tollbook.llm.arrays import binary_array, by_bytes, offsets_of, owners
 from tollbook.llm.corpus import texts
 from tollbook.llm.packing_plan import Pattern, plan_packing
-from tollbook.llm.tokenizing import END_ID, TEXT_BYTES, TextEncoder, share_tokenizer
+from tollbook.llm.tokenizing import END_ID, TEXT_BYTES, share_tokenizer, worker_encoder
 from tollbook.operators.ranking import number_rows
 from tollbook.workspace import stage
 
@@ -23,7 +23,7 @@ CAPACITY = 2048
 def _cut(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(tokenizer.value, end_id)
+    encoder = worker_encoder(tokenizer.value, end_id)
     for batch in by_bytes(batches, size=TEXT_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         first_piece = offsets_of(-(-np.diff(offsets) // capacity))

@@ -28,7 +28,7 @@ from tollbook.files import qualified
 from tollbook.llm import varbyte
 from tollbook.llm.arrays import binary_array, by_bytes, list_array, offsets_of, portions, ranges, raw_bytes
 from tollbook.llm.corpus import texts
-from tollbook.llm.tokenizing import END_ID, TEXT_BYTES, TextEncoder, share_tokenizer
+from tollbook.llm.tokenizing import END_ID, TEXT_BYTES, share_tokenizer, worker_encoder
 from tollbook.operators.ranking import running_total
 from tollbook.sources.parquet import arrow_path
 from tollbook.workspace import stage
@@ -43,7 +43,7 @@ _SHARD_SCHEMA = "shard string, first_doc_id long, last_doc_id long, documents lo
 
 def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     """Each document's ids. The first row of a batch also carries the id counts of the whole batch."""
-    encoder = TextEncoder(tokenizer.value, end_id)
+    encoder = worker_encoder(tokenizer.value, end_id)
     for batch in by_bytes(batches, size=TEXT_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         counts = np.bincount(ids)

@@ -1,23 +1,30 @@
-"""Token ids of whole texts, asking the tokenizer about each distinct word only once per task."""
+"""Token ids of whole texts, asking the tokenizer only about words that the worker does not remember."""
 
 import os
+import re
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tollbook.llm.arrays import binary_array, offsets_of, ranges, raw_bytes
+from tollbook.llm.words import hash_spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 19
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 12 << 20
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 256
+# How a byte-level vocabulary spells a space. ASCII letters stand for themselves.
+_SPELLED_SPACE = "Ġ"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -30,6 +37,26 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def _appended(buffer: np.ndarray, used: int, values: np.ndarray) -> np.ndarray:
+    if used + len(values) > len(buffer):
+        buffer, full = np.empty(2 * used + len(values), buffer.dtype), buffer
+        buffer[:used] = full[:used]
+    buffer[used : used + len(values)] = values
+    return buffer
+
+
+class _Lists:
+    """Numbered lists in one buffer that doubles when it is full. List 0 is empty."""
+
+    def __init__(self, dtype: np.dtype):
+        self.values, self.offsets, self.size, self.count = np.empty(0, dtype), np.zeros(2, np.int32), 0, 1
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        self.values = _appended(self.values, self.size, values)
+        self.offsets = _appended(self.offsets, self.count, self.size + offsets)
+        self.size, self.count = self.size + len(values), self.count + len(offsets) - 1
+
+
 class TextEncoder:
     """Gives the ids of a byte-level BPE tokenizer several times faster than encoding text by text.
 
@@ -45,6 +72,7 @@ class TextEncoder:
         is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         if not is_plain or self._tokenizer.normalizer is not None:
             raise ValueError("a byte-level BPE tokenizer without normaliser or prefix space is needed")
+        self._merger = Tokenizer(self._tokenizer.model)
 
         added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
@@ -54,6 +82,7 @@ class TextEncoder:
         self._widths[list(added)] = list(map(len, added.values()))
         self.id_type = np.dtype("<u2" if len(self._widths) <= 1 << 16 else "<u4")
 
+        self._runs_hold_no_added_token = not any(re.fullmatch(b"[ A-Za-z]*", text) for text in added.values())
         outside_added = ~_byte_set(b"".join(added.values()))
         self._gaps = _byte_set(b" \n") & outside_added
         self._stops = _byte_set(b".,;:!?") & outside_added
@@ -63,8 +92,8 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), np.empty(0, self.id_type)
-        self._offsets = np.zeros(1, dtype=np.int64)
+        self._words, self._ids = _Lists(np.dtype(np.uint8)), _Lists(self.id_type)
+        self._slots = np.zeros(1 << _SLOT_BITS, dtype=np.int32)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, dtype=bool)
@@ -76,28 +105,52 @@ class TextEncoder:
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, words: pa.Array) -> None:
-        spelled, found = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(spelled), _WORDS_PER_CALL):
-            call = [spelled[start : start + _WORDS_PER_CALL]]
-            found += self._tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
-        ids = np.array(found, dtype=self.id_type)
-        ends = np.searchsorted(offsets_of(self._widths[ids]), raw_bytes(words)[1][1:])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + ends])
-        self._ids = np.concatenate([self._ids, ids])
+    def _learn(self, words: pa.Array, spelled: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+        """Remember the ids of ``words``, which are ``spelled`` as ``tokenizer`` takes them, and give their numbers."""
+        inputs, found = spelled.to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(inputs), _WORDS_PER_CALL):
+            call = [inputs[start : start + _WORDS_PER_CALL]]
+            found += tokenizer.encode_batch_fast(call, is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids, (data, offsets) = np.array(found, dtype=self.id_type), raw_bytes(words)
+        self._words.extend(data, offsets)
+        self._ids.extend(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+        return np.arange(self._words.count - len(words), self._words.count)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The numbers of distinct words. A hash only proposes one; a word that differs from it is learned anew."""
+        data, offsets = raw_bytes(words)
+        slots = (hash_spans(data, offsets[:-1], np.diff(offsets)) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        buffers = [None, pa.py_buffer(self._words.offsets), pa.py_buffer(self._words.values)]
+        known, numbers = pa.Array.from_buffers(pa.binary(), self._words.count, buffers), self._slots.take(slots)
+        new = np.flatnonzero(pc.not_equal(known.take(numbers), words).to_numpy(zero_copy_only=False))
+
+        # The pattern never splits a run of letters, so such a word needs only the merges.
+        unknown = words.take(new).cast(pa.string())
+        is_run = pc.match_substring_regex(unknown, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
+        is_run &= self._runs_hold_no_added_token
+        runs, others = unknown.filter(is_run), unknown.filter(~is_run)
+        numbers[new[is_run]] = self._learn(runs, pc.replace_substring(runs, " ", _SPELLED_SPACE), self._merger)
+        numbers[new[~is_run]] = self._learn(others, others, self._tokenizer)
+        self._slots[slots[new]] = numbers[new]
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, each text followed by the end id, and the offsets of the texts in them."""
-        if self._words.nbytes > _REMEMBERED_BYTES:
+        if self._words.size > _REMEMBERED_BYTES:
             self._forget()
         data, offsets = raw_bytes(texts)
-        cuts, known = self._cuts(data, offsets), len(self._words)
-        # Numbers follow the order of first appearance, so the known words keep theirs.
-        numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._words, words = numbered.dictionary, numbered.indices.to_numpy()[known:]
-        self._learn(self._words[known:])
-
-        starts = self._offsets[words]
-        counts = self._offsets[words + 1] - starts
+        cuts = self._cuts(data, offsets)
+        distinct = binary_array(data, cuts).dictionary_encode()
+        numbers, words = self._numbers(distinct.dictionary), distinct.indices.to_numpy().astype(np.int64)
+
+        starts = self._ids.offsets.take(numbers)
+        counts = (self._ids.offsets.take(numbers + 1) - starts).take(words)
+        ids = self._ids.values.take(ranges(starts.take(words), counts))
         bounds = offsets_of(counts)[np.searchsorted(cuts, offsets)]
-        return np.insert(self._ids[ranges(starts, counts)], bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, end_id: int) -> TextEncoder:
+    """The encoder of this Python worker, whose bounded memory of words serves all its tasks and changes no result."""
+    return TextEncoder(definition, end_id)

@@ -23,7 +23,8 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of bytes, none of which is empty."""
     eights = unaligned(data, "<u8")
     hashes = mix(eights[starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
@@ -39,7 +40,7 @@ def _split(data: np.ndarray, in_word: np.ndarray, offsets: np.ndarray, breaks: n
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[breaks] = False
     starts, lasts = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:])
-    return Words(_hash_spans(data, starts, lasts + 1 - starts), np.searchsorted(starts, offsets))
+    return Words(hash_spans(data, starts, lasts + 1 - starts), np.searchsorted(starts, offsets))
 
 
 def plain_words(texts: pa.Array) -> Words:
