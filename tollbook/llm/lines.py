@@ -34,7 +34,7 @@ MAX_BITS_APART = BITS // 3
 
 # Every word sets one bit of its line's word set, so a bit that another line lacks proves a word that it lacks.
 _WORD_SET_LONGS = 16
-_LINE_SCHEMA = "doc_id long, line int, n_lines int, digest binary, n_words int, simhash array<long>"
+_LINE_SCHEMA = "doc_id long, line int, n_lines int, digest binary, n_words int, simhash binary"
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +51,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_lines": np.bincount(row)[row].astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
             "n_words": np.diff(words.offsets)[worded].astype(np.int32),
-            "simhash": list_array(simhash(words, ballots).ravel(), np.arange(len(worded) + 1) * LONGS),
+            "simhash": binary_array(simhash(words, ballots).ravel(), np.arange(len(worded) + 1) * LONGS),
         })
 
 
@@ -59,7 +59,7 @@ def _postings(distinct: DataFrame, blocks: int) -> DataFrame:
     """The blocks that a line shares with another one. Lines with many copies rank first, as the likely originals."""
 
     def keys_of(fingerprints: pa.Array) -> np.ndarray:
-        return block_keys(fingerprints.flatten().to_numpy().reshape(-1, LONGS), blocks)
+        return block_keys(raw_bytes(fingerprints)[0].view("<i8").reshape(-1, LONGS), blocks)
 
     def numbered_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -80,7 +80,15 @@ def _postings(distinct: DataFrame, blocks: int) -> DataFrame:
 
 
 def _words_of(corpus: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ``node`` once, with the ``words`` and the ``word_set`` of its ``first`` occurrence."""
+    """Each ``node`` once, with the ``words`` and the ``word_set`` of its ``first`` occurrence.
+
+    Fingerprints travel as bytes, which are cheaper to store and sort. Only these few become longs to be compared.
+    """
+
+    @F.arrow_udf("array<long>")
+    def as_longs(fingerprints: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(fingerprints)
+        return list_array(data.view("<i8"), offsets // 8)
 
     @F.arrow_udf("binary")
     def hashed_words(text: pa.Array) -> pa.Array:
@@ -101,7 +109,8 @@ def _words_of(corpus: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = stage(lines.groupBy("first.doc_id").agg(F.collect_set(F.struct(*known, "first.line")).alias("wanted")))
     fetched = with_notes(corpus, wanted).select(F.inline(let(F.split("text", "\n"), pick)))
     once = fetched.dropna().groupBy(*known).agg(F.min("text").alias("text"))
-    return once.select(*known, hashed_words("text").alias("words")).withColumn("word_set", word_set("words"))
+    hashed = once.select("node", "n_words", as_longs("simhash").alias("simhash"), hashed_words("text").alias("words"))
+    return hashed.withColumn("word_set", word_set("words"))
 
 
 def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
@@ -129,7 +138,8 @@ def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float
         close = with_both(pairs, involved(pairs, lines)).where(plausible(F.col("left"), F.col("right")))
         return close.where(is_similar("left.words", "right.words"))
 
-    return linked_groups(postings.drop("first").join(lines.select("node", "word_set"), "node"), plausible, verify)
+    comparable = postings.drop("first", "simhash").join(lines.select("node", "simhash", "word_set"), "node")
+    return linked_groups(comparable, plausible, verify)
 
 
 def duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
