@@ -1,5 +1,6 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import random
 from itertools import combinations
 
 import numpy as np
@@ -11,8 +12,8 @@ from hypothesis import strategies as st
 from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, table_of
 from tests.support import rows_of
 from tollbook.llm.edit_distance import distance
-from tollbook.llm.lines import BLOCKS, MAX_BITS_APART, dedup_lines, drop_duplicate_lines, duplicate_lines
-from tollbook.llm.simhash import BITS, ballot_table, block_keys, simhash
+from tollbook.llm.lines import dedup_lines, drop_duplicate_lines, duplicate_lines
+from tollbook.llm.simhash import BITS, BLOCKS, ballot_table, block_keys, simhash
 from tollbook.llm.words import folded_words
 
 BALLOTS = ballot_table()
@@ -54,13 +55,10 @@ def test_most_short_footers_that_differ_in_a_name_go(spark):
 def test_groups_equal_those_of_all_pairs(spark):
     bases = [made_up_words(seed, size) for seed, size in enumerate((12, 40, 300))]
     lines = [edited(bases[seed % 3], seed % 4, seed) for seed in range(150)] + [bases[1][::-1], sorted(bases[1])]
-    prints = fingerprints(lines)
-    keys = block_keys(prints, BLOCKS)
     links = [
         (i, j)
         for i, j in combinations(range(len(lines)), 2)
-        if (keys[i] == keys[j]).any() and np.unpackbits((prints[i] ^ prints[j]).view(np.uint8)).sum() <= MAX_BITS_APART
-        and 5 * distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
+        if 5 * distance(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
     ]
     expected = [(*divmod(i, 4), divmod(k, 4)) for i, k in least_linked(range(len(lines)), links).items() if i != k]
     texts = ["\n".join(map(" ".join, lines[first : first + 4])) for first in range(0, len(lines), 4)]
@@ -68,6 +66,45 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert found == expected and len(found) > 80 and found[-1][:2] < divmod(150, 4)
 
 
+def test_every_pair_at_the_threshold_links(spark):
+    originals = [made_up_words(seed, size) for seed, size in enumerate((5, 10, 15, 20, 60) * 20)]
+    copies = []
+    for number, words in enumerate(originals):
+        changed = ["other" * (number // 25 % 2) if i % 5 == number // 5 % 5 else word for i, word in enumerate(words)]
+        copies.append(changed)
+    found = duplicate_lines(corpus_of(spark, [" ".join(words) for words in originals + copies]))
+    assert sorted((row.doc_id, row.kept.doc_id) for row in found.collect()) == [(100 + i, i) for i in range(100)]
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80])
+def test_lines_of_few_different_words_group_by_edit_similarity_alone(spark, percent):
+    chance, lines = random.Random(percent), []
+    for seed in range(100):
+        words = chance.choices(made_up_words(seed // 3, chance.randint(1, 6)), k=chance.randint(1, 25))
+        lines += [words, edited(words, min(len(words) * (100 - percent) // 100 + seed % 2, len(words) - 1), seed)]
+    links = [
+        (i, j)
+        for (i, one), (j, other) in combinations(enumerate(lines), 2)
+        if 100 * distance(one, other) <= (100 - percent) * max(len(one), len(other))
+    ]
+    expected = [(i, k) for i, k in least_linked(range(len(lines)), links).items() if i != k]
+    found = duplicate_lines(corpus_of(spark, [" ".join(words) for words in lines]), percent / 100)
+    assert sorted((row.doc_id, row.kept.doc_id) for row in found.collect()) == expected
+
+
+def test_lines_around_a_shared_passage_group_by_edit_similarity_alone(spark):
+    passage = made_up_words(0, 60)
+    lines = [
+        made_up_words(seed, seed % 16) + edited(passage, seed % 3, seed) + made_up_words(seed + 500, seed % 13)
+        for seed in range(1, 120)
+    ]
+    pairs = combinations(enumerate(lines), 2)
+    links = [(i, j) for (i, one), (j, other) in pairs if 5 * distance(one, other) <= max(len(one), len(other))]
+    expected = [(i, k) for i, k in least_linked(range(len(lines)), links).items() if i != k]
+    found = duplicate_lines(corpus_of(spark, [" ".join(words) for words in lines]))
+    assert sorted((row.doc_id, row.kept.doc_id) for row in found.collect()) == expected and 10 < len(expected) < 110
+
+
 def test_the_first_occurrence_stays_and_wordless_lines_are_left_alone(spark):
     long = made_up_words(0, 40_000)
     cases = [

@@ -1,94 +1,139 @@
 """Removing lines that repeat across a corpus, exactly or nearly, such as menus, footers and notices.
 
-A line is normalised to its words: lower case, no punctuation, every digit 0. Its fingerprint from
-:mod:`tollbook.llm.simhash` is cut into blocks, so two that differ in fewer bits than there are blocks agree
-in one. Lines link if they agree in a block, differ in at most a third of all bits, and pass an exact test of
-edit similarity over their words.
+A line is normalised to its words: lower case, no punctuation, every digit 0. Lines link if they pass an exact
+test of edit similarity over their words. An edit spoils at most three of a line's word triples (its grams),
+so similar lines share one among their rarest. Only such pairs are tried, which loses none.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.binding import let
-from tollbook.llm.arrays import binary_array, by_bytes, list_array, owners, raw_bytes
+from tollbook.llm.arrays import binary_array, by_bytes, list_array, offsets_of, owners, ranges, raw_bytes
 from tollbook.llm.corpus import identified, texts, with_notes, with_optional_notes
 from tollbook.llm.edit_distance import is_within
-from tollbook.llm.expressions import differing_bits, missing_bits
+from tollbook.llm.expressions import missing_bits
 from tollbook.llm.linking import involved, linked_groups, with_both
 from tollbook.llm.sharing import count_shared
-from tollbook.llm.simhash import BITS, LONGS, ballot_table, block_keys, simhash
-from tollbook.llm.words import folded_words
-from tollbook.operators.joins import attach
-from tollbook.workspace import stage
+from tollbook.llm.words import Words, folded_words, ngram_hashes
+from tollbook.operators.joins import attach, broadcast_if_few
+from tollbook.workspace import release_shuffles, stage
 
 MIN_SIMILARITY = 0.8
-BLOCKS = 8
-MAX_BITS_APART = BITS // 3
 
+_GRAM = 3
 # Every word sets one bit of its line's word set, so a bit that another line lacks proves a word that it lacks.
 _WORD_SET_LONGS = 16
-_LINE_SCHEMA = "doc_id long, line int, n_lines int, digest binary, n_words int, simhash binary"
+# Comparing sketches takes quadratic time, so longer lines go straight to the exact test.
+_SKETCH_WORDS = 2048
+_LINE_SCHEMA = "doc_id long, line int, n_lines int, digest binary, n_words int, tag long"
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ballots = ballot_table()
-    for batch in by_bytes(batches, size=1 << 18):
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The lines that have words, and those words. A line's ``tag`` is half of its digest, as a number."""
+    for batch in by_bytes(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         words, first_line = folded_words(lines.flatten(), fold_digits=True), lines.offsets.to_numpy()
         worded = np.flatnonzero(np.diff(words.offsets))
-        row, hashed = owners(first_line)[worded], memoryview(words.hashes)
+        row, hashed, lengths = owners(first_line)[worded], memoryview(words.hashes), np.diff(words.offsets)[worded]
         digests = [xxhash.xxh3_128_digest(hashed[a:b]) for a, b in pairwise(words.offsets.tolist()) if a < b]
-        yield pa.record_batch({
+        described = pa.record_batch({
             "doc_id": batch["doc_id"].take(row),
             "line": (worded - first_line[row]).astype(np.int32),
             "n_lines": np.bincount(row)[row].astype(np.int32),
             "digest": pa.array(digests, pa.binary()),
-            "n_words": np.diff(words.offsets)[worded].astype(np.int32),
-            "simhash": binary_array(simhash(words, ballots).ravel(), np.arange(len(worded) + 1) * LONGS),
+            "n_words": lengths.astype(np.int32),
+            "tag": np.frombuffer(b"".join(digests), "<i8")[::2],
         })
+        yield described, Words(words.hashes, offsets_of(lengths))
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (described for described, _ in _lines(batches))
+
+
+def _grams(words: Words, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``gram`` words, also those that reach over a line's edge, and each line's count."""
+    padded = np.insert(words.hashes, np.repeat(words.offsets[:-1], gram - 1), 0)
+    return ngram_hashes(padded, gram), np.diff(words.offsets) + gram - 1
+
+
+def _unpacked(words: pa.Array) -> Words:
+    data, offsets = raw_bytes(words)
+    return Words(data.view(np.uint64), offsets // 8)
+
+
+def _grams_of_texts(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for described, words in _lines(batches):
+        if len(described):
+            grams, counts = _grams(words, gram)
+            yield np.repeat(described["tag"].to_numpy(), counts), grams
 
 
-def _postings(distinct: DataFrame, blocks: int) -> DataFrame:
-    """The blocks that a line shares with another one. Lines with many copies rank first, as the likely originals."""
+def _grams_of_nodes(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in by_bytes(batches, "words"):
+        grams, counts = _grams(_unpacked(batch["words"]), gram)
+        yield np.repeat(batch["node"].to_numpy(), counts), grams
 
-    def keys_of(fingerprints: pa.Array) -> np.ndarray:
-        return block_keys(raw_bytes(fingerprints)[0].view("<i8").reshape(-1, LONGS), blocks)
 
-    def numbered_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for batch in batches:
-            numbers = batch["node"].to_numpy()[:, None] * blocks + np.arange(blocks)
-            yield numbers.ravel(), keys_of(batch["simhash"]).ravel()
+def _gram_sets(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "words"):
+        grams, counts = _grams(_unpacked(batch["words"]), gram)
+        offsets, is_new = offsets_of(counts), np.ones(len(grams), dtype=bool)
+        for first, end in pairwise(offsets.tolist()):
+            grams[first:end].sort()
+        is_new[1:] = grams[1:] != grams[:-1]
+        is_new[offsets[:-1]] = True
+        sets = list_array(grams[is_new].view(np.int64), offsets_of(is_new)[offsets])
+        yield pa.record_batch({"node": batch["node"], "spare": batch["spare"], "grams": sets})
 
-    @F.arrow_udf("long")
-    def key(fingerprints: pa.Array, block: pa.Array) -> pa.Array:
-        return pa.array(keys_of(fingerprints)[np.arange(len(block)), block.to_numpy()].view(np.int64))
 
-    shared = count_shared(distinct.select("node", "simhash"), numbered_keys, distinct.count() * blocks)
+def _postings(lines: DataFrame, gram: int) -> DataFrame:
+    """The shared grams of each ``node``, rarest first, as far as no more than ``spare`` others come ``before``.
+
+    Grams that the very same lines hold would give the same pairs, so one ``bucket`` stands for them all.
+    ``previous`` is the line's next rarer bucket.
+    """
+    sets = lines.select("node", "spare", "words").mapInArrow(
+        partial(_gram_sets, gram=gram), "node long, spare long, grams array<long>"
+    )
+    held = sets.select("node", "spare", F.size("grams").alias("n_grams"), F.explode("grams").alias("bucket"))
+    holders = [F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in ("low", "high")]
+    buckets = (
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("size"), *holders)
+        .where("size > 1")
+        .groupBy("size", "low", "high")
+        .agg(F.min("bucket").alias("bucket"), F.count("*").alias("weight"))
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
+    rest = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, 0))
     return (
-        shared.selectExpr(f"item div {blocks} AS node", f"item % {blocks} AS block")
-        .join(distinct, "node")
-        .withColumns({"bucket": key("simhash", "block"), "rank": -F.col("copies")})
-        .select("bucket", "node", "rank", "n_words", "simhash", "first")
+        attach(held, stage(buckets.drop("low", "high")), ["bucket"])
+        .withColumns({"before": F.col("n_grams") - rest, "previous": F.lead("bucket").over(commonest_first)})
+        .where(F.col("before") <= F.col("spare"))
+        .select("bucket", "node", "before", "previous")
     )
 
 
 def _words_of(corpus: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ``node`` once, with the ``words`` and the ``word_set`` of its ``first`` occurrence.
+    """Each ``node`` once, with the ``words``, the ``word_set`` and the ``sketch`` of its ``first`` occurrence.
 
-    Fingerprints travel as bytes, which are cheaper to store and sort. Only these few become longs to be compared.
+    A sketch has one character for each word. Equal words get the same, so sketches are no further apart than lines.
     """
 
-    @F.arrow_udf("array<long>")
-    def as_longs(fingerprints: pa.Array) -> pa.Array:
-        data, offsets = raw_bytes(fingerprints)
-        return list_array(data.view("<i8"), offsets // 8)
+    @F.arrow_udf("string")
+    def sketch(words: pa.Array) -> pa.Array:
+        hashes, offsets = _unpacked(words)
+        return binary_array(hashes.astype(np.uint8) >> 1, offsets).cast(pa.string())
 
     @F.arrow_udf("binary")
     def hashed_words(text: pa.Array) -> pa.Array:
@@ -105,29 +150,56 @@ def _words_of(corpus: DataFrame, lines: DataFrame) -> DataFrame:
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("text", F.get(all_lines, one["line"])))
 
-    known = ["node", "n_words", "simhash"]
+    known = ["node", "n_words", "spare", "copies"]
     wanted = stage(lines.groupBy("first.doc_id").agg(F.collect_set(F.struct(*known, "first.line")).alias("wanted")))
     fetched = with_notes(corpus, wanted).select(F.inline(let(F.split("text", "\n"), pick)))
     once = fetched.dropna().groupBy(*known).agg(F.min("text").alias("text"))
-    hashed = once.select("node", "n_words", as_longs("simhash").alias("simhash"), hashed_words("text").alias("words"))
-    return hashed.withColumn("word_set", word_set("words"))
+    hashed = once.select(*known, hashed_words("text").alias("words"))
+    return hashed.withColumns({"word_set": word_set("words"), "sketch": sketch("words")})
+
+
+def _hopeful_lines(corpus: DataFrame, distinct: DataFrame, edit_share: float, gram: int) -> DataFrame:
+    """The lines that may have a similar one, which lacks at most ``spare`` of their grams however long it is.
+
+    The whole corpus is screened without shuffling its texts. There a line's own copies count as sharing its
+    grams, so the lines that pass are screened again among themselves.
+    """
+    n_grams = F.col("n_words").cast("long") + gram - 1
+    shares_enough = F.col("shared") >= n_grams - F.col("spare")
+    in_corpus = distinct.agg(F.sum(n_grams * F.col("copies"))).first()[0] or 0
+    shared = count_shared(corpus, partial(_grams_of_texts, gram=gram), in_corpus)
+    passed = (
+        distinct.where((F.col("n_words") + 1) * edit_share >= 1)
+        .withColumn("spare", F.floor(F.col("n_words") * edit_share * gram))
+        .join(shared.hint("shuffle_hash"), F.col("tag") == F.col("item"))
+        .where(shares_enough)
+    )
+    lines = stage(_words_of(corpus, passed))
+    release_shuffles(corpus.sparkSession)
+    in_lines = lines.agg(F.sum(n_grams)).first()[0] or 0
+    shared = count_shared(lines.select("node", "words"), partial(_grams_of_nodes, gram=gram), in_lines)
+    hopeful = stage(lines.join(shared, F.col("node") == F.col("item")).where(shares_enough).select("node"))
+    return lines.join(broadcast_if_few(hopeful), "node", "left_semi")
 
 
-def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
+def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
     # The small excess keeps a similarity that is exactly at the threshold from being rounded under it.
     edit_share = 1 - min_similarity + 1e-12
-    can_differ = (F.col("n_words") + 1) * edit_share >= 1
-    postings = stage(_postings(distinct.where(can_differ), blocks))
-    lines = stage(_words_of(corpus, postings))
+    # Where the edits allowed could spoil every triple, shorter grams are used.
+    gram = max(min(_GRAM, int(1 / edit_share)), 1)
+    lines = _hopeful_lines(corpus, distinct, edit_share, gram)
 
     def matchable(line: Column, other: Column) -> Column:
         return line["n_words"] - missing_bits(line["word_set"], other["word_set"], _WORD_SET_LONGS)
 
     def plausible(left: Column, right: Column) -> Column:
-        apart = differing_bits(left["simhash"], right["simhash"], LONGS)
         longer = F.greatest(left["n_words"], right["n_words"])
+        edits = F.floor(longer * edit_share)
+        have_met = F.coalesce(left["previous"] == right["previous"], F.lit(False))
+        # In the first bucket that two lines share, each lacks all the grams that the other has before it.
+        spoilt = longer - F.least(*(line["n_words"] - line["before"] for line in (left, right)))
         least_edits = longer - F.least(matchable(left, right), matchable(right, left))
-        return (apart <= MAX_BITS_APART) & (least_edits <= longer * edit_share)
+        return ~have_met & (spoilt <= gram * edits) & (least_edits <= edits)
 
     @F.arrow_udf("boolean")
     def is_similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -135,32 +207,35 @@ def _similar_lines(corpus: DataFrame, distinct: DataFrame, min_similarity: float
         return pa.array([is_within(a, b, int(max(len(a), len(b)) * edit_share)) for a, b in pairs], pa.bool_())
 
     def verify(pairs: DataFrame) -> DataFrame:
-        close = with_both(pairs, involved(pairs, lines)).where(plausible(F.col("left"), F.col("right")))
+        longer = F.greatest("left.n_words", "right.n_words")
+        apart = F.call_function("levenshtein", "left.sketch", "right.sketch", (longer * edit_share).cast("int"))
+        compared = with_both(pairs, involved(pairs, lines.select("node", "n_words", "words", "sketch")))
+        close = compared.where((longer > _SKETCH_WORDS) | (apart >= 0))
         return close.where(is_similar("left.words", "right.words"))
 
-    comparable = postings.drop("first", "simhash").join(lines.select("node", "simhash", "word_set"), "node")
+    # Lines with many copies rank first, as the likely originals.
+    ranked = lines.select("node", (-F.col("copies")).alias("rank"), "n_words", "word_set")
+    comparable = _postings(lines, gram).join(ranked, "node")
     return linked_groups(comparable, plausible, verify)
 
 
-def duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
+def duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every line to remove: ``doc_id``, ``line`` (from 0), the occurrence ``kept`` instead, and the text's ``n_lines``.
 
     Of each connected group the first occurrence by ``doc_id`` and ``line`` stays, also within one text.
     Lines without a word are neither counted nor removed. Edit similarity is one minus the word edits over
-    the words of the longer line. Equal lines are always found. Of pairs with a similarity of 0.95, 0.9 and
-    0.8, about 98%, 80% and 30% link directly; more ``blocks`` (4 to 64) find more of them, at the price of
-    more chance collisions.
+    the words of the longer line. The groups are those that comparing all pairs of lines would give.
     """
-    if not 4 <= blocks <= 64:
-        raise ValueError(f"a fingerprint can be cut into 4 to 64 blocks, not {blocks}")
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"the similarity must be above 0 and at most 1, not {min_similarity}")
     corpus, place = texts(docs), F.struct("doc_id", "line")
     occurrences = stage(corpus.mapInArrow(_describe, _LINE_SCHEMA))
     distinct = stage(
-        occurrences.groupBy("digest", "n_words", "simhash")
+        occurrences.groupBy("digest", "n_words", "tag")
         .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    groups = _similar_lines(corpus, distinct, min_similarity, blocks)
+    groups = _similar_lines(corpus, distinct, min_similarity)
     repeated = stage(
         distinct.join(groups, "node", "left")
         .where((F.col("copies") > 1) | F.col("component").isNotNull())
@@ -171,10 +246,10 @@ def duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blo
     return doubled.select("doc_id", "line", "kept", "n_lines")
 
 
-def _cleaned(docs: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
+def _cleaned(docs: DataFrame, min_similarity: float) -> DataFrame:
     """Each input ``row`` with its ``doc_id``, ``removed_lines``, remaining ``text``, and whether it was ``emptied``."""
     edits = stage(
-        duplicate_lines(docs, min_similarity, blocks)
+        duplicate_lines(docs, min_similarity)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("line")).alias("removed"), F.max("n_lines").alias("n_lines"))
     )
@@ -193,16 +268,16 @@ def _cleaned(docs: DataFrame, min_similarity: float, blocks: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """For every row its ``doc_id``, the ``removed_lines``, the ``text`` without them, and whether it was ``emptied``.
 
     See :func:`duplicate_lines` for what goes. A null or empty text stays as it is. A repeated row counts as
     one document, whose result is reported again.
     """
-    return _cleaned(docs.select("doc_id", "text"), min_similarity, blocks).drop("row")
+    return _cleaned(docs.select("doc_id", "text"), min_similarity).drop("row")
 
 
-def drop_duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, blocks: int = BLOCKS) -> DataFrame:
+def drop_duplicate_lines(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The documents in their own columns, with the texts of :func:`dedup_lines`; those that lost all their words go."""
-    cleaned = _cleaned(docs, min_similarity, blocks).where(~F.col("emptied"))
+    cleaned = _cleaned(docs, min_similarity).where(~F.col("emptied"))
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -13,6 +13,7 @@ from tollbook.llm.words import Words, ngram_hashes
 
 BITS = 256
 LONGS = BITS // 64
+BLOCKS = 8
 
 _TAIL_POWER = 12
 _RUN = 8
