@@ -6,11 +6,12 @@ stages but the last return the columns they were given. Each leaves out rows wit
 copies of a repeated row alike, and turns an empty table into an empty table.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm import corpus
-from tollbook.llm.decontamination import drop_contaminated, with_long_lines
+from tollbook.llm.decontamination import find_leaks, with_long_lines
 from tollbook.llm.jaccard import drop_near_duplicates
 from tollbook.llm.language import fit_dictionaries, keep_identified
 from tollbook.llm.lines import drop_duplicate_lines
@@ -41,12 +42,25 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return drop_near_duplicates(docs)
 
 
+def _originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents as they were before any stage; none if the folder holds only a benchmark."""
+    try:
+        return spread(corpus.documents(spark, sf_dir), "doc_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return docs.limit(0)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item; null and empty texts stay.
+    """Drop the documents that hold a benchmark item or one of its long lines; null and empty texts hold nothing.
 
-    Removing lines may have cut a leaked item apart, so its long lines are looked for on their own too.
+    Removing lines may have cut a leaked item into pieces of any size. So a document also goes if its original
+    in the folder held an item, however little of that is left.
     """
-    return drop_contaminated(docs, with_long_lines(corpus.benchmark(spark, sf_dir)))
+    items = corpus.benchmark(spark, sf_dir)
+    uncut = find_leaks(_originals(spark, docs, sf_dir), items)
+    return corpus.without(docs, find_leaks(docs, with_long_lines(items)).unionByName(uncut))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,6 +44,23 @@ def test_every_stage_takes_effect(spark, folder):
     assert [token for row in packed for token in unpack(row.ids)] == expected
 
 
+def test_a_leak_goes_however_little_line_dedup_leaves_of_it(spark, tmp_path):
+    # The benchmark items and the texts that leak them are made up for the test.
+    folder, common = str(tmp_path), speech("xx", 0, 30)
+    items = [f"{speech('xx', size, size)}\n{common}\n{speech('yy', size + 1, size)}" for size in (11, 4)]
+    items.append(f"{speech('yy', 20, 9)}\n{common}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    leaks = [f"{speech('xx', 30 + i)} {item}\n{speech('xx', 40 + i)}" for i, item in enumerate(items)]
+    docs = corpus_of(spark, [common, *leaks, f"{speech('xx', 50)}\n{common}"])
+    docs.write.parquet(f"{folder}/documents.parquet")
+
+    cut = corpus_pipeline.dedup_lines(spark, docs, folder)
+    assert [common in text for _, text in rows_of(cut, "doc_id", "text")] == [True] + [False] * 4
+    # The first text still holds a long line of the items. The last has lost it and never held an item.
+    assert rows_of(corpus_pipeline.decontaminate(spark, cut, folder), "doc_id") == [(4,)]
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_nulls_repeated_rows_and_no_rows(spark, folder, name, apply):
     rows = [{"doc_id": 1, "text": speech("xx", 1)}] * 2 + [{"doc_id": 2}, {"doc_id": 3, "text": ""}, {"text": "no id"}]
