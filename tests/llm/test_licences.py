@@ -55,6 +55,22 @@ def test_notices_get_their_licences(spark):
     assert found[0].sentence_ids == ["Copyright", "Reserved", "BsdGrant", "BsdSource", "BsdBinary"]
 
 
+def test_the_cue_changes_no_result(spark):
+    # These notices are made up for the test.
+    short = {
+        "This dataset is released as CC BY-NC 4.0.": "CC-BY-NC",
+        "The code is distributed as GPL v3.": "GPL-3.0",
+        "Images are available as CC0.": "CC0",
+        "PUBLISHED as CC BY-SA.": "CC-BY-SA",
+        "Provided as Apache 2.0.": "Apache-2.0",
+        "This file is subject to the terms of the MPL 2.0.": "MPL-2.0",
+    }
+    docs = corpus_of(spark, [*short, *(text for text, *_ in CASES)])
+    found = sorted(scan_licences(docs).collect())
+    assert [row.licences for row in found[: len(short)]] == [[licence] for licence in short.values()]
+    assert found == sorted(scan_licences(docs, cue="").collect())
+
+
 def test_the_first_of_two_matching_rules_wins(spark):
     docs = table_of(spark, [{"doc_id": 1, "text": MIT_GRANT + MIT_NOTICE}] * 2)
     rules = [("short", "MitGrant"), ("long", "MitGrant MitNotice")]

@@ -1,8 +1,9 @@
 """What the licence scan knows: sentences of common licence notices, and the sequences that make up each licence."""
 
+_GRANT_VERBS = "licensed|released|distributed|published|available|provided"
 _GRANT = (
     r"^(?!.*\b(?:not|never|no longer) (?:\w+ ){0,2}under\b)"
-    r".*\b(?:licensed|released|distributed|published|available|provided|spdx license identifier)\b.{0,60}?\b"
+    rf".*\b(?:{_GRANT_VERBS}|spdx license identifier)\b.{{0,60}}?\b"
 )
 _VERSION = r" (?:license )?(?:version |v ?)?"
 _GNU_TERMS = r"is free software you can redistribute it and or modify it under the terms of the gnu "
@@ -18,7 +19,7 @@ def _gnu(name: str, short: str, version: str) -> str:
 
 
 # Any sentence below holds one of these words, which spares all other sentences the patterns.
-CUE = "licen[sc]|copyright|rights|permission|redistribut|warrant|domain|under|endorse|advertising|©"
+CUE = f"licen[sc]|copyright|rights|permission|redistribut|warrant|domain|under|endorse|advertising|©|terms|{_GRANT_VERBS}"
 
 # Sentence identifiers with a pattern for the normalised sentence. The first that matches names the sentence.
 SENTENCES = {
