@@ -156,7 +156,7 @@ def candidate_batch_reload(spark: SparkSession, data_dir: str, root: str | None
     lake.land_files(downloads, chosen=earliest(downloads, FILE, DOWNLOAD_ORDER))
     lake.land_files(downloads)
     return (
-        lake.events()
+        lake.scan("folder", "batch", "file_id", "deaths_b")
         .groupBy("folder", "batch", "file_id")
         .agg(F.count("*").alias("records"), F.sum("deaths_b").alias("deaths_b"))
     )

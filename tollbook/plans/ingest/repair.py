@@ -5,12 +5,12 @@ from pyarrow.parquet import read_metadata
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.files import arrow_path
 from tollbook.functions.events import or_zero
 from tollbook.operators.versions import latest
 from tollbook.plans.ingest.releases import FILE, ReleaseLake
 from tollbook.schema import DOWNLOAD_ORDER
 from tollbook.sinks.lake import BATCH_NAME, is_lake
-from tollbook.sources.parquet import arrow_path
 from tollbook.workspace import stage
 
 

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.files import arrow_path
 from tollbook.schema import DOWNLOAD_SCHEMA
 from tollbook.sources.paged_api import FetchError
-from tollbook.sources.parquet import arrow_path
 from tollbook.workspace import stage
 
 FILE_PREFIX = "events"
