@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable
+from itertools import permutations
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.support import assert_matches_sql, frame, rows_of
 from tests.test_ingest import download, response
@@ -13,6 +15,7 @@ from tollbook.plans.ingest import pages, releases
 from tollbook.schema import DOWNLOAD_SCHEMA, RESPONSE_SCHEMA
 from tollbook.sinks import folders
 from tollbook.sinks.lake import Lake
+from tollbook.sources.csv_files import read_csv
 
 
 def tasks_per_job(spark, work: Callable[[], object]) -> list[int]:
@@ -79,3 +82,15 @@ def test_a_lake_that_only_spark_reaches_is_landed_emptied_and_read(spark, tmp_pa
     monkeypatch.undo()
     lake.land_files(desks(spark, 3, "id\n3", 2))
     assert rows_of(lake.scan("id")) == rows_of(lake.events(), "id") == [(1,), (3,), (3,)]
+
+
+def test_csv_files_with_many_different_headers_share_one_scan(spark, tmp_path, monkeypatch):
+    values = {"a": "1", "b": "2", "c": "3", "d": "4"}
+    for header in permutations(values):
+        (tmp_path / f"{''.join(header)}.csv").write_text(f"{','.join(header)}\n{','.join(map(values.get, header))}\n")
+    (tmp_path / "narrow.csv").write_text("b\n5\n6,\n7,,,\n8,,,,\n9,,,,,\n")
+    (tmp_path / "blank.csv").write_text("\n\n")
+    scans, scan = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda *given, **options: scans.append(1) or scan(*given, **options))
+    table = read_csv(spark, str(tmp_path), skip_malformed=True)
+    assert rows_of(table, *values) == [(1, 2, 3, 4)] * 24 + [(None, 5, None, None)] and len(scans) == 1

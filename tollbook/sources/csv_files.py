@@ -1,43 +1,42 @@
 """Reading stored CSV files of any size with Spark's own scan, each under its own header."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollbook.operators.conform import union_all
+from tollbook.files import listing_in_bulk
 from tollbook.schema import STRING, schema_of
 from tollbook.sources.csv_text import header_names, is_malformed, split_fields, type_fields
 from tollbook.sources.csv_types import schema_for_records
 from tollbook.workspace import stage
 
 
-def _files_by_header(spark: SparkSession, patterns: list[str]) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with the paths of its files. Only these return from the executors."""
-    lines = spark.read.text(patterns).where("_metadata.file_block_start = 0 AND value != ''")
+def _headers(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """The ``file_path`` and the ``header`` of each file that has one."""
+    with listing_in_bulk(spark):
+        lines = spark.read.text(patterns).where("_metadata.file_block_start = 0 AND value != ''")
     first_lines = (
         lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_path")
         .agg(F.min_by("value", "position").alias("line"))
     )
-    groups = first_lines.withColumn("header", header_names(F.col("line"))).groupBy("header")
-    return [(header, [*map(unquote, uris)]) for header, uris in groups.agg(F.collect_list("file_path")).collect()]
+    return first_lines.select("file_path", header_names(F.col("line")).alias("header"))
 
 
-def _scan(spark: SparkSession, header: list[str], paths: list[str]) -> DataFrame:
-    """The text of each ``record`` in files that share a ``header``; null if it has exactly one field too many.
+def _scan(spark: SparkSession, patterns: list[str], width: int) -> DataFrame:
+    """The text of each ``record`` in files of up to ``width`` columns; null if it has exactly one field more.
 
     Spark's scan finds the records, but cannot tell a short one from one with surplus empty fields. So it is
     given a layout that no sound record fits, which makes it reveal their text.
     """
-    layout = schema_of(**{f"_{position}": STRING for position in range(len(header) + 1)}, _record=STRING)
+    layout = schema_of(**{f"_{position}": STRING for position in range(width + 1)}, _record=STRING)
     # Splitting at LF keeps a CRLF inside quotes. What is then left of a blank line counts as a comment.
     dialect = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
-    rows = spark.read.options(**dialect).csv(paths, layout, columnNameOfCorruptRecord="_record")
+    with listing_in_bulk(spark):
+        rows = spark.read.options(**dialect).csv(patterns, layout, columnNameOfCorruptRecord="_record")
     record = F.btrim("_record", F.lit("\r\n")).alias("record")
     # Spark refuses a scan that asks for no field at all.
-    return rows.select("_0", "_metadata.file_name", F.lit(header).alias("header"), record)
+    return rows.select("_0", "_metadata.file_name", "_metadata.file_path", record)
 
 
 def read_csv(
@@ -45,13 +44,14 @@ def read_csv(
 ) -> DataFrame:
     """The records of CSV files as one table, in ``schema`` or in the types that their values suggest.
 
-    There is one scan for each distinct header, however many files there are, and no file is held in
-    memory whole. A malformed record fails the job unless ``skip_malformed`` is set.
+    One scan finds the headers and one the records, however many files and headers there are, and no file is
+    held in memory whole. A malformed record fails the job unless ``skip_malformed`` is set.
     """
-    groups = _files_by_header(spark, list(patterns))
-    if not groups:
+    headers = stage(_headers(spark, list(patterns)))
+    (width,) = headers.agg(F.max(F.size("header"))).first()
+    if width is None:
         raise ValueError(f"no file with a header matches {', '.join(patterns)}")
-    scanned = stage(union_all(_scan(spark, header, paths) for header, paths in groups))
+    scanned = stage(_scan(spark, list(patterns), width)).join(headers, "file_path")
     is_sound = ~F.coalesce(is_malformed(F.col("record"), F.col("header")), F.lit(True))
     complaint = F.format_string("a record of %s has more fields than its header, or an open quote", "file_name")
     sound = scanned.where(is_sound if skip_malformed else F.assert_true(is_sound, complaint).isNull())
