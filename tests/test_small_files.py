@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, frame, rows_of
 from tests.test_ingest import download, response
 from tollbook.definitions import sql_definition
 from tollbook.files import partition_folder
-from tollbook.plans.ingest import pages, releases
+from tollbook.plans.ingest import pages, releases, upkeep
 from tollbook.schema import DOWNLOAD_SCHEMA, RESPONSE_SCHEMA
 from tollbook.sinks import folders
 from tollbook.sinks.lake import Lake
@@ -94,3 +94,7 @@ def test_csv_files_with_many_different_headers_share_one_scan(spark, tmp_path, m
     monkeypatch.setattr(DataFrameReader, "csv", lambda *given, **options: scans.append(1) or scan(*given, **options))
     table = read_csv(spark, str(tmp_path), skip_malformed=True)
     assert rows_of(table, *values) == [(1, 2, 3, 4)] * 24 + [(None, 5, None, None)] and len(scans) == 1
+
+
+def test_replacing_and_retiring_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(upkeep.open_lake)
