@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
@@ -11,7 +12,7 @@ from tests.support import assert_matches_sql, frame, rows_of
 from tests.test_ingest import download, response
 from tollbook.definitions import sql_definition
 from tollbook.files import partition_folder
-from tollbook.plans.ingest import pages, releases, upkeep
+from tollbook.plans.ingest import pages, releases, repair, upkeep
 from tollbook.schema import DOWNLOAD_SCHEMA, RESPONSE_SCHEMA
 from tollbook.sinks import folders
 from tollbook.sinks.lake import Lake
@@ -98,3 +99,19 @@ def test_csv_files_with_many_different_headers_share_one_scan(spark, tmp_path, m
 
 def test_replacing_and_retiring_lists_no_lake_up_front(assert_right_without_a_listing):
     assert_right_without_a_listing(upkeep.open_lake)
+
+
+def test_a_check_finds_damage_without_listing_the_lake_up_front(spark, tmp_path, monkeypatch):
+    lake, log = releases.ReleaseLake(spark, str(tmp_path)), desks(spark, 1, "id\n1", 5)
+    lake.land_files(log)
+    blotted, retyped, changed, blank, _ = sorted(tmp_path.glob("batch=*/*/*.parquet"))
+    # The damage is made up for the test.
+    blotted.write_bytes(b"PAR1" + bytes(40) + blotted.read_bytes()[44:])
+    pq.write_table(pq.ParquetFile(retyped).read().set_column(0, "id", [["1"]]), retyped)
+    pq.write_table(pq.ParquetFile(changed).read().set_column(0, "id", [[2]]), changed)
+    blank.write_bytes(b"")
+    monkeypatch.setattr(Lake, "events", refuse)
+    found = [finding for _, finding in rows_of(repair.check_lake(lake, log), "folder", "finding")]
+    assert found == ["unreadable", "unreadable", "wrong_values", "missing", "sound"]
+    with pytest.raises(Exception, match="cannot read .*desk-[01]"):
+        lake.scan().collect()

@@ -10,6 +10,7 @@ from tollbook.functions.events import or_zero
 from tollbook.operators.versions import latest
 from tollbook.plans.ingest.releases import FILE, ReleaseLake
 from tollbook.schema import DOWNLOAD_ORDER
+from tollbook.sinks.folders import list_files, read_folders
 from tollbook.sinks.lake import BATCH_NAME, is_lake
 from tollbook.workspace import stage
 
@@ -41,9 +42,9 @@ def check_lake(lake: ReleaseLake, downloads: DataFrame) -> DataFrame:
     """
     newest = stage(latest(downloads.select(*FILE, *DOWNLOAD_ORDER), FILE, DOWNLOAD_ORDER))
     expected = lake.parse(downloads, newest).where(F.isnull("rejected")).withColumn(BATCH_NAME, lake.name)
-    uri = F.col("_metadata.file_path")
+    stored, uri = read_folders(lake.spark, lake.root, lake.stored_schema, skip_damaged=True), F.col("uri")
     files = (
-        lake.spark.read.load(lake.root, "binaryFile", recursiveFileLookup=True)
+        list_files(lake.spark, lake.root)
         .select(
             F.regexp_extract(uri, f"/{BATCH_NAME}=([^/]*)/[^/]*$", 1).alias(BATCH_NAME),
             F.arrow_udf(_rows_by_footer, "long")(uri).alias("rows"),
@@ -62,7 +63,7 @@ def check_lake(lake: ReleaseLake, downloads: DataFrame) -> DataFrame:
     return stage(
         newest.withColumn(BATCH_NAME, lake.name)
         .join(files, BATCH_NAME, "left")
-        .join(_fingerprints(lake.events(ignoreCorruptFiles="true"), lake, "stored"), BATCH_NAME, "left")
+        .join(_fingerprints(stored, lake, "stored"), BATCH_NAME, "left")
         .join(_fingerprints(expected, lake, "expected"), BATCH_NAME, "left")
         .select(*newest.columns, finding.alias("finding"))
     )
