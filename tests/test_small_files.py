@@ -13,6 +13,7 @@ from tests.test_ingest import download, response
 from tollbook.definitions import sql_definition
 from tollbook.files import partition_folder
 from tollbook.plans.ingest import pages, releases, repair, upkeep
+from tollbook.plans.reports import from_raw
 from tollbook.schema import DOWNLOAD_SCHEMA, RESPONSE_SCHEMA
 from tollbook.sinks import folders
 from tollbook.sinks.lake import Lake
@@ -115,3 +116,7 @@ def test_a_check_finds_damage_without_listing_the_lake_up_front(spark, tmp_path,
     assert found == ["unreadable", "unreadable", "wrong_values", "missing", "sound"]
     with pytest.raises(Exception, match="cannot read .*desk-[01]"):
         lake.scan().collect()
+
+
+def test_the_report_from_raw_feeds_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(from_raw.raw_feeds_to_report)

@@ -7,7 +7,7 @@ from tollbook.files import exists
 from tollbook.plans.ingest.pages import PageLake
 from tollbook.plans.ingest.releases import CURRENT_RELEASES, ReleaseLake, Releases
 from tollbook.plans.reports.fatalities import publish_report, sum_fatalities
-from tollbook.schema import HISTORICAL_VERSION, STRING, schema_of
+from tollbook.schema import EVENT_COLUMNS, HISTORICAL_VERSION, STRING, schema_of
 from tollbook.sinks.publish import Table
 from tollbook.sinks.versioned import VersionedTable
 from tollbook.sources import tables
@@ -43,8 +43,8 @@ def ingest_and_report(
         return spark.read.parquet(folder)
 
     events = tables.unite(
-        historical.events().where(F.col("api_version") == api_version),
-        candidates.events().where(F.col("batch").isin(batches)),
+        historical.scan(*EVENT_COLUMNS, shelves=[api_version]),
+        candidates.scan(*EVENT_COLUMNS, shelves=batches),
     )
     report = publish_report(sum_fatalities(events), folder, table, single_file=False)
     receipts.replace(spark.range(1, numPartitions=1).select(F.lit(edition).alias("edition")))
