@@ -13,7 +13,7 @@ from tests.test_ingest import download, response
 from tollbook.definitions import sql_definition
 from tollbook.files import partition_folder
 from tollbook.plans.ingest import pages, releases, repair, upkeep
-from tollbook.plans.reports import from_raw
+from tollbook.plans.reports import answers, from_raw
 from tollbook.schema import DOWNLOAD_SCHEMA, RESPONSE_SCHEMA
 from tollbook.sinks import folders
 from tollbook.sinks.lake import Lake
@@ -120,3 +120,9 @@ def test_a_check_finds_damage_without_listing_the_lake_up_front(spark, tmp_path,
 
 def test_the_report_from_raw_feeds_lists_no_lake_up_front(assert_right_without_a_listing):
     assert_right_without_a_listing(from_raw.raw_feeds_to_report)
+
+
+def test_the_answers_do_not_go_back_to_the_lakes_for_each_measure(spark, awkward_folder):
+    result = answers.lake_answers(spark, awkward_folder)
+    assert not any("batch_name=" in file for file in result.inputFiles())
+    assert_matches_sql(result, sql_definition("lake_answers"), awkward_folder)

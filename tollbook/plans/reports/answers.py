@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tollbook.functions.events import deaths, sums
 from tollbook.plans.ingest.pages import PageLake
 from tollbook.plans.ingest.releases import CURRENT_RELEASES, ReleaseLake
-from tollbook.plans.revisions.rereleases import one_row_per_event, read_typed_feeds
-from tollbook.schema import HISTORICAL_VERSION
+from tollbook.plans.revisions.rereleases import PRECEDENCE, one_row_per_event, read_typed_feeds
+from tollbook.schema import DEATH_COLUMNS, HISTORICAL_VERSION
 from tollbook.sources import tables
-from tollbook.workspace import new_folder
+from tollbook.workspace import new_folder, stage
 
 QUESTIONS = ("year", "region", "conflict_name")
 
@@ -19,7 +19,9 @@ def answer_questions(spark: SparkSession, historical_lake: str, candidate_lake:
 
     ``records`` and ``recorded_deaths`` count every landed row, ``events`` and ``deaths`` each event once.
     """
-    historical, candidates = read_typed_feeds(spark, historical_lake, candidate_lake)
+    needed = ("id", *QUESTIONS, *DEATH_COLUMNS, *PRECEDENCE)
+    # The rows are used three times, but the lakes' many files are opened only once.
+    historical, candidates = map(stage, read_typed_feeds(spark, historical_lake, candidate_lake, needed))
     rows = historical.unionByName(candidates, allowMissingColumns=True)
     recorded = rows.select(*QUESTIONS, F.lit(1).alias("records"), deaths().alias("recorded_deaths"))
     counted = one_row_per_event(historical, candidates).select(*QUESTIONS, F.lit(1).alias("events"), deaths())

@@ -1,5 +1,7 @@
 """Provisional events come again in release after release. These jobs settle which row counts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -25,6 +27,9 @@ from tollbook.workspace import new_folder
 
 _DOWNLOAD_PLACE = ("response_id", "file_id", "record_number")
 
+# The columns that decide between the rows of one event in a feed.
+PRECEDENCE = ("landed_at", *_DOWNLOAD_PLACE, "batch")
+
 
 def one_row_per_event(historical: DataFrame, candidates: DataFrame) -> DataFrame:
     """Every event once: its latest historical row if it has one, and else its latest candidate row.
@@ -34,15 +39,17 @@ def one_row_per_event(historical: DataFrame, candidates: DataFrame) -> DataFrame
     """
     settled = historical.withColumn("settled", F.lit(True))
     rows = settled.unionByName(candidates, allowMissingColumns=True)
-    order = [name for name in ("settled", "landed_at", *_DOWNLOAD_PLACE, "batch") if name in rows.columns]
+    order = [name for name in ("settled", *PRECEDENCE) if name in rows.columns]
     winners = latest(rows.where(F.isnotnull("id")), ["id"], order)
     return winners.unionByName(rows.where(F.isnull("id"))).select(historical.columns)
 
 
-def read_typed_feeds(spark: SparkSession, historical: str, candidates: str) -> tuple[DataFrame, DataFrame]:
-    """Both feeds from lakes or Parquet paths, with the candidates in the declared types and no column dropped."""
-    provisional = fill_missing(cast_shared(read_feed(spark, candidates), CANDIDATE_SCHEMA), CANDIDATE_SCHEMA)
-    return read_feed(spark, historical), provisional
+def read_typed_feeds(
+    spark: SparkSession, historical: str, candidates: str, needed: Collection[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both feeds as :func:`read_feed` gives them, with the candidates in the declared types and no column dropped."""
+    provisional = fill_missing(cast_shared(read_feed(spark, candidates, needed), CANDIDATE_SCHEMA), CANDIDATE_SCHEMA)
+    return read_feed(spark, historical, needed), provisional
 
 
 class CandidateTable:
