@@ -126,3 +126,7 @@ def test_the_answers_do_not_go_back_to_the_lakes_for_each_measure(spark, awkward
     result = answers.lake_answers(spark, awkward_folder)
     assert not any("batch_name=" in file for file in result.inputFiles())
     assert_matches_sql(result, sql_definition("lake_answers"), awkward_folder)
+
+
+def test_a_resumed_ingest_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(pages.historical_ingest_resume)
