@@ -130,3 +130,12 @@ def test_the_answers_do_not_go_back_to_the_lakes_for_each_measure(spark, awkward
 
 def test_a_resumed_ingest_lists_no_lake_up_front(assert_right_without_a_listing):
     assert_right_without_a_listing(pages.historical_ingest_resume)
+
+
+def test_compaction_lists_no_lake_up_front(spark, tmp_path, monkeypatch):
+    lake = releases.ReleaseLake(spark, str(tmp_path))
+    lake.land_files(desks(spark, 1, "id,latitude\n1,2.5\n2,", 5))
+    landed = rows_of(lake.events().drop("batch_name"))
+    monkeypatch.setattr(Lake, "events", refuse)
+    lake.compact(100)
+    assert rows_of(lake.scan().drop("batch_name")) == landed and len(list(tmp_path.glob("batch=*/*/*.parquet"))) == 1
