@@ -139,3 +139,7 @@ def test_compaction_lists_no_lake_up_front(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(Lake, "events", refuse)
     lake.compact(100)
     assert rows_of(lake.scan().drop("batch_name")) == landed and len(list(tmp_path.glob("batch=*/*/*.parquet"))) == 1
+
+
+def test_the_page_ingest_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(pages.historical_ingest)
