@@ -143,3 +143,10 @@ def test_compaction_lists_no_lake_up_front(spark, tmp_path, monkeypatch):
 
 def test_the_page_ingest_lists_no_lake_up_front(assert_right_without_a_listing):
     assert_right_without_a_listing(pages.historical_ingest)
+
+
+def test_downloading_releases_lists_no_lake_up_front(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("deaths_a,source_headline\n2,abc\n3,\n4,a,b\n")
+    monkeypatch.setattr(Lake, "events", refuse)
+    addresses = spark.createDataFrame([((tmp_path / "a.csv").as_uri(),)], "address string")
+    assert rows_of(releases.download_releases(addresses, f"{tmp_path}/lake").drop("folder")) == [("a.csv", 2, 1, 5, 3)]

@@ -14,6 +14,7 @@ from tollbook.operators.joins import broadcast_if_few
 from tollbook.operators.partitioning import spread
 from tollbook.operators.versions import earliest
 from tollbook.schema import (
+    DEATH_COLUMNS,
     DOWNLOAD_ORDER,
     DOWNLOAD_SCHEMA,
     LONG,
@@ -106,7 +107,7 @@ class ReleaseLake(Lake):
 
     def summary(self) -> DataFrame:
         """Per file its ``malformed`` records, and the stored ``records``, ``deaths`` and ``headline_chars``."""
-        stored = self.events().groupBy(FILE).agg(
+        stored = self.scan(*FILE, *DEATH_COLUMNS, "source_headline").groupBy(FILE).agg(
             F.count("*").alias("records"),
             F.sum(deaths()).alias("deaths"),
             F.sum(F.length("source_headline")).alias("headline_chars"),
