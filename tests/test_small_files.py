@@ -150,3 +150,7 @@ def test_downloading_releases_lists_no_lake_up_front(spark, tmp_path, monkeypatc
     monkeypatch.setattr(Lake, "events", refuse)
     addresses = spark.createDataFrame([((tmp_path / "a.csv").as_uri(),)], "address string")
     assert rows_of(releases.download_releases(addresses, f"{tmp_path}/lake").drop("folder")) == [("a.csv", 2, 1, 5, 3)]
+
+
+def test_the_release_ingest_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(releases.candidate_ingest)

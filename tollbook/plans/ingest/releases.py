@@ -147,7 +147,7 @@ def candidate_ingest(
     lake = ReleaseLake(spark, root or new_folder(spark, "candidates"))
     for year, months in releases.items():
         lake.ingest(downloads, year, months)
-    return lake.events().select("folder", "batch", *RELEASE_RECORD_SCHEMA.names)
+    return lake.scan("folder", "batch", *RELEASE_RECORD_SCHEMA.names)
 
 
 def candidate_batch_reload(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
