@@ -18,6 +18,7 @@ from tollbook.schema import DOWNLOAD_SCHEMA, RESPONSE_SCHEMA
 from tollbook.sinks import folders
 from tollbook.sinks.lake import Lake
 from tollbook.sources.csv_files import read_csv
+from tollbook.streaming import landing
 
 
 def tasks_per_job(spark, work: Callable[[], object]) -> list[int]:
@@ -154,3 +155,7 @@ def test_downloading_releases_lists_no_lake_up_front(spark, tmp_path, monkeypatc
 
 def test_the_release_ingest_lists_no_lake_up_front(assert_right_without_a_listing):
     assert_right_without_a_listing(releases.candidate_ingest)
+
+
+def test_the_stream_of_pages_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(landing.stream_page_landing)

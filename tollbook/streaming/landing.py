@@ -32,7 +32,7 @@ class PageLanding(StreamJob):
         self.lake.land_responses(batch)
 
     def read(self) -> DataFrame:
-        return self.lake.events()
+        return self.lake.scan()
 
 
 class ReleaseLanding(StreamJob):
