@@ -159,3 +159,7 @@ def test_the_release_ingest_lists_no_lake_up_front(assert_right_without_a_listin
 
 def test_the_stream_of_pages_lists_no_lake_up_front(assert_right_without_a_listing):
     assert_right_without_a_listing(landing.stream_page_landing)
+
+
+def test_the_stream_of_releases_lists_no_lake_up_front(assert_right_without_a_listing):
+    assert_right_without_a_listing(landing.stream_release_landing)
