@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, table_of
 from tests.support import rows_of
+from tollbook.llm import lines as lines_module
 from tollbook.llm.edit_distance import distance
 from tollbook.llm.lines import dedup_lines, drop_duplicate_lines, duplicate_lines
 from tollbook.llm.simhash import BITS, BLOCKS, ballot_table, block_keys, simhash
@@ -105,6 +106,21 @@ def test_lines_around_a_shared_passage_group_by_edit_similarity_alone(spark):
     assert sorted((row.doc_id, row.kept.doc_id) for row in found.collect()) == expected and 10 < len(expected) < 110
 
 
+def test_lines_that_repeat_a_few_words_are_not_all_compared(spark, monkeypatch):
+    lines = [[word for word in ["the", *made_up_words(seed, 7)] for _ in range(25)] for seed in range(150)]
+    lines += [edited(words, 40, seed) for seed, words in enumerate(lines[:10])]
+    compared, with_both = [], lines_module.with_both
+
+    def counting(pairs, nodes):
+        compared.append(pairs.count())
+        return with_both(pairs, nodes)
+
+    monkeypatch.setattr(lines_module, "with_both", counting)
+    found = duplicate_lines(corpus_of(spark, [" ".join(words) for words in lines]))
+    assert sorted((row.doc_id, row.kept.doc_id) for row in found.collect()) == [(150 + i, i) for i in range(10)]
+    assert sum(compared) < len(lines)
+
+
 def test_the_first_occurrence_stays_and_wordless_lines_are_left_alone(spark):
     long = made_up_words(0, 40_000)
     cases = [
