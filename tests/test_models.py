@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import HISTORICAL_SCHEMA, data_folder, frame, in_order, rows_of, select_rows
 from tollbook.functions.geo import is_located, unit_vector
+from tollbook.models import logistic
 from tollbook.models.confirmation import candidate_confirmation_model, predict_confirmation
 from tollbook.models.contagion import fit_contagion, violence_contagion_model
 from tollbook.models.forecasts import (
@@ -209,3 +210,25 @@ def test_a_rare_tag_still_counts(spark):
     tagged = spark.createDataFrame([(0, ["rare"]), (1, ["unseen"])], "id long, tags array<string>")
     rare, unseen = sorted(class_probabilities(fit_tag_model(examples, 2), tagged).collect())
     assert rare.probabilities[1] > 1.5 * unseen.probabilities[1]
+
+
+@pytest.mark.filterwarnings("error:the classifier did not converge")
+@pytest.mark.parametrize("classes", [2, 3])
+def test_many_examples_with_rare_tags_reach_the_least_loss_in_few_passes(spark, monkeypatch, classes):
+    monkeypatch.setattr(logistic, "FEW_EXAMPLES", 100, raising=False)
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 25)
+    examples = spark.range(20_000).selectExpr(
+        "if(id % 50 = 1, array(), array(concat('kind', id % 4), concat('place', 20000 div (id + 1)))) AS tags",
+        f"if(id % 5 = 0, id div 100, id % 4) % {classes} AS label",
+    )
+    model = fit_tag_model(examples, classes, penalty=0.05, slots=512)
+    priors = spark.range(classes).selectExpr("cast(array() AS array<string>) AS tags", "id AS label")
+    rows = examples.union(priors).groupBy("tags", "label").count().orderBy("tags", "label")
+    scored = model.transform(rows).collect()
+    errors = np.array([(row.probability.toArray() - np.eye(classes)[row.label]) * row["count"] for row in scored])
+    slopes = errors.T @ [np.append(row.features.toArray(), 1) for row in scored] / (20_000 + classes)
+    weights = model.stages[-1].coefficientMatrix.toArray()
+    penalised = weights - weights[::-1] if classes == 2 else weights
+    assert np.abs(slopes + 0.05 * np.pad(penalised, [(0, 0), (0, 1)])).max() < 1e-4
+    found = [row.probabilities for row in class_probabilities(model, rows).collect()]
+    assert np.allclose(found, [row.probability.toArray() for row in scored], rtol=0, atol=1e-12)

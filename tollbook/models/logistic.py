@@ -2,17 +2,24 @@
 
 import warnings
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.models.softmax import fit_softmax, in_layers, probabilities_of
 from tollbook.workspace import checkpoint
 
 HASH_SLOTS = 1 << 16
 MAX_ITERATIONS = 300
+TOLERANCE = 1e-4
+# Up to so many distinct examples a pass costs little more than starting its job, so MLlib's many passes do no harm.
+FEW_EXAMPLES = 200_000
 
 
 def tag(name: str, value: Column) -> Column:
@@ -25,29 +32,68 @@ def magnitude(count: Column) -> Column:
     return F.when(count > 0, F.floor(F.log2(count)) + 1).otherwise(F.signum(count).cast("long"))
 
 
+def _slots() -> Column:
+    return F.unwrap_udt("features")["indices"].alias("slots")
+
+
+def _model_with(spark: SparkSession, weights: np.ndarray) -> LogisticRegressionModel:
+    """MLlib has no public constructor for a model, so one is fitted between bounds that leave only these weights."""
+    classes, slots = len(weights), weights.shape[1] - 1
+    coefficients, intercepts = DenseMatrix(classes, slots, weights[:, :-1].ravel("F")), DenseVector(weights[:, -1])
+    solver = LogisticRegression(
+        family="multinomial",
+        maxIter=0,
+        lowerBoundsOnCoefficients=coefficients,
+        upperBoundsOnCoefficients=coefficients,
+        lowerBoundsOnIntercepts=intercepts,
+        upperBoundsOnIntercepts=intercepts,
+    )
+    # A feature must vary to keep its weight, and only a little for the loss to stay finite.
+    features = array_to_vector(F.array_repeat(F.col("id") / slots, slots)).alias("features")
+    return solver.fit(spark.range(classes, numPartitions=1).select(features, F.col("id").alias("label")))
+
+
 def fit_tag_model(examples: DataFrame, classes: int, penalty: float = 0.0005, slots: int = HASH_SLOTS) -> PipelineModel:
     """Learn the ``label``, from 0 to ``classes - 1``, of rows from their array of ``tags``.
 
     Every tag is hashed to one of ``slots`` features, and the penalty keeps rare ones from weighing much.
     Equal rows are merged into one weighted row. One tagless example of every class keeps all
-    probabilities above zero.
+    probabilities above zero. Beyond ``FEW_EXAMPLES`` merged rows, :func:`fit_softmax` minimises the same loss.
     """
     examples = examples.select("tags", F.col("label").cast("double"))
     encoder = HashingTF(numFeatures=slots, binary=True, inputCol="tags", outputCol="features")
     priors = examples.sparkSession.range(classes, numPartitions=1).select(
         F.array().cast("array<string>").alias("tags"), F.col("id").cast("double").alias("label")
     )
-    merged = encoder.transform(examples.unionByName(priors)).groupBy("features", "label").count()
-    solver = LogisticRegression(
-        weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
-    )
-    model = solver.fit(checkpoint(merged))
-    if model.summary.totalIterations >= MAX_ITERATIONS:
+    merged = checkpoint(encoder.transform(examples.unionByName(priors)).groupBy("features", "label").count())
+    if merged.count() <= FEW_EXAMPLES:
+        solver = LogisticRegression(
+            weightCol="count", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        )
+        model = solver.fit(merged)
+        iterations = model.summary.totalIterations
+    else:
+        # Two classes each get half of a binomial weight, which halves the sum of squares.
+        per_class = 2 * penalty if classes == 2 else penalty
+        rows = merged.select(_slots(), "label", "count")
+        weights, iterations = fit_softmax(rows, classes, slots, per_class, TOLERANCE, MAX_ITERATIONS)
+        model = _model_with(examples.sparkSession, weights)
+    if iterations >= MAX_ITERATIONS:
         warnings.warn(f"the classifier did not converge in {MAX_ITERATIONS} iterations", RuntimeWarning)
     return PipelineModel([encoder, model])
 
 
 def class_probabilities(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Replace the rows' ``tags`` with ``probabilities``, an array with one entry per class."""
-    probabilities = vector_to_array(F.col("probability")).alias("probabilities")
-    return model.transform(rows).select(*rows.drop("tags").columns, probabilities)
+    encoder, fitted = model.stages
+    # MLlib stores weights sparsely if many slots are unused, and then walks through all of them for every row.
+    weights = np.column_stack([fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()])
+    relative = np.ascontiguousarray(weights if len(weights) == 1 else weights[1:] - weights[0])
+
+    @F.arrow_udf("array<double>")
+    def probabilities(slots: pa.Array) -> pa.Array:
+        order, layers = in_layers(slots, relative.shape[1] - 1)
+        found = probabilities_of(relative, layers).T[np.argsort(order)]
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), len(relative) + 1).cast(pa.list_(pa.float64()))
+
+    return encoder.transform(rows).select(*rows.drop("tags").columns, probabilities(_slots()).alias("probabilities"))
