@@ -1,6 +1,9 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 from itertools import combinations
 
 import numpy as np
@@ -12,7 +15,8 @@ from hypothesis import strategies as st
 from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, table_of
 from tests.support import rows_of
 from tollbook.llm import lines as lines_module
-from tollbook.llm.edit_distance import distance
+from tollbook.llm.arrays import sorting_order
+from tollbook.llm.edit_distance import distance, one_gap_edits
 from tollbook.llm.lines import dedup_lines, drop_duplicate_lines, duplicate_lines
 from tollbook.llm.simhash import BITS, BLOCKS, ballot_table, block_keys, simhash
 from tollbook.llm.words import folded_words
@@ -121,6 +125,34 @@ def test_lines_that_repeat_a_few_words_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < len(lines)
 
 
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 5)))
+def test_hashes_are_ordered_stably_also_where_only_low_bits_differ(values):
+    hashes = np.array(values, dtype=np.uint64)
+    assert np.array_equal(sorting_order(hashes), np.argsort(hashes, kind="stable"))
+
+
+@given(*[st.lists(st.integers(0, 3), max_size=12)] * 3)
+def test_edits_with_one_gap_are_never_fewer_than_the_distance(start, middle, end):
+    assert one_gap_edits(np.array(start), np.array(end)) >= distance(start, end)
+    assert one_gap_edits(np.array(start + end), np.array(start + middle + end)) == len(middle)
+
+
+def test_the_index_shuffles_far_fewer_rows_than_it_has_grams(spark, monkeypatch):
+    monkeypatch.setattr(lines_module, "GRAMS_PER_CHUNK", 5000, raising=False)
+    words = np.random.default_rng(0).integers(1, 2**63, (41, 1000), dtype=np.uint64)
+    words[20:40, :900] = words[:20, :900]
+    rows = [(node, 1000, 600, own.tobytes()) for node, own in enumerate(words)]
+    lines = spark.createDataFrame(rows, "node long, n_words int, spare long, words binary")
+    postings = lines_module._postings(lines, 3)
+    found = sorted(postings.collect(), key=lambda row: row.node)
+    assert [row[1:] for row in found] == [(node, 102, None) for node in range(40)]
+    assert [row.bucket for row in found[:20]] == [row.bucket for row in found[20:]]
+    assert len({row.bucket for row in found}) == 20
+    with redirect_stdout(io.StringIO()) as plan:
+        postings.explain("formatted")
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", plan.getvalue()))) < words.size / 100
+
+
 def test_the_first_occurrence_stays_and_wordless_lines_are_left_alone(spark):
     long = made_up_words(0, 40_000)
     cases = [
