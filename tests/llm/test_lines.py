@@ -16,7 +16,7 @@ from tests.llm.samples import corpus_of, edited, least_linked, made_up_words, ta
 from tests.support import rows_of
 from tollbook.llm import lines as lines_module
 from tollbook.llm.arrays import sorting_order
-from tollbook.llm.edit_distance import distance, one_gap_edits
+from tollbook.llm.edit_distance import distance, lacking_pair_edits, one_gap_edits
 from tollbook.llm.lines import dedup_lines, drop_duplicate_lines, duplicate_lines
 from tollbook.llm.simhash import BITS, BLOCKS, ballot_table, block_keys, simhash
 from tollbook.llm.words import folded_words
@@ -125,6 +125,21 @@ def test_lines_that_repeat_a_few_words_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < len(lines)
 
 
+def test_lines_that_share_nothing_are_never_stored(spark, monkeypatch):
+    lines = [made_up_words(seed, 20) for seed in range(500)]
+    lines += [lines[3], edited(lines[7], 4, 0), ["menu"], ["menu"]]
+    stored, stage = [], lines_module.stage
+
+    def counting(rows):
+        stored.append(stage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(lines_module, "stage", counting)
+    found = duplicate_lines(corpus_of(spark, [" ".join(words) for words in lines]))
+    assert sorted((row.doc_id, row.kept.doc_id) for row in found.collect()) == [(500, 3), (501, 7), (503, 502)]
+    assert max(rows.count() for rows in stored) == 6
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 5)))
 def test_hashes_are_ordered_stably_also_where_only_low_bits_differ(values):
     hashes = np.array(values, dtype=np.uint64)
@@ -137,6 +152,13 @@ def test_edits_with_one_gap_are_never_fewer_than_the_distance(start, middle, end
     assert one_gap_edits(np.array(start + end), np.array(start + middle + end)) == len(middle)
 
 
+@given(*[st.lists(st.integers(0, 9), max_size=12)] * 2)
+def test_edits_for_lacking_pairs_are_never_more_than_the_distance(first, second):
+    own, other = np.array(first, dtype=np.uint64), np.array(second, dtype=np.uint64)
+    assert lacking_pair_edits(own, other) <= distance(first, second)
+    assert lacking_pair_edits(own, other + 10) == len(first) // 2
+
+
 def test_the_index_shuffles_far_fewer_rows_than_it_has_grams(spark, monkeypatch):
     monkeypatch.setattr(lines_module, "GRAMS_PER_CHUNK", 5000, raising=False)
     words = np.random.default_rng(0).integers(1, 2**63, (41, 1000), dtype=np.uint64)
